@@ -35,8 +35,8 @@ def place_of_service_rates(bundle: Bundle) -> DataFrame:
 
     No list or an empty one is the place ``unspecified``, and any other text is ``unreadable``.
     """
-    listed = F.coalesce(from_json_list(F.expr("nvl(service_code, '[]')")), F.lit(["unreadable"]))
-    terms = bundle.rate_metadata.withColumn("places", listed)
+    listed = F.coalesce(from_json_list("service_code"), F.lit(["unreadable"]))
+    terms = bundle.rate_metadata.withColumn("places", F.when(F.isnotnull("service_code"), listed))
     offers = bundle.with_tables(rate_metadata=terms).current().base_offers(repeats=True)
     placed = offers.select(*SERVICE, "payer", "tin_id", "rate", F.explode_outer("places").alias("place"))
     values = placed.fillna({"place": "unspecified"}).distinct().drop("payer", "tin_id")

@@ -8,9 +8,9 @@ import re
 import string
 from importlib import resources
 
-from rateloom.functions.values import MISSING_TOKENS
+from rateloom.functions.values import MISSING_TOKENS_SQL
 
-_TOKENS = "(" + ", ".join(f"'{token}'" for token in MISSING_TOKENS) + ")"
+_TOKENS = f"({MISSING_TOKENS_SQL})"
 _NUMBER = (
     r"(CASE WHEN regexp_full_match(@, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,2})? *')"
     " THEN TRY_CAST(trim(@) AS DECIMAL(28, 10))::DECIMAL(38, 10) END)"

@@ -5,7 +5,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rateloom.functions.values import as_column, is_present
+from rateloom.functions.values import present_elements
 
 _JSON_SPACE = r"[ \t\r\n]*+"
 _JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"' + _JSON_SPACE
@@ -25,13 +25,13 @@ def ascii_upper(text: Column | str) -> Column:
     return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
 
 
-def folder_name(text: Column | str) -> Column:
+def folder_name(column: str) -> Column:
     """A name for a value's folder that is unique even where file names ignore case.
 
     Short texts of capitals and digits stand for themselves. Any other is reduced to those and
     followed by a dot and a hash of the exact text.
     """
-    text = as_column(text)
+    text = F.col(column)
     slug = F.left(F.regexp_replace(ascii_upper(text), "[^A-Z0-9]+", "-"), F.lit(40))
     hashed = F.concat(slug, F.lit("."), F.left(F.md5(text), F.lit(16)))
     plain = F.when(text.rlike(r"\A[A-Z0-9]{1,40}\z"), text)
@@ -43,12 +43,12 @@ def plain_decimal(number: Column) -> Column:
     return F.rtrim(F.rtrim(number.try_cast("string"), F.lit("0")), F.lit("."))
 
 
-def to_json_list(values: Column | str) -> Column:
+def to_json_list(values: str) -> Column:
     """An array's present elements, sorted, as compact JSON; null if there are none."""
-    return F.nullif(F.to_json(F.sort_array(F.filter(values, is_present))), F.lit("[]"))
+    return F.nullif(F.to_json(F.sort_array(present_elements(values))), F.lit("[]"))
 
 
-def from_json_list(text: Column | str) -> Column:
+def from_json_list(column: str) -> Column:
     """The elements of a JSON list that holds only strings; null for any other text."""
-    text = as_column(text)
+    text = F.col(column)
     return F.when(text.rlike(_JSON_STRING_LIST), F.from_json(text, "array<string>"))

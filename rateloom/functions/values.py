@@ -1,13 +1,12 @@
 """What the text of a CSV or JSON field means: missing, a number, a provider number or a day.
 
-None of these expressions raises on bad text, whether or not the session runs in ANSI mode.
+Each function takes a column name, or any SQL expression of type string. None raises on bad text,
+whether or not the session runs in ANSI mode.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rateloom.schemas import RATE_TYPE
-
 # Spellings of "no value" that spreadsheets and dataframe tools leave in CSV files.
 MISSING_TOKENS = (
     "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None", "<NA>",
@@ -17,42 +16,52 @@ MISSING_TOKENS_SQL = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
 
 _NUMBER = r"\A *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]{1,2})? *\z"
 _ZERO = r"\A[ +-]*[0.]+[eE]"
+_PLAIN_DIGITS = r"\A[0-9]{1,18}\z"
 _DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def as_column(value: Column | str) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
-def is_present(text: Column | str) -> Column:
+def is_present(text: str) -> Column:
     """True for a real value, false for a missing token and null for null."""
-    return ~F.array_contains(F.expr(f"array({MISSING_TOKENS_SQL})"), as_column(text))
+    return F.expr(f"{text} NOT IN ({MISSING_TOKENS_SQL})")
 
 
-def present(text: Column | str) -> Column:
+def present(text: str) -> Column:
     """The text unchanged, or null if it is one of the missing tokens."""
-    text = as_column(text)
-    return F.when(is_present(text), text)
+    return F.expr(f"if({text} IN ({MISSING_TOKENS_SQL}), NULL, {text})")
+
 
+def present_elements(texts: str) -> Column:
+    """An array without its null and missing elements."""
+    return F.expr(f"filter({texts}, text -> text NOT IN ({MISSING_TOKENS_SQL}))")
 
-def to_number(text: Column | str) -> Column:
+
+def to_number(text: str) -> Column:
     """Plain or scientific notation below 10^18 as a decimal of ten places, else null."""
-    text = as_column(text)
-    # The cast overflows on a zero with a large exponent, such as 0e99.
-    value = F.coalesce(text.try_cast("decimal(28,10)"), F.when(text.rlike(_ZERO), 0))
-    return F.when(text.rlike(_NUMBER), value).cast(RATE_TYPE)
+    return F.expr(f"cast({_number_sql(text)} AS decimal(38, 10))")
 
 
-def to_npi(text: Column | str) -> Column:
+def to_npi(text: str) -> Column:
     """A whole number by value, so ``123.0`` is 123, while ``123.5`` and ``pending`` are null."""
-    text = as_column(text)
-    number = to_number(text)
-    plain_digits = F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("bigint"))
-    return plain_digits.when(number % 1 == 0, number.try_cast("bigint"))
+    return F.expr(_npi_sql(text))
+
 
+def to_npis(texts: str) -> Column:
+    """The distinct NPIs in an array of texts."""
+    return F.expr(f"array_distinct(array_compact(transform({texts}, text -> {_npi_sql('text')})))")
 
-def to_day(text: Column | str) -> Column:
+
+def to_day(text: str) -> Column:
     """A real day written exactly as ``yyyy-MM-dd``, else null."""
-    text = as_column(text)
-    return F.when(text.rlike(_DAY), text.try_cast("date"))
+    return F.expr(f"if({text} RLIKE r'{_DAY}', try_cast({text} AS date), NULL)")
+
+
+def _number_sql(text: str) -> str:
+    # The cast overflows on a zero with a large exponent, such as 0e99.
+    value = f"nvl(try_cast({text} AS decimal(28, 10)), if({text} RLIKE r'{_ZERO}', 0, NULL))"
+    return f"if({text} RLIKE r'{_NUMBER}', {value}, NULL)"
+
+
+def _npi_sql(text: str) -> str:
+    # A number that still has a fraction after this is no integer, and fails the cast.
+    digits = f"replace(try_cast({_number_sql(text)} AS string), '.0000000000')"
+    return f"try_cast(if({text} RLIKE r'{_PLAIN_DIGITS}', {text}, {digits}) AS bigint)"

@@ -135,8 +135,9 @@ class Bundle:
 
     def with_rates(self, links: DataFrame) -> DataFrame:
         """Links whose rate, code and terms are loaded, with the columns of all three."""
-        links = attach(attach(links, self.rates, "rate_id"), self.billing_codes, "code_id")
-        return attach(links, self.rate_metadata, "rate_metadata_id")
+        # There are fewer rates than links, so the rates look up their codes and terms first.
+        rates = attach(self.rates, self.billing_codes, "code_id")
+        return attach(links, attach(rates, self.rate_metadata, "rate_metadata_id"), "rate_id")
 
     def offers(self, *, repeats: bool = False) -> DataFrame:
         """The distinct links whose file, TIN, rate, code and terms are all loaded.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rateloom.functions.digests import content_id
 from rateloom.functions.text import to_json_list
-from rateloom.functions.values import present, to_day, to_npi, to_number
+from rateloom.functions.values import present, to_day, to_npis, to_number
 from rateloom.operators.columns import normalize_missing
 from rateloom.operators.joins import fanout_join, lookup_join
 from rateloom.schemas import CODE_FIELDS, HEADER_FIELDS
@@ -116,7 +116,7 @@ class Documents:
             "group_key",
             present("group.tin.type").alias("tin_type"),
             present("group.tin.value").alias("tin_value"),
-            F.array_distinct(F.array_compact(F.transform("group.npi", to_npi))).alias("npis"),
+            to_npis("group.npi").alias("npis"),
         )
 
     def quotes(self, prices: DataFrame, *columns: str) -> DataFrame:

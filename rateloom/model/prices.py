@@ -87,14 +87,19 @@ class Prices:
     providers: DataFrame
 
     @classmethod
-    def from_bundle(cls, bundle: Bundle, cohorts: DataFrame | None = None) -> Self:
-        """The distinct 18-column prices: each offer for each ``npi_tin`` row of its TIN.
+    def from_bundle(cls, bundle: Bundle) -> Self:
+        """The distinct 18-column prices: each offer for each ``npi_tin`` row of its TIN."""
+        cohorts = provider_cohorts(bundle)
+        return cls.from_line_keys(line_keys(bundle, cohorts), bundle, cohorts)
 
-        A job that combines many sets of links passes the bundle's ``provider_cohorts``.
-        """
-        cohorts = provider_cohorts(bundle) if cohorts is None else cohorts
-        lines = _distinct_lines(bundle, cohorts.select("tin_id", "cohort").distinct())
-        return cls(lines, cohorts.drop("tin_id").distinct())
+    @classmethod
+    def from_line_keys(cls, keys: DataFrame, bundle: Bundle, cohorts: DataFrame) -> Self:
+        """The prices of some of a bundle's ``line_keys``."""
+        keyed = _with_content_keys(bundle)
+        sources = keyed.plan_files.select("source_key", *PRICE_SOURCE).distinct()
+        terms = keyed.rate_metadata.select("terms_key", *PRICE_TERMS).distinct()
+        lines = lookup_join(lookup_join(keys, sources, "source_key"), terms, "terms_key")
+        return cls(lines.drop("source_key", "terms_key"), cohorts.drop("tin_id").distinct())
 
     @property
     def columns(self) -> list[str]:
@@ -138,18 +143,22 @@ def provider_cohorts(bundle: Bundle) -> DataFrame:
     return materialize(members.select("tin_id", "cohort", "provider.*"))
 
 
-def _weighted(factor: DataFrame, other: DataFrame) -> DataFrame:
-    return lookup_join(factor, other.groupBy("cohort").agg(F.count("*").alias("weight")), "cohort")
+def line_keys(bundle: Bundle, cohorts: DataFrame) -> DataFrame:
+    """Each cohort's distinct prices, with short keys in place of the long file and terms texts."""
+    keyed = _with_content_keys(bundle)
+    links = keyed.with_rates(attach(keyed.tin_rate_file, keyed.plan_files, "file_id"))
+    links = links.select("tin_id", "source_key", "terms_key", "billing_code", "negotiated_rate")
+    tin_cohorts = cohorts.select("tin_id", "cohort").distinct()
+    return fanout_join(links, tin_cohorts, "tin_id").drop("tin_id").distinct()
+
 
+def _with_content_keys(bundle: Bundle) -> Bundle:
+    source_key, terms_key = (F.unhex(content_id(*names)) for names in (PRICE_SOURCE, PRICE_TERMS))
+    return bundle.with_tables(
+        plan_files=bundle.plan_files.withColumn("source_key", source_key),
+        rate_metadata=bundle.rate_metadata.withColumn("terms_key", terms_key),
+    )
 
-def _distinct_lines(bundle: Bundle, tin_cohorts: DataFrame) -> DataFrame:
-    """Each cohort's distinct prices. Short keys stand in for the long texts during the shuffle."""
-    files = bundle.plan_files.withColumn("source_key", F.unhex(content_id(*PRICE_SOURCE)))
-    terms = bundle.rate_metadata.withColumn("terms_key", F.unhex(content_id(*PRICE_TERMS)))
-    links = attach(bundle.tin_rate_file, files, "file_id")
-    keyed = replace(bundle, rate_metadata=terms).with_rates(links)
-    keyed = keyed.select("tin_id", "source_key", "terms_key", "billing_code", "negotiated_rate")
-    lines = fanout_join(keyed, tin_cohorts, "tin_id").drop("tin_id").distinct()
-    lines = lookup_join(lines, files.select("source_key", *PRICE_SOURCE).distinct(), "source_key")
-    lines = lookup_join(lines, terms.select("terms_key", *PRICE_TERMS).distinct(), "terms_key")
-    return lines.drop("source_key", "terms_key")
+
+def _weighted(factor: DataFrame, other: DataFrame) -> DataFrame:
+    return lookup_join(factor, other.groupBy("cohort").agg(F.count("*").alias("weight")), "cohort")

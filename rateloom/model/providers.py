@@ -16,8 +16,7 @@ SPECIALTY_LENGTH = 3
 def with_npi(rows: DataFrame) -> DataFrame:
     """The rows whose ``npi`` is a whole number, with that column as an integer."""
     require_columns(rows, ["npi"], "the table")
-    npi = to_npi(F.col("npi").cast("string"))
-    return rows.withColumn("npi", npi).where("npi IS NOT NULL")
+    return rows.withColumn("npi", to_npi("string(npi)")).where("npi IS NOT NULL")
 
 
 def registry_records(facilities: DataFrame) -> DataFrame:

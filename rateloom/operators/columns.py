@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from rateloom.functions.values import MISSING_TOKENS_SQL, present, to_day, to_npi, to_number
+from rateloom.functions.values import MISSING_TOKENS_SQL, is_present, to_day, to_npi, to_number
 
 _PARSERS = {
     "integer": to_npi,
     "number": to_number,
     "date": to_day,
-    "boolean": lambda text: text.try_cast("boolean"),
+    "boolean": lambda text: F.expr(f"try_cast({text} AS boolean)"),
 }
 
 
@@ -80,9 +80,9 @@ def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     require_columns(rows, types, "the table")
 
     def parsed(name: str, kind: str) -> Column:
-        text = present(F.col(quoted(name)))
+        text = quoted(name)
         error = F.raise_error(F.concat(F.lit(f"{name} holds no {kind}: "), text))
-        return F.when(text.isNotNull(), F.coalesce(_PARSERS[kind](text), error))
+        return F.when(is_present(text), F.coalesce(_PARSERS[kind](text), error))
 
     return rows.withColumns({name: parsed(name, kind) for name, kind in types.items()})
 

@@ -11,6 +11,9 @@ from rateloom.sources.scratch import materialize
 
 Keys = str | Sequence[str]
 
+# Code generated for a join that hands on more loose columns than this runs ten times slower.
+_MAX_LOOSE_COLUMNS = 24
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Join where a row gives at most one output row: many to one, semi or anti.
@@ -35,6 +38,10 @@ def fanout_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner")
     side is copied to each lane.
     """
     keys = as_list(on)
+    carried = [quoted(name) for name in right.columns if name not in keys]
+    if len(carried) > _MAX_LOOSE_COLUMNS:
+        packed = right.selectExpr(*keys, f"struct({', '.join(carried)}) AS _packed")
+        return fanout_join(left, packed, keys, how).select("*", "_packed.*").drop("_packed")
     if not fits_broadcast(right):
         right = materialize(right)
     if fits_broadcast(right):

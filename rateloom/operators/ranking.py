@@ -19,10 +19,11 @@ Amounts = Mapping[str, Column]
 def with_running_totals(
     rows: DataFrame, by: Sequence[str], order_by: Order, amounts: Amounts
 ) -> DataFrame:
-    """For each named amount add ``<name>_before`` and ``<name>_total``.
+    """For each named amount add ``<name>_before``, ``<name>_through`` and ``<name>_total``.
 
-    They sum the amount over the earlier rows, and over all rows, of the row's group. With no
-    ``by`` columns the whole table is one group. Tied rows take their places in any order.
+    They sum the amount over the earlier rows of the row's group, over those and the row itself,
+    and over the whole group. With no ``by`` columns the table is one group. Tied rows take their
+    places in any order.
     """
     rows = materialize(rows)
     if not by:
@@ -48,24 +49,25 @@ def sorted_groups(
 
 def around_quantile(value: str, fraction: float) -> tuple[Column, Column]:
     """Aggregates over ``sorted_groups``: the two values on either side of the quantile."""
+
+    def value_at(place: str) -> Column:
+        covers = f"{place} BETWEEN values_before AND values_through - 1"
+        return F.expr(f"max(if({covers}, {value}, NULL))")
+
     place = f"{fraction}D * (values_total - 1)"
-    below, above = (
-        F.expr(f"max(if(values_before <= {side}({place}), {value}, NULL))")
-        for side in ("floor", "ceil")
-    )
-    return below, above
+    return value_at(f"floor({place})"), value_at(f"ceil({place})")
 
 
 def quantile(value: str, fraction: float) -> Column:
     """Aggregate over ``sorted_groups``: the quantile, interpolated linearly, as a double."""
-    below, above = around_quantile(f"double({value})", fraction)
+    below, above = (side.cast("double") for side in around_quantile(value, fraction))
     step = F.expr(f"({fraction}D * (max(values_total) - 1)) % 1")
     return below + (above - below) * step
 
 
 def median(value: str) -> Column:
     """Aggregate over ``sorted_groups``: the middle value, or the mean of the middle two."""
-    below, above = around_quantile(f"double({value})", 0.5)
+    below, above = (side.cast("double") for side in around_quantile(value, 0.5))
     return (below + above) / 2
 
 
@@ -87,9 +89,10 @@ def _totals_by_window(
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     totals = {}
     for name, amount in amounts.items():
-        totals[f"{name}_before"] = F.sum(amount).over(so_far) - amount
+        totals[f"{name}_through"] = F.sum(amount).over(so_far)
         totals[f"{name}_total"] = F.sum(amount).over(whole)
-    return rows.withColumns(totals)
+    before = {f"{name}_before": F.col(f"{name}_through") - amounts[name] for name in amounts}
+    return rows.withColumns(totals).withColumns(before)
 
 
 def _totals_by_ranges(
@@ -113,7 +116,8 @@ def _totals_by_ranges(
     )
     totals = {}
     for name in amounts:
-        totals[f"{name}_before"] = F.col(f"_{name}_before") + F.col(f"{name}_before")
+        for running in (f"{name}_before", f"{name}_through"):
+            totals[running] = F.col(f"_{name}_before") + F.col(running)
         totals[f"{name}_total"] = F.col(f"_{name}_total")
     within_ranges = _totals_by_window(ranges, ["_group", "_range"], order_by, amounts)
     joined = within_ranges.join(F.broadcast(offsets), ["_group", "_range"])

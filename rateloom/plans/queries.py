@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rateloom.model.dataset import Dataset
 from rateloom.model.inputs import Inputs
 from rateloom.plans import audits, current_rates, history, ingest, publish, subsets
+from rateloom.schemas import BUNDLE_TABLES
 from rateloom.sources.scratch import scratch_path
 
 
@@ -17,7 +18,8 @@ def normalize_rate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The row counts of the seven tables into which all documents flatten."""
     documents, dataset = Inputs(spark, folder).documents(), Dataset.in_scratch(spark)
     report = ingest.store_new_content(ingest.whole_bundle(documents), documents, dataset)
-    return report.select("table_name", "row_count")
+    file_stems = {table.name: table.file_stem for table in BUNDLE_TABLES}
+    return report.replace(file_stems, subset="table_name").select("table_name", "row_count")
 
 
 def filter_bundle_by_lists(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,6 +63,6 @@ def tin_fanout(bundle: Bundle) -> DataFrame:
     ranked = with_running_totals(sizes, [], [F.desc("pair_count"), "tin_id"], amounts)
     return ranked.selectExpr(
         *sizes.columns,
-        "tins_before + 1 AS size_rank",
-        "try_divide(pairs_before + pair_count, pairs_total) AS cumulative_share",
+        "tins_through AS size_rank",
+        "try_divide(pairs_through, pairs_total) AS cumulative_share",
     )

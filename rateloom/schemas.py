@@ -90,13 +90,20 @@ PRICE_COLUMNS = (*TIN_FIELDS, *PRICE_TERMS, "negotiated_rate", "npi", *PRICE_SOU
 _FIELDS = {field.name: field for table in BUNDLE_TABLES for field in table.typed_schema}
 PRICE_SCHEMA = StructType([_FIELDS[name] for name in PRICE_COLUMNS])
 
-# Registry columns: the 15 taxonomy codes, and the 36 identifiers that the final table omits.
+# Registry columns: 15 taxonomy codes and ten sets of other identifiers. The final table omits
+# the first nine of these sets.
 TAXONOMY_COLUMNS = tuple(f"healthcare_provider_taxonomy_code_{n}" for n in range(1, 16))
-OMITTED_IDENTIFIER_COLUMNS = tuple(
+_IDENTIFIER_COLUMNS = tuple(
     f"other_provider_identifier{part}_{n}"
-    for n in range(1, 10)
+    for n in range(1, 11)
     for part in ("", "_type_code", "_state", "_issuer")
 )
+OMITTED_IDENTIFIER_COLUMNS = tuple(name for name in _IDENTIFIER_COLUMNS if not name.endswith("_10"))
+REGISTRY_FIELDS = (
+    "npi", "facility_name", "address", "city", "state", "postal_code", "phone", "last_update_date",
+    *TAXONOMY_COLUMNS, *_IDENTIFIER_COLUMNS,
+)
+REGISTRY_SCHEMA = StructType([StructField(LINE_NO, LongType()), *text_schema(REGISTRY_FIELDS)])
 
 LOOKUP_COLUMNS = ("billing_code", "plain_language_description")
 DOWNLOAD_SCHEMA = (

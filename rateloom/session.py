@@ -14,13 +14,21 @@ from pyspark.sql.types import StructType
 MIN_SPLIT_ROWS = "spark.rateloom.minSplitRows"
 _DEFAULT_MIN_SPLIT_ROWS = 100_000
 
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # The JVM does not compile longer methods, so Spark must not generate them for wide tables.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job repeats many of its stages, more than Spark's default of 100 classes can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 _log = logging.getLogger("rateloom")
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partitions come from the cluster's settings."""
-    builder = SparkSession.builder.appName("rateloom").config("spark.ui.enabled", "false")
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName("rateloom")
+    return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -38,7 +46,9 @@ def fair_share(spark: SparkSession, total_rows: float) -> float:
     return max(min_split_rows(spark), total_rows / shuffle_tasks(spark))
 
 
-def run_together[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def run_together[T, R](
+    spark: SparkSession, action: Callable[[T], R], items: Iterable[T]
+) -> list[R]:
     """Submit the Spark jobs of independent tables side by side; results keep the items' order."""
     with ThreadPoolExecutor(max_workers=8) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]

@@ -20,12 +20,13 @@ from rateloom.operators.columns import cast_columns, quoted
 from rateloom.schemas import LINE_NO, text_schema
 from rateloom.session import report_frame
 from rateloom.sources import files
+from rateloom.sources.csv_records import has_odd_quotes, quotes_pair_up, whole_records
+from rateloom.sources.scratch import materialize
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Without column pruning a wrong field count is noticed whichever columns a job selects.
 READ_OPTIONS = {**_DIALECT, "mode": "FAILFAST", "columnPruning": False}
 
-_SPLIT_FROM_BYTES = 8 << 20
 _ROW_BITS = 33
 _SPLIT_BITS = 29
 
@@ -57,10 +58,22 @@ def read_by_position(
 
     A row with another number of fields fails the job. With ``numbered`` the first column is
     ``line_no``, which orders the rows as the file does.
+
+    A large file is divided among many tasks, also if its quoted fields contain line breaks.
     """
     parts = files.data_files(spark, path)
+    largest = max((part.size for part in parts), default=0)
+    task_bytes = spark._jconf.filesMaxPartitionBytes()
+    by_lines = False
+    if largest > task_bytes / 8:
+        by_lines = not spark.read.text(files.literal(path)).where(has_odd_quotes()).count()
+    if largest > task_bytes * 8 and not by_lines:
+        lines = _numbered_lines(spark, path, parts)
+        if quotes_pair_up(lines):
+            rows = _parsed(whole_records(lines), columns)
+            return rows if numbered else rows.drop(LINE_NO)
     reader = spark.read.schema(text_schema(columns)).options(**READ_OPTIONS, header=True)
-    rows = reader.csv(files.literal(path), multiLine=not _worth_splitting(spark, path, parts))
+    rows = reader.csv(files.literal(path), multiLine=not by_lines)
     return _with_line_numbers(rows, parts) if numbered else rows
 
 
@@ -148,13 +161,20 @@ def _extend_file(spark: SparkSession, path: str, parts: list[files.Entry]) -> No
     copies.foreach(copy_part)
 
 
-def _worth_splitting(spark: SparkSession, path: str, parts: list[files.Entry]) -> bool:
-    """Whether a part is large, and a parallel scan finds no quoted field that spans lines."""
-    if all(part.size < _SPLIT_FROM_BYTES for part in parts):
-        return False
-    lines = spark.read.text(files.literal(path))
-    open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
-    return lines.where(F.col("value").contains('"') & open_quote).count() == 0
+def _numbered_lines(spark: SparkSession, path: str, parts: list[files.Entry]) -> DataFrame:
+    lines = spark.read.text(files.literal(path), lineSep="\n")
+    return _with_line_numbers(lines.withColumn("part", F.xxhash64("_metadata.file_name")), parts)
+
+
+def _parsed(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The fields of whole records, without blank lines and without the header of each part."""
+    records = records.withColumn("value", F.rtrim("value", F.lit("\r"))).where("value != ''")
+    records = materialize(records)
+    headers = records.groupBy("part").agg(F.min(LINE_NO).alias(LINE_NO))
+    options = {name: str(value) for name, value in READ_OPTIONS.items()}
+    fields = F.from_csv("value", text_schema(columns).toDDL(), options).alias("fields")
+    rows = records.join(headers, LINE_NO, "left_anti").select(LINE_NO, fields)
+    return rows.select(LINE_NO, "fields.*")
 
 
 def _with_line_numbers(rows: DataFrame, parts: list[files.Entry]) -> DataFrame:

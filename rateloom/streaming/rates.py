@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rateloom.functions.digests import content_id
 from rateloom.model.bundle import Bundle, checked_rows, loaded_rows
 from rateloom.model.dataset import Dataset
-from rateloom.model.prices import Prices, provider_cohorts
+from rateloom.model.prices import Prices, line_keys, provider_cohorts
 from rateloom.schemas import LINE_NO, PRICE_SCHEMA, RATE_FIELDS, RATES, TIN_RATE_FILE
 from rateloom.session import run_together
 from rateloom.sources.scratch import materialize
 from rateloom.sources.stored import StoredTable
 from rateloom.streaming.feeds import each_batch, quarantine_to, run, upsert_into
 
+# A batch that touches more publications than this is compared with all the stored keys.
+_MAX_PUSHED_SOURCES = 1000
+
 
 def load_rates(rates: DataFrame, output: Dataset, every: str | None = None) -> StoredTable:
     """Keep each rate id's row with the lowest ``line_no``, even if that row arrives last.
@@ -39,35 +41,32 @@ def combine_links(
     """Append each distinct price once, as the links that give it arrive.
 
     The other six tables are the bundle's, and must stay the same for as long as the output is
-    kept. What has been appended is remembered as a hash for each line of a cohort, not for each
-    provider, and a batch reads only the hashes of the publication dates that it touches.
+    kept. What has been appended is remembered as one short key for each line of a cohort, not for
+    each provider, and a batch reads only the keys of the publications that it touches.
     """
-    cohorts = provider_cohorts(bundle)
-    names = ("billing_codes", "rates", "rate_metadata", "plan_files")
+    names = ("billing_codes", "tins", "rates", "rate_metadata", "plan_files")
     loaded = run_together(output.spark, materialize, [bundle.tables()[name] for name in names])
     still = bundle.with_tables(**dict(zip(names, loaded, strict=True)))
+    cohorts = provider_cohorts(still)
     table, seen = output.table("combined_prices"), output.table("seen_lines")
     table.create(PRICE_SCHEMA)
-    seen.create("last_updated_on date, line_id binary")
 
     def append_new(batch: DataFrame, tag: str) -> None:
         arrived = still.with_tables(tin_rate_file=loaded_rows(batch, TIN_RATE_FILE))
-        prices = Prices.from_bundle(arrived, cohorts)
-        line_id = F.unhex(content_id(*sorted(prices.lines.columns)))
-        lines = _unseen(materialize(prices.lines.withColumn("line_id", line_id)), seen)
-        # The hashes are stored last, so that a replay finds the same lines to be new.
-        table.append(Prices(lines.drop("line_id"), prices.providers).rows(), tag)
-        hashes = lines.select("last_updated_on", "line_id")
-        seen.append(hashes.sortWithinPartitions("last_updated_on"), tag)
+        keys = _unseen(materialize(line_keys(arrived, cohorts)), seen)
+        # The keys are stored last, so that a replay finds the same lines to be new.
+        table.append(Prices.from_line_keys(keys, still, cohorts).rows(), tag)
+        seen.append(keys.sortWithinPartitions("source_key"), tag)
 
     run({"combined_prices": each_batch(links, append_new)}, output, every)
     return table
 
 
-def _unseen(lines: DataFrame, seen: StoredTable) -> DataFrame:
-    if not seen.tags():
-        return lines
-    day = F.col("last_updated_on")
-    days = [row.last_updated_on for row in lines.select(day).distinct().collect()]
-    earlier = seen.read().where(day.isin([d for d in days if d]) | day.isNull())
-    return materialize(lines.join(earlier, "line_id", "left_anti"))
+def _unseen(keys: DataFrame, seen: StoredTable) -> DataFrame:
+    if not seen.exists():
+        return keys
+    earlier = seen.read()
+    touched = keys.select("source_key").distinct().take(_MAX_PUSHED_SOURCES + 1)
+    if len(touched) <= _MAX_PUSHED_SOURCES:
+        earlier = earlier.where(F.col("source_key").isin([row.source_key for row in touched]))
+    return materialize(keys.subtract(earlier))
