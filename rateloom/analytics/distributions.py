@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from rateloom.functions.text import from_json_list
 from rateloom.model.bundle import Bundle, is_comparable, is_dollar_amount
-from rateloom.model.prices import Prices
-from rateloom.model.providers import current_records
+from rateloom.model.prices import Prices, keep_named_unmodified
+from rateloom.model.procedures import with_procedure_name
+from rateloom.model.providers import current_records, registry_records, with_npi
 from rateloom.model.rates import lowest_rates, provider_rates
 from rateloom.operators.joins import fanout_join, lookup_join
 from rateloom.operators.ranking import median, quantile, sorted_groups
@@ -75,19 +76,23 @@ def taxonomy_rates(bundle: Bundle, facilities: DataFrame) -> DataFrame:
     )
 
 
-def price_rollup(final: Prices) -> DataFrame:
+def price_rollup(prices: Prices, facilities: DataFrame, lookup: DataFrame) -> DataFrame:
     """The final table's dollar prices summed up per billing code by city, by state and overall.
 
-    Both factors are aggregated before they meet, so the final table itself is never built.
+    Prices, providers and registry are aggregated before they meet; the final table is never built.
     """
     code = ("billing_code", "procedure_name")
-    lines = final.lines.where(is_dollar_amount()).groupBy("cohort", *code).agg(
+    kept = keep_named_unmodified(with_procedure_name(prices.lines, lookup))
+    lines = kept.where(is_dollar_amount()).groupBy("cohort", *code).agg(
         F.count("*").alias("lines"),
         F.min("negotiated_rate").alias("low"),
         F.max("negotiated_rate").alias("high"),
         F.sum("negotiated_rate").cast("double").alias("amount"),
     )
-    providers = final.providers.groupBy("cohort", "npi", *MARKET).agg(F.count("*").alias("records"))
+    places = registry_records(facilities).groupBy("npi", *MARKET).count()
+    providers = fanout_join(with_npi(prices.providers), places, "npi", "left").selectExpr(
+        "cohort", "npi", *MARKET, "nvl(count, 1) AS records"
+    )
     areas = fanout_join(lines, providers, "cohort").groupingSets(
         [[*code, *MARKET], [*code, "state"], code], *code, *MARKET
     )

@@ -38,7 +38,8 @@ def taxonomy_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Summaries of the final table for each procedure, by city, by state and overall."""
-    return distributions.price_rollup(Inputs(spark, folder).final_prices())
+    inputs = Inputs(spark, folder)
+    return distributions.price_rollup(inputs.prices(), inputs.facilities(), inputs.lookup())
 
 
 def cheapest_facilities(spark: SparkSession, folder: str) -> DataFrame:

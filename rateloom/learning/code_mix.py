@@ -97,9 +97,9 @@ def provider_peer_groups(bundle: Bundle, means: StoredTable, groups: int = 8) ->
 
 def tin_codes(bundle: Bundle) -> DataFrame:
     """Each TIN's distinct ``codes`` among its base offers; no list outgrows the code book."""
-    code = F.concat_ws("|", *CODE).alias("code")
-    pairs = bundle.base_offers(repeats=True).select("tin_id", code).distinct()
-    return pairs.groupBy("tin_id").agg(F.sort_array(F.collect_list("code")).alias("codes"))
+    pairs = bundle.base_offers(repeats=True).select("tin_id", *CODE).distinct()
+    codes = F.sort_array(F.collect_list(F.to_json(F.array(*CODE))))
+    return pairs.groupBy("tin_id").agg(codes.alias("codes"))
 
 
 def _specialty_classifier() -> Pipeline:

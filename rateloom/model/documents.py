@@ -10,7 +10,7 @@ from rateloom.functions.digests import content_id
 from rateloom.functions.text import to_json_list
 from rateloom.functions.values import present, to_day, to_npis, to_number
 from rateloom.operators.columns import normalize_missing
-from rateloom.operators.joins import fanout_join, lookup_join
+from rateloom.operators.joins import fanout_join, fits_broadcast, lookup_join
 from rateloom.schemas import CODE_FIELDS, HEADER_FIELDS
 from rateloom.sources.scratch import materialize
 
@@ -58,6 +58,16 @@ def parse_body(body: str) -> Column:
     return F.get(F.transform(parsed, document), 0)
 
 
+def spread_downloads(downloads: DataFrame) -> DataFrame:
+    """Divide a small table of downloads among all tasks. A large one is read by many already.
+
+    JSON compresses so well that a single Parquet split can hold minutes of parsing.
+    """
+    if not fits_broadcast(downloads):
+        return downloads
+    return downloads.repartition(downloads.sparkSession.sparkContext.defaultParallelism, "doc_id")
+
+
 @dataclass(frozen=True)
 class Documents:
     """Parsed documents. One document may lie in several rows of ``pieces``."""
@@ -68,7 +78,7 @@ class Documents:
     def parse(cls, downloads: DataFrame) -> Self:
         """Parse the ``body`` of rows that have a ``doc_id``; other columns describe the download."""
         if "items_before" not in downloads.columns:
-            downloads = downloads.withColumn("items_before", F.lit(0))
+            downloads = spread_downloads(downloads).withColumn("items_before", F.lit(0))
         return cls(materialize(downloads.withColumn("content", parse_body("body")).drop("body")))
 
     def headers(self) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rateloom.functions.digests import content_id, set_digest
 from rateloom.functions.text import concat_non_null
 from rateloom.model.bundle import Bundle, attach
-from rateloom.model.procedures import keep_named
+from rateloom.model.procedures import with_procedure_name
 from rateloom.model.providers import registry_records, with_npi
 from rateloom.operators.columns import (
     drop_if_present,
@@ -66,12 +66,11 @@ def keep_unmodified(rows: DataFrame) -> DataFrame:
     return rows.where("billing_code_modifier IS NULL")
 
 
-def keep_named_unmodified(rows: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The rows with a procedure name, which comes first, and without a modifier, which goes."""
-    require_columns(rows, ["billing_code", "billing_code_modifier"], _ENRICHED)
-    unmodified = drop_required(keep_unmodified(rows), ["billing_code_modifier"], _ENRICHED)
-    named = select_named(keep_named(unmodified, lookup), [*unmodified.columns, "procedure_name"])
-    return insert_column(named, 0, "procedure_name", F.col("procedure_name"))
+def keep_named_unmodified(rows: DataFrame) -> DataFrame:
+    """The rows with a ``procedure_name``, which moves first, and without a modifier, which goes."""
+    kept = keep_unmodified(rows).where("procedure_name IS NOT NULL")
+    kept = drop_required(kept, ["billing_code_modifier"], _ENRICHED)
+    return insert_column(kept, 0, "procedure_name", F.col("procedure_name"))
 
 
 @dataclass(frozen=True)
@@ -118,20 +117,17 @@ class Prices:
 
     def finalized(self, lookup: DataFrame) -> Self:
         """Enriched prices made ready for the application: named, unmodified and tidied."""
-        lines = keep_named_unmodified(self.lines, lookup)
+        lines = keep_named_unmodified(with_procedure_name(self.lines, lookup))
         return replace(self, lines=lines, providers=tidy_facility_columns(self.providers))
 
     def rows(self) -> DataFrame:
         """Multiply the factors out."""
         return select_named(fanout_join(self.lines, self.providers, "cohort"), self.columns)
 
-    def weighted_lines(self) -> DataFrame:
-        """The lines, each with the number of rows it stands for as ``weight``."""
-        return _weighted(self.lines, self.providers)
-
     def weighted_providers(self) -> DataFrame:
         """The providers, each with the number of rows it stands for as ``weight``."""
-        return _weighted(self.providers, self.lines)
+        sizes = self.lines.groupBy("cohort").agg(F.count("*").alias("weight"))
+        return lookup_join(self.providers, sizes, "cohort")
 
 
 def provider_cohorts(bundle: Bundle) -> DataFrame:
@@ -158,7 +154,3 @@ def _with_content_keys(bundle: Bundle) -> Bundle:
         plan_files=bundle.plan_files.withColumn("source_key", source_key),
         rate_metadata=bundle.rate_metadata.withColumn("terms_key", terms_key),
     )
-
-
-def _weighted(factor: DataFrame, other: DataFrame) -> DataFrame:
-    return lookup_join(factor, other.groupBy("cohort").agg(F.count("*").alias("weight")), "cohort")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rateloom.operators.columns import normalize_missing, require_columns
+from rateloom.operators.columns import normalize_missing, require_columns, select_named
 from rateloom.operators.dedupe import last_per_key
 from rateloom.operators.joins import lookup_join
 from rateloom.schemas import LINE_NO, LOOKUP_COLUMNS
@@ -19,7 +19,8 @@ def lookup_entries(lookup: DataFrame) -> DataFrame:
 
 def with_procedure_name(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add the ``procedure_name`` of each row's exact ``billing_code``, or null."""
-    return lookup_join(rows, lookup_entries(lookup), "billing_code", "left")
+    named = lookup_join(rows, lookup_entries(lookup), "billing_code", "left")
+    return select_named(named, [*rows.columns, "procedure_name"])
 
 
 def keep_named(rows: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Other shapes in which the application takes the prices: by plan and month, and by provider."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +31,13 @@ def export_plan_datasets(
     inputs = Inputs(spark, folder)
     bundle = inputs.bundle()
     if month:
-        bundle = bundle.where_files(F.date_format("month", "yyyy-MM") == month)
+        bundle = bundle.where_files(F.col("month") == date.fromisoformat(f"{month}-01"))
     final = Prices.from_bundle(bundle).enriched(inputs.facilities()).finalized(inputs.lookup())
-    return publish_by_plan(final.rows(), output)
+    manifest = publish_by_plan(final.rows(), output)
+    if month and manifest.isEmpty():
+        with files.publishing(spark, files.join(output, f"of_month={month}")) as staged:
+            files.make_folder(spark, staged)
+    return manifest
 
 
 def provider_price_documents(spark: SparkSession, folder: str, output: str) -> DataFrame:

@@ -190,8 +190,7 @@ def unmodified_offers(spark: SparkSession, folder: str) -> DataFrame:
 def filter_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched prices that the name filter and then the modifier filter remove."""
     inputs = Inputs(spark, folder)
-    enriched = inputs.prices().enriched(inputs.facilities())
-    return audits.filter_funnel(enriched.weighted_lines(), inputs.lookup())
+    return audits.filter_funnel(inputs.prices(), inputs.facilities(), inputs.lookup())
 
 
 def document_offers(spark: SparkSession, folder: str) -> DataFrame:

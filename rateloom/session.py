@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -51,10 +52,18 @@ def run_together[T, R](
 ) -> list[R]:
     """Submit the Spark jobs of independent tables side by side; results keep the items' order."""
     with ThreadPoolExecutor(max_workers=8) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
 
 
+def at_once(spark: SparkSession, *actions: Callable) -> list:
+    """Run unrelated steps side by side, and return their results in order."""
+    return run_together(spark, lambda action: action(), actions)
+
+
 def report_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A handful of figures, such as one row of counts per table, as a DataFrame."""
     struct = StructType.fromDDL(schema)

@@ -17,6 +17,7 @@ from pyspark.sql.types import DecimalType
 
 from rateloom.functions.text import plain_decimal
 from rateloom.operators.columns import cast_columns, quoted
+from rateloom.operators.joins import lookup_join
 from rateloom.schemas import LINE_NO, text_schema
 from rateloom.session import report_frame
 from rateloom.sources import files
@@ -27,6 +28,7 @@ _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhit
 # Without column pruning a wrong field count is noticed whichever columns a job selects.
 READ_OPTIONS = {**_DIALECT, "mode": "FAILFAST", "columnPruning": False}
 
+_HEADER_BYTES = 128 << 10
 _ROW_BITS = 33
 _SPLIT_BITS = 29
 
@@ -46,8 +48,8 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names exactly as written; none for an empty file."""
     for part in files.data_files(spark, path):
         if part.size:
-            reader = spark.read.options(**_DIALECT, multiLine=True)
-            return [name or "" for name in reader.csv(files.literal(part.path)).first() or ()]
+            start = io.StringIO(files.read_text(spark, part.path, _HEADER_BYTES), newline="")
+            return next(filter(None, csv.reader(start)), [])
     return []
 
 
@@ -191,7 +193,7 @@ def _with_line_numbers(rows: DataFrame, parts: list[files.Entry]) -> DataFrame:
         starts = accumulate((part.size + unit for part in parts), initial=0)
         places = zip((part.url_name for part in parts), starts, strict=False)
         schema = "_part string, _part_start bigint"
-        placed = placed.join(report_frame(rows.sparkSession, places, schema), "_part")
+        placed = lookup_join(placed, report_frame(rows.sparkSession, places, schema), "_part")
     else:
         placed = placed.withColumn("_part_start", F.lit(0))
     split_no = f"(_part_start + _split_start) DIV {unit}"

@@ -17,7 +17,8 @@ _ENDS_IN_OPEN_FIELD = rf'\A(?:(?:"{_QUOTED_TEXT}"|[^",]*+),)*+"{_QUOTED_TEXT}\z'
 
 def has_odd_quotes() -> Column:
     """Whether the line in ``value`` opens or closes a record that spans lines."""
-    return F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""")
+    quotes = F.expr("""octet_length(value) - octet_length(replace(value, '"'))""")
+    return F.col("value").contains('"') & (quotes % 2 == 1)
 
 
 def quotes_pair_up(lines: DataFrame) -> bool:

@@ -9,13 +9,14 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rateloom.operators.columns import require_columns
+from rateloom.operators.columns import require_columns, union_all
 from rateloom.operators.dedupe import first_per_key
 from rateloom.operators.joins import lookup_join
+from rateloom.session import report_frame
 from rateloom.sources import files
 from rateloom.sources.json_pieces import cut_document
 
@@ -52,8 +53,27 @@ def read_document_files(
     small = found.where(is_small).select("path", "content")
     large = found.where(~is_small).select("path", F.lit(None).cast("binary").alias("content"))
     schema = from_arrow_schema(_PIECES)
-    shared_out = large.mapInArrow(unpack, schema).repartition("path", "items_before")
-    return _with_origin(small.mapInArrow(unpack, schema).unionByName(shared_out), manifest)
+    pieces = [
+        small.mapInArrow(unpack, schema),
+        large.mapInArrow(unpack, schema).repartition("path", "items_before"),
+        _empty_files(found, folder).selectExpr("path", "0 AS items_before", "string(NULL) AS body"),
+    ]
+    return _with_origin(union_all(pieces), manifest)
+
+
+def _file_name() -> Column:
+    return F.substring_index("path", "/", -1).alias("file")
+
+
+def _empty_files(found: DataFrame, folder: str) -> DataFrame:
+    """Downloads that failed before their first byte. Spark lists them but gives them no row."""
+    names = (
+        (name, files.join(folder, name))
+        for name in files.names(found.sparkSession, folder)
+        if name.endswith((".json", ".gz")) and name[0] not in "._"
+    )
+    listed = report_frame(found.sparkSession, names, "file string, path string")
+    return listed.join(found.select(_file_name()), "file", "left_anti")
 
 
 def _pieces_of(path: str, content: bytes | None, piece_chars: int) -> Iterator[tuple]:
@@ -74,14 +94,15 @@ def _open(path: str, content: bytes | None) -> BinaryIO:
 
 
 def _with_origin(pieces: DataFrame, manifest: DataFrame | None) -> DataFrame:
-    pieces = pieces.withColumn("file", F.substring_index("path", "/", -1))
+    pieces = pieces.withColumn("file", _file_name())
     origin = {"doc_id": F.xxhash64("file"), "url": F.col("path"), "filename": F.col("file")}
     if manifest is not None:
         require_columns(manifest, ["file", "url"], "the manifest")
         stated = [name for name in origin if name in manifest.columns]
         entries = first_per_key(manifest.select("file", *stated), "file", stated)
-        pieces = lookup_join(pieces, entries, "file", "left")
-        for name in stated:
-            value = F.col(name).cast("bigint" if name == "doc_id" else "string")
-            origin[name] = F.coalesce(value, origin[name])
+        pieces = lookup_join(pieces, entries.withColumn("is_stated", F.lit(True)), "file", "left")
+        for name in {"url", "filename"}.intersection(stated):
+            origin[name] = F.when(F.col("is_stated"), F.col(name)).otherwise(origin[name])
+        if "doc_id" in stated:
+            origin["doc_id"] = F.coalesce(F.col("doc_id").cast("bigint"), origin["doc_id"])
     return pieces.withColumns(origin).select(*origin, "items_before", "body")

@@ -12,6 +12,9 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
+_FILE_UTIL_CLASS = "org.apache.hadoop.fs.FileUtil"
+_CODECS_CLASS = "org.apache.hadoop.io.compress.CompressionCodecFactory"
+_COMPRESSED = (".gz", ".bz2")
 _REPLACED_PREFIX = "_replaced-"
 _STAGED, _EARLIER = "staged", "earlier"
 
@@ -73,6 +76,18 @@ def listing(spark: SparkSession, path: str) -> list[Entry]:
     return sorted(map(_entry, system.listStatus(hadoop_path)), key=lambda entry: entry.name)
 
 
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, none if it is absent. Unlike ``listing``, cheap for many."""
+    system, path = locate(spark, folder)
+    if not system.exists(path):
+        return []
+    path = system.makeQualified(path)
+    children = getattr(spark._jvm, _FILE_UTIL_CLASS).stat2Paths(system.listStatus(path))
+    # One text crosses from the JVM, instead of one call for each child.
+    text = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(children)
+    return sorted(f",{text[1:-1]}".split(f",{path.toString()}/")[1:])
+
+
 def data_files(spark: SparkSession, path: str) -> list[Entry]:
     """The files that Spark reads at ``path``: no subfolders, markers or checksums."""
     entries = listing(spark, path)
@@ -116,14 +131,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small file."""
+def read_text(spark: SparkSession, path: str, max_bytes: int = 1 << 20) -> str:
+    """A small file, or the start of a large one, decompressed if its name says so."""
     system, hadoop_path = locate(spark, path)
+    codecs = getattr(spark._jvm, _CODECS_CLASS)
+    codec = codecs(system.getConf()).getCodec(hadoop_path) if path.endswith(_COMPRESSED) else None
     stream = system.open(hadoop_path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        content = (codec.createInputStream(stream) if codec else stream).readNBytes(max_bytes)
     finally:
         stream.close()
+    return bytes(content).decode("utf-8-sig", errors="replace")
 
 
 @contextmanager

@@ -6,6 +6,9 @@ Each application works in a new subfolder of its own, which is removed when the
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary, WeakSet
 
 from pyspark import SparkContext
@@ -16,11 +19,23 @@ from rateloom.sources import files
 _lock = threading.Lock()
 _run_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 _materialized: WeakSet[DataFrame] = WeakSet()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet and that every executor can reach."""
-    return files.join(_run_folder(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+    return files.join(_scope.get() or _run_folder(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the block's intermediate tables when it ends, as a stream must after each batch."""
+    with files.work_folder(spark, _run_folder(spark)) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ class StoredTable:
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             number = self._next_number()
             files.make_folder(self.spark, self._folder("rows", number))
-            self._mark(number, "replace", "", schema, ())
+            self._mark(number, "create", "", schema, ())
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make ``rows`` the whole content."""
@@ -82,7 +82,11 @@ class StoredTable:
         writes = self._live_writes()
         schema = self._schema(writes[-1])
         rows = self._scan("rows", writes, schema)
-        upserts = [write for write in writes[1:] if write.kind == "upsert"]
+        filled = [write for write in writes if write.kind != "create"]
+        if not filled:
+            # Knowing that there are no rows lets the optimizer drop joins with the table.
+            rows = rows.limit(0)
+        upserts = [write for write in filled[1:] if write.kind == "upsert"]
         if upserts:
             key = self._details(upserts[-1])["key"]
             keys = self._scan("keys", upserts, StructType([schema[name] for name in key]))
@@ -129,11 +133,11 @@ class StoredTable:
         return rows.to(schema)
 
     def _writes(self) -> list[_Write]:
-        writes = []
-        for entry in self._children("markers"):
-            if not entry.name.startswith("_"):
-                number, kind, tag = entry.name.removesuffix(".json").split(".", 2)
-                writes.append(_Write(int(number), kind, unquote(tag), entry.path))
+        folder, writes = files.join(self.path, "markers"), []
+        for name in files.names(self.spark, folder):
+            if not name.startswith("_"):
+                number, kind, tag = name.removesuffix(".json").split(".", 2)
+                writes.append(_Write(int(number), kind, unquote(tag), files.join(folder, name)))
         return writes
 
     def _live_writes(self) -> list[_Write]:
@@ -144,14 +148,8 @@ class StoredTable:
         return writes[start:]
 
     def _next_number(self) -> int:
-        taken = (int(entry.name.partition("=")[2]) for entry in self._children("rows"))
-        return max(taken, default=0) + 1
-
-    def _children(self, folder: str) -> list[files.Entry]:
-        try:
-            return files.listing(self.spark, files.join(self.path, folder))
-        except FileNotFoundError:
-            return []
+        taken = files.names(self.spark, files.join(self.path, "rows"))
+        return max((int(name.partition("=")[2]) for name in taken), default=0) + 1
 
     def _folder(self, part: str, number: int) -> str:
         return files.join(self.path, part, f"{_WRITE_NO}={number}")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rateloom.model.bundle import Bundle, is_base
 from rateloom.model.dataset import Dataset
-from rateloom.model.documents import Documents, parse_body, prices_of
+from rateloom.model.documents import Documents, parse_body, prices_of, spread_downloads
 from rateloom.model.rates import direction_from_median, schedule_lines, service_medians
 from rateloom.operators.dedupe import first_per_key
 from rateloom.operators.joins import fanout_join, lookup_join
@@ -72,7 +72,7 @@ def count_daily_intake(
     day = ("host", "fetch_day")
 
     def add_counts(batch: DataFrame, tag: str) -> None:
-        arrived = materialize(_intake_by_url(batch))
+        arrived = materialize(_intake_by_url(spread_downloads(batch)))
         earliest = arrived.groupBy("url", "host").agg(F.min("fetch_day").alias("new_day"))
         moved = earliest.join(first_days.read(), "url", "left")
         moved = materialize(moved.where("first_day IS NULL OR new_day < first_day"))

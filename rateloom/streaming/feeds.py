@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from rateloom.model.dataset import Dataset
 from rateloom.sources import files
 from rateloom.sources.csv_files import READ_OPTIONS
-from rateloom.sources.scratch import materialize
+from rateloom.sources.scratch import materialize, scratch_scope
 from rateloom.sources.stored import StoredTable
 
 _BYTES_PER_BATCH = 32 << 30
@@ -43,7 +43,12 @@ def read_feed(
 
 def each_batch(rows: DataFrame, handle: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """Call ``handle`` with each micro-batch and the tag that its writes are to carry."""
-    return rows.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
+
+    def handle_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, f"batch-{number}")
+
+    return rows.writeStream.foreachBatch(handle_batch)
 
 
 def upsert_into(changes: DataFrame, table: StoredTable, key: str) -> DataStreamWriter:

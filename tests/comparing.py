@@ -1,10 +1,14 @@
 """Comparing Spark results with DuckDB statements over the same folder of tables."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from rateloom.crosscheck import with_vocabulary
@@ -52,3 +56,23 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples with nulls first."""
     rows = (table.select(*columns) if columns else table).collect()
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+@contextmanager
+def running_ahead(
+    request: pytest.FixtureRequest, check: Callable[..., None]
+) -> Iterator[dict[str, Future]]:
+    """Start the checks of all selected tests that use this fixture, a few at a time.
+
+    On tables this small a query mostly waits for planning, so this saves much of the time.
+    """
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    try:
+        yield {
+            item.name: pool.submit(check, **item.callspec.params)
+            for item in selected
+            if request.fixturename in item.fixturenames
+        }
+    finally:
+        pool.shutdown(cancel_futures=True)
