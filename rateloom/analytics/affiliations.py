@@ -32,7 +32,7 @@ def expand_npi_list(bundle: Bundle, npi_list: DataFrame) -> DataFrame:
 
 
 def facility_clusters(facilities: DataFrame) -> DataFrame:
-    """Each NPI with its cluster: the NPIs tied to it by a phone or an address, through any chain."""
+    """Each NPI with its cluster: the NPIs tied to it by any chain of phones and addresses."""
     phone = F.regexp_replace("phone", "[^0-9]", "")
     street = F.upper(F.regexp_replace("address", "[^A-Za-z0-9]", ""))
     site_keys = F.array(

@@ -39,7 +39,8 @@ def place_of_service_rates(bundle: Bundle) -> DataFrame:
     listed = F.coalesce(from_json_list("service_code"), F.lit(["unreadable"]))
     terms = bundle.rate_metadata.withColumn("places", F.when(F.isnotnull("service_code"), listed))
     offers = bundle.with_tables(rate_metadata=terms).current().base_offers(repeats=True)
-    placed = offers.select(*SERVICE, "payer", "tin_id", "rate", F.explode_outer("places").alias("place"))
+    place = F.explode_outer("places").alias("place")
+    placed = offers.select(*SERVICE, "payer", "tin_id", "rate", place)
     values = placed.fillna({"place": "unspecified"}).distinct().drop("payer", "tin_id")
     return sorted_groups(values, [*SERVICE, "place"], "rate").agg(*_rate_summary())
 
@@ -69,7 +70,8 @@ def taxonomy_rates(bundle: Bundle, facilities: DataFrame) -> DataFrame:
     """Each service's current price by taxonomy code. A provider counts under each of its codes."""
     prices = provider_rates(bundle.current().base_offers(repeats=True), bundle.tin_npis(), "payer")
     codes = F.array_distinct(F.array_compact(F.array(*TAXONOMY_COLUMNS)))
-    described = lookup_join(prices, current_records(facilities).select("npi", codes.alias("codes")), "npi")
+    taxonomies = current_records(facilities).select("npi", codes.alias("codes"))
+    described = lookup_join(prices, taxonomies, "npi")
     values = described.select(F.explode("codes").alias("taxonomy_code"), *SERVICE, "npi", "rate")
     return sorted_groups(values, ["taxonomy_code", *SERVICE], "rate").agg(
         F.count_distinct("npi").alias("provider_count"), *_rate_summary()

@@ -74,9 +74,10 @@ def estimate_combined_rows(bundle: Bundle) -> DataFrame:
     offers = bundle.with_tables(plan_files=files, rate_metadata=terms).offers()
     line = F.xxhash64("source", "billing_code", "terms", "negotiated_rate").alias("line")
     lines = fanout_join(offers.select("payer", "tin_id", line), cohorts, "tin_id")
+    sketch = F.hll_sketch_agg(F.xxhash64("cohort", "line"), _HLL_LOG_K)
     by_size = lines.groupBy("payer", "size").agg(
         F.count("*").alias("offers"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("cohort", "line"), _HLL_LOG_K)).alias("lines"),
+        F.hll_sketch_estimate(sketch).alias("lines"),
     )
     return by_size.groupBy("payer").agg(
         F.expr("sum(size * offers) AS joined_rows"),

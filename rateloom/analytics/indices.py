@@ -13,7 +13,7 @@ from rateloom.sources.scratch import materialize
 
 
 def provider_price_index(bundle: Bundle, min_tins: int = 3) -> DataFrame:
-    """Each TIN's prices relative to the median TIN, as a geometric mean over payers and services."""
+    """Each TIN's prices relative to the median TIN's: a geometric mean over payers and services."""
     cell = ("payer", *SERVICE)
     prices = materialize(tin_prices(bundle))
     benchmarks = sorted_groups(prices, cell, "price").agg(
@@ -34,7 +34,8 @@ def payer_pair_comparison(bundle: Bundle) -> DataFrame:
     price of each other payer, however many offers its TIN or its service has.
     """
     match = ("tin_id", *SERVICE)
-    prices = materialize(lowest_rates(bundle.current().base_offers(repeats=True), "payer", "tin_id"))
+    offers = bundle.current().base_offers(repeats=True)
+    prices = materialize(lowest_rates(offers, "payer", "tin_id"))
     a, b = (prices.selectExpr(*match, f"payer AS payer_{s}", f"rate AS {s}") for s in "ab")
     matches = fanout_join(a, b, match).where("payer_a < payer_b").selectExpr(
         "payer_a", "payer_b", "tin_id", "a < b AS a_lower", "b < a AS b_lower",
@@ -51,7 +52,7 @@ def payer_pair_comparison(bundle: Bundle) -> DataFrame:
 
 
 def chained_price_index(bundle: Bundle) -> DataFrame:
-    """Each payer's price level by month, from 100, chained over the series priced in both months."""
+    """Each payer's monthly price level, from 100, chained over the series priced in both months."""
     steps = series_values(bundle).groupBy("payer", "month", "last_month").agg(
         F.count("*").alias("series"),
         F.expr("sum(ln(double(rate) / double(last_rate))) AS growth"),

@@ -65,7 +65,8 @@ def median_contracted_rate(bundle: Bundle, facilities: DataFrame, min_tins: int
         F.count("*").alias("tin_count"),
         median("price").alias("median_rate"),
     )
-    medians = materialize(sorted_groups(values, [*_CELL, *MARKET], "price").agg(figures.alias("near")))
+    by_area = sorted_groups(values, [*_CELL, *MARKET], "price")
+    medians = materialize(by_area.agg(figures.alias("near")))
 
     states = medians.where("near.area_level = 'state'").selectExpr(*_CELL, "state", "near AS wider")
     overall = medians.where("near.area_level = 'all'").selectExpr(*_CELL, "near AS widest")

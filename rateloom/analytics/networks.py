@@ -28,7 +28,8 @@ def network_overlap(bundle: Bundle) -> DataFrame:
     )
     sizes = members.groupBy(*PLAN).agg(F.count("*").alias("size"))
     delegates = lookup_join(lookup_join(members, combinations, "npi"), sizes, PLAN)
-    delegates = materialize(delegates.select("npi", "providers", F.struct(*PLAN, "size").alias("a")))
+    plan = F.struct(*PLAN, "size").alias("a")
+    delegates = materialize(delegates.select("npi", "providers", plan))
     pairs = fanout_join(delegates, delegates.selectExpr("npi", "a AS b"), "npi").where("a < b")
     return pairs.groupBy("a", "b").agg(F.sum("providers").alias("shared_count")).selectExpr(
         "a.payer AS payer_a", "a.plan_id AS plan_id_a",

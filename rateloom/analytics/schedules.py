@@ -20,7 +20,7 @@ _SCHEDULE = ("payer", "line_count", "digest")
 
 
 def shared_fee_schedules(bundle: Bundle) -> DataFrame:
-    """Each payer and TIN, with the lowest TIN and the number of TINs that have its very schedule."""
+    """Each payer and TIN, with the lowest and the number of the TINs that have its schedule."""
     schedules = materialize(_fingerprints(schedule_lines(bundle)))
     return lookup_join(schedules, _distinct_schedules(schedules), _SCHEDULE).select(
         "payer", "tin_id", "line_count", "schedule_tin_id", "tin_count"

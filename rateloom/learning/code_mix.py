@@ -33,7 +33,8 @@ def predict_specialty(bundle: Bundle, facilities: DataFrame, model_path: str) ->
         .when(is_held_out("tin_id"), "test")
         .otherwise("train")
     )
-    tins = materialize(tin_codes(bundle).join(known, "tin_id", "left").withColumn("data_split", split))
+    tins = tin_codes(bundle).join(known, "tin_id", "left")
+    tins = materialize(tins.withColumn("data_split", split))
     train = tins.where("data_split = 'train'")
     columns = ("tin_id", "known_specialty", "data_split")
     if train.isEmpty():
@@ -105,7 +106,7 @@ def tin_codes(bundle: Bundle) -> DataFrame:
 def _specialty_classifier() -> Pipeline:
     return Pipeline(
         stages=[
-            StringIndexer(inputCol="known_specialty", outputCol="label", stringOrderType="alphabetAsc"),
+            StringIndexer(inputCol="known_specialty", outputCol="label"),
             CountVectorizer(inputCol="codes", outputCol="features", vocabSize=_ALL_CODES),
             NaiveBayes(smoothing=0.5),
         ]

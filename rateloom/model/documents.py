@@ -21,7 +21,8 @@ _PRICES = """array<struct<
     expiration_date: string, additional_information: string,
     service_code: array<string>, billing_code_modifier: array<string>>>"""
 _ENTRIES = f"""array<struct<
-    provider_groups: {_GROUPS}, provider_references: array<string>, negotiated_prices: {_PRICES}>>"""
+    provider_groups: {_GROUPS}, provider_references: array<string>,
+    negotiated_prices: {_PRICES}>>"""
 DOCUMENT_TYPE = f"""struct<
     {", ".join(f"{name}: string" for name in HEADER_FIELDS)},
     provider_references: array<struct<provider_group_id: string, provider_groups: {_GROUPS}>>,
@@ -76,7 +77,7 @@ class Documents:
 
     @classmethod
     def parse(cls, downloads: DataFrame) -> Self:
-        """Parse the ``body`` of rows that have a ``doc_id``; other columns describe the download."""
+        """Parse the ``body`` of rows with a ``doc_id``; other columns describe the download."""
         if "items_before" not in downloads.columns:
             downloads = spread_downloads(downloads).withColumn("items_before", F.lit(0))
         return cls(materialize(downloads.withColumn("content", parse_body("body")).drop("body")))

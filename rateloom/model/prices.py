@@ -48,7 +48,7 @@ def with_facilities(rows: DataFrame, facilities: DataFrame) -> DataFrame:
     """
     records = registry_records(facilities).drop(LINE_NO).withColumnRenamed("npi", "facility_npi")
     if shared := {name.lower() for name in rows.columns} & {c.lower() for c in records.columns}:
-        raise ValueError(f"prices and facilities both have the column(s) {', '.join(sorted(shared))}")
+        raise ValueError(f"prices and facilities share the column(s) {', '.join(sorted(shared))}")
     keyed = records.withColumn("npi", F.col("facility_npi"))
     joined = fanout_join(with_npi(rows), keyed, "npi", "left")
     return select_named(joined, [*rows.columns, *records.columns])

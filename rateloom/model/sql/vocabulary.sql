@@ -70,13 +70,18 @@ loaded_files AS (
     FROM checked_files WHERE reason IS NULL
     QUALIFY line_no = min(line_no) OVER (PARTITION BY id)
 ),
+
+-- All input tables in one shape: by row, by table and by cell.
 keyed_rows AS (
-    SELECT * EXCLUDE (whole), json_merge_patch(whole, '{"line_no": null}')::VARCHAR AS fields FROM (
-    SELECT 'billing_codes' AS table_name, line_no, id, reason, to_json(t) AS whole FROM checked_codes t
-    UNION ALL SELECT 'tins', line_no, id, reason, to_json(t) FROM checked_tins t
-    UNION ALL SELECT 'rates', line_no, id, reason, to_json(t) FROM checked_rates t
-    UNION ALL SELECT 'rate_metadata', line_no, id, reason, to_json(t) FROM checked_terms t
-    UNION ALL SELECT 'plan_files', line_no, id, reason, to_json(t) FROM checked_files t)
+    SELECT * EXCLUDE (whole), json_merge_patch(whole, '{"line_no": null}')::VARCHAR AS fields
+    FROM (
+        SELECT 'billing_codes' AS table_name, line_no, id, reason, to_json(t) AS whole
+        FROM checked_codes t
+        UNION ALL SELECT 'tins', line_no, id, reason, to_json(t) FROM checked_tins t
+        UNION ALL SELECT 'rates', line_no, id, reason, to_json(t) FROM checked_rates t
+        UNION ALL SELECT 'rate_metadata', line_no, id, reason, to_json(t) FROM checked_terms t
+        UNION ALL SELECT 'plan_files', line_no, id, reason, to_json(t) FROM checked_files t
+    )
 ),
 bundle_sizes(table_name, filename, rows_read, distinct_rows, loaded_rows) AS (
     SELECT 'billing_codes', 'code.csv', count(*), count(DISTINCT [present(f) FOR f IN fields]),
@@ -107,7 +112,7 @@ bundle_sizes(table_name, filename, rows_read, distinct_rows, loaded_rows) AS (
            count(*)
     FROM (SELECT [*COLUMNS(*)] AS fields FROM tin_rate_file)
 ),
-cells(table_name, column_name, value) AS (
+filled_cells(table_name, column_name, value) AS (
     SELECT 'billing_codes', column_name, value FROM billing_codes
         UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (line_no))))
     UNION ALL SELECT 'tins', column_name, value FROM tins
@@ -127,7 +132,16 @@ cells(table_name, column_name, value) AS (
     UNION ALL SELECT 'procedure_lookup', column_name, value FROM procedure_lookup
         UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (line_no))))
 ),
+cells AS (
+    SELECT table_name, column_name, value, in_row
+    FROM information_schema.columns
+    LEFT JOIN (SELECT *, true AS in_row FROM filled_cells) USING (table_name, column_name)
+    WHERE column_name <> 'line_no' AND table_name IN (
+        'billing_codes', 'tins', 'rates', 'rate_metadata', 'plan_files', 'npi_tin', 'tin_rate_file',
+        'facilities', 'procedure_lookup')
+),
 
+-- Publications, links and offers.
 dated_plan_files AS (
     SELECT * FROM loaded_files
     WHERE payer IS NOT NULL AND plan_id IS NOT NULL AND month IS NOT NULL

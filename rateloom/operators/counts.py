@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateloom.operators.columns import union_all
-from rateloom.session import report_frame
+from rateloom.session import small_frame
 
 
 def total(amount: Column | str) -> Column:
@@ -18,7 +18,7 @@ def total(amount: Column | str) -> Column:
 def row_counts(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
     """One row per table, even an empty one, with its ``row_count``. All share one shuffle."""
     spark = next(iter(tables.values())).sparkSession
-    zeros = report_frame(spark, ((name, 0) for name in tables), f"{label} string, n int")
+    zeros = small_frame(spark, ((name, 0) for name in tables), f"{label} string, n int")
     ones = (rows.select(F.lit(name), F.lit(1)).toDF(label, "n") for name, rows in tables.items())
     return union_all([zeros, *ones]).groupBy(label).agg(F.sum("n").alias("row_count"))
 

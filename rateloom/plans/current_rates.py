@@ -8,7 +8,7 @@ from rateloom.model.dataset import Dataset
 from rateloom.model.inputs import Inputs
 from rateloom.operators.joins import lookup_join
 from rateloom.schemas import PLAN
-from rateloom.session import announce, report_frame, run_together
+from rateloom.session import announce, run_together, small_frame
 from rateloom.sources.scratch import materialize
 
 CURRENT_RATES, CURRENT_PLANS = "current_rates", "current_plans"
@@ -42,10 +42,11 @@ def merge_by_month(bundle: Bundle, dataset: Dataset) -> DataFrame:
     dataset.table(CURRENT_RATES).create(offers.drop("month").schema)
     counts = []
     for (month,) in sorted(publications.select("month").distinct().collect()):
-        arriving = (rows.where(F.col("month") == month).drop("month") for rows in (publications, offers))
+        in_month = F.col("month") == month
+        arriving = (rows.where(in_month).drop("month") for rows in (publications, offers))
         counts.append((month, *_merge(*arriving, dataset)))
     dataset.table(CURRENT_RATES).compact()
-    return announce("merge", report_frame(dataset.spark, counts, _REPORT))
+    return announce("merge", small_frame(dataset.spark, counts, _REPORT))
 
 
 def _merge(publications: DataFrame, offers: DataFrame, dataset: Dataset) -> tuple[int, int, int]:
@@ -63,12 +64,16 @@ def _merge(publications: DataFrame, offers: DataFrame, dataset: Dataset) -> tupl
         concerned = lookup_join(rows, accepted, on, "left_semi")
         return concerned.select(*_KEY, F.struct(*_VALUES).alias(name))
 
-    both = keyed(rates.read(), PLAN, "old").join(keyed(offers, _PUBLICATION, "new"), list(_KEY), "full")
+    stored, arriving = keyed(rates.read(), PLAN, "old"), keyed(offers, _PUBLICATION, "new")
+    both = stored.join(arriving, list(_KEY), "full")
+    same_day_row = "if(old.last_updated_on = last_updated_on, old, NULL)"
     outcome = materialize(
         lookup_join(both, accepted, PLAN).selectExpr(
-            *_KEY, "old", "coalesce(new, if(old.last_updated_on = last_updated_on, old, NULL)) AS new"
+            *_KEY, "old", f"coalesce(new, {same_day_row}) AS new"
         )
     )
     rates.upsert(outcome.where("new IS NOT NULL").select(*_KEY, "new.*"), accepted.select(*PLAN))
-    counts = outcome.selectExpr("count_if(old IS NULL)", "count_if(old != new)", "count_if(new IS NULL)")
+    counts = outcome.selectExpr(
+        "count_if(old IS NULL)", "count_if(old != new)", "count_if(new IS NULL)"
+    )
     return tuple(counts.first())

@@ -7,7 +7,7 @@ from rateloom.operators.columns import normalize_missing
 from rateloom.operators.counts import total
 from rateloom.operators.dedupe import first_occurrences
 from rateloom.schemas import LINE_NO
-from rateloom.session import announce, report_frame, run_together
+from rateloom.session import announce, run_together, small_frame
 from rateloom.sources import files
 from rateloom.sources.csv_files import list_csv_files, read_by_position, read_header, write_new_csv
 from rateloom.sources.scratch import materialize
@@ -29,7 +29,7 @@ def dedupe_folder(spark: SparkSession, folder: str) -> DataFrame:
         return entry.name, before, after, before - after
 
     counts = run_together(spark, dedupe, list_csv_files(spark, folder))
-    return announce("dedupe", report_frame(spark, counts, _REPORT))
+    return announce("dedupe", small_frame(spark, counts, _REPORT))
 
 
 def duplicate_counts(distinct_rows: DataFrame) -> DataFrame:

@@ -100,7 +100,8 @@ def provider_documents(bundle: Bundle, facilities: DataFrame, lookup: DataFrame)
         )
     )
     procedure = F.struct(*services.drop("npi").columns)
-    nested = services.groupBy("npi").agg(F.sort_array(F.collect_list(procedure)).alias("procedures"))
+    procedures = F.sort_array(F.collect_list(procedure))
+    nested = services.groupBy("npi").agg(procedures.alias("procedures"))
     named = lookup_join(nested, provider_directory(facilities), "npi", "left")
     return named.select("npi", "facility_name", "procedures")
 
@@ -116,7 +117,8 @@ def write_json_lines(rows: DataFrame, output: str) -> DataFrame:
 def _manifest(written: DataFrame) -> DataFrame:
     payer = F.col("reporting_entity_name").alias("payer")
     month = F.trunc("last_updated_on", "month").alias("month")
-    per_provider = written.groupBy(*_FOLDERS, payer, "plan_id", month, "npi", "billing_code").count()
+    dataset = (*_FOLDERS, payer, "plan_id", month)
+    per_provider = written.groupBy(*dataset, "npi", "billing_code").count()
     return per_provider.groupBy(*_FOLDERS, *PLAN, "month").agg(
         F.sum("count").alias("row_count"),
         F.count_distinct("npi").alias("provider_count"),

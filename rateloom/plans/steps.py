@@ -1,4 +1,4 @@
-"""Single steps of the flow, each run by itself on a folder of input tables, to inspect its effect."""
+"""Single steps of the flow, each run alone on a folder of input tables, to inspect its effect."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -57,7 +57,8 @@ def listed_part(bundle: Bundle, code_list: DataFrame, npi_list: DataFrame) -> Bu
         billing_codes=materialize(keep_listed_codes(bundle.billing_codes, code_list)),
         tins=named_by(providers, "tin_id", bundle.tins),
     )
-    offers = listed.offers(repeats=True).select(*TIN_RATE_FILE.fields, "code_id", "rate_metadata_id")
+    ids = (*TIN_RATE_FILE.fields, "code_id", "rate_metadata_id")
+    offers = listed.offers(repeats=True).select(*ids)
     offers = materialize(offers.distinct())
     providers = lookup_join(providers, offers.select("tin_id").distinct(), "tin_id", "left_semi")
     return Bundle(
@@ -89,7 +90,7 @@ def matching_records(facilities: DataFrame, specialties: Sequence[str]) -> DataF
     ``matched_code`` is the first such code, and ``matched_position`` the number of its column.
     """
     codes, wanted = F.array(*TAXONOMY_COLUMNS), F.lit(list(specialties))
-    matches = F.transform(codes, lambda code: F.exists(wanted, lambda start: code.startswith(start)))
+    matches = F.transform(codes, lambda code: F.exists(wanted, lambda one: code.startswith(one)))
     located = current_records(facilities).where("state IS NOT NULL AND city IS NOT NULL")
     return (
         located.withColumn("matched_position", F.array_position(matches, True).cast("int"))
@@ -106,6 +107,7 @@ def write_facility_selection(
     chosen = materialize(chosen.hint("rebalance", "in_state"))
     records = chosen.drop(LINE_NO, "matched_code", "matched_position")
     with files.publishing(facilities.sparkSession, output) as staged:
-        for name, rows in (("npi_lists", chosen.select("npi", "in_state")), ("facilities", records)):
+        outputs = {"npi_lists": chosen.select("npi", "in_state"), "facilities": records}
+        for name, rows in outputs.items():
             write_new_csv(rows, files.join(staged, name), partition_by=["in_state"])
     return chosen.select("npi", *MARKET, "facility_name", "matched_code", "matched_position")

@@ -9,7 +9,7 @@ from rateloom.model.bundle import MISSING_ID, Bundle, checked_rows
 from rateloom.operators.columns import union_all
 from rateloom.operators.joins import lookup_join
 from rateloom.schemas import KEYED_TABLES, LINE_NO, BundleTable
-from rateloom.session import report_frame, run_together
+from rateloom.session import run_together, small_frame
 from rateloom.sources import files
 from rateloom.sources.csv_files import write_new_csv
 from rateloom.sources.scratch import materialize
@@ -90,7 +90,7 @@ def orphan_references(bundle: Bundle) -> DataFrame:
     """For each foreign key: its missing values, its orphans, and the targets that go unused."""
     tables = bundle.tables()
     marks = [
-        report_frame(
+        small_frame(
             bundle.rates.sparkSession,
             ((table, column, None, 0, False) for table, column, _ in FOREIGN_KEYS),
             "table_name string, column_name string, id string, uses int, loaded boolean",
@@ -98,7 +98,8 @@ def orphan_references(bundle: Bundle) -> DataFrame:
     ]
     for table, column, target in FOREIGN_KEYS:
         key = (f"'{table}' AS table_name", f"'{column}' AS column_name")
-        marks.append(tables[table].selectExpr(*key, f"{column} AS id", "1 AS uses", "false AS loaded"))
+        referring = tables[table].selectExpr(f"{column} AS id")
+        marks.append(referring.selectExpr(*key, "id", "1 AS uses", "false AS loaded"))
         marks.append(tables[target].selectExpr(*key, "id", "0 AS uses", "true AS loaded"))
     ids = union_all(marks).groupBy("table_name", "column_name", "id").agg(
         F.sum("uses").alias("uses"), F.bool_or("loaded").alias("loaded")

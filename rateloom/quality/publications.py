@@ -26,7 +26,8 @@ def document_inventory(downloads: DataFrame) -> DataFrame:
     dangling = undefined.groupBy("doc_id").agg(F.sum("count").alias("dangling_count"))
     firsts = documents.pieces.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"))
 
-    inventory = documents.headers().join(contents, "doc_id", "left").join(dangling, "doc_id", "left")
+    inventory = documents.headers().join(contents, "doc_id", "left")
+    inventory = inventory.join(dangling, "doc_id", "left")
     counts = ("item_count", "price_count", "dangling_count")
     return lookup_join(inventory, firsts, "digest", "left").selectExpr(
         "doc_id", "readable", *PLAN, "last_updated_on",

@@ -69,5 +69,6 @@ def frequent_rate_values(bundle: Bundle, one_in: int = 500) -> DataFrame:
     offers = bundle.offers().selectExpr("payer", "negotiated_rate AS rate").dropna()
     counts = materialize(offers.groupBy("payer", "rate").agg(F.count("*").alias("count_estimate")))
     totals = counts.groupBy("payer").agg(F.sum("count_estimate").alias("offer_count"))
-    frequent = lookup_join(counts, totals, "payer").where(f"count_estimate * {one_in} >= offer_count")
+    is_frequent = f"count_estimate * {one_in} >= offer_count"
+    frequent = lookup_join(counts, totals, "payer").where(is_frequent)
     return frequent.select("payer", "rate", "offer_count", "count_estimate")

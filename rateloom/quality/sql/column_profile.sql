@@ -1,4 +1,5 @@
-SELECT table_name, column_name, count(*) AS row_count, count(*) - count(value) AS null_count,
+SELECT table_name, column_name, count(in_row) AS row_count,
+       count(in_row) - count(value) AS null_count,
        count(value) - count(present(value)) AS token_count,
        count(DISTINCT present(value)) AS distinct_count,
        max(length(present(value)))::INTEGER AS max_length

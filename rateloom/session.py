@@ -64,7 +64,7 @@ def at_once(spark: SparkSession, *actions: Callable) -> list:
     return run_together(spark, lambda action: action(), actions)
 
 
-def report_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A handful of figures, such as one row of counts per table, as a DataFrame."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

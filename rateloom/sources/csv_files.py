@@ -19,7 +19,7 @@ from rateloom.functions.text import plain_decimal
 from rateloom.operators.columns import cast_columns, quoted
 from rateloom.operators.joins import lookup_join
 from rateloom.schemas import LINE_NO, text_schema
-from rateloom.session import report_frame
+from rateloom.session import small_frame
 from rateloom.sources import files
 from rateloom.sources.csv_records import has_odd_quotes, quotes_pair_up, whole_records
 from rateloom.sources.scratch import materialize
@@ -159,7 +159,7 @@ def _extend_file(spark: SparkSession, path: str, parts: list[files.Entry]) -> No
 
     offsets = accumulate((p.size for p in parts), initial=system.getFileStatus(target).getLen())
     places = zip((source.toUri().getPath() for source in sources), offsets, strict=False)
-    copies = report_frame(spark, places, "source string, offset bigint")
+    copies = small_frame(spark, places, "source string, offset bigint")
     copies.foreach(copy_part)
 
 
@@ -193,8 +193,10 @@ def _with_line_numbers(rows: DataFrame, parts: list[files.Entry]) -> DataFrame:
         starts = accumulate((part.size + unit for part in parts), initial=0)
         places = zip((part.url_name for part in parts), starts, strict=False)
         schema = "_part string, _part_start bigint"
-        placed = lookup_join(placed, report_frame(rows.sparkSession, places, schema), "_part")
+        placed = lookup_join(placed, small_frame(rows.sparkSession, places, schema), "_part")
     else:
         placed = placed.withColumn("_part_start", F.lit(0))
     split_no = f"(_part_start + _split_start) DIV {unit}"
-    return placed.selectExpr(f"shiftleft({split_no}, {_ROW_BITS}) + _row + 2 AS {LINE_NO}", *columns)
+    # The first row after the header is line 2.
+    line_no = f"shiftleft({split_no}, {_ROW_BITS}) + _row + 2"
+    return placed.selectExpr(f"{line_no} AS {LINE_NO}", *columns)

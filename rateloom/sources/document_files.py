@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rateloom.operators.columns import require_columns, union_all
 from rateloom.operators.dedupe import first_per_key
 from rateloom.operators.joins import lookup_join
-from rateloom.session import report_frame
+from rateloom.session import small_frame
 from rateloom.sources import files
 from rateloom.sources.json_pieces import cut_document
 
@@ -72,7 +72,7 @@ def _empty_files(found: DataFrame, folder: str) -> DataFrame:
         for name in files.names(found.sparkSession, folder)
         if name.endswith((".json", ".gz")) and name[0] not in "._"
     )
-    listed = report_frame(found.sparkSession, names, "file string, path string")
+    listed = small_frame(found.sparkSession, names, "file string, path string")
     return listed.join(found.select(_file_name()), "file", "left_anti")
 
 

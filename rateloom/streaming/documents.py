@@ -17,7 +17,8 @@ from rateloom.streaming.feeds import each_batch, run
 _PLAN_PRICES = """payer string, plan_id string, billing_code_type string, billing_code string,
     billing_class string, doc_id bigint, last_updated_on date, min_rate decimal(38, 10),
     max_rate decimal(38, 10), provider_count bigint"""
-_NEWEST = "payer string, plan_id string, last_updated_on date, fetched_at timestamp_ntz, doc_id bigint"
+_NEWEST = """payer string, plan_id string, last_updated_on date, fetched_at timestamp_ntz,
+    doc_id bigint"""
 _INTAKE = """host string, fetch_day date, document_count bigint, unreadable_count bigint,
     body_bytes bigint, repeat_count bigint"""
 _VERDICTS = """doc_id bigint, amount_count bigint, checked_count bigint, high_count bigint,
@@ -29,7 +30,9 @@ _ALERT_FACTOR = 5
 _ALERT_ONE_IN = 20
 
 
-def ingest_documents(downloads: DataFrame, output: Dataset, every: str | None = None) -> StoredTable:
+def ingest_documents(
+    downloads: DataFrame, output: Dataset, every: str | None = None
+) -> StoredTable:
     """Keep each plan's price ranges at its newest publication; quarantine unreadable documents.
 
     The newest has the latest ``last_updated_on``, then ``fetched_at``, then ``doc_id``. It

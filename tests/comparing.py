@@ -39,7 +39,8 @@ def assert_same_rows(result: DataFrame, folder: str | Path, statement: str) -> N
             for name in ("actual", "expected")
         )
         assert types == expected_types
-        columns = ", ".join(f'"{name}"' for name in sorted(types, key=lambda n: types[n] == "DOUBLE"))
+        doubles_last = sorted(types, key=lambda name: types[name] == "DOUBLE")
+        columns = ", ".join(f'"{name}"' for name in doubles_last)
         actual, expected = (
             connection.sql(f"SELECT {columns} FROM {name} ORDER BY ALL").to_arrow_table()
             for name in ("actual", "expected")

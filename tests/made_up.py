@@ -112,17 +112,21 @@ class _OddTables(random.Random):
         return self.own_id("t", place, 40), self.pick(["ein"]), number
 
     def rate(self, place: int) -> tuple:
-        return self.own_id("r", place, 300), self.id("c", 20, 0.3), self.id("m", 25), self.pick(_RATES)
+        rate_id = self.own_id("r", place, 300)
+        return rate_id, self.id("c", 20, hot=0.3), self.id("m", 25), self.pick(_RATES)
 
     def link(self, place: int) -> tuple:
         return self.id("t", 40, hot=0.33), self.id("r", 300), self.id("f", 30)
 
     def terms(self, place: int) -> tuple:
-        places = ('["21", "22"]', ' [ "22","21" ,"21"] ', "[]", "11, 22", "[11]", '["11"] x', '["é"]')
+        places = (
+            '["21", "22"]', ' [ "22","21" ,"21"] ', "[]", "11, 22", "[11]", '["11"] x', '["é"]'
+        )
         return (
             self.own_id("m", place, 25), self.pick(["professional"] * 4 + ["institutional"]),
             self.pick(["negotiated"] * 6 + ["derived", "fee schedule", "percentage", "per diem"]),
-            self.pick(places), self.day(), self.pick(_NOTES), self.pick(['["26"]', "[]", " "], 0.75),
+            self.pick(places), self.day(), self.pick(_NOTES),
+            self.pick(['["26"]', "[]", " "], missing=0.75),
         )
 
     def header(self) -> tuple:

@@ -25,7 +25,8 @@ CASES += [(name, "sample") for name in MODULES]
 @pytest.fixture(scope="module")
 def outcomes(request, spark, at_scale, data_dir, odd_folder):
     def check(name: str, tables: str) -> None:
-        session, folder = (at_scale, odd_folder) if tables == "odd" else (spark, data_dir / "sf0.001")
+        sample = spark, data_dir / "sf0.001"
+        session, folder = (at_scale, odd_folder) if tables == "odd" else sample
         result = getattr(MODULES[name], name)(session, str(folder))
         assert_same_rows(result, folder, statement(MODULES[name].__package__, name))
 

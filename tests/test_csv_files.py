@@ -5,12 +5,14 @@ from decimal import Decimal
 import pytest
 
 from rateloom.quality.profiles import safe_types
-from rateloom.session import report_frame
+from rateloom.session import small_frame
 from rateloom.sources.csv_files import list_csv_files, read_by_header, read_by_position, write_csv
 from tests.comparing import rows_of
 from tests.made_up import read_rows, write_rows
 
-AWKWARD = ("a,b", 'say "no"', '"', "two\nlines", "old\r\nbreak", "\n\n", " padded ", "back\\", "#é😀")
+AWKWARD = (
+    "a,b", 'say "no"', '"', "two\nlines", "old\r\nbreak", "\n\n", " padded ", "back\\", "#é😀"
+)
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +28,8 @@ def in_file_order(rows):
 
 @pytest.mark.parametrize("single_file", [False, True])
 def test_awkward_text_survives_writing_and_reading(spark, tmp_path, single_file):
-    rows = report_frame(spark, [(text, None) for text in AWKWARD], "`Country (U.S.)` string, b string")
+    schema = "`Country (U.S.)` string, b string"
+    rows = small_frame(spark, [(text, None) for text in AWKWARD], schema)
     path = tmp_path / "odd [1] {name} 50%.csv"
     write_csv(rows.repartition(3), str(path), single_file=single_file)
     back = read_by_header(spark, str(path))
@@ -36,13 +39,14 @@ def test_awkward_text_survives_writing_and_reading(spark, tmp_path, single_file)
 
 
 def test_no_rows_give_just_the_header(spark, tmp_path):
-    write_csv(report_frame(spark, [], "a string, b string"), str(tmp_path / "t.csv"), single_file=True)
+    nothing = small_frame(spark, [], "a string, b string")
+    write_csv(nothing, str(tmp_path / "t.csv"), single_file=True)
     assert read_rows(tmp_path / "t.csv") == [["a", "b"]]
     assert read_by_header(spark, str(tmp_path / "t.csv")).count() == 0
 
 
 def test_a_lone_missing_value_is_still_a_row(spark, tmp_path):
-    write_csv(report_frame(spark, [(None,), ("1",)], "npi string"), str(tmp_path / "t.csv"))
+    write_csv(small_frame(spark, [(None,), ("1",)], "npi string"), str(tmp_path / "t.csv"))
     assert rows_of(read_by_header(spark, str(tmp_path / "t.csv"))) == [(None,), ("1",)]
 
 
@@ -59,12 +63,13 @@ def test_a_wrong_field_count_fails_even_a_narrow_query(spark, tmp_path, bad_row)
         read_by_position(spark, path, ["a", "b"]).select("a").collect()
 
 
-@pytest.mark.parametrize("texts", [("plain", 'a "quote"'), AWKWARD], ids=["one line", "line breaks"])
+@pytest.mark.parametrize("texts", [("plain", 'a "quote"'), AWKWARD], ids=["one line", "breaks"])
 def test_many_tasks_read_large_parts_in_order(small_tasks, tmp_path, texts):
     rows = [(str(n), texts[n % len(texts)], texts[n % 2]) for n in range(900)]
     write_rows(tmp_path / "t.csv" / "part 1.csv", ("x", "y", "z"), *rows[:500])
     write_rows(tmp_path / "t.csv" / "part 2.csv", ("x", "y", "z"), *rows[500:])
-    read = read_by_position(small_tasks, str(tmp_path / "t.csv"), ["a", "b.b", "c c"], numbered=True)
+    columns = ["a", "b.b", "c c"]
+    read = read_by_position(small_tasks, str(tmp_path / "t.csv"), columns, numbered=True)
     assert in_file_order(read) == rows
     assert read.rdd.getNumPartitions() > 2
 

@@ -19,7 +19,7 @@ from rateloom.plans.price_table import documents_to_price_table, final_table
 from rateloom.plans.split import write_item_records
 from rateloom.quality.keys import orphan_references
 from rateloom.schemas import BUNDLE_TABLES
-from rateloom.session import report_frame
+from rateloom.session import small_frame
 from rateloom.sources.csv_files import read_by_header
 from rateloom.sources.document_files import read_document_files
 from rateloom.sources.json_pieces import cut_document
@@ -71,7 +71,8 @@ def quotes_of(text: str) -> Counter:
                 if definition["provider_group_id"] == group_id and group_id.isdigit()
                 for defined in listed(definition, "provider_groups")
             ]
-            quotes.update((flat(p), flat(g)) for p in listed(rates, "negotiated_prices") for g in groups)
+            prices = listed(rates, "negotiated_prices")
+            quotes.update((flat(price), flat(group)) for price in prices for group in groups)
     return quotes
 
 
@@ -87,7 +88,8 @@ def test_the_pieces_of_a_document_add_up_to_it(content, piece_chars, indent):
 
 
 @pytest.mark.parametrize(
-    "text", ['{"a": [1, 2', '{"a": [1,, 2]}', '{"a": 1} {}', "[1, 2, 3]", '{"a": "open}', '{"a": 1,}']
+    "text",
+    ['{"a": [1, 2', '{"a": [1,, 2]}', '{"a": 1} {}', "[1, 2, 3]", '{"a": "open}', '{"a": 1,}'],
 )
 def test_cutting_notices_broken_text(text):
     with pytest.raises(ValueError):
@@ -107,13 +109,14 @@ def test_a_body_must_be_one_object_that_fits_the_nesting(spark):
         '{"a": 01.5}', "{1.5: 2}", '{"in_network": {}}', '{"in_network": [3]}',
         '{"in_network": [{"negotiated_rates": [{"provider_groups": [{"npi": 1}]}]}]}',
     )
-    bodies = report_frame(spark, [(body,) for body in readable + unreadable], "body string")
+    bodies = small_frame(spark, [(body,) for body in readable + unreadable], "body string")
     assert rows_of(bodies.where(parse_body("body").isNotNull())) == sorted(zip(readable))
 
 
 def test_a_number_counts_as_its_text(spark):
     texts = ["1.10", "-0", "1e3", "12345678901234567.891", "7", '"a \\" 1.50, b"']
-    bodies = report_frame(spark, [(f'{{"x": "1.0,", "version": {t} }}',) for t in texts], "body string")
+    rows = [(f'{{"x": "1.0,", "version": {text} }}',) for text in texts]
+    bodies = small_frame(spark, rows, "body string")
     versions = [row[0] for row in bodies.select(parse_body("body")["version"]).collect()]
     assert versions == [*texts[:-1], 'a " 1.50, b']
 
@@ -127,7 +130,7 @@ def test_files_cut_into_pieces_give_records_with_exactly_their_quotes(spark, tmp
         (folder / f"{doc_id}.json.gz").write_bytes(content)
     (folder / "-1.json.gz").write_bytes(gzip.compress(max(bodies.values(), key=len).encode())[:-20])
     origins = [(f"{doc_id}.json.gz", "u", doc_id) for doc_id in (*bodies, -1)]
-    manifest = report_frame(spark, origins, "file string, url string, doc_id bigint")
+    manifest = small_frame(spark, origins, "file string, url string, doc_id bigint")
     pieces = read_document_files(spark, str(folder), manifest, piece_chars=500)
     records = write_item_records(Documents.parse(pieces), str(tmp_path / "out")).collect()
 
@@ -178,7 +181,8 @@ def test_ingest_gives_each_listed_provider_only_its_own_rates(spark, tmp_path, d
     written = Inputs(spark, str(output))
     prices = written.prices().rows().selectExpr("tin_value", "int(npi)", "negotiated_rate")
     assert rows_of(prices) == QUOTED
-    faults = rows_of(orphan_references(written.bundle()), "missing_rows", "orphan_rows", "unused_targets")
+    checked = orphan_references(written.bundle())
+    faults = rows_of(checked, "missing_rows", "orphan_rows", "unused_targets")
     assert faults == [(0, 0, 0)] * 6
     refused = read_by_header(spark, str(output / "quarantine" / "documents.csv"))
     assert rows_of(refused, "url") == [("https://example.org/d",)]
@@ -197,7 +201,8 @@ def test_a_stopped_run_from_documents_is_completed(spark, tmp_path, downloads, s
 
 
 def test_a_later_run_adds_only_new_content(spark, odd_folder):
-    downloads, dataset = Inputs(spark, odd_folder).table("rate_documents"), Dataset.in_scratch(spark)
+    downloads = Inputs(spark, odd_folder).table("rate_documents")
+    dataset = Dataset.in_scratch(spark)
     for part in ("doc_id < 120", "doc_id > 60"):
         documents = Documents.parse(downloads.where(part))
         report = store_new_content(whole_bundle(documents), documents, dataset)

@@ -27,7 +27,7 @@ BUNDLE = {
         ("c2", "2024", "0470", "MS-DRG"), ("c3", "2024", "J1100", "HCPCS"),
         ("c4", "2023", "70551", "CPT"),
     ],
-    "tin.csv": [("t1", "ein", "01-0000001"), ("t2", "ein", "02-0000002"), ("t3", "ein", "03-0000003")],
+    "tin.csv": [(f"t{n}", "ein", f"0{n}-000000{n}") for n in (1, 2, 3)],
     "rate.csv": [
         ("r1", "c1", "m1", "500.00"), ("r1", "c1", "m1", "999.00"), ("r2", "c4", "m1", "500.0"),
         ("r3", "c2", "m1", "$12,000"), ("r3", "c2", "m1", "12000.50"), ("r4", "c1", "m2", "80.25"),
@@ -60,9 +60,13 @@ FACILITIES = [
 ]
 LOOKUP = [
     ("billing_code", "plain_language_description"), ("70551", "Superseded name"),
-    ("0470", "Joint replacement"), ("J1100", "Withdrawn name"), ("70551", "Brain MRI"), ("J1100", ""),
+    ("0470", "Joint replacement"), ("J1100", "Withdrawn name"), ("70551", "Brain MRI"),
+    ("J1100", ""),
 ]
-SHOWN = ("procedure_name", "billing_code", "npi", "negotiated_rate", "Name (U.S.)", "combined_taxonomy_codes")
+SHOWN = (
+    "procedure_name", "billing_code", "npi", "negotiated_rate", "Name (U.S.)",
+    "combined_taxonomy_codes",
+)
 FINAL = [
     ("Brain MRI", "70551", "1000000001", "500", "Alpha Hospital", "282N, 261Q"),
     ("Brain MRI", "70551", "1000000002", "500", "", ""),
@@ -81,7 +85,8 @@ def bundle(tmp_path) -> str:
 
 @pytest.fixture
 def side_files(tmp_path) -> tuple[str, str]:
-    return write_rows(tmp_path / "npi.csv", *FACILITIES), write_rows(tmp_path / "names.csv", *LOOKUP)
+    registry = write_rows(tmp_path / "npi.csv", *FACILITIES)
+    return registry, write_rows(tmp_path / "names.csv", *LOOKUP)
 
 
 def shown(path: Path) -> list[tuple]:
@@ -172,7 +177,10 @@ def test_a_strict_load_refuses_a_malformed_rate(spark, tmp_path, bundle):
 
 def test_dedupe_keeps_header_order_and_literal_differences(spark, tmp_path):
     header = ["line_no", "a", "a"]
-    rows = [("9", "0470", "NA"), ("1", "470", ""), ("9", "0470", "null"), ("5", "x\ny", '"'), ("1", "470", "")]
+    rows = [
+        ("9", "0470", "NA"), ("1", "470", ""), ("9", "0470", "null"), ("5", "x\ny", '"'),
+        ("1", "470", ""),
+    ]
     write_rows(tmp_path / "t.csv", header, *rows)
     write_rows(tmp_path / "other.CSV", header, *rows)
     (tmp_path / "empty.csv").touch()

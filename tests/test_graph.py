@@ -8,7 +8,7 @@ import pytest
 
 from rateloom.operators.graph import connected_components, nearest_sources
 from rateloom.operators.similarity import similar_sets
-from rateloom.session import report_frame
+from rateloom.session import small_frame
 from tests.comparing import rows_of
 
 
@@ -38,7 +38,7 @@ def test_components_follow_chains_that_no_task_sees_whole(spark):
     for member in sorted({member for member, _ in pairs}):
         if member not in expected:
             expected |= dict.fromkeys(distances(pairs, member), member)
-    rows = report_frame(session, pairs, "m bigint, g string")
+    rows = small_frame(session, pairs, "m bigint, g string")
     assert rows_of(connected_components(rows, "m", "g")) == sorted(expected.items())
 
 
@@ -50,8 +50,8 @@ def test_the_nearest_source_is_the_lowest_at_the_fewest_hops(request, session, c
     for source in sources:
         for member, hops in distances(pairs, source).items():
             best[member] = min(best.get(member, (hops, source)), (hops, source))
-    rows = report_frame(spark, pairs, "m bigint, g string")
-    listed = report_frame(spark, [(source,) for source in sources * 2], "m bigint")
+    rows = small_frame(spark, pairs, "m bigint, g string")
+    listed = small_frame(spark, [(source,) for source in sources * 2], "m bigint")
     expected = sorted((member, *nearest) for member, nearest in best.items())
     assert rows_of(nearest_sources(rows, listed, "m", "g")) == expected
 
@@ -70,5 +70,5 @@ def test_all_similar_sets_are_found_and_no_others(at_scale, threshold):
         if a[0] == b[0] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
     ]
     elements = [(*key, element) for key in sets for element in sets[key]]
-    rows = report_frame(at_scale, elements, "scope string, id int, element int")
+    rows = small_frame(at_scale, elements, "scope string, id int, element int")
     assert rows_of(similar_sets(rows, "scope", "id", ["element"], threshold)) == expected

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rateloom.operators.ranking import median, quantile, sorted_groups, with_running_totals
-from rateloom.session import report_frame
+from rateloom.session import small_frame
 from tests.comparing import rows_of
 
 
@@ -24,7 +24,7 @@ def test_quantiles_are_exact(session):
         "two": [1.0, 2.0],
     }
     pairs = [(key, value) for key, values in groups.items() for value in values]
-    rows = report_frame(session, pairs, "key string, value double")
+    rows = small_frame(session, pairs, "key string, value double")
     found = sorted_groups(rows, ["key"], "value").agg(
         quantile("value", 0.25), median("value"), quantile("value", 1.0), F.count("*")
     )
@@ -36,7 +36,7 @@ def test_quantiles_are_exact(session):
 
 def test_a_weight_stands_for_copies(session):
     weighted = [(0, 0.0, 0), (0, 1.0, 3), (0, 2.0, 0), (0, 5.0, 1), (0, 7.0, 2)]
-    rows = report_frame(session, weighted, "key int, value double, copies int")
+    rows = small_frame(session, weighted, "key int, value double, copies int")
     found = sorted_groups(rows, ["key"], "value", weight="copies").agg(median("value"))
     assert rows_of(found) == [(0, 3.0)]
 

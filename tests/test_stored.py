@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from rateloom.session import report_frame
+from rateloom.session import small_frame
 from rateloom.sources import files
 from rateloom.sources.scratch import materialize
 from rateloom.sources.stored import StoredTable
@@ -18,7 +18,7 @@ def table(spark, tmp_path):
 
 
 def pairs(spark, *rows):
-    return report_frame(spark, rows, "key string, value int")
+    return small_frame(spark, rows, "key string, value int")
 
 
 def test_writes_combine_in_their_order(spark, table):

@@ -47,7 +47,8 @@ def test_rates(spark, survives, odd_folder):
 
 
 def test_facilities(spark, survives, odd_folder):
-    output = survives("stream_facility_upsert", "facilities", facilities.upsert_directory, "directory")
+    job = facilities.upsert_directory
+    output = survives("stream_facility_upsert", "facilities", job, "directory")
     refused = rows_of(spark.read.parquet(f"{output.path}/quarantine"), "line_no")
     expected = "SELECT line_no FROM facilities ANTI JOIN records USING (line_no)"
     assert refused == sorted(ask(odd_folder, expected))

@@ -42,7 +42,8 @@ def test_publications_replace_extend_or_leave_a_plan(spark, tmp_path, stop_once)
         return *counts[1:], in_force()
 
     def in_force() -> list[int]:
-        return [rate for (rate,) in rows_of(dataset.table("current_rates").read(), "negotiated_rate")]
+        stored = dataset.table("current_rates").read()
+        return [rate for (rate,) in rows_of(stored, "negotiated_rate")]
 
     assert merge("2024-02-01", 1, 1) == (1, 0, 0, [1])
     assert merge("2024-02-01", 2) == (1, 0, 0, [1, 2])
@@ -81,7 +82,9 @@ def test_a_registry_update_changes_only_its_providers(spark, tmp_path, stop_once
     with pytest.raises(Stopped):
         refresh.refresh_facility_details(spark, table, update)
     assert rows_of(refresh.refresh_facility_details(spark, table, update)) == [
-        (1, True, 4, 2, "Old", "New"), (2, True, 1, 2, None, "A"), (3, False, 1, 1, "Other", "Other"),
+        (1, True, 4, 2, "Old", "New"),
+        (2, True, 1, 2, None, "A"),
+        (3, False, 1, 1, "Other", "Other"),
     ]
     once = rows_of(StoredTable(spark, table).read())
     refresh.refresh_facility_details(spark, table, update)
@@ -101,7 +104,9 @@ def test_republishing_a_month_leaves_the_others(spark, tmp_path):
 
 
 def test_price_files_are_appended_by_column_name(spark, tmp_path):
-    header = ("reporting_entity_name", "negotiated_type", "npi", "negotiated_rate", "last_updated_on")
+    header = (
+        "reporting_entity_name", "negotiated_type", "npi", "negotiated_rate", "last_updated_on"
+    )
     row, table = ("Payer", "derived", "01", "5.50", "2024-01-01"), str(tmp_path / "prices")
     a = write_rows(tmp_path / "a.csv", header, row)
     b = write_rows(tmp_path / "b.csv", header[::-1], row[::-1])
@@ -124,17 +129,20 @@ def test_filtering_a_filtered_bundle_keeps_every_row(spark, tmp_path, odd_folder
 
 
 def test_selected_facilities_are_written_by_state(spark, tmp_path, odd_folder):
-    chosen = subsets.write_facility_selection(Inputs(spark, odd_folder).facilities(), str(tmp_path / "o"))
+    registry = Inputs(spark, odd_folder).facilities()
+    chosen = subsets.write_facility_selection(registry, str(tmp_path / "o"))
     in_state = materialize(chosen.where("state = 'XA'"))
     npis = read_side_file(spark, str(tmp_path / "o" / "npi_lists" / "in_state=XA"))
     assert rows_of(npis, "npi") == rows_of(in_state.selectExpr("string(npi)")) != []
     records = read_side_file(spark, str(tmp_path / "o" / "facilities" / "in_state=XA"))
-    assert rows_of(subsets.matching_records(records, ["900", "910"]), *chosen.columns) == rows_of(in_state)
+    chosen_again = subsets.matching_records(records, ["900", "910"])
+    assert rows_of(chosen_again, *chosen.columns) == rows_of(in_state)
 
 
 def test_provider_documents_can_be_read_back(spark, tmp_path, odd_folder):
     inputs = Inputs(spark, odd_folder)
     publish.provider_price_documents(spark, odd_folder, str(tmp_path / "out"))
-    schema = publish.provider_documents(inputs.bundle(), inputs.facilities(), inputs.lookup()).schema
+    tables = inputs.bundle(), inputs.facilities(), inputs.lookup()
+    schema = publish.provider_documents(*tables).schema
     written = spark.read.json(str(tmp_path / "out"), schema)
     assert_same_rows(written, odd_folder, statement("rateloom.plans", "provider_price_documents"))

@@ -10,7 +10,7 @@ from rateloom.functions.digests import content_id
 from rateloom.functions.npi import has_valid_check_digit
 from rateloom.functions.text import folder_name, from_json_list, plain_decimal
 from rateloom.functions.values import present, to_day, to_npi, to_number
-from rateloom.session import report_frame
+from rateloom.session import small_frame
 
 
 @pytest.fixture(scope="module", params=["true", "false"], ids=["ansi", "legacy"])
@@ -21,12 +21,13 @@ def session(request, spark):
 
 
 def applied(spark, expression, texts) -> dict:
-    rows = report_frame(spark, ((text,) for text in texts), "text string")
+    rows = small_frame(spark, ((text,) for text in texts), "text string")
     return dict(rows.repartition(1).select("text", expression).collect())
 
 
 def test_only_the_exact_tokens_are_missing(session):
-    expected = dict.fromkeys([None, "", "NA", "#N/A N/A"]) | {t: t for t in ("na", " ", "[]", "NA ")}
+    expected = {text: text for text in ("na", " ", "[]", "NA ")}
+    expected |= dict.fromkeys([None, "", "NA", "#N/A N/A"])
     assert applied(session, present("text"), expected) == expected
 
 
@@ -36,13 +37,16 @@ def test_numbers_count_by_value(session):
         "0.00000000005": "1e-10", "-0.00000000005": "-1e-10", "0.000000000049": "0",
         "999999999999999999.9999999999": "999999999999999999.9999999999",
     }
-    others = ("1e18", "1e100", "$5", "1,2", "5\n", "\t5", "５", ".", "e5", "NaN", "Infinity", "5d", None)
+    others = (
+        "1e18", "1e100", "$5", "1,2", "5\n", "\t5", "５", ".", "e5", "NaN", "Infinity", "5d", None
+    )
     expected = {text: Decimal(value) for text, value in numbers.items()} | dict.fromkeys(others)
     assert applied(session, to_number("text"), expected) == expected
 
 
 def test_an_npi_is_a_whole_number(session):
-    expected = {"123": 123, "0123": 123, "123.0": 123, " 1.23e2 ": 123, "-7": -7, "-0.0": 0, "1e2": 100}
+    expected = dict.fromkeys(["123", "0123", "123.0", " 1.23e2 "], 123)
+    expected |= {"-7": -7, "-0.0": 0, "1e2": 100}
     expected |= dict.fromkeys(["123.5", "0.5", "pending", "", "1" + "0" * 18, "123\n", None])
     assert applied(session, to_npi("text"), expected) == expected
 
@@ -60,13 +64,16 @@ def test_decimals_are_written_plainly(session):
 
 def test_only_json_lists_of_strings_are_lists(spark):
     expected = {' [ "21" ,"a\\"b"] ': ["21", 'a"b'], "[]": []}
-    expected |= dict.fromkeys(["11, 22", "[11]", '["11"] x', '["11",]', "['11']", '[["11"]]', "[null]"])
+    expected |= dict.fromkeys(
+        ["11, 22", "[11]", '["11"] x', '["11",]', "['11']", '[["11"]]', "[null]"]
+    )
     assert applied(spark, from_json_list("text"), expected) == expected
 
 
 def test_exactly_one_check_digit_is_right(spark):
     candidates = spark.range(1234567890, 1234567900)
-    assert [row.id for row in candidates.where(has_valid_check_digit("id")).collect()] == [1234567893]
+    valid = candidates.where(has_valid_check_digit("id"))
+    assert [row.id for row in valid.collect()] == [1234567893]
 
 
 def test_folder_names_differ_even_without_case(spark):
@@ -78,5 +85,6 @@ def test_folder_names_differ_even_without_case(spark):
 
 
 def test_content_ids_tell_where_a_null_is(spark):
-    rows = report_frame(spark, [("a", None), (None, "a"), ("a", ""), ("a", None)], "x string, y string")
+    pairs = [("a", None), (None, "a"), ("a", ""), ("a", None)]
+    rows = small_frame(spark, pairs, "x string, y string")
     assert rows.agg(F.count_distinct(content_id("x", "y"))).first()[0] == 3
