@@ -91,24 +91,34 @@ def price_rollup(prices: Prices, facilities: DataFrame, lookup: DataFrame) -> Da
         F.max("negotiated_rate").alias("high"),
         F.sum("negotiated_rate").cast("double").alias("amount"),
     )
-    places = registry_records(facilities).groupBy("npi", *MARKET).count()
-    providers = fanout_join(with_npi(prices.providers), places, "npi", "left").selectExpr(
-        "cohort", "npi", *MARKET, "nvl(count, 1) AS records"
-    )
-    areas = fanout_join(lines, providers, "cohort").groupingSets(
-        [[*code, *MARKET], [*code, "state"], code], *code, *MARKET
+    providers = with_npi(prices.providers).select("cohort", "npi")
+    per_npi = fanout_join(lines, providers, "cohort").groupBy("npi", *code).agg(
+        F.sum("lines").alias("lines"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+        F.sum("amount").alias("amount"),
     )
-    summaries = areas.agg(
-        F.expr("elt(1 + grouping(city) + grouping(state), 'city', 'state', 'all') AS area_level"),
+    placed = fanout_join(per_npi, _areas_of(providers, facilities), "npi")
+    return placed.groupBy("billing_code", "area_level", *MARKET, "procedure_name").agg(
         F.expr("sum(lines * records) AS row_count"),
-        F.count_distinct("npi").alias("provider_count"),
+        F.count("*").alias("provider_count"),
         F.min("low").alias("min_rate"),
         F.max("high").alias("max_rate"),
         F.expr("sum(amount * records) / sum(lines * records) AS mean_rate"),
     )
-    return summaries.select(
-        "billing_code", "area_level", *MARKET, "procedure_name", "row_count", "provider_count",
-        "min_rate", "max_rate", "mean_rate",
+
+
+def _areas_of(providers: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Each NPI once per city, per state and overall, with its registry ``records`` there.
+
+    An NPI that the registry lacks counts as one record without a state or city.
+    """
+    places = registry_records(facilities).groupBy("npi", *MARKET).count()
+    places = providers.select("npi").distinct().join(places, "npi", "left")
+    levels = [["npi", *MARKET], ["npi", "state"], ["npi"]]
+    return places.groupingSets(levels, "npi", *MARKET).agg(
+        F.expr("elt(1 + grouping(city) + grouping(state), 'city', 'state', 'all') AS area_level"),
+        F.expr("sum(nvl(count, 1)) AS records"),
     )
 
 

@@ -43,11 +43,11 @@ def approx_network_sizes(bundle: Bundle, summaries: StoredTable) -> DataFrame:
 
     Each TIN's NPIs are sketched once, so offers are never multiplied by providers.
     """
-    priced = bundle.offers(repeats=True).select("payer", "billing_code", "tin_id").dropna()
+    priced = bundle.priced_tins("payer", "billing_code").dropna()
     providers = bundle.tin_npis().groupBy("tin_id").agg(
         F.hll_sketch_agg("npi", _HLL_LOG_K).alias("sketch")
     )
-    groups = lookup_join(priced.distinct(), providers, "tin_id").groupBy("payer", "billing_code")
+    groups = lookup_join(priced, providers, "tin_id").groupBy("payer", "billing_code")
     summaries.replace(groups.agg(F.hll_union_agg("sketch").alias("sketch")))
     return sizes_from_summaries(summaries.read())
 

@@ -19,8 +19,8 @@ def provider_price_index(bundle: Bundle, min_tins: int = 3) -> DataFrame:
     benchmarks = sorted_groups(prices, cell, "price").agg(
         F.count("*").alias("tins"), median("price").alias("benchmark")
     )
-    compared = lookup_join(prices, benchmarks.where(F.col("tins") >= min_tins), cell)
-    return compared.groupBy("tin_id").agg(
+    benchmarks = materialize(benchmarks.where(F.col("tins") >= min_tins))
+    return lookup_join(prices, benchmarks, cell).groupBy("tin_id").agg(
         F.expr("count(*) AS cell_count"),
         F.expr("exp(avg(ln(price / benchmark))) AS price_index"),
         F.expr("max(price / benchmark) AS max_ratio"),

@@ -84,7 +84,7 @@ def market_concentration(bundle: Bundle, facilities: DataFrame) -> DataFrame:
 
     Shares are of the priced providers, each split equally among its TINs that have an offer now.
     """
-    priced = bundle.current().offers(repeats=True).select("tin_id").distinct()
+    priced = bundle.current().priced_tins()
     providers = located_providers(bundle, facilities).where("specialty IS NOT NULL")
     providers = materialize(lookup_join(providers, priced, "tin_id").drop("facility_name"))
     segment = (*MARKET, "specialty")

@@ -41,7 +41,7 @@ def network_overlap(bundle: Bundle) -> DataFrame:
 
 def network_gaps(bundle: Bundle, facilities: DataFrame, code_list: DataFrame) -> DataFrame:
     """For each plan and market that it serves, the listed codes that have no price there."""
-    offers = bundle.current().base_offers(repeats=True).select(*PLAN, "tin_id", *CODE).distinct()
+    offers = bundle.current().priced_tins(*PLAN, *CODE, base_only=True)
     providers = located_providers(bundle, facilities).select("tin_id", "npi", *MARKET)
     offers, providers = run_together(offers.sparkSession, materialize, [offers, providers])
     area = [*PLAN, *MARKET]
@@ -80,5 +80,5 @@ def network_churn(bundle: Bundle) -> DataFrame:
 
 def _networks(bundle: Bundle, *by: str) -> DataFrame:
     """The distinct NPIs of the TINs that have an offer in each group."""
-    tins = bundle.offers(repeats=True).select(*by, "tin_id").distinct()
-    return fanout_join(tins, bundle.tin_npis(), "tin_id").drop("tin_id").distinct()
+    members = fanout_join(bundle.priced_tins(*by), bundle.tin_npis(), "tin_id")
+    return members.drop("tin_id").distinct()

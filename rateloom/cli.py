@@ -9,6 +9,7 @@ from typing import get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from rateloom.analytics import queries as analytics
+from rateloom.learning import jobs as predictions
 from rateloom.learning import queries as learning
 from rateloom.plans import (
     append,
@@ -51,9 +52,23 @@ def _functions_of(*modules) -> dict[str, Job]:
 REPORTS = _functions_of(quality, analytics, learning, audits, steps)
 
 
-def report(spark: SparkSession, name: str, folder: str, *, output: str | None = None) -> DataFrame:
-    """Run a report on a folder of input tables, and optionally write all its rows as Parquet."""
-    rows = REPORTS[name](spark, folder)
+def report(
+    spark: SparkSession,
+    name: str,
+    folder: str,
+    *,
+    output: str | None = None,
+    store: str | None = None,
+) -> DataFrame:
+    """Run a report on a folder of input tables.
+
+    With ``output`` all its rows are written there as Parquet. A report that makes a model,
+    summaries or a quarantine keeps them at ``store``.
+    """
+    options = {"store": store} if store else {}
+    if store and "store" not in inspect.signature(REPORTS[name]).parameters:
+        raise ValueError(f"{name} has nothing to store")
+    rows = REPORTS[name](spark, folder, **options)
     if not output:
         return rows
     with files.publishing(spark, output) as staged:
@@ -70,6 +85,7 @@ JOBS: tuple[Job, ...] = (
     enrich.enrich_with_facilities,
     finalize.finalize_prices,
     load.load_bundle,
+    combine.query_dataset,
     combine.export_table,
     ingest.normalize_rate_documents,
     split.split_rate_documents,
@@ -83,7 +99,8 @@ JOBS: tuple[Job, ...] = (
     refresh.store_enriched_prices,
     refresh.refresh_facility_details,
     history.rate_history,
-    *_functions_of(streams).values(),
+    history.look_up_rates,
+    *_functions_of(streams, predictions).values(),
     report,
 )
 

@@ -98,7 +98,7 @@ def provider_peer_groups(bundle: Bundle, means: StoredTable, groups: int = 8) ->
 
 def tin_codes(bundle: Bundle) -> DataFrame:
     """Each TIN's distinct ``codes`` among its base offers; no list outgrows the code book."""
-    pairs = bundle.base_offers(repeats=True).select("tin_id", *CODE).distinct()
+    pairs = bundle.priced_tins(*CODE, base_only=True)
     codes = F.sort_array(F.collect_list(F.to_json(F.array(*CODE))))
     return pairs.groupBy("tin_id").agg(codes.alias("codes"))
 

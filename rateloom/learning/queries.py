@@ -1,4 +1,7 @@
-"""The models, each fitted to a folder of input tables and kept in scratch space."""
+"""The models, each fitted to a folder of input tables.
+
+A model is saved at ``store``. Without one it goes to scratch space and ends with the application.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,22 +16,24 @@ def price_effects(spark: SparkSession, folder: str) -> DataFrame:
     return effects.price_effects(Inputs(spark, folder).bundle())
 
 
-def expected_rate_model(spark: SparkSession, folder: str) -> DataFrame:
+def expected_rate_model(spark: SparkSession, folder: str, *, store: str | None = None) -> DataFrame:
     """Predicted beside actual prices, for the pairs of payer and TIN that were held out."""
-    model = StoredTable.in_scratch(spark, "rate_model")
+    model = StoredTable(spark, store or scratch_path(spark, "rate_model"))
     return expected_rates.expected_rate_model(Inputs(spark, folder).bundle(), model)
 
 
-def predict_specialty(spark: SparkSession, folder: str) -> DataFrame:
+def predict_specialty(spark: SparkSession, folder: str, *, store: str | None = None) -> DataFrame:
     """Each tax identity's specialty, read from the codes that it has prices for."""
     inputs = Inputs(spark, folder)
-    model_path = scratch_path(spark, "specialty_model")
+    model_path = store or scratch_path(spark, "specialty_model")
     return code_mix.predict_specialty(inputs.bundle(), inputs.facilities(), model_path)
 
 
-def provider_peer_groups(spark: SparkSession, folder: str) -> DataFrame:
+def provider_peer_groups(
+    spark: SparkSession, folder: str, *, store: str | None = None
+) -> DataFrame:
     """Tax identities clustered by their mix of procedures."""
-    means = StoredTable.in_scratch(spark, "peer_group_means")
+    means = StoredTable(spark, store or scratch_path(spark, "peer_group_means"))
     return code_mix.provider_peer_groups(Inputs(spark, folder).bundle(), means)
 
 

@@ -1,6 +1,6 @@
 """The seven tables in which rates are delivered, and the offers that they describe."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -133,11 +133,15 @@ class Bundle:
             }
         )
 
+    def described_rates(self) -> DataFrame:
+        """The rates whose code and terms are loaded, with the columns of both."""
+        coded = attach(self.rates, self.billing_codes, "code_id")
+        return attach(coded, self.rate_metadata, "rate_metadata_id")
+
     def with_rates(self, links: DataFrame) -> DataFrame:
         """Links whose rate, code and terms are loaded, with the columns of all three."""
         # There are fewer rates than links, so the rates look up their codes and terms first.
-        rates = attach(self.rates, self.billing_codes, "code_id")
-        return attach(links, attach(rates, self.rate_metadata, "rate_metadata_id"), "rate_id")
+        return attach(links, self.described_rates(), "rate_id")
 
     def offers(self, *, repeats: bool = False) -> DataFrame:
         """The distinct links whose file, TIN, rate, code and terms are all loaded.
@@ -153,6 +157,22 @@ class Bundle:
         offers = self.offers(repeats=repeats).where(is_base())
         return offers.withColumnRenamed("negotiated_rate", "rate")
 
+    def offer_counts(self, *by: str, base_only: bool = False) -> DataFrame:
+        """The ``offer_count`` of each combination of ``tin_id`` and the ``by`` columns."""
+        return self._per_tin(self.tin_rate_file.distinct(), by, base_only)
+
+    def priced_tins(self, *by: str, base_only: bool = False) -> DataFrame:
+        """The distinct combinations of ``tin_id`` and the ``by`` columns that have an offer."""
+        return self._per_tin(self.tin_rate_file, by, base_only).drop("offer_count")
+
     def tin_npis(self) -> DataFrame:
         """The distinct pairs of ``tin_id`` and ``npi``, NPIs by value."""
         return self.npi_tin.select("tin_id", to_npi("npi").alias("npi")).dropna().distinct()
+
+    def _per_tin(self, links: DataFrame, by: Sequence[str], base_only: bool) -> DataFrame:
+        priced = self.with_rates(attach(links, self.files(), "file_id"))
+        if base_only:
+            priced = priced.where(is_base())
+        groups = priced.groupBy("tin_id", *by).agg(F.count("*").alias("offer_count"))
+        # The TINs are looked up after the grouping, which spares the links a shuffle by TIN.
+        return attach(groups, self.tins.select("id"), "tin_id")

@@ -16,6 +16,8 @@ from rateloom.sources.csv_files import read_by_position, write_new_csv
 from rateloom.sources.scratch import scratch_path
 from rateloom.sources.stored import StoredTable
 
+_LOADS, _QUARANTINE = "loads", "quarantine"
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -44,18 +46,34 @@ class Dataset:
         """The stored table of that name."""
         return StoredTable(self.spark, files.join(self.path, name))
 
+    def derived_table(self, name: str) -> StoredTable:
+        """The stored table of that name, which must not be one that loads write."""
+        if name in (_LOADS, _QUARANTINE, *(table.name for table in BUNDLE_TABLES)):
+            raise ValueError(f"{name} is one of the dataset's own tables")
+        return self.table(name)
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run a query that names the stored tables. The session's own views are left alone."""
+        names = filter(str.isidentifier, files.names(self.spark, self.path))
+        tables = {name: self.table(name).read() for name in names if self.table(name).exists()}
+        if not tables:
+            raise FileNotFoundError(f"no stored tables in {self.path}")
+        bindings = ", ".join(f"`{name}` AS (SELECT * FROM {{{name}}})" for name in tables)
+        literal = statement.replace("{", "{{").replace("}", "}}").rstrip("; \n")
+        return self.spark.sql(f"WITH {bindings} ({literal}\n)", **tables)
+
     def quarantine(self, name: str) -> StoredTable:
         """The stored table of the rows that were refused for the table of that name."""
-        return StoredTable(self.spark, files.join(self.path, "quarantine", name))
+        return StoredTable(self.spark, files.join(self.path, _QUARANTINE, name))
 
     def next_delivery(self) -> int:
         """The number of the next load. It advances only when a load has been recorded."""
-        return len(self.table("loads").tags()) + 1
+        return len(self.table(_LOADS).tags()) + 1
 
     def record_load(self, delivery: int, report: DataFrame) -> None:
         """Mark a load as complete by storing how many rows it added to each table."""
         added = report.select(F.lit(delivery).alias("delivery"), "table_name", "rows_added")
-        self.table("loads").append(added.coalesce(1), tag=f"delivery-{delivery}")
+        self.table(_LOADS).append(added.coalesce(1), tag=f"delivery-{delivery}")
 
     def insert_absent(
         self, table: BundleTable, rows: DataFrame, key: Sequence[str], delivery: int, tag: str

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from rateloom.functions.digests import content_id
 from rateloom.functions.text import to_json_list
 from rateloom.functions.values import present, to_day, to_npis, to_number
+from rateloom.model.bundle import is_base
 from rateloom.operators.columns import normalize_missing
-from rateloom.operators.joins import fanout_join, fits_broadcast, lookup_join
-from rateloom.schemas import CODE_FIELDS, HEADER_FIELDS
+from rateloom.operators.dedupe import first_per_key
+from rateloom.operators.joins import fanout_join, lookup_join
+from rateloom.operators.sizes import estimated_bytes
+from rateloom.schemas import CODE_FIELDS, HEADER_FIELDS, PLAN
+from rateloom.session import cores
 from rateloom.sources.scratch import materialize
 
 # The nesting of a document. Every leaf is read as text.
@@ -30,6 +34,9 @@ DOCUMENT_TYPE = f"""struct<
         billing_code_type_version: string, billing_code: string, billing_code_type: string,
         negotiated_rates: {_ENTRIES}>>>"""
 
+# Spark does not cut a file into splits smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -64,9 +71,10 @@ def spread_downloads(downloads: DataFrame) -> DataFrame:
 
     JSON compresses so well that a single Parquet split can hold minutes of parsing.
     """
-    if not fits_broadcast(downloads):
+    tasks = cores(downloads.sparkSession)
+    if estimated_bytes(downloads) > tasks * _SMALLEST_SPLIT_BYTES:
         return downloads
-    return downloads.repartition(downloads.sparkSession.sparkContext.defaultParallelism, "doc_id")
+    return downloads.repartition(tasks, "doc_id")
 
 
 @dataclass(frozen=True)
@@ -130,6 +138,12 @@ class Documents:
             to_npis("group.npi").alias("npis"),
         )
 
+    def base_prices(self, headers: DataFrame) -> DataFrame:
+        """The plain dollar prices of the documents in ``headers``, with the amount as ``rate``."""
+        items = lookup_join(self.items(), headers, "doc_id", "left_semi")
+        prices = lookup_join(prices_of(items), headers, "doc_id").where(is_base())
+        return prices.withColumnRenamed("negotiated_rate", "rate")
+
     def quotes(self, prices: DataFrame, *columns: str) -> DataFrame:
         """Pair the ``columns`` of rows of ``prices_of`` with the ``group_key`` of each group.
 
@@ -142,11 +156,29 @@ class Documents:
         referenced = fanout_join(named, defined, ["doc_id", "group_id"])
         return inline.unionByName(referenced.drop("group_id"))
 
+    def quoted(self, prices: DataFrame, *columns: str) -> DataFrame:
+        """The distinct ``columns`` of each document's prices that hold for at least one group.
+
+        Unlike ``quotes``, this does not multiply a price by its groups.
+        """
+        has_groups = "exists(provider_groups, listed -> listed IS NOT NULL)"
+        inline = prices.where(has_groups).select("doc_id", *columns)
+        named = with_group_ids(prices.select("doc_id", *columns, "provider_references"))
+        defined = self.definitions().where(has_groups).select("doc_id", "group_id").distinct()
+        referenced = lookup_join(named, defined, ["doc_id", "group_id"])
+        return inline.unionByName(referenced.drop("group_id")).distinct()
+
     def with_header(self, rows: DataFrame) -> DataFrame:
         """The rows of readable documents, with their document's download and header columns."""
         return lookup_join(rows, self.readable(), "doc_id")
 
 
+def newest_per_plan(headers: DataFrame) -> DataFrame:
+    """Each plan's header with the latest ``last_updated_on``, then ``fetched_at``, then id."""
+    newest_first = [F.desc(name) for name in ("last_updated_on", "fetched_at", "doc_id")]
+    return first_per_key(headers.dropna(subset=[*PLAN, "last_updated_on"]), PLAN, newest_first)
+
+
 def entries_of(items: DataFrame) -> DataFrame:
     """The items' entries, each with its item's code. An item without any has one empty row."""
     item = ("doc_id", "item_no", *CODE_FIELDS)

@@ -12,6 +12,7 @@ from rateloom.operators.columns import cast_columns, normalize_missing
 from rateloom.schemas import (
     BUNDLE_TABLES,
     DOWNLOAD_SCHEMA,
+    IDENTIFIER_COLUMNS,
     LOOKUP_COLUMNS,
     OMITTED_IDENTIFIER_COLUMNS,
     PRICE_COLUMNS,
@@ -19,7 +20,7 @@ from rateloom.schemas import (
     BundleTable,
 )
 from rateloom.sources import files
-from rateloom.sources.csv_files import read_by_header, read_by_position, read_header
+from rateloom.sources.csv_files import read_by_header, read_by_position, read_header, write_csv
 from rateloom.sources.document_files import read_document_files
 
 _BUNDLE_TABLES = {table.name: table for table in BUNDLE_TABLES}
@@ -27,6 +28,14 @@ _KNOWN_COLUMNS = {
     *PRICE_COLUMNS, *LOOKUP_COLUMNS, *TAXONOMY_COLUMNS, *OMITTED_IDENTIFIER_COLUMNS,
     "billing_code_type",
 }
+_REGISTRY_SPELLING = {
+    "facility_npi": "NPI",
+    "combined_taxonomy_codes": "Combined_taxonomy_codes",
+    **{
+        name: re.sub(r"_(?!\d)", " ", name).title()
+        for name in (*TAXONOMY_COLUMNS, *IDENTIFIER_COLUMNS)
+    },
+}
 _PRICE_TYPES = {"negotiated_rate": "number", "last_updated_on": "date"}
 
 
@@ -53,6 +62,19 @@ def read_side_file(spark: SparkSession, path: str, *, numbered: bool = True) ->
     return read_by_position(spark, path, names, numbered=numbered)
 
 
+def write_price_file(
+    rows: DataFrame, path: str, *, single_file: bool = False, registry_header: bool = False
+) -> None:
+    """Replace ``path`` by enriched or final prices as CSV.
+
+    ``registry_header`` spells the registry's columns as the public registry does, for
+    applications that expect ``NPI`` beside ``npi``, and ``Combined_taxonomy_codes``.
+    """
+    spelling = _REGISTRY_SPELLING if registry_header else {}
+    header = [spelling.get(name, name) for name in rows.columns]
+    write_csv(rows, path, header=header, single_file=single_file)
+
+
 def read_price_file(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file of combined or enriched prices, with its rates and dates typed."""
     rows = normalize_missing(read_side_file(spark, path, numbered=False))

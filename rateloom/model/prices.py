@@ -6,6 +6,7 @@ at the very end. Removing duplicates, joining facilities, naming procedures and
 happen on the factors, and the full table is never shuffled.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -24,7 +25,8 @@ from rateloom.operators.columns import (
     require_columns,
     select_named,
 )
-from rateloom.operators.joins import fanout_join, lookup_join
+from rateloom.operators.joins import broadcast_join, fanout_join, lookup_join, salted_join
+from rateloom.operators.sizes import estimated_bytes, fits_broadcast
 from rateloom.schemas import (
     LINE_NO,
     OMITTED_IDENTIFIER_COLUMNS,
@@ -34,6 +36,7 @@ from rateloom.schemas import (
     TAXONOMY_COLUMNS,
     TIN_FIELDS,
 )
+from rateloom.session import broadcast_threshold
 from rateloom.sources.scratch import materialize
 
 _PROVIDER = (*TIN_FIELDS, "npi")
@@ -80,10 +83,13 @@ class Prices:
     A cohort is the providers that bill under one tax number through exactly the same TIN ids,
     and so have exactly the same prices. Each provider is in one cohort and each cohort has each
     line once, so the joined rows are distinct without ever being compared.
+
+    A line names its publication by ``source_key``. The long texts of that are in ``sources``.
     """
 
     lines: DataFrame
     providers: DataFrame
+    sources: DataFrame
 
     @classmethod
     def from_bundle(cls, bundle: Bundle) -> Self:
@@ -95,17 +101,12 @@ class Prices:
     def from_line_keys(cls, keys: DataFrame, bundle: Bundle, cohorts: DataFrame) -> Self:
         """The prices of some of a bundle's ``line_keys``."""
         keyed = _with_content_keys(bundle)
-        sources = keyed.plan_files.select("source_key", *PRICE_SOURCE).distinct()
         terms = keyed.rate_metadata.select("terms_key", *PRICE_TERMS).distinct()
-        lines = lookup_join(lookup_join(keys, sources, "source_key"), terms, "terms_key")
-        return cls(lines.drop("source_key", "terms_key"), cohorts.drop("tin_id").distinct())
-
-    @property
-    def columns(self) -> list[str]:
-        """The columns of ``rows()``: the name, those of the price, then the registry's."""
-        names = [name for name in self.lines.columns + self.providers.columns if name != "cohort"]
-        leading = [name for name in ("procedure_name", *PRICE_COLUMNS) if name in names]
-        return leading + [name for name in names if name not in leading]
+        return cls(
+            lines=lookup_join(keys, terms, "terms_key").drop("terms_key"),
+            providers=cohorts.drop("tin_id").distinct(),
+            sources=keyed.plan_files.select("source_key", *PRICE_SOURCE).distinct(),
+        )
 
     def materialized(self) -> Self:
         """The same prices with the lines computed once, for jobs that use them repeatedly."""
@@ -120,9 +121,30 @@ class Prices:
         lines = keep_named_unmodified(with_procedure_name(self.lines, lookup))
         return replace(self, lines=lines, providers=tidy_facility_columns(self.providers))
 
-    def rows(self) -> DataFrame:
-        """Multiply the factors out."""
-        return select_named(fanout_join(self.lines, self.providers, "cohort"), self.columns)
+    def rows(self, together: Sequence[str] = ()) -> DataFrame:
+        """Multiply the factors out. The name comes first, then the price, then the registry.
+
+        Rows that agree in the ``together`` columns of ``sources`` end up in few tasks, as a
+        partitioned write needs. A large group is still divided among many.
+        """
+
+        def with_sources(rows: DataFrame) -> DataFrame:
+            return lookup_join(rows, self.sources, "source_key")
+
+        def gathered(rows: DataFrame) -> DataFrame:
+            return rows.hint("rebalance", *together) if together else rows
+
+        # Whatever has to be shuffled is shuffled while it is still short and narrow.
+        providers = materialize(self.providers)
+        if fits_broadcast(providers):
+            joined = broadcast_join(gathered(with_sources(self.lines)), providers, "cohort")
+        elif estimated_bytes(self.sources) <= broadcast_threshold(providers.sparkSession):
+            joined = gathered(with_sources(salted_join(self.lines, providers, "cohort")))
+        else:
+            joined = gathered(salted_join(with_sources(self.lines), providers, "cohort"))
+        leading = [name for name in ("procedure_name", *PRICE_COLUMNS) if name in joined.columns]
+        others = [name for name in joined.columns if name not in (*leading, "cohort", "source_key")]
+        return select_named(joined, leading + others)
 
     def weighted_providers(self) -> DataFrame:
         """The providers, each with the number of rows it stands for as ``weight``."""

@@ -9,6 +9,7 @@ from rateloom.operators.columns import normalize_missing, require_columns
 from rateloom.operators.dedupe import first_per_key, most_common
 from rateloom.operators.joins import lookup_join
 from rateloom.schemas import LINE_NO, MARKET, TAXONOMY_COLUMNS
+from rateloom.sources.scratch import materialize
 
 SPECIALTY_LENGTH = 3
 
@@ -45,7 +46,7 @@ def located_providers(bundle: Bundle, facilities: DataFrame) -> DataFrame:
 def tin_specialties(bundle: Bundle, facilities: DataFrame) -> DataFrame:
     """Each TIN's most common specialty among its NPIs, ties going to the lowest."""
     providers = lookup_join(bundle.tin_npis(), provider_directory(facilities), "npi")
-    return most_common(providers, "tin_id", "specialty")
+    return materialize(most_common(providers, "tin_id", "specialty"))
 
 
 def listed_npis(npi_list: DataFrame) -> DataFrame:

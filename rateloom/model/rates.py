@@ -7,6 +7,7 @@ from rateloom.model.bundle import Bundle
 from rateloom.operators.joins import fanout_join, lookup_join
 from rateloom.operators.ranking import around_quantile, median, sorted_groups
 from rateloom.schemas import PLAN, SERIES, SERVICE
+from rateloom.sources.scratch import materialize
 
 # Every rate fits this type, which leaves room to add and multiply without losing decimal places.
 _NARROW_RATE = "cast(rate AS decimal(28, 10))"
@@ -35,7 +36,7 @@ def service_medians(observations: DataFrame, min_count: int = 5) -> DataFrame:
         median("rate").alias("median_rate"),
         (below + above).alias("twice_median"),
     )
-    return medians.where(F.col("observations") >= min_count).drop("observations")
+    return materialize(medians.where(F.col("observations") >= min_count).drop("observations"))
 
 
 def direction_from_median(factor: int) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rateloom.operators.columns import union_all
 from rateloom.operators.joins import lookup_join
-from rateloom.session import min_split_rows
+from rateloom.session import cores, min_split_rows
 from rateloom.sources.scratch import materialize
 
 # Arrow batches whose edges a task merges at once: a million edges at Spark's default batch size.
@@ -57,7 +57,7 @@ def nearest_sources(
 
     limit = min_split_rows(pairs.sparkSession)
     large = pairs.groupBy("component").count().where(F.col("count") > limit)
-    bins = max(pairs.count() // limit, pairs.sparkSession.sparkContext.defaultParallelism)
+    bins = max(pairs.count() // limit, cores(pairs.sparkSession))
     start = sources.select("member", F.lit(0).alias("hops"), F.col("member").alias("source"))
     within_tasks = (
         lookup_join(pairs, large, "component", "left_anti")

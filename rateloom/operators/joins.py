@@ -2,17 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateloom.operators.columns import as_list, quoted
-from rateloom.session import fair_share
+from rateloom.operators.sizes import estimated_bytes, fits_broadcast
+from rateloom.session import broadcast_threshold, fair_share
 from rateloom.sources.scratch import materialize
 
 Keys = str | Sequence[str]
 
 # Code generated for a join that hands on more loose columns than this runs ten times slower.
 _MAX_LOOSE_COLUMNS = 24
+# Up to this many partners per row, tasks with even inputs have outputs that are even enough.
+_FEW_PARTNERS = 4
+# Several lanes for each task's share, so that it matters little if two fall to the same task.
+_LANES_PER_SHARE = 4
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
@@ -24,60 +29,79 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner"
     The key columns must have the same types on both sides.
     """
     keys = as_list(on)
-    key_hash = F.xxhash64(*keys)
-    rows, lookup = rows.withColumn("_hash", key_hash), lookup.withColumn("_hash", key_hash)
-    return rows.join(lookup, ["_hash", *keys], how).drop("_hash")
+    return _hashed(rows, keys).join(_hashed(lookup, keys), ["_hash", *keys], how).drop("_hash")
 
 
 def fanout_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Inner or left join that multiplies rows, such as a price for each provider of a TIN.
 
-    Adaptive execution sees only the size of a join's inputs, not that of its output. So unless
-    ``right`` is small enough to broadcast, the output of each key is counted first. A key with
-    more than one task's share is salted: its larger side is divided among lanes, and its smaller
-    side is copied to each lane.
+    ``right`` is broadcast if its measured size allows, and the join is salted otherwise.
     """
-    keys = as_list(on)
-    carried = [quoted(name) for name in right.columns if name not in keys]
-    if len(carried) > _MAX_LOOSE_COLUMNS:
-        packed = right.selectExpr(*keys, f"struct({', '.join(carried)}) AS _packed")
-        return fanout_join(left, packed, keys, how).select("*", "_packed.*").drop("_packed")
-    if not fits_broadcast(right):
+    if estimated_bytes(right) > broadcast_threshold(right.sparkSession):
         right = materialize(right)
-    if fits_broadcast(right):
-        return left.join(F.broadcast(right), keys, how)
+    join = broadcast_join if fits_broadcast(right) else salted_join
+    return join(left, right, on, how)
+
+
+def broadcast_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+    """Join without shuffling ``left``. ``right`` must have passed ``fits_broadcast``."""
+    return _join(left, right, as_list(on), how, strategy="broadcast")
+
+
+def salted_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+    """Inner or left join of two large tables that divides its output evenly among the tasks.
+
+    Adaptive execution sees only the size of a join's inputs, so the output of each key is counted
+    first. A key with more than one task's share is salted: its larger side is divided among lanes,
+    and its smaller side is copied to each lane.
+    """
+    keys, right = as_list(on), materialize(right)
+    partners = materialize(right.groupBy(keys).agg(F.count("*").alias("_right")))
+    if (partners.agg(F.max("_right")).first()[0] or 0) <= _FEW_PARTNERS:
+        return _join(_hashed(left, keys), _hashed(right, keys), ["_hash", *keys], how).drop("_hash")
+
     left = materialize(left)
-    hot = F.broadcast(_hot_keys(left, right, keys, how))
-    divide_left = F.col("_divide_left")
-    salted_left = _with_lanes(left, hot, keys, divided=divide_left)
-    salted_right = _with_lanes(right, hot, keys, divided=~divide_left)
-    return salted_left.join(salted_right, [*keys, "_lane"], how).drop("_lane")
+    hot = F.broadcast(_hot_keys(left, partners, keys, how))
+    salted_left = _with_lanes(left, hot, keys, side="left")
+    salted_right = _with_lanes(right, hot, keys, side="right").drop("_divided")
+    joined = _join(salted_left, salted_right.withColumn("_met", F.lit(True)), [*keys, "_lane"], how)
+    # A copy of a left row may find its lane empty, but the row has its partners in other lanes.
+    return joined.where("_met OR NOT _divided <=> 'right'").drop("_lane", "_divided", "_met")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size of the rows is within the session's broadcast threshold."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+def _hashed(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.selectExpr("*", f"xxhash64({', '.join(map(quoted, keys))}) AS _hash")
+
+
+def _join(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, strategy: str = "merge"
+) -> DataFrame:
+    carried = [quoted(name) for name in right.columns if name not in keys]
+    if len(carried) <= _MAX_LOOSE_COLUMNS:
+        return left.join(right.hint(strategy), keys, how)
+    packed = right.selectExpr(*keys, f"struct({', '.join(carried)}) AS _packed")
+    return left.join(packed.hint(strategy), keys, how).select("*", "_packed.*").drop("_packed")
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _hot_keys(left: DataFrame, partners: DataFrame, keys: list[str], how: str) -> DataFrame:
     """The keys above one task's share of the output. There are fewer of them than tasks."""
-    left_sizes = left.groupBy(keys).agg(F.count("*").alias("_left"))
-    right_sizes = right.groupBy(keys).agg(F.count("*").alias("_right"))
-    sizes = left_sizes.join(right_sizes, keys, how)
-    sizes = materialize(sizes.withColumn("_output", F.expr("double(_left) * coalesce(_right, 1)")))
+    sizes = left.groupBy(keys).agg(F.count("*").alias("_left")).join(partners, keys, how)
+    sizes = materialize(sizes.withColumn("_output", F.expr("double(_left) * nvl(_right, 1)")))
     share = fair_share(left.sparkSession, sizes.agg(F.sum("_output")).first()[0] or 0)
-    # Copies of a left row would each come out unmatched in the lanes that hold no partner.
-    divide_left = F.lit(True) if how == "left" else F.col("_left") >= F.col("_right")
+    wanted_lanes = F.ceil(F.col("_output") / share * _LANES_PER_SHARE)
     return sizes.where(F.col("_output") > share).select(
         *keys,
-        F.ceil(F.col("_output") / share * 4).cast("int").alias("_lanes"),
-        divide_left.alias("_divide_left"),
+        F.least(wanted_lanes, F.greatest("_left", "_right")).cast("int").alias("_lanes"),
+        F.expr("if(_right > _left, 'right', 'left') AS _divided"),
     )
 
 
-def _with_lanes(rows: DataFrame, hot: DataFrame, keys: list[str], divided: Column) -> DataFrame:
-    lanes = F.coalesce("_lanes", F.lit(1))
-    own_lane = F.pmod(F.hash(*map(quoted, rows.columns)), lanes)
-    lane = F.explode(F.when(divided, F.array(own_lane)).otherwise(F.sequence(F.lit(0), lanes - 1)))
-    return rows.join(hot, keys, "left").withColumn("_lane", lane).drop("_lanes", "_divide_left")
+def _with_lanes(table: DataFrame, hot: DataFrame, keys: list[str], side: str) -> DataFrame:
+    """Give each row of a written table its own ``_lane``, or a copy in every lane of its key."""
+    # A row's place in its file tells equal rows apart, and is the same when a task is retried.
+    placed = table.withColumn("_place", F.hash("_metadata.file_name", "_metadata.row_index"))
+    own_lane = F.array(F.pmod("_place", "_lanes"))
+    all_lanes = F.sequence(F.lit(0), F.coalesce("_lanes", F.lit(1)) - 1)
+    lanes = F.when(F.col("_divided") == side, own_lane).otherwise(all_lanes)
+    salted = placed.join(hot, keys, "left").withColumn("_lane", F.explode(lanes))
+    return salted.drop("_place", "_lanes")

@@ -15,6 +15,9 @@ from rateloom.sources.scratch import materialize
 Order = Sequence[Column | str]
 Amounts = Mapping[str, Column]
 
+# A sample with this many rows for each task's share shows a group's size to within a tenth.
+_SAMPLED_PER_SHARE = 1000
+
 
 def with_running_totals(
     rows: DataFrame, by: Sequence[str], order_by: Order, amounts: Amounts
@@ -72,13 +75,17 @@ def median(value: str) -> Column:
 
 
 def _hot_groups(rows: DataFrame, by: Sequence[str]) -> list[int]:
-    """The hashes of the groups above one task's share. There are fewer of them than tasks."""
+    """The hashes of the groups above one task's share. There are fewer of them than tasks.
+
+    A sample finds them. It only chooses the way in which a group is totalled; both are exact.
+    """
     total = rows.count()
     share = fair_share(rows.sparkSession, total)
     if total <= share:
         return []
-    sizes = rows.groupBy(F.xxhash64(*by).alias("group")).count()
-    return [size.group for size in sizes.where(F.col("count") > share).collect()]
+    fraction = min(1.0, _SAMPLED_PER_SHARE / share)
+    sizes = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*by).alias("group")).count()
+    return [size.group for size in sizes.where(F.col("count") > share * fraction).collect()]
 
 
 def _totals_by_window(

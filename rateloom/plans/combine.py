@@ -1,4 +1,4 @@
-"""Join the seven tables into one table of distinct prices."""
+"""Derive tables from a dataset, above all that of the distinct prices, and export them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,7 +6,6 @@ from rateloom.model.dataset import Dataset
 from rateloom.model.prices import Prices
 from rateloom.operators.counts import row_counts
 from rateloom.plans.load import load_bundle
-from rateloom.schemas import BUNDLE_TABLES
 from rateloom.session import announce
 from rateloom.sources import files
 from rateloom.sources.csv_files import write_csv
@@ -27,14 +26,28 @@ def combine_rates(
     A price says what a plan pays a provider for a billing code. The table covers everything that
     the dataset holds, earlier deliveries included. Returns its row count.
     """
-    if table_name in {table.name for table in BUNDLE_TABLES}:
-        raise ValueError(f"{table_name} is one of the dataset's own tables")
-    load_bundle(spark, folder, dataset, strict=strict)
     stored = Dataset(spark, dataset)
-    stored.table(table_name).replace(Prices.from_bundle(stored.bundle()).rows())
+    combined = stored.derived_table(table_name)
+    load_bundle(spark, folder, dataset, strict=strict)
+    combined.replace(Prices.from_bundle(stored.bundle()).rows())
     return export_table(spark, dataset, table_name, export_folder, single_file=single_file)
 
 
+def query_dataset(
+    spark: SparkSession, dataset: str, statement: str, *, into: str | None = None
+) -> DataFrame:
+    """Run a SQL query over a dataset's stored tables, which go by their names.
+
+    With ``into``, the result replaces the stored table of that name, which the query may read.
+    """
+    stored = Dataset(spark, dataset)
+    if not into:
+        return stored.sql(statement)
+    table = stored.derived_table(into)
+    table.replace(stored.sql(statement))
+    return table.read()
+
+
 def export_table(
     spark: SparkSession,
     dataset: str,

@@ -2,16 +2,18 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rateloom.model.bundle import Bundle
-from rateloom.model.inputs import Inputs
+from rateloom.model.inputs import Inputs, read_side_file
 from rateloom.model.rates import published_values, series_values
+from rateloom.operators.columns import cast_columns, normalize_missing, quoted, require_columns
 from rateloom.operators.counts import row_counts
 from rateloom.operators.joins import lookup_join
 from rateloom.schemas import PLAN, SERIES
 from rateloom.session import announce
+from rateloom.sources.csv_files import write_csv
 from rateloom.sources.scratch import materialize
 from rateloom.sources.stored import StoredTable
 
@@ -23,6 +25,19 @@ def rate_history(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return announce("history", row_counts({"periods": stored.read()}))
 
 
+def look_up_rates(spark: SparkSession, table: str, request_file: str, output: str) -> DataFrame:
+    """Add the rate then in force to each row of a CSV file of plan, TIN, service and ``day``.
+
+    ``table`` is a stored history. A request for which it has no rate keeps an empty one.
+    """
+    requests = normalize_missing(read_side_file(spark, request_file, numbered=False))
+    require_columns(requests, (*SERIES, "day"), request_file)
+    periods = StoredTable(spark, table).read()
+    answers = materialize(with_rate_on(cast_columns(requests, {"day": "date"}), periods, "day"))
+    write_csv(answers, output)
+    return announce("look-up", answers.selectExpr("count(*) AS requests", "count(rate) AS found"))
+
+
 def update_history(bundle: Bundle, table: StoredTable) -> None:
     """Bring the table up to the bundle's newest month.
 
@@ -53,6 +68,37 @@ def validity_periods(bundle: Bundle) -> DataFrame:
     return ends.selectExpr(*SERIES, "valid_from", "next_month AS valid_to", "rate")
 
 
+def with_rate_on(rows: DataFrame, periods: DataFrame, day: str) -> DataFrame:
+    """Add the ``rate`` that held for each row's series on its ``day``, or null."""
+    placed = lookup_join(rows, _timelines(periods), SERIES, "left")
+    return placed.select(*map(quoted, rows.columns), _rate_on(day).alias("rate"))
+
+
+def expired_rate_outcomes(bundle: Bundle) -> DataFrame:
+    """What became of prices when their terms ran out, by payer and ``expiration_date``.
+
+    A series' rate on that day is compared with the one in its plan's next published month. Terms
+    that had run out before they were published are left out, as are those with no such month yet.
+    """
+    offers = bundle.of_plans().base_offers(repeats=True)
+    expiring = offers.where("expiration_date >= last_updated_on")
+    expiries = expiring.select(*SERIES, "expiration_date").distinct()
+    months = bundle.published_months().groupBy(*PLAN).agg(F.collect_list("month").alias("months"))
+    following = F.expr("array_min(filter(months, month -> month > expiration_date))")
+    due = lookup_join(expiries, months, PLAN).withColumn("following", following).drop("months")
+    timelines = _timelines(validity_periods(bundle))
+    rates = lookup_join(due.where("following IS NOT NULL"), timelines, SERIES).withColumns(
+        {"old": _rate_on("expiration_date"), "new": _rate_on("following")}
+    )
+    return rates.where("old IS NOT NULL").groupBy("payer", "expiration_date").agg(
+        F.expr("count(*) AS series_count"),
+        F.expr("count_if(new = old) AS unchanged_count"),
+        F.expr("count_if(new > old) AS raised_count"),
+        F.expr("count_if(new < old) AS lowered_count"),
+        F.expr("count_if(new IS NULL) AS withdrawn_count"),
+    )
+
+
 def rate_changes(bundle: Bundle) -> DataFrame:
     """Each price that a plan added, removed, raised or lowered since its previous publication."""
     changes = published_values(bundle).selectExpr(
@@ -73,6 +119,17 @@ def rate_changes(bundle: Bundle) -> DataFrame:
     )
 
 
+def _timelines(periods: DataFrame) -> DataFrame:
+    """One row per series, so that a look-up multiplies no rows. It has a period a month at most."""
+    period = F.struct("valid_from", "valid_to", "rate")
+    return periods.groupBy(*SERIES).agg(F.collect_list(period).alias("_periods"))
+
+
+def _rate_on(day: str) -> Column:
+    holds = f"period.valid_from <= {day} AND nvl({day} < period.valid_to, true)"
+    return F.expr(f"get(filter(_periods, period -> {holds}), 0).rate")
+
+
 def _add_month(publications: Bundle, month: date, table: StoredTable) -> None:
     """Close the open periods that this month ends and open those it starts; write only these."""
     plans = publications.published_months().select(*PLAN)

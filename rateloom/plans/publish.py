@@ -1,5 +1,6 @@
 """Other shapes in which the application takes the prices: by plan and month, and by provider."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,7 @@ def export_plan_datasets(
     if month:
         bundle = bundle.where_files(F.col("month") == date.fromisoformat(f"{month}-01"))
     final = Prices.from_bundle(bundle).enriched(inputs.facilities()).finalized(inputs.lookup())
-    manifest = publish_by_plan(final.rows(), output)
+    manifest = publish_by_plan(final, output)
     if month and manifest.isEmpty():
         with files.publishing(spark, files.join(output, f"of_month={month}")) as staged:
             files.make_folder(spark, staged)
@@ -47,24 +48,22 @@ def provider_price_documents(spark: SparkSession, folder: str, output: str) -> D
     return announce("publish", row_counts({"providers": write_json_lines(documents, output)}))
 
 
-def publish_by_plan(final: DataFrame, output: str) -> DataFrame:
-    """Replace the months that the rows cover, leave the others, and return the new manifest rows.
+def publish_by_plan(final: Prices, output: str) -> DataFrame:
+    """Replace the months that the prices cover, leave the others, and return their manifest.
 
     Each ``of_month=<yyyy-MM>`` folder holds Parquet ``datasets``, one subfolder per payer and plan,
     and their ``manifest``, which is counted from the written files. The two are swapped together.
     """
-    spark = final.sparkSession
-    placed = final.withColumns(
-        {
-            "of_month": F.coalesce(F.date_format("last_updated_on", "yyyy-MM"), F.lit("undated")),
-            "of_payer": folder_name("reporting_entity_name"),
-            "of_plan": folder_name("plan_id"),
-        }
-    )
+    spark = final.lines.sparkSession
+    folders = {
+        "of_month": F.coalesce(F.date_format("last_updated_on", "yyyy-MM"), F.lit("undated")),
+        "of_payer": folder_name("reporting_entity_name"),
+        "of_plan": folder_name("plan_id"),
+    }
+    placed = replace(final, sources=final.sources.withColumns(folders)).rows(together=_FOLDERS)
     with files.work_folder(spark, output) as work:
         datasets, manifests = files.join(work, "datasets"), files.join(work, "manifest")
-        # Rebalancing gives a small dataset one file and divides a large one among many tasks.
-        placed.hint("rebalance", *_FOLDERS).write.partitionBy(*_FOLDERS).parquet(datasets)
+        placed.write.partitionBy(*_FOLDERS).parquet(datasets)
         written = spark.read.schema(placed.schema).parquet(files.literal(datasets))
         manifest = materialize(_manifest(written))
         manifest.write.partitionBy("of_month").parquet(manifests)
@@ -117,10 +116,8 @@ def write_json_lines(rows: DataFrame, output: str) -> DataFrame:
 def _manifest(written: DataFrame) -> DataFrame:
     payer = F.col("reporting_entity_name").alias("payer")
     month = F.trunc("last_updated_on", "month").alias("month")
-    dataset = (*_FOLDERS, payer, "plan_id", month)
-    per_provider = written.groupBy(*dataset, "npi", "billing_code").count()
-    return per_provider.groupBy(*_FOLDERS, *PLAN, "month").agg(
-        F.sum("count").alias("row_count"),
+    return written.groupBy(*_FOLDERS, payer, "plan_id", month).agg(
+        F.count("*").alias("row_count"),
         F.count_distinct("npi").alias("provider_count"),
         F.count_distinct("billing_code").alias("code_count"),
     )

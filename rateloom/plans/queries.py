@@ -74,3 +74,8 @@ def upsert_current_rates(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_rate_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Every price that a plan added, removed, raised or lowered."""
     return history.rate_changes(Inputs(spark, folder).bundle())
+
+
+def expired_rate_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many prices were kept, raised, lowered or withdrawn when their terms ran out."""
+    return history.expired_rate_outcomes(Inputs(spark, folder).bundle())

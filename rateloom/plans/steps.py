@@ -15,7 +15,7 @@ from rateloom.operators import columns, counts
 from rateloom.operators.dedupe import last_per_key
 from rateloom.operators.joins import fanout_join
 from rateloom.plans import audits
-from rateloom.plans.combine import export_table
+from rateloom.plans.combine import export_table, query_dataset
 from rateloom.plans.dedupe import duplicate_counts
 from rateloom.plans.ingest import whole_bundle
 from rateloom.plans.load import load_delivery
@@ -228,11 +228,11 @@ def stored_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_current_links(spark: SparkSession, folder: str) -> DataFrame:
     """A stored table of all links, replaced by a query of itself that keeps the current files."""
-    bundle, table = Inputs(spark, folder).bundle(), StoredTable.in_scratch(spark, "links")
-    table.replace(bundle.tin_rate_file)
-    query = "SELECT * FROM {links} WHERE file_id IN (SELECT id FROM {files})"
-    table.replace(spark.sql(query, links=table.read(), files=bundle.current().plan_files))
-    return table.read()
+    bundle, dataset = Inputs(spark, folder).bundle(), Dataset.in_scratch(spark)
+    dataset.table("links").replace(bundle.tin_rate_file)
+    dataset.table("current_files").replace(bundle.current().plan_files)
+    query = "SELECT * FROM links WHERE file_id IN (SELECT id FROM current_files)"
+    return query_dataset(spark, dataset.path, query, into="links")
 
 
 def stored_npi_mentions(spark: SparkSession, folder: str) -> DataFrame:

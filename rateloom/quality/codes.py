@@ -8,14 +8,17 @@ from rateloom.model.bundle import Bundle
 from rateloom.model.procedures import lookup_entries, with_procedure_name
 from rateloom.operators.dedupe import first_per_key
 from rateloom.operators.joins import lookup_join
+from rateloom.schemas import TIN_RATE_FILE
+from rateloom.sources.scratch import materialize
 
 
 def unnamed_codes(bundle: Bundle, lookup: DataFrame) -> DataFrame:
     """The offered codes without a procedure name, and the lookup entry that was probably meant."""
     entries = lookup_entries(lookup)
-    offers = bundle.offers().where("billing_code IS NOT NULL")
-    offers = lookup_join(offers, entries.withColumn("listed", F.lit(True)), "billing_code", "left")
-    unnamed = offers.where("procedure_name IS NULL").groupBy("billing_code").agg(
+    codes = bundle.billing_codes.where("billing_code IS NOT NULL")
+    codes = lookup_join(codes, entries.withColumn("listed", F.lit(True)), "billing_code", "left")
+    offers = _offers_for(codes.where("procedure_name IS NULL"), bundle, "listed")
+    unnamed = offers.groupBy("billing_code").agg(
         F.count("*").alias("offer_count"),
         F.count_distinct("tin_id").alias("tin_count"),
         F.expr("if(any(listed), 'blank_name', 'not_listed') AS reason"),
@@ -29,16 +32,26 @@ def unnamed_codes(bundle: Bundle, lookup: DataFrame) -> DataFrame:
 
 def code_system_collisions(bundle: Bundle, lookup: DataFrame) -> DataFrame:
     """The code texts that are priced in several code systems but can have only one name."""
-    offers = bundle.offers().where("billing_code IS NOT NULL AND billing_code_type IS NOT NULL")
-    code_system = ascii_upper("billing_code_type").alias("code_system")
-    systems = offers.groupBy("billing_code", code_system).agg(
+    same_text = Window.partitionBy("billing_code")
+    codes = (
+        bundle.billing_codes.where("billing_code IS NOT NULL AND billing_code_type IS NOT NULL")
+        .withColumn("code_system", ascii_upper("billing_code_type"))
+        .withColumn("systems", F.size(F.collect_set("code_system").over(same_text)))
+    )
+    offers = _offers_for(codes.where("systems > 1"), bundle, "code_system", "negotiated_rate")
+    priced = offers.groupBy("billing_code", "code_system").agg(
         F.count("*").alias("offer_count"),
         F.min("negotiated_rate").alias("min_rate"),
         F.max("negotiated_rate").alias("max_rate"),
     )
-    system_count = F.count("*").over(Window.partitionBy("billing_code"))
-    collisions = systems.withColumn("system_count", system_count).where("system_count > 1")
-    return with_procedure_name(collisions, lookup)
+    counted = priced.withColumn("system_count", F.count("*").over(same_text))
+    return with_procedure_name(counted.where("system_count > 1"), lookup)
+
+
+def _offers_for(codes: DataFrame, bundle: Bundle, *columns: str) -> DataFrame:
+    """The offers for a few of the codes. Repeated links are merged after the others are gone."""
+    offers = bundle.with_tables(billing_codes=materialize(codes)).offers(repeats=True)
+    return offers.select(*TIN_RATE_FILE.fields, "billing_code", *columns).distinct()
 
 
 def _look(code: str) -> Column:

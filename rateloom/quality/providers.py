@@ -1,4 +1,4 @@
-"""Faults in provider numbers, and the providers whose prices come out bare or multiplied."""
+"""Faults in provider and tax numbers, and the prices that come out bare or multiplied."""
 
 from collections.abc import Mapping
 
@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateloom.functions.npi import has_ten_digits, has_valid_check_digit
+from rateloom.functions.text import ascii_upper
 from rateloom.functions.values import present, to_npi, to_number
 from rateloom.model.bundle import Bundle
 from rateloom.model.providers import registry_records
 from rateloom.operators.columns import union_all
-from rateloom.operators.joins import fanout_join
+from rateloom.operators.joins import fanout_join, lookup_join
 from rateloom.operators.ranking import with_running_totals
+from rateloom.schemas import TIN_FIELDS
 
 
 def npi_validation(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -36,28 +38,23 @@ def npi_validation(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def unmatched_providers(bundle: Bundle, facilities: DataFrame) -> DataFrame:
     """The priced NPIs that have no registry row or several, with how much is priced for them."""
-    offers = bundle.offers().groupBy("tin_id", "payer").count()
-    priced = fanout_join(offers, bundle.tin_npis(), "tin_id").groupBy("npi").agg(
-        F.count_distinct("tin_id").alias("tin_count"),
-        F.sum("count").alias("offer_count"),
-        F.count_distinct("payer").alias("payer_count"),
-    )
     records = registry_records(facilities).groupBy("npi").agg(
         F.count("*").alias("record_count"), F.count_distinct("facility_name").alias("name_count")
     )
-    return (
-        priced.join(records, "npi", "left")
-        .fillna(0, ["record_count", "name_count"])
-        .where("record_count != 1")
-        .select("npi", "record_count", "name_count", "tin_count", "offer_count", "payer_count")
+    providers = lookup_join(bundle.tin_npis(), records, "npi", "left")
+    unmatched = providers.fillna(0, ["record_count", "name_count"]).where("record_count != 1")
+    priced = fanout_join(bundle.offer_counts("payer"), unmatched, "tin_id")
+    return priced.groupBy(records.columns).agg(
+        F.count_distinct("tin_id").alias("tin_count"),
+        F.sum("offer_count").alias("offer_count"),
+        F.count_distinct("payer").alias("payer_count"),
     )
 
 
 def tin_fanout(bundle: Bundle) -> DataFrame:
     """The TINs ranked by offers times NPIs, with their cumulative share of all such pairs."""
-    offers = bundle.offers().groupBy("tin_id").agg(F.count("*").alias("offer_count"))
     npis = bundle.tin_npis().groupBy("tin_id").agg(F.count("*").alias("npi_count"))
-    sizes = offers.join(npis, "tin_id", "left").fillna(0, "npi_count")
+    sizes = bundle.offer_counts().join(npis, "tin_id", "left").fillna(0, "npi_count")
     sizes = sizes.withColumn("pair_count", F.col("offer_count") * F.col("npi_count"))
     amounts = {"tins": F.lit(1), "pairs": F.col("pair_count")}
     ranked = with_running_totals(sizes, [], [F.desc("pair_count"), "tin_id"], amounts)
@@ -66,3 +63,25 @@ def tin_fanout(bundle: Bundle) -> DataFrame:
         "tins_through AS size_rank",
         "try_divide(pairs_through, pairs_total) AS cumulative_share",
     )
+
+
+def tin_aliases(bundle: Bundle) -> DataFrame:
+    """The TIN ids that stand for the same tax number as another, with the lowest of those ids.
+
+    Reports by ``tin_id`` count such an organisation more than once. If its ``spelling_count`` is
+    above 1, the price table also keeps its equal prices apart. Numbers compare by their digits
+    and types without case; a number of only zeros is a placeholder.
+    """
+    number = ("number_type", "tax_number")
+    tins = bundle.tins.select(
+        F.col("id").alias("tin_id"),
+        ascii_upper("tin_type").alias("number_type"),
+        F.regexp_replace("tin_value", "[^0-9]", "").alias("tax_number"),
+        *TIN_FIELDS,
+    ).where("number_type IS NOT NULL AND tax_number RLIKE '[1-9]'")
+    shared = tins.groupBy(*number).agg(
+        F.min("tin_id").alias("first_tin_id"),
+        F.count("*").alias("id_count"),
+        F.count_distinct(*TIN_FIELDS).alias("spelling_count"),
+    )
+    return lookup_join(tins, shared.where("id_count > 1"), number).select("tin_id", *shared.columns)

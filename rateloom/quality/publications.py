@@ -4,8 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateloom.functions.digests import draw
-from rateloom.model.bundle import NON_DOLLAR_TYPES, Bundle, is_base
-from rateloom.model.documents import Documents, entries_of, with_group_ids
+from rateloom.model.bundle import NON_DOLLAR_TYPES, Bundle, attach, is_base
+from rateloom.model.documents import (
+    Documents,
+    entries_of,
+    parse_body,
+    spread_downloads,
+    with_group_ids,
+)
 from rateloom.operators.dedupe import top_per_key
 from rateloom.operators.joins import lookup_join
 from rateloom.schemas import PLAN, TIN_RATE_FILE
@@ -36,11 +42,36 @@ def document_inventory(downloads: DataFrame) -> DataFrame:
     )
 
 
+def urls_to_refetch(downloads: DataFrame) -> DataFrame:
+    """The urls of which no download was readable, with the ``fault`` of the latest attempt.
+
+    ``empty`` and ``error_page`` point to the server, and ``damaged_json`` to a transfer that broke
+    off or a nesting that does not fit. ``other_content`` may be no rate document at all.
+    """
+    fault = F.expr(
+        r"""CASE regexp_extract(nvl(body, ''), r'[^ \t\r\n]', 0)
+            WHEN '' THEN 'empty' WHEN '<' THEN 'error_page' WHEN '{' THEN 'damaged_json'
+            ELSE 'other_content' END AS fault"""
+    )
+    urls = spread_downloads(downloads).groupBy("url").agg(
+        F.count(parse_body("body")).alias("readable_count"),
+        F.count("*").alias("attempt_count"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max(F.struct("fetched_at", "doc_id", fault)).alias("latest"),
+    )
+    return urls.where("readable_count = 0").selectExpr(
+        "url", "attempt_count", "first_fetched_at", "latest.fetched_at AS last_fetched_at",
+        "latest.fault",
+    )
+
+
 def file_scorecard(bundle: Bundle) -> DataFrame:
     """For each file, how many of its links are repeated, broken, expired or no dollar price."""
-    links = bundle.tin_rate_file.groupBy(*TIN_RATE_FILE.fields).count().groupBy("file_id").agg(
-        F.sum("count").alias("link_rows"), F.count("*").alias("distinct_links")
-    )
+    links = bundle.tin_rate_file.groupBy(*TIN_RATE_FILE.fields).agg(F.count("*").alias("copies"))
+    links = attach(links, bundle.files(), "file_id")
+    links = attach(links, bundle.tins.withColumn("has_tin", F.lit(True)), "tin_id", "left")
+    rates = bundle.described_rates().withColumn("has_rate", F.lit(True))
+    is_offer = F.col("has_tin") & F.col("has_rate")
     tests = {
         "offer_count": F.lit(True),
         "expired_count": F.expr("expiration_date < last_updated_on"),
@@ -49,11 +80,13 @@ def file_scorecard(bundle: Bundle) -> DataFrame:
         "modifier_count": F.isnotnull("billing_code_modifier"),
         "base_count": is_base(),
     }
-    offers = bundle.offers().groupBy("file_id").agg(
-        *(F.count_if(test).alias(name) for name, test in tests.items())
+    counts = attach(links, rates, "rate_id", "left").groupBy("file_id").agg(
+        F.sum("copies").alias("link_rows"),
+        F.count("*").alias("distinct_links"),
+        *(F.count_if(is_offer & test).alias(name) for name, test in tests.items()),
     )
     files = bundle.files().selectExpr("id AS file_id", "payer", "last_updated_on")
-    card = files.join(links, "file_id", "left").join(offers, "file_id", "left").fillna(0)
+    card = files.join(counts, "file_id", "left").fillna(0)
     return card.withColumn("usable_share", F.try_divide("base_count", "distinct_links"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rateloom.model.inputs import Inputs
-from rateloom.quality import codes, keys, profiles, providers, publications, rates
+from rateloom.quality import codes, coverage, keys, profiles, providers, publications, rates
 from rateloom.sources.scratch import scratch_path
 
 
@@ -14,10 +14,10 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.column_profile(inputs.raw_bundle() | side_tables)
 
 
-def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Every bundle row that a strict load would refuse, with the field at fault."""
-    inputs = Inputs(spark, folder)
-    return keys.rejected_rows(inputs.raw_bundle(), scratch_path(spark, "quarantine"))
+def rejected_rows(spark: SparkSession, folder: str, *, store: str | None = None) -> DataFrame:
+    """Every bundle row that a strict load would refuse. The rows themselves go to ``store``."""
+    quarantine = store or scratch_path(spark, "quarantine")
+    return keys.rejected_rows(Inputs(spark, folder).raw_bundle(), quarantine)
 
 
 def conflicting_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,6 +47,26 @@ def tin_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return providers.tin_fanout(Inputs(spark, folder).bundle())
 
 
+def tin_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """TIN ids that stand for one and the same tax number."""
+    return providers.tin_aliases(Inputs(spark, folder).bundle())
+
+
+def listed_provider_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each provider of interest reaches the final table, and if not, why."""
+    inputs = Inputs(spark, folder)
+    return coverage.listed_provider_coverage(
+        inputs.bundle(), inputs.facilities(), inputs.lookup(), inputs.table("npi_list")
+    )
+
+
+def listed_code_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each procedure of interest reaches the final table, and if not, why."""
+    inputs = Inputs(spark, folder)
+    code_list = inputs.table("code_list")
+    return coverage.listed_code_coverage(inputs.bundle(), inputs.lookup(), code_list)
+
+
 def unnamed_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Billing codes that lose their prices for want of a procedure name."""
     inputs = Inputs(spark, folder)
@@ -64,6 +84,11 @@ def document_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return publications.document_inventory(Inputs(spark, folder).table("rate_documents"))
 
 
+def urls_to_refetch(spark: SparkSession, folder: str) -> DataFrame:
+    """The urls that have never given a readable document."""
+    return publications.urls_to_refetch(Inputs(spark, folder).table("rate_documents"))
+
+
 def file_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each published file is usable."""
     return publications.file_scorecard(Inputs(spark, folder).bundle())

@@ -43,7 +43,7 @@ def off_specialty_rates(bundle: Bundle, facilities: DataFrame, factor: int = 5)
 
     A code is off for a specialty if some other specialty has it over ``factor`` times as often.
     """
-    codes = bundle.base_offers().groupBy("tin_id", *CODE).agg(F.count("*").alias("offers"))
+    codes = bundle.offer_counts(*CODE, base_only=True)
     codes = materialize(lookup_join(codes, tin_specialties(bundle, facilities), "tin_id"))
     sizes = codes.groupBy("specialty").agg(F.count_distinct("tin_id").alias("tins"))
     holders = codes.groupBy("specialty", *CODE).agg(F.count("*").alias("holders"))
@@ -57,10 +57,11 @@ def off_specialty_rates(bundle: Bundle, facilities: DataFrame, factor: int = 5)
         "specialty", *CODE, f"{factor} * holders * top_tins < top_holders * tins AS is_off"
     )
     off_code = F.when(F.col("is_off"), F.concat_ws("|", *CODE))
-    return lookup_join(codes, verdicts, ["specialty", *CODE]).groupBy("tin_id", "specialty").agg(
+    judged = lookup_join(codes, materialize(verdicts), ["specialty", *CODE])
+    return judged.groupBy("tin_id", "specialty").agg(
         F.count("*").alias("code_count"),
         F.sort_array(F.collect_list(off_code)).alias("off_codes"),
-        total(F.when(F.col("is_off"), F.col("offers"))).alias("off_offer_count"),
+        total(F.when(F.col("is_off"), F.col("offer_count"))).alias("off_offer_count"),
     )
 
 
@@ -70,5 +71,5 @@ def frequent_rate_values(bundle: Bundle, one_in: int = 500) -> DataFrame:
     counts = materialize(offers.groupBy("payer", "rate").agg(F.count("*").alias("count_estimate")))
     totals = counts.groupBy("payer").agg(F.sum("count_estimate").alias("offer_count"))
     is_frequent = f"count_estimate * {one_in} >= offer_count"
-    frequent = lookup_join(counts, totals, "payer").where(is_frequent)
+    frequent = lookup_join(counts, materialize(totals), "payer").where(is_frequent)
     return frequent.select("payer", "rate", "offer_count", "count_estimate")

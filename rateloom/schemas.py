@@ -93,15 +93,15 @@ PRICE_SCHEMA = StructType([_FIELDS[name] for name in PRICE_COLUMNS])
 # Registry columns: 15 taxonomy codes and ten sets of other identifiers. The final table omits
 # the first nine of these sets.
 TAXONOMY_COLUMNS = tuple(f"healthcare_provider_taxonomy_code_{n}" for n in range(1, 16))
-_IDENTIFIER_COLUMNS = tuple(
+IDENTIFIER_COLUMNS = tuple(
     f"other_provider_identifier{part}_{n}"
     for n in range(1, 11)
     for part in ("", "_type_code", "_state", "_issuer")
 )
-OMITTED_IDENTIFIER_COLUMNS = tuple(name for name in _IDENTIFIER_COLUMNS if not name.endswith("_10"))
+OMITTED_IDENTIFIER_COLUMNS = tuple(name for name in IDENTIFIER_COLUMNS if not name.endswith("_10"))
 REGISTRY_FIELDS = (
     "npi", "facility_name", "address", "city", "state", "postal_code", "phone", "last_update_date",
-    *TAXONOMY_COLUMNS, *_IDENTIFIER_COLUMNS,
+    *TAXONOMY_COLUMNS, *IDENTIFIER_COLUMNS,
 )
 REGISTRY_SCHEMA = StructType([StructField(LINE_NO, LongType()), *text_schema(REGISTRY_FIELDS)])
 

@@ -37,6 +37,21 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def cores(spark: SparkSession) -> int:
+    """The number of tasks that the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """The most that one task reads of a file that can be divided."""
+    return spark._jconf.filesMaxPartitionBytes()
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The file size up to which Spark broadcasts a table; negative if it never does."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def min_split_rows(spark: SparkSession) -> int:
     """The number of rows that one task handles with ease."""
     return int(spark.conf.get(MIN_SPLIT_ROWS, str(_DEFAULT_MIN_SPLIT_ROWS)))

@@ -19,7 +19,7 @@ from rateloom.functions.text import plain_decimal
 from rateloom.operators.columns import cast_columns, quoted
 from rateloom.operators.joins import lookup_join
 from rateloom.schemas import LINE_NO, text_schema
-from rateloom.session import small_frame
+from rateloom.session import cores, small_frame, split_bytes
 from rateloom.sources import files
 from rateloom.sources.csv_records import has_odd_quotes, quotes_pair_up, whole_records
 from rateloom.sources.scratch import materialize
@@ -46,11 +46,9 @@ def list_csv_files(spark: SparkSession, folder: str) -> list[files.Entry]:
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names exactly as written; none for an empty file."""
-    for part in files.data_files(spark, path):
-        if part.size:
-            start = io.StringIO(files.read_text(spark, part.path, _HEADER_BYTES), newline="")
-            return next(filter(None, csv.reader(start)), [])
-    return []
+    parts = files.data_files(spark, path)
+    start = files.read_text(spark, parts[0].path, _HEADER_BYTES) if parts else ""
+    return next(filter(None, csv.reader(io.StringIO(start, newline=""))), [])
 
 
 def read_by_position(
@@ -64,12 +62,13 @@ def read_by_position(
     A large file is divided among many tasks, also if its quoted fields contain line breaks.
     """
     parts = files.data_files(spark, path)
-    largest = max((part.size for part in parts), default=0)
-    task_bytes = spark._jconf.filesMaxPartitionBytes()
-    by_lines = False
-    if largest > task_bytes / 8:
-        by_lines = not spark.read.text(files.literal(path)).where(has_odd_quotes()).count()
-    if largest > task_bytes * 8 and not by_lines:
+    largest = max((part.size for part in parts if not part.is_compressed), default=0)
+    too_large = largest > 8 * split_bytes(spark)
+    fair_bytes = max(sum(part.size for part in parts) / cores(spark), split_bytes(spark) / 16)
+    # Dividing a part at line ends is sound only if no record spans lines, and finding that out
+    # costs a pass. Parts that keep all tasks busy as they are do not need it.
+    by_lines = (too_large or largest > 2 * fair_bytes) and not _has_quoted_breaks(spark, path)
+    if too_large and not by_lines:
         lines = _numbered_lines(spark, path, parts)
         if quotes_pair_up(lines):
             rows = _parsed(whole_records(lines), columns)
@@ -94,10 +93,12 @@ def read_by_header(
     return cast_columns(rows, types) if types else rows
 
 
-def write_csv(rows: DataFrame, path: str, *, single_file: bool = False) -> None:
+def write_csv(
+    rows: DataFrame, path: str, *, header: Sequence[str] | None = None, single_file: bool = False
+) -> None:
     """Replace ``path`` by the rows as CSV, all at once. The rows may come from ``path`` itself."""
     with files.publishing(rows.sparkSession, path) as staged:
-        write_new_csv(rows, staged, single_file=single_file)
+        write_new_csv(rows, staged, header=header, single_file=single_file)
 
 
 def write_new_csv(
@@ -125,7 +126,7 @@ def write_new_csv(
         body, whole = files.join(work, "body"), files.join(work, "whole")
         writer.csv(body)
         files.write_text(spark, whole, header_line.getvalue())
-        if parts := [part for part in files.data_files(spark, body) if part.size]:
+        if parts := files.data_files(spark, body):
             _extend_file(spark, whole, parts)
         files.rename(spark, whole, path)
 
@@ -163,6 +164,10 @@ def _extend_file(spark: SparkSession, path: str, parts: list[files.Entry]) -> No
     copies.foreach(copy_part)
 
 
+def _has_quoted_breaks(spark: SparkSession, path: str) -> bool:
+    return spark.read.text(files.literal(path)).where(has_odd_quotes()).count() > 0
+
+
 def _numbered_lines(spark: SparkSession, path: str, parts: list[files.Entry]) -> DataFrame:
     lines = spark.read.text(files.literal(path), lineSep="\n")
     return _with_line_numbers(lines.withColumn("part", F.xxhash64("_metadata.file_name")), parts)

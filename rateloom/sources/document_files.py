@@ -8,7 +8,7 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -20,6 +20,8 @@ from rateloom.session import small_frame
 from rateloom.sources import files
 from rateloom.sources.json_pieces import cut_document
 
+# Spark fetches a file of up to this many pieces whole. A task streams a larger one for itself.
+_PIECES_HELD = 16
 _GZIP_MAGIC = b"\x1f\x8b"
 _DAMAGED = (ValueError, EOFError, RecursionError, gzip.BadGzipFile, zlib.error)
 _PIECES = pa.schema(
@@ -32,7 +34,7 @@ def read_document_files(
 ) -> DataFrame:
     """Rows of ``doc_id, url, filename, items_before, body`` for ``Documents.parse``.
 
-    A short document is one row. A longer one is streamed and cut into pieces of about
+    A short document is one row. A longer one is cut into pieces of about
     ``piece_chars``, which are shuffled so that many tasks share its parsing. A damaged file ends
     in a null body.
 
@@ -49,18 +51,25 @@ def read_document_files(
 
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{json,gz}")
     found = reader.load(files.literal(folder))
-    is_small = F.col("length") <= piece_chars
-    small = found.where(is_small).select("path", "content")
-    large = found.where(~is_small).select("path", F.lit(None).cast("binary").alias("content"))
+    is_short = F.col("length") <= piece_chars
+    is_held = F.col("length") <= _PIECES_HELD * piece_chars
+    short = found.where(is_short).select("path", "content")
+    held = found.where(is_held & ~is_short).select("path", "content")
+    long = held.unionByName(found.where(~is_held).select("path"), allowMissingColumns=True)
     schema = from_arrow_schema(_PIECES)
     pieces = [
-        small.mapInArrow(unpack, schema),
-        large.mapInArrow(unpack, schema).repartition("path", "items_before"),
+        short.mapInArrow(unpack, schema),
+        long.mapInArrow(unpack, schema).repartition("path", "items_before"),
         _empty_files(found, folder).selectExpr("path", "0 AS items_before", "string(NULL) AS body"),
     ]
     return _with_origin(union_all(pieces), manifest)
 
 
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path by which a Python task reaches a qualified Hadoop path."""
+    return FileSystem.from_uri(quote(uri, safe=":/@").replace("s3a:", "s3:"))
+
+
 def _file_name() -> Column:
     return F.substring_index("path", "/", -1).alias("file")
 
@@ -89,7 +98,7 @@ def _pieces_of(path: str, content: bytes | None, piece_chars: int) -> Iterator[t
 def _open(path: str, content: bytes | None) -> BinaryIO:
     if content is not None:
         return io.BufferedReader(io.BytesIO(content))
-    system, location = arrow_fs.FileSystem.from_uri(quote(path, safe=":/@").replace("s3a:", "s3:"))
+    system, location = arrow_location(path)
     return io.BufferedReader(system.open_input_stream(location, compression=None))
 
 

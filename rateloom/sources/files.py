@@ -11,12 +11,16 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+from rateloom.session import cores
+
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
 _FILE_UTIL_CLASS = "org.apache.hadoop.fs.FileUtil"
 _CODECS_CLASS = "org.apache.hadoop.io.compress.CompressionCodecFactory"
 _COMPRESSED = (".gz", ".bz2")
 _REPLACED_PREFIX = "_replaced-"
 _STAGED, _EARLIER = "staged", "earlier"
+# Each file listed from Python costs several calls to the JVM, so Spark lists larger folders.
+_FEW_FILES = 200
 
 
 class Entry(NamedTuple):
@@ -32,6 +36,10 @@ class Entry(NamedTuple):
     def name(self) -> str:
         return unquote(self.url_name)
 
+    @property
+    def is_compressed(self) -> bool:
+        return self.url_name.endswith(_COMPRESSED)
+
 
 def join(folder: str, *names: str) -> str:
     """The path of something inside ``folder``."""
@@ -89,9 +97,15 @@ def names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def data_files(spark: SparkSession, path: str) -> list[Entry]:
-    """The files that Spark reads at ``path``: no subfolders, markers or checksums."""
-    entries = listing(spark, path)
-    return [entry for entry in entries if not (entry.is_folder or entry.name[0] in "._")]
+    """The files that Spark reads at ``path``, by name: none that is empty, hidden or a folder."""
+    if len(names(spark, path)) <= _FEW_FILES:
+        entries = listing(spark, path)
+        return [e for e in entries if e.size and not (e.is_folder or e.name[0] in "._")]
+    found = spark.read.format("binaryFile").load(literal(path)).coalesce(cores(spark))
+    described = found.selectExpr(
+        "path", "_metadata.file_name", "false", "length", "unix_millis(modificationTime)"
+    )
+    return sorted(map(Entry._make, described.collect()), key=lambda entry: entry.name)
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:

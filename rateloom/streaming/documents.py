@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rateloom.model.bundle import Bundle, is_base
+from rateloom.model.bundle import Bundle
 from rateloom.model.dataset import Dataset
-from rateloom.model.documents import Documents, parse_body, prices_of, spread_downloads
+from rateloom.model.documents import Documents, newest_per_plan, parse_body, spread_downloads
 from rateloom.model.rates import direction_from_median, schedule_lines, service_medians
-from rateloom.operators.dedupe import first_per_key
 from rateloom.operators.joins import fanout_join, lookup_join
 from rateloom.schemas import PLAN, SERVICE
 from rateloom.sources.scratch import materialize
@@ -41,16 +40,14 @@ def ingest_documents(
     prices, newest = output.table("plan_prices"), output.table("newest_documents")
     prices.create(_PLAN_PRICES)
     newest.create(_NEWEST)
-    newest_first = [F.desc(name) for name in ("last_updated_on", "fetched_at", "doc_id")]
 
     def replace_plans(batch: DataFrame, tag: str) -> None:
         documents = Documents.parse(batch)
         output.quarantine("documents").append(documents.unreadable(), tag)
         stored = newest.read()
-        arrived = documents.readable().select(stored.columns).dropna()
+        arrived = documents.readable().select(stored.columns)
         contenders = arrived.withColumn("arrived", F.lit(True)).unionByName(stored, True)
-        winners = first_per_key(contenders, PLAN, newest_first).where("arrived").drop("arrived")
-        winners = materialize(winners)
+        winners = materialize(newest_per_plan(contenders).where("arrived").drop("arrived"))
         # The winners are stored last, so that a replay finds the same ones.
         prices.upsert(_price_ranges(documents, winners), winners.select(*PLAN), tag)
         newest.upsert(winners, winners.select(*PLAN), tag)
@@ -104,14 +101,14 @@ def raise_rate_alerts(
     The benchmarks are the services' medians among the bundle's current prices. The amounts that
     are off go to the table ``flagged_amounts``.
     """
-    benchmarks = materialize(service_medians(schedule_lines(bundle)))
+    benchmarks = service_medians(schedule_lines(bundle))
     verdicts = output.table("verdicts")
     verdicts.create(_VERDICTS)
 
     def check_amounts(batch: DataFrame, tag: str) -> None:
         documents = Documents.parse(batch)
         readable = materialize(documents.readable().select("doc_id", "payer", "last_updated_on"))
-        amounts = _base_quotes(documents, readable).drop("group_key").distinct()
+        amounts = documents.quoted(documents.base_prices(readable), *SERVICE, "rate")
         amounts = lookup_join(amounts, benchmarks, SERVICE, "left")
         amounts = amounts.withColumn("direction", direction_from_median(_ALERT_FACTOR))
         amounts = materialize(amounts.drop("twice_median"))
@@ -130,15 +127,9 @@ def raise_rate_alerts(
     return verdicts
 
 
-def _base_quotes(documents: Documents, headers: DataFrame) -> DataFrame:
-    """Service, ``rate`` and ``group_key`` of the base quotes of the documents in ``headers``."""
-    items = lookup_join(documents.items(), headers, "doc_id", "left_semi")
-    prices = lookup_join(prices_of(items), headers, "doc_id").where(is_base())
-    return documents.quotes(prices.withColumnRenamed("negotiated_rate", "rate"), *SERVICE, "rate")
-
-
 def _price_ranges(documents: Documents, headers: DataFrame) -> DataFrame:
-    by_group = _base_quotes(documents, headers).groupBy("doc_id", *SERVICE, "group_key").agg(
+    quotes = documents.quotes(documents.base_prices(headers), *SERVICE, "rate")
+    by_group = quotes.groupBy("doc_id", *SERVICE, "group_key").agg(
         F.min("rate").alias("low"), F.max("rate").alias("high")
     )
     members = documents.groups().select("group_key", F.explode_outer("npis").alias("npi"))

@@ -1,8 +1,8 @@
 """Reading a folder of arriving files, and running the queries that follow it."""
 
 import posixpath
-from collections.abc import Callable, Mapping
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,6 +15,8 @@ from rateloom.sources.scratch import materialize, scratch_scope
 from rateloom.sources.stored import StoredTable
 
 _BYTES_PER_BATCH = 32 << 30
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_feed(
@@ -80,7 +82,24 @@ def run(writers: Mapping[str, DataStreamWriter], output: Dataset, every: str | N
         queries = []
         for name, writer in writers.items():
             checkpoint = files.join(output.path, "checkpoints", name)
-            queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+            with _state_on_disk(output.spark):
+                queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
             running.callback(queries[-1].stop)
         while queries:
             queries = [query for query in queries if not query.awaitTermination(1)]
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have queries started in the block use RocksDB, unless the session names a state store.
+
+    There is one state row for every key ever seen, and Spark's default would hold all on the heap.
+    """
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
