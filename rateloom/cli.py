@@ -19,6 +19,7 @@ from rateloom.plans import (
     enrich,
     finalize,
     history,
+    housekeeping,
     ingest,
     load,
     price_table,
@@ -37,7 +38,8 @@ from rateloom.streaming import jobs as streams
 
 Job = Callable[..., DataFrame]
 
-_SHOWN_ROWS = 50
+_SHOWN_ROWS = 100
+_SHOWN_CHARS = 200
 
 
 def _functions_of(*modules) -> dict[str, Job]:
@@ -100,6 +102,7 @@ JOBS: tuple[Job, ...] = (
     refresh.refresh_facility_details,
     history.rate_history,
     history.look_up_rates,
+    housekeeping.list_superseded,
     *_functions_of(streams, predictions).values(),
     report,
 )
@@ -128,7 +131,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rateloom").setLevel(logging.INFO)
     job = arguments.pop("job")
-    job(build_session(), **arguments).show(_SHOWN_ROWS, truncate=60)
+    job(build_session(), **arguments).show(_SHOWN_ROWS, truncate=_SHOWN_CHARS)
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -21,7 +21,11 @@ from rateloom.schemas import (
 )
 from rateloom.sources import files
 from rateloom.sources.csv_files import read_by_header, read_by_position, read_header, write_csv
-from rateloom.sources.document_files import read_document_files
+from rateloom.sources.document_files import (
+    has_document_lines,
+    read_document_files,
+    read_document_lines,
+)
 
 _BUNDLE_TABLES = {table.name: table for table in BUNDLE_TABLES}
 _KNOWN_COLUMNS = {
@@ -39,9 +43,17 @@ _REGISTRY_SPELLING = {
 _PRICE_TYPES = {"negotiated_rate": "number", "last_updated_on": "date"}
 
 
+def bundle_file(spark: SparkSession, folder: str, table: BundleTable) -> str:
+    """The path of one of the seven CSV files, which may be capitalised, as in ``Rate.csv``."""
+    usual, capitalised = (
+        files.join(folder, name) for name in (table.filename, table.filename.capitalize())
+    )
+    return next((path for path in (usual, capitalised) if files.exists(spark, path)), usual)
+
+
 def read_bundle_file(spark: SparkSession, folder: str, table: BundleTable) -> DataFrame:
     """One of the seven CSV files, bound by position, as text."""
-    path = files.join(folder, table.filename)
+    path = bundle_file(spark, folder, table)
     return read_by_position(spark, path, table.fields, numbered=table.keyed)
 
 
@@ -85,7 +97,12 @@ def read_price_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, folder: str, manifest: str | None = None) -> Documents:
-    """A folder of plain or gzipped JSON files; ``manifest`` is a CSV of ``file`` and ``url``."""
+    """A folder of plain or gzipped JSON files, or of documents that have been split into lines.
+
+    ``manifest`` is a CSV of ``file`` and ``url``. Split documents carry their own urls.
+    """
+    if has_document_lines(spark, folder):
+        return Documents.parse(read_document_lines(spark, folder))
     origins = read_by_header(spark, manifest) if manifest else None
     return Documents.parse(read_document_files(spark, folder, origins))
 

@@ -18,10 +18,15 @@ from rateloom.sources.scratch import materialize
 from rateloom.sources.stored import StoredTable
 
 
-def rate_history(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Build a stored table of validity periods, or add the months that are newer than it."""
+def rate_history(
+    spark: SparkSession, folder: str, table: str, *, rebuild: bool = False
+) -> DataFrame:
+    """Build a stored table of validity periods, or add the months that are newer than it.
+
+    Months that the table already covers are not looked at again, unless ``rebuild`` is set.
+    """
     stored = StoredTable(spark, table)
-    update_history(Inputs(spark, folder).bundle(), stored)
+    update_history(Inputs(spark, folder).bundle(), stored, rebuild=rebuild)
     return announce("history", row_counts({"periods": stored.read()}))
 
 
@@ -38,18 +43,17 @@ def look_up_rates(spark: SparkSession, table: str, request_file: str, output: st
     return announce("look-up", answers.selectExpr("count(*) AS requests", "count(rate) AS found"))
 
 
-def update_history(bundle: Bundle, table: StoredTable) -> None:
+def update_history(bundle: Bundle, table: StoredTable, *, rebuild: bool = False) -> None:
     """Bring the table up to the bundle's newest month.
 
-    Each write is tagged with the month that it reaches, so a rerun adds nothing twice. Months
-    that the table already covers are not looked at again: to correct one, build a new table.
+    Each write is tagged with the month that it reaches, so a rerun adds nothing twice.
     """
     published = bundle.of_plans().files().select("month").distinct()
     months = sorted(month for (month,) in published.collect())
-    if not table.tags():
-        table.replace(validity_periods(bundle), tag=str(months[-1]) if months else "")
+    if rebuild or not table.tags():
+        table.replace(validity_periods(bundle), _tag(max(months, default=date.min), table))
         return
-    covered = date.fromisoformat(table.tags()[-1])
+    covered = date.fromisoformat(table.tags()[-1].split()[0])
     for month in months:
         if month > covered:
             _add_month(bundle.where_files(F.col("month") == month), month, table)
@@ -119,6 +123,11 @@ def rate_changes(bundle: Bundle) -> DataFrame:
     )
 
 
+def _tag(month: date, table: StoredTable) -> str:
+    # After a rebuild the table may reach a month for the second time.
+    return f"{month} {len(table.tags())}"
+
+
 def _timelines(periods: DataFrame) -> DataFrame:
     """One row per series, so that a look-up multiplies no rows. It has a period a month at most."""
     period = F.struct("valid_from", "valid_to", "rate")
@@ -141,4 +150,4 @@ def _add_month(publications: Bundle, month: date, table: StoredTable) -> None:
         "stack(2, valid_from, month, rate, month, NULL, new_rate) AS (valid_from, valid_to, rate)",
     )
     periods = materialize(periods.where("rate IS NOT NULL"))
-    table.upsert(periods, periods.select(*SERIES, "valid_from"), tag=str(month))
+    table.upsert(periods, periods.select(*SERIES, "valid_from"), _tag(month, table))

@@ -11,6 +11,7 @@ from rateloom.schemas import CODE, CODE_FIELDS, HEADER_FIELDS
 from rateloom.session import announce
 from rateloom.sources import files
 from rateloom.sources.csv_files import write_new_csv
+from rateloom.sources.document_files import write_document_lines
 from rateloom.sources.scratch import materialize
 
 _ITEM = ("doc_id", "item_no", *CODE_FIELDS)
@@ -22,7 +23,8 @@ def split_rate_documents(
     """Write each item of JSON files of any size as a one-line document of its own.
 
     The lines go to ``records`` in the output folder, and the unreadable documents are named in
-    ``quarantine/documents.csv``. Returns the numbers of records and quotes.
+    ``quarantine/documents.csv``. Every job that takes a folder of documents also takes this output
+    folder. Returns the numbers of records and quotes.
     """
     records = write_item_records(read_documents(spark, document_folder, manifest), output)
     counts = records.agg(F.count("*").alias("records"), total("quote_count").alias("quotes"))
@@ -33,9 +35,10 @@ def write_item_records(documents: Documents, output: str) -> DataFrame:
     """Write the ``item_records`` and the quarantine to a folder, and return the records."""
     records = materialize(item_records(documents))
     with files.publishing(records.sparkSession, output) as staged:
-        records.select("record").write.text(files.join(staged, "records"))
+        parts = records.selectExpr("*", "item_no - 1 AS items_before", "record AS body")
+        write_document_lines(parts, staged)
         write_new_csv(documents.unreadable(), files.join(staged, "quarantine", "documents.csv"))
-    return records
+    return records.drop("url", "filename")
 
 
 def item_records(documents: Documents) -> DataFrame:
@@ -63,5 +66,5 @@ def item_records(documents: Documents) -> DataFrame:
     item = F.struct(*CODE_FIELDS, F.col("entries.entry").alias("negotiated_rates"))
     record = F.to_json(F.struct(*HEADER_FIELDS, F.array(item).alias("in_network")))
     return documents.with_header(items).select(
-        "doc_id", "item_no", *CODE, "quote_count", record.alias("record")
+        "doc_id", "item_no", *CODE, "quote_count", record.alias("record"), "url", "filename"
     )

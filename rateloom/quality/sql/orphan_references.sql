@@ -5,7 +5,7 @@ WITH foreign_keys(table_name, column_name, target) AS (
 ),
 uses AS (
     SELECT table_name, column_name, present(value) AS id FROM cells
-    WHERE table_name IN ('tin_rate_file', 'npi_tin') AND column_name <> 'npi'
+    WHERE in_row AND table_name IN ('tin_rate_file', 'npi_tin') AND column_name <> 'npi'
     UNION ALL SELECT 'rates', 'code_id', code_id FROM loaded_rates
     UNION ALL SELECT 'rates', 'rate_metadata_id', rate_metadata_id FROM loaded_rates
 ),

@@ -15,12 +15,19 @@ from pyspark.sql.types import StructType
 MIN_SPLIT_ROWS = "spark.rateloom.minSplitRows"
 _DEFAULT_MIN_SPLIT_ROWS = 100_000
 
-_SESSION_SETTINGS = {
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
-    # The JVM does not compile longer methods, so Spark must not generate them for wide tables.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A job repeats many of its stages, more than Spark's default of 100 classes can hold.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows down building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_SQL_DEFAULTS = {
+    # The JVM does not compile longer methods, so Spark must not generate them for wide tables.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Spark's defaults, five times the median and 256 MB, miss hot keys whose rows compress well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
 _log = logging.getLogger("rateloom")
@@ -29,7 +36,11 @@ _log = logging.getLogger("rateloom")
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partitions come from the cluster's settings."""
     builder = SparkSession.builder.appName("rateloom")
-    return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

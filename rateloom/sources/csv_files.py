@@ -24,7 +24,13 @@ from rateloom.sources import files
 from rateloom.sources.csv_records import has_odd_quotes, quotes_pair_up, whole_records
 from rateloom.sources.scratch import materialize
 
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "escape": '"',
+    # The default is the NUL character, which would then vanish from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 # Without column pruning a wrong field count is noticed whichever columns a job selects.
 READ_OPTIONS = {**_DIALECT, "mode": "FAILFAST", "columnPruning": False}
 

@@ -9,24 +9,27 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rateloom.operators.columns import require_columns, union_all
 from rateloom.operators.dedupe import first_per_key
 from rateloom.operators.joins import lookup_join
-from rateloom.session import small_frame
+from rateloom.session import cores, small_frame
 from rateloom.sources import files
 from rateloom.sources.json_pieces import cut_document
 
 # Spark fetches a file of up to this many pieces whole. A task streams a larger one for itself.
 _PIECES_HELD = 16
+# Gzipped JSON unpacks to some twenty times its size.
+_BYTES_PER_TASK = 16 << 20
 _GZIP_MAGIC = b"\x1f\x8b"
 _DAMAGED = (ValueError, EOFError, RecursionError, gzip.BadGzipFile, zlib.error)
-_PIECES = pa.schema(
-    [("path", pa.string()), ("items_before", pa.int32()), ("body", pa.string())]
-)
+_PIECES = "path string, items_before int, body string"
+_ORIGIN = "doc_id bigint, url string, filename string, items_before int"
+_RECORDS = "records"
 
 
 def read_document_files(
@@ -41,48 +44,70 @@ def read_document_files(
     ``manifest`` tells where each ``file`` came from: its ``url`` and, optionally, its published
     ``filename`` and a ``doc_id``. A file that is not in it is known by its path.
     """
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                path, content = batch["path"][row].as_py(), batch["content"][row].as_py()
-                for items_before, body in _pieces_of(path, content, piece_chars):
-                    yield pa.record_batch([[path], [items_before], [body]], schema=_PIECES)
-
+    filled = {entry.name: entry.size for entry in files.data_files(spark, folder)}
+    sizes = {name: filled.get(name, 0) for name in files.names(spark, folder) if _is_document(name)}
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{json,gz}")
-    found = reader.load(files.literal(folder))
-    is_short = F.col("length") <= piece_chars
-    is_held = F.col("length") <= _PIECES_HELD * piece_chars
-    short = found.where(is_short).select("path", "content")
-    held = found.where(is_held & ~is_short).select("path", "content")
-    long = held.unionByName(found.where(~is_held).select("path"), allowMissingColumns=True)
-    schema = from_arrow_schema(_PIECES)
+    found, length = reader.load(files.literal(folder)), F.col("length")
+
+    # A download that failed before its first byte gets no row from Spark's reader.
+    empty = ((files.join(folder, name), 0, None) for name, size in sizes.items() if not size)
+    short = found.where(length <= piece_chars)
+    short_bytes = sum(size for size in sizes.values() if size <= piece_chars)
     pieces = [
-        short.mapInArrow(unpack, schema),
-        long.mapInArrow(unpack, schema).repartition("path", "items_before"),
-        _empty_files(found, folder).selectExpr("path", "0 AS items_before", "string(NULL) AS body"),
+        small_frame(spark, empty, _PIECES),
+        _unpacked(short, max(cores(spark), short_bytes // _BYTES_PER_TASK), piece_chars),
     ]
+    if long_count := sum(size > piece_chars for size in sizes.values()):
+        is_held = length <= _PIECES_HELD * piece_chars
+        held, streamed = found.where(is_held), found.where(~is_held).drop("content")
+        long = held.where(length > piece_chars).unionByName(streamed, allowMissingColumns=True)
+        pieces.append(_unpacked(long, long_count, piece_chars).repartition("path", "items_before"))
     return _with_origin(union_all(pieces), manifest)
 
 
+def write_document_lines(parts: DataFrame, folder: str) -> None:
+    """Write rows like those of ``read_document_files`` as JSON Lines in a subfolder ``records``.
+
+    Each ``body`` must be a one-line object with at least one field. Its line gets one more field,
+    ``origin``, that holds the row's other columns.
+    """
+    origin = F.to_json(F.struct(*StructType.fromDDL(_ORIGIN).names))
+    line = F.concat(F.lit('{"origin":'), origin, F.lit(","), F.substr("body", F.lit(2)))
+    parts.select(line).write.text(files.join(folder, _RECORDS))
+
+
+def has_document_lines(spark: SparkSession, folder: str) -> bool:
+    """Whether ``write_document_lines`` has filled the folder."""
+    return files.exists(spark, files.join(folder, _RECORDS, "_SUCCESS"))
+
+
+def read_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that ``write_document_lines`` wrote. Any number of tasks can share the files."""
+    lines = spark.read.text(files.literal(files.join(folder, _RECORDS))).toDF("body")
+    origin = F.from_json(F.get_json_object("body", "$.origin"), _ORIGIN)
+    return lines.select(F.inline(F.array(origin)), "body")
+
+
 def arrow_location(uri: str) -> tuple[FileSystem, str]:
     """The file system and path by which a Python task reaches a qualified Hadoop path."""
     return FileSystem.from_uri(quote(uri, safe=":/@").replace("s3a:", "s3:"))
 
 
-def _file_name() -> Column:
-    return F.substring_index("path", "/", -1).alias("file")
+def _is_document(name: str) -> bool:
+    return name.endswith((".json", ".gz")) and name[0] not in "._"
 
 
-def _empty_files(found: DataFrame, folder: str) -> DataFrame:
-    """Downloads that failed before their first byte. Spark lists them but gives them no row."""
-    names = (
-        (name, files.join(folder, name))
-        for name in files.names(found.sparkSession, folder)
-        if name.endswith((".json", ".gz")) and name[0] not in "._"
-    )
-    listed = small_frame(found.sparkSession, names, "file string, path string")
-    return listed.join(found.select(_file_name()), "file", "left_anti")
+def _unpacked(found: DataFrame, tasks: int, piece_chars: int) -> DataFrame:
+    """The pieces of files. Where a row has no ``content``, its task streams the file."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
+                for items_before, body in _pieces_of(path, content.as_py(), piece_chars):
+                    yield pa.record_batch([[path], [items_before], [body]], schema=schema)
+
+    schema = to_arrow_schema(StructType.fromDDL(_PIECES))
+    return found.select("path", "content").repartition(tasks, "path").mapInArrow(unpack, _PIECES)
 
 
 def _pieces_of(path: str, content: bytes | None, piece_chars: int) -> Iterator[tuple]:
@@ -103,7 +128,7 @@ def _open(path: str, content: bytes | None) -> BinaryIO:
 
 
 def _with_origin(pieces: DataFrame, manifest: DataFrame | None) -> DataFrame:
-    pieces = pieces.withColumn("file", _file_name())
+    pieces = pieces.withColumn("file", F.substring_index("path", "/", -1))
     origin = {"doc_id": F.xxhash64("file"), "url": F.col("path"), "filename": F.col("file")}
     if manifest is not None:
         require_columns(manifest, ["file", "url"], "the manifest")

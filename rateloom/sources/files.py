@@ -40,6 +40,11 @@ class Entry(NamedTuple):
     def is_compressed(self) -> bool:
         return self.url_name.endswith(_COMPRESSED)
 
+    @property
+    def is_replaced(self) -> bool:
+        """Whether this is a folder in which ``publishing`` has kept an earlier output."""
+        return self.url_name.startswith(_REPLACED_PREFIX)
+
 
 def join(folder: str, *names: str) -> str:
     """The path of something inside ``folder``."""
@@ -108,6 +113,12 @@ def data_files(spark: SparkSession, path: str) -> list[Entry]:
     return sorted(map(Entry._make, described.collect()), key=lambda entry: entry.name)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of everything at and below ``path``."""
+    system, hadoop_path = locate(spark, path)
+    return system.getContentSummary(hadoop_path).getLength()
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A short text that changes when a data file at these paths is added, replaced or edited."""
     digest = hashlib.sha256()
@@ -202,7 +213,7 @@ def work_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 def restore_interrupted(spark: SparkSession, folder: str) -> None:
     """Put back what a run had moved aside when it was killed in the middle of publishing."""
     for work in listing(spark, folder):
-        if not work.name.startswith(_REPLACED_PREFIX):
+        if not work.is_replaced:
             continue
         if all(exists(spark, join(work.path, name)) for name in (_STAGED, _EARLIER)):
             for entry in listing(spark, join(work.path, _EARLIER)):

@@ -1,6 +1,7 @@
 """Parquet tables that outlive a run and stay readable whenever a job is stopped."""
 
 import json
+import uuid
 from collections.abc import Sequence
 from typing import NamedTuple, Self
 from urllib.parse import quote, unquote
@@ -100,6 +101,18 @@ class StoredTable:
         (write,) = (write for write in self._writes() if write.tag == tag)
         return self._scan("rows", [write], self._schema(write)).drop(_WRITE_NO)
 
+    def unread_folders(self) -> list[str]:
+        """The folders of failed writes, and of those before the latest ``replace``."""
+        if not self.exists():
+            return []
+        live = {f"{_WRITE_NO}={write.number}" for write in self._live_writes()}
+        return [
+            files.join(self.path, part, name)
+            for part in ("rows", "keys")
+            for name in files.names(self.spark, files.join(self.path, part))
+            if name not in live
+        ]
+
     def _write(self, kind: str, tag: str, parts: dict[str, DataFrame]) -> None:
         if tag and tag in self.tags():
             return
@@ -117,7 +130,7 @@ class StoredTable:
     def _mark(
         self, number: int, kind: str, tag: str, schema: StructType, key: Sequence[str]
     ) -> None:
-        pending = files.join(self.path, "markers", f"_{number:08d}")
+        pending = files.join(self.path, "markers", f"_{uuid.uuid4().hex}")
         details = {"schema": schema.toNullable().jsonValue(), "key": list(key)}
         files.write_text(self.spark, pending, json.dumps(details))
         name = f"{number:08d}.{kind}.{quote(tag, safe='')}.json"

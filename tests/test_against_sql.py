@@ -11,6 +11,7 @@ from rateloom.plans import steps
 from rateloom.quality import queries as quality
 from rateloom.streaming import queries as streaming
 from tests.comparing import assert_same_rows, running_ahead
+from tests.made_up import write_tables
 
 MODULES = {
     file.name.removesuffix(".sql"): module
@@ -20,13 +21,26 @@ MODULES = {
 }
 CASES = [(name, "odd") for name in MODULES if MODULES[name] is not steps]
 CASES += [(name, "sample") for name in MODULES]
+# These have rows even if their inputs have none.
+CASES += [
+    (name, "empty")
+    for name in (
+        "column_profile", "combine_row_audit", "enrich_row_audit", "filter_bundle_by_lists",
+        "finalize_row_audit", "normalize_rate_documents", "orphan_references",
+    )
+]
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, at_scale, data_dir, odd_folder):
+def outcomes(request, spark, at_scale, data_dir, odd_folder, tmp_path_factory):
+    settings = {
+        "sample": (spark, data_dir / "sf0.001"),
+        "odd": (at_scale, odd_folder),
+        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"), {})),
+    }
+
     def check(name: str, tables: str) -> None:
-        sample = spark, data_dir / "sf0.001"
-        session, folder = (at_scale, odd_folder) if tables == "odd" else sample
+        session, folder = settings[tables]
         result = getattr(MODULES[name], name)(session, str(folder))
         assert_same_rows(result, folder, statement(MODULES[name].__package__, name))
 

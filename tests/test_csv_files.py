@@ -1,6 +1,9 @@
 """Reading and writing CSV."""
 
+import gzip
+import random
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -103,3 +106,32 @@ def test_only_lower_case_csv_files_are_listed(spark, tmp_path):
     for name in ("a.csv", "b.CSV", "notes.txt", "sub/c.csv", "folder.csv/d.csv"):
         write_rows(tmp_path / name, ("x",))
     assert [entry.name for entry in list_csv_files(spark, str(tmp_path))] == ["a.csv"]
+
+
+@pytest.mark.parametrize("width", [1, 3])
+def test_random_mixes_of_special_characters_survive(spark, tmp_path, width):
+    draw = random.Random(1)
+    special = "\",\n\r \\#\t'a\0\x1a\x85\u2028\ufeff"
+    rows = [
+        tuple("".join(draw.choices(special, k=draw.randint(1, 4))) for _ in range(width))
+        for _ in range(3000)
+    ]
+    schema = ", ".join(f"c{place} string" for place in range(width))
+    write_csv(small_frame(spark, rows, schema), str(tmp_path / "t.csv"))
+    assert rows_of(read_by_header(spark, str(tmp_path / "t.csv"))) == sorted(rows)
+
+
+def test_hundreds_of_parts_are_read_in_the_order_of_their_names(spark, tmp_path):
+    rows = [(str(n), "x" * (n % 7 + 1)) for n in range(300)]
+    for n, row in enumerate(rows):
+        write_rows(tmp_path / "t.csv" / f"part {n:03d}.csv", ("a", "b"), row)
+    (tmp_path / "t.csv" / "empty.csv").touch()
+    assert in_file_order(read_by_header(spark, str(tmp_path / "t.csv"), numbered=True)) == rows
+
+
+def test_a_gzipped_file_is_read_by_its_header(small_tasks, tmp_path):
+    rows = [(str(n), f"line\n{n}") for n in range(3000)]
+    plain = Path(write_rows(tmp_path / "t.csv", ("a", "b"), *rows))
+    (tmp_path / "t.csv.gz").write_bytes(gzip.compress(plain.read_bytes()))
+    read = read_by_header(small_tasks, str(tmp_path / "t.csv.gz"), numbered=True)
+    assert in_file_order(read) == rows

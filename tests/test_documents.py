@@ -13,10 +13,10 @@ from hypothesis import strategies as st
 from rateloom.crosscheck import statement
 from rateloom.model.dataset import Dataset
 from rateloom.model.documents import Documents, parse_body
-from rateloom.model.inputs import Inputs
+from rateloom.model.inputs import Inputs, read_documents
 from rateloom.plans.ingest import ingest_rate_documents, store_new_content, whole_bundle
 from rateloom.plans.price_table import documents_to_price_table, final_table
-from rateloom.plans.split import write_item_records
+from rateloom.plans.split import split_rate_documents, write_item_records
 from rateloom.quality.keys import orphan_references
 from rateloom.schemas import BUNDLE_TABLES
 from rateloom.session import small_frame
@@ -145,7 +145,17 @@ def test_files_cut_into_pieces_give_records_with_exactly_their_quotes(spark, tmp
         assert sum((quotes_of(r.record) for r in own), Counter()) == quotes_of(bodies[doc_id])
         assert all(r.quote_count == quotes_of(r.record).total() for r in own)
     lines = spark.read.text(str(tmp_path / "out" / "records"))
-    assert rows_of(lines) == sorted((record.record,) for record in records)
+    assert rows_of(lines) == sorted((line_of(record),) for record in records)
+
+
+def line_of(record) -> str:
+    origin = {
+        "doc_id": record.doc_id,
+        "url": "u",
+        "filename": f"{record.doc_id}.json.gz",
+        "items_before": record.item_no - 1,
+    }
+    return '{"origin":' + json.dumps(origin, separators=(",", ":")) + "," + record.record[1:]
 
 
 def is_object(text: str) -> bool:
@@ -188,6 +198,15 @@ def test_ingest_gives_each_listed_provider_only_its_own_rates(spark, tmp_path, d
     assert rows_of(refused, "url") == [("https://example.org/d",)]
 
 
+def test_split_documents_flatten_to_the_same_tables(spark, tmp_path, downloads):
+    folders = downloads[0], str(tmp_path / "split")
+    assert rows_of(split_rate_documents(spark, *folders)) == [(3, 4)]
+    whole, split = (whole_bundle(read_documents(spark, folder)) for folder in folders)
+    # Ids are hashes of content, so equal links mean equal rates, TINs and files.
+    assert rows_of(split.tin_rate_file) == rows_of(whole.tin_rate_file) != []
+    assert rows_of(split.npi_tin) == rows_of(whole.npi_tin)
+
+
 def test_a_stopped_run_from_documents_is_completed(spark, tmp_path, downloads, stop_once):
     facilities = write_rows(tmp_path / "f.csv", FIELDS["facilities"])
     lookup = write_rows(tmp_path / "l.csv", FIELDS["procedure_lookup"], ("70551", "MRI", ""))

@@ -7,8 +7,10 @@ from pathlib import Path
 import pytest
 
 from rateloom import cli
+from rateloom.crosscheck import statement
 from rateloom.model.dataset import Dataset
-from rateloom.plans.combine import combine_rates
+from rateloom.model.inputs import Inputs
+from rateloom.plans.combine import combine_rates, query_dataset
 from rateloom.plans.dedupe import dedupe_folder
 from rateloom.plans.enrich import enrich_with_facilities
 from rateloom.plans.finalize import FINAL_FILE, finalize_prices
@@ -17,7 +19,8 @@ from rateloom.plans.price_table import final_table, price_table
 from rateloom.plans.queries import final_prices
 from rateloom.schemas import BUNDLE_TABLES, PRICE_COLUMNS, RATES
 from rateloom.sources import files
-from tests.comparing import rows_of
+from rateloom.sources.csv_files import read_by_header
+from tests.comparing import assert_same_rows, rows_of
 from tests.conftest import Stopped
 from tests.made_up import read_rows, write_rows
 
@@ -150,6 +153,42 @@ def test_a_file_with_both_npi_spellings_is_finalized(spark, tmp_path, side_files
     assert len(kept) == 2
 
 
+def test_the_registry_keeps_its_spelling_on_request(spark, tmp_path, side_files):
+    header = ("billing_code", "billing_code_modifier", "npi")
+    prices = write_rows(tmp_path / "prices.csv", header, ("70551", "", "1000000001"))
+    enriched, options = tmp_path / "enriched.csv", ["--single-file", "--registry-header"]
+    cli.main(["enrich-with-facilities", prices, side_files[0], str(enriched), *options])
+    assert read_rows(enriched)[0] == [*header, *FACILITIES[0]]
+    cli.main(["finalize-prices", str(enriched), side_files[1], *options])
+    assert read_rows(tmp_path / FINAL_FILE)[0] == [
+        "procedure_name", "billing_code", "npi", "NPI", "Name (U.S.)",
+        "Other Provider Identifier_10", "Combined_taxonomy_codes",
+    ]
+
+
+def test_a_dataset_answers_sql_and_stores_the_answer(spark, tmp_path, bundle):
+    dataset = str(tmp_path / "data")
+    load_bundle(spark, bundle, dataset)
+    query = """WITH named AS (SELECT * FROM billing_codes WHERE billing_code RLIKE '^[0-9]{5}$')
+        SELECT r.id FROM rates r JOIN named ON named.id = code_id -- five digits"""
+    assert rows_of(query_dataset(spark, dataset, query, into="mri")) == [("r1",), ("r2",), ("r4",)]
+    query_dataset(spark, dataset, "SELECT max(id) AS id FROM mri;", into="mri")
+    assert rows_of(query_dataset(spark, dataset, "SELECT * FROM mri")) == [("r4",)]
+    with pytest.raises(ValueError, match="own tables"):
+        query_dataset(spark, dataset, "SELECT 1", into="rates")
+
+
+def test_a_report_writes_its_rows_and_keeps_its_quarantine(spark, tmp_path, bundle):
+    output, store = str(tmp_path / "rejected"), str(tmp_path / "quarantine")
+    cli.main(["report", "rejected_rows", bundle, "--output", output, "--store", store])
+    assert rows_of(spark.read.parquet(output), "line_no", "raw_value", "id_recovered") == [
+        (5, "$12,000", True), (10, "NA", False),
+    ]
+    assert rows_of(read_by_header(spark, f"{store}/rate.csv"), "id") == [("NA",), ("r3",)]
+    with pytest.raises(ValueError, match="nothing to store"):
+        cli.main(["report", "tin_fanout", bundle, "--store", store])
+
+
 def test_stored_ids_never_change(spark, tmp_path, bundle, stop_once):
     dataset = Dataset(spark, str(tmp_path / "data"))
     stop_once("rates", after_writes=1)
@@ -169,6 +208,19 @@ def test_stored_ids_never_change(spark, tmp_path, bundle, stop_once):
     assert rows_of(rates) == [("r1", "c1", "m1", Decimal(500), 1), ("r7", None, None, None, 2)]
 
 
+def test_capitalised_file_names_are_found(spark, tmp_path):
+    write_rows(tmp_path / "Npi_tin.csv", ("npi", "tin_id"), ("1", "t"))
+    assert rows_of(Inputs(spark, str(tmp_path)).table("npi_tin")) == [("1", "t")]
+
+
+def test_prices_are_the_same_when_only_the_providers_are_too_large_to_broadcast(
+    spark, odd_folder, monkeypatch
+):
+    monkeypatch.setattr("rateloom.model.prices.fits_broadcast", lambda providers: False)
+    expected = statement("rateloom.plans", "final_prices")
+    assert_same_rows(final_prices(spark, odd_folder), odd_folder, expected)
+
+
 def test_a_strict_load_refuses_a_malformed_rate(spark, tmp_path, bundle):
     with pytest.raises(ValueError, match="malformed_rate in the row with id r3"):
         load_bundle(spark, bundle, str(tmp_path / "data"), strict=True)

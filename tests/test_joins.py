@@ -5,16 +5,31 @@ from pyspark.sql import functions as F
 
 from rateloom.operators.dedupe import top_per_key
 from rateloom.operators.joins import fanout_join, lookup_join
+from rateloom.operators.sizes import estimated_bytes, fits_broadcast
+from rateloom.sources.scratch import materialize
 from tests.comparing import rows_of
 
 
+@pytest.fixture(scope="module")
+def fixed_tasks(spark):
+    """A session that neither broadcasts nor merges small tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
 def with_hot_key(spark, rows: int, value: str):
     key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 101 > 0 THEN id % 499 END AS key"
     return spark.range(rows, numPartitions=8).selectExpr(key, f"id AS {value}")
 
 
-def spread_out(spark, value: str):
-    return spark.range(800).selectExpr("nullif(id % 400, 5) AS key", f"id AS {value}")
+def spread_out(spark, value: str, per_key: int = 2):
+    return spark.range(400 * per_key).selectExpr("nullif(id % 400, 5) AS key", f"id AS {value}")
+
+
+def rows_per_task(rows) -> list[int]:
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
 def final_plan(rows, capsys) -> str:
@@ -24,22 +39,38 @@ def final_plan(rows, capsys) -> str:
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("hot_side", ["left", "right"])
-def test_a_salted_join_equals_the_plain_one(at_scale, how, hot_side):
-    sides = with_hot_key(at_scale, 3000, "a"), spread_out(at_scale, "b")
+@pytest.mark.parametrize(("hot_side", "per_key"), [("left", 2), ("left", 6), ("right", 2)])
+def test_a_salted_join_equals_the_plain_one(at_scale, how, hot_side, per_key):
+    sides = with_hot_key(at_scale, 3000, "a"), spread_out(at_scale, "b", per_key)
     left, right = sides if hot_side == "left" else sides[::-1]
     assert rows_of(fanout_join(left, right, "key", how)) == rows_of(left.join(right, "key", how))
 
 
-def test_the_output_of_a_hot_key_is_shared_among_tasks(at_scale):
-    session = at_scale.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    joined = fanout_join(with_hot_key(session, 3000, "a"), with_hot_key(session, 900, "b"), "key")
-    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+def test_the_output_of_a_hot_key_is_shared_among_tasks(fixed_tasks):
+    sides = with_hot_key(fixed_tasks, 3000, "a"), with_hot_key(fixed_tasks, 900, "b")
+    sizes = rows_per_task(fanout_join(*sides, "key"))
+    assert max(sizes) < 0.3 * sum(sizes)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_copies_of_one_row_are_shared_among_tasks(fixed_tasks, how):
+    one, copies = (fixed_tasks.range(rows).selectExpr("0 AS key") for rows in (1, 800_000))
+    sizes = rows_per_task(fanout_join(one, copies, "key", how))
+    assert sum(sizes) == 800_000
     assert max(sizes) < 0.3 * sum(sizes)
 
 
+def test_a_small_file_of_many_copies_is_not_broadcast(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    copies = materialize(session.range(20_000).selectExpr("0 AS key", "repeat('x', 100) AS name"))
+    assert estimated_bytes(copies) < 100_000
+    assert not fits_broadcast(copies)
+    assert fits_broadcast(copies.distinct())
+    joined = fanout_join(session.range(1).selectExpr("0 AS key"), copies, "key")
+    assert "SortMergeJoin" in final_plan(joined, capsys)
+
+
 def test_a_wide_side_keeps_its_columns(spark):
     wide = spark.range(2).selectExpr("id AS key", *(f"id + {n} AS `c.{n}`" for n in range(40)))
     left = spark.range(1, 3).selectExpr("id AS key")

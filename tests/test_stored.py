@@ -1,13 +1,16 @@
 """Stored tables, published outputs and scratch space."""
 
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from rateloom.plans.housekeeping import list_superseded
 from rateloom.session import small_frame
 from rateloom.sources import files
-from rateloom.sources.scratch import materialize
+from rateloom.sources.csv_files import read_by_header, write_csv
+from rateloom.sources.scratch import materialize, scratch_scope
 from rateloom.sources.stored import StoredTable
 from tests.comparing import rows_of
 
@@ -67,6 +70,29 @@ def test_publishing_keeps_what_it_replaces(spark, tmp_path):
     assert [path.read_text() for path in tmp_path.glob("_replaced-*/*/*")] == ["first"]
 
 
+def test_what_is_listed_as_superseded_can_go(spark, tmp_path, table):
+    for value in (1, 2):
+        table.replace(pairs(spark, ("a", value), ("b", value)))
+        table.upsert(pairs(spark, ("b", -value)), pairs(spark, ("b", 0)).select("key"))
+        write_csv(table.read(), str(tmp_path / "export.csv"))
+    superseded = list_superseded(spark, str(tmp_path)).collect()
+    assert len(superseded) == 4
+    for path, size in superseded:
+        assert size > 0
+        shutil.rmtree(path.removeprefix("file:"))
+    table.append(pairs(spark, ("c", 3)))
+    assert rows_of(table.read()) == [("a", 2), ("b", -2), ("c", 3)]
+    assert rows_of(read_by_header(spark, str(tmp_path / "export.csv"))) == [("a", "2"), ("b", "-2")]
+
+
+def test_a_scope_removes_only_its_own_tables(spark):
+    outer = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inner = materialize(outer.where("id > 0")).inputFiles()
+    assert not any(files.exists(spark, path) for path in inner)
+    assert outer.count() == 3
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     table = materialize(spark.range(3))
     shared = spark.conf.get("spark.checkpoint.dir", None) or "/"

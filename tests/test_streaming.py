@@ -1,6 +1,7 @@
 """Streams give the batch result when rows come shuffled in three batches and the job dies once."""
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -87,3 +88,5 @@ def test_an_earlier_line_that_arrives_later_as_csv_wins(spark, tmp_path):
         write_rows(feed / f"{line_no}.csv", RATES.raw_schema.names, (line_no, "r", "c", "NA", rate))
         jobs.stream_rate_load(spark, str(feed), output.path, file_format="csv")
     assert rows_of(output.table("first_rates").read()) == [("r", 3, "c", None, 10, 2)]
+    offsets = Path(output.path, "checkpoints", "first_rates", "offsets", "1").read_text()
+    assert "RocksDBStateStoreProvider" in offsets

@@ -9,6 +9,7 @@ from rateloom.crosscheck import statement
 from rateloom.model.dataset import Dataset
 from rateloom.model.inputs import Inputs, read_side_file
 from rateloom.plans import append, current_rates, history, publish, refresh, subsets
+from rateloom.schemas import SERIES
 from rateloom.sources.scratch import materialize
 from rateloom.sources.stored import StoredTable
 from tests.comparing import assert_same_rows, rows_of
@@ -72,6 +73,28 @@ def test_adding_months_to_the_history_equals_a_rebuild(spark, tmp_path):
     ]
 
 
+def test_a_rebuild_corrects_a_month_that_the_history_already_has(spark, tmp_path):
+    table = str(tmp_path / "history")
+    for amount, rebuild, stored in ((1, False, 1), (2, False, 1), (3, True, 3)):
+        folder = publications(tmp_path / f"in-{amount}", {"2024-01-15": [amount]})
+        history.rate_history(spark, folder, table, rebuild=rebuild)
+        assert rows_of(StoredTable(spark, table).read(), "rate") == [(stored,)]
+
+
+def test_the_history_tells_the_rate_of_any_day(spark, tmp_path):
+    published = {"2024-01-15": [1], "2024-03-15": [], "2024-04-15": [2]}
+    table, output = str(tmp_path / "history"), str(tmp_path / "answers.csv")
+    history.rate_history(spark, publications(tmp_path / "in", published), table)
+    expected = {
+        None: None, "2023-12-31": None, "2024-01-01": "1", "2024-02-29": "1", "2024-03-01": None,
+        "2030-01-01": "2",
+    }
+    series = ("Payer", "001", "t", "CPT", "70551", "professional")
+    requests = write_rows(tmp_path / "r.csv", (*SERIES, "day"), *((*series, d) for d in expected))
+    assert rows_of(history.look_up_rates(spark, table, requests, output)) == [(6, 3)]
+    assert dict(rows_of(read_side_file(spark, output), "day", "rate")) == expected
+
+
 def test_a_registry_update_changes_only_its_providers(spark, tmp_path, stop_once):
     table = str(tmp_path / "enriched")
     refresh.store_enriched_prices(spark, publications(tmp_path / "in", {"2024-01-01": [1]}), table)
