@@ -38,9 +38,10 @@ def folder_name(column: str) -> Column:
     return F.coalesce(plain, hashed, F.lit("NOT-GIVEN"))
 
 
-def plain_decimal(number: Column) -> Column:
+def plain_decimal(number: str) -> Column:
     """A decimal that has a fraction part, written without exponent or trailing zeros."""
-    return F.rtrim(F.rtrim(number.try_cast("string"), F.lit("0")), F.lit("."))
+    digits = f"trim(TRAILING '0' FROM try_cast({number} AS string))"
+    return F.expr(f"trim(TRAILING '.' FROM {digits})")
 
 
 def to_json_list(values: str) -> Column:

@@ -16,6 +16,7 @@ from rateloom.operators.joins import fanout_join, lookup_join
 from rateloom.operators.sizes import estimated_bytes
 from rateloom.schemas import CODE_FIELDS, HEADER_FIELDS, PLAN
 from rateloom.session import cores
+from rateloom.sources.json_pieces import Piece
 from rateloom.sources.scratch import materialize
 
 # The nesting of a document. Every leaf is read as text.
@@ -82,17 +83,23 @@ class Documents:
     """Parsed documents. One document may lie in several rows of ``pieces``."""
 
     pieces: DataFrame
+    has_cut_items: bool
 
     @classmethod
     def parse(cls, downloads: DataFrame) -> Self:
         """Parse the ``body`` of rows with a ``doc_id``; other columns describe the download."""
         if "items_before" not in downloads.columns:
             downloads = spread_downloads(downloads).withColumn("items_before", F.lit(0))
-        return cls(materialize(downloads.withColumn("content", parse_body("body")).drop("body")))
+        may_be_cut = "entries_before" in downloads.columns
+        if not may_be_cut:
+            downloads = downloads.withColumn("entries_before", F.lit(None).cast("int"))
+        parsed = downloads.withColumn("content", parse_body("body")).drop("body")
+        pieces = materialize(parsed, long_rows=True)
+        return cls(pieces, may_be_cut and pieces.where("entries_before IS NOT NULL").count() > 0)
 
     def headers(self) -> DataFrame:
         """One row per document: its download, whether it is ``readable``, and its header."""
-        download = [c for c in self.pieces.columns if c not in ("items_before", "content")]
+        download = [c for c in self.pieces.columns if c not in (*Piece._fields, "content")]
         readable = "bool_and(content IS NOT NULL)"
         fields = [F.expr(f"if({readable}, max(content.{n}), NULL) AS {n}") for n in HEADER_FIELDS]
         merged = self.pieces.groupBy(download).agg(F.expr(f"{readable} AS readable"), *fields)
@@ -112,13 +119,22 @@ class Documents:
     def items(self) -> DataFrame:
         """The ``in_network`` items, numbered from 1 within their document.
 
+        An item that was cut stays in several rows, each with its code and some of its entries.
         A piece may be sound while its document is not; ``with_header`` removes such rows.
         """
-        listed = self.pieces.select("doc_id", "items_before", F.posexplode("content.in_network"))
-        items = listed.where("col IS NOT NULL")
-        return normalize_missing(
-            items.selectExpr("doc_id", "items_before + pos + 1 AS item_no", "col.*")
+        place = ("doc_id", "items_before", "entries_before")
+        listed = self.pieces.select(*place, F.posexplode("content.in_network"))
+        items = normalize_missing(
+            listed.where("col IS NOT NULL").selectExpr(
+                "doc_id", "items_before + pos + 1 AS item_no", "entries_before", "col.*"
+            )
         )
+        if not self.has_cut_items:
+            return items
+        key, parts = ["doc_id", "item_no"], items.where("entries_before IS NOT NULL")
+        codes = parts.groupBy(key).agg(*(F.max(name).alias(name) for name in CODE_FIELDS))
+        coded = lookup_join(parts.drop(*CODE_FIELDS), materialize(codes), key)
+        return items.where("entries_before IS NULL").unionByName(coded)
 
     def definitions(self) -> DataFrame:
         """The ``provider_groups`` that each document defines under a ``group_id``."""
@@ -182,8 +198,8 @@ def newest_per_plan(headers: DataFrame) -> DataFrame:
 def entries_of(items: DataFrame) -> DataFrame:
     """The items' entries, each with its item's code. An item without any has one empty row."""
     item = ("doc_id", "item_no", *CODE_FIELDS)
-    listed = items.select(*item, F.posexplode_outer("negotiated_rates"))
-    return listed.selectExpr(*item, "pos AS entry_no", "col.*")
+    listed = items.select(*item, "entries_before", F.posexplode_outer("negotiated_rates"))
+    return listed.selectExpr(*item, "nvl(entries_before, 0) + pos AS entry_no", "col.*")
 
 
 def prices_of(items: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateloom.operators.columns import as_list, quoted
-from rateloom.operators.sizes import estimated_bytes, fits_broadcast
-from rateloom.session import broadcast_threshold, fair_share
+from rateloom.operators.sizes import estimated_bytes, measure
+from rateloom.session import broadcast_threshold, fair_share, shuffle_tasks
 from rateloom.sources.scratch import materialize
 
 Keys = str | Sequence[str]
@@ -16,6 +16,8 @@ Keys = str | Sequence[str]
 _MAX_LOOSE_COLUMNS = 24
 # Up to this many partners per row, tasks with even inputs have outputs that are even enough.
 _FEW_PARTNERS = 4
+# Beyond this many, a handful of rows that lie together can be most of a join's work.
+_MANY_PARTNERS = 1000
 # Several lanes for each task's share, so that it matters little if two fall to the same task.
 _LANES_PER_SHARE = 4
 
@@ -37,10 +39,15 @@ def fanout_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner")
 
     ``right`` is broadcast if its measured size allows, and the join is salted otherwise.
     """
-    if estimated_bytes(right) > broadcast_threshold(right.sparkSession):
+    spark = right.sparkSession
+    if estimated_bytes(right) > broadcast_threshold(spark):
         right = materialize(right)
-    join = broadcast_join if fits_broadcast(right) else salted_join
-    return join(left, right, on, how)
+    size = measure(right, as_list(on))
+    if not size.fits_broadcast:
+        return salted_join(left, right, on, how)
+    if size.most_per_key > _MANY_PARTNERS:
+        left = left.repartition(shuffle_tasks(spark))
+    return broadcast_join(left, right, on, how)
 
 
 def broadcast_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:

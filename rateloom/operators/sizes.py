@@ -1,6 +1,10 @@
 """How large a table is, for choosing between ways of processing it."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rateloom.operators.columns import quoted
 from rateloom.session import broadcast_threshold
@@ -10,20 +14,35 @@ _UNPACKED = 10
 _BYTES_PER_FIELD = 8
 
 
+class Size(NamedTuple):
+    """What ``measure`` finds. Rows that are plainly too large are not counted by key."""
+
+    fits_broadcast: bool
+    most_per_key: int | None
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which goes by the size of the files. No job runs."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows, unpacked, are small enough to be held by every executor.
+    """Whether the rows, unpacked, are small enough to be held by every executor."""
+    return measure(rows).fits_broadcast
+
+
+def measure(rows: DataFrame, keys: Sequence[str] = ()) -> Size:
+    """Read rows that look small enough to broadcast, to see whether they are.
 
-    A small file is no proof of that, because repeated rows compress to almost nothing. So rows
-    that look small are read and measured.
+    A small file is no proof of that, because repeated rows compress to almost nothing.
     """
     limit = _UNPACKED * broadcast_threshold(rows.sparkSession)
     if estimated_bytes(rows) > limit:
-        return False
+        return Size(fits_broadcast=False, most_per_key=None)
     values = ", ".join(f"string({quoted(name)})" for name in rows.columns)
     row_bytes = f"octet_length(concat_ws('', {values})) + {_BYTES_PER_FIELD * len(rows.columns)}"
-    return rows.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0] <= limit
+    per_key = rows.groupBy(*keys).agg(
+        F.expr(f"sum({row_bytes}) AS _bytes"), F.expr("count(*) AS _rows")
+    )
+    unpacked, most = per_key.selectExpr("nvl(sum(_bytes), 0)", "nvl(max(_rows), 0)").first()
+    return Size(fits_broadcast=unpacked <= limit, most_per_key=most)

@@ -8,7 +8,7 @@ from rateloom.model.dataset import Dataset
 from rateloom.model.inputs import Inputs
 from rateloom.operators.joins import lookup_join
 from rateloom.schemas import PLAN
-from rateloom.session import announce, run_together, small_frame
+from rateloom.session import announce, at_once, run_together, small_frame
 from rateloom.sources.scratch import materialize
 
 CURRENT_RATES, CURRENT_PLANS = "current_rates", "current_plans"
@@ -57,23 +57,31 @@ def _merge(publications: DataFrame, offers: DataFrame, dataset: Dataset) -> tupl
     """
     plans, rates = dataset.table(CURRENT_PLANS), dataset.table(CURRENT_RATES)
     known = plans.read().unionByName(publications)
-    plans.replace(known.groupBy(*PLAN).agg(F.max("last_updated_on").alias("last_updated_on")))
-    accepted = plans.read().join(publications, list(_PUBLICATION), "left_semi")
+    latest = known.groupBy(*PLAN).agg(F.max("last_updated_on").alias("last_updated_on"))
+    accepted = latest.join(publications, list(_PUBLICATION), "left_semi")
+    _, outcome = at_once(
+        dataset.spark,
+        lambda: plans.replace(latest),
+        lambda: materialize(_old_and_new(rates.read(), offers, accepted)),
+    )
+    kept = outcome.where("new IS NOT NULL").select(*_KEY, "new.*")
+    changes = outcome.selectExpr(
+        "count_if(old IS NULL)", "count_if(old != new)", "count_if(new IS NULL)"
+    )
+    _, counts = at_once(
+        dataset.spark, lambda: rates.upsert(kept, accepted.select(*PLAN)), changes.first
+    )
+    return tuple(counts)
+
+
+def _old_and_new(stored: DataFrame, offers: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The ``old`` and ``new`` values of each key of the accepted plans; either may be null."""
 
     def keyed(rows: DataFrame, on: tuple[str, ...], name: str) -> DataFrame:
         concerned = lookup_join(rows, accepted, on, "left_semi")
         return concerned.select(*_KEY, F.struct(*_VALUES).alias(name))
 
-    stored, arriving = keyed(rates.read(), PLAN, "old"), keyed(offers, _PUBLICATION, "new")
-    both = stored.join(arriving, list(_KEY), "full")
+    both = keyed(stored, PLAN, "old").join(keyed(offers, _PUBLICATION, "new"), list(_KEY), "full")
     same_day_row = "if(old.last_updated_on = last_updated_on, old, NULL)"
-    outcome = materialize(
-        lookup_join(both, accepted, PLAN).selectExpr(
-            *_KEY, "old", f"coalesce(new, {same_day_row}) AS new"
-        )
-    )
-    rates.upsert(outcome.where("new IS NOT NULL").select(*_KEY, "new.*"), accepted.select(*PLAN))
-    counts = outcome.selectExpr(
-        "count_if(old IS NULL)", "count_if(old != new)", "count_if(new IS NULL)"
-    )
-    return tuple(counts.first())
+    dated = lookup_join(both, accepted, PLAN)
+    return dated.selectExpr(*_KEY, "old", f"coalesce(new, {same_day_row}) AS new")

@@ -33,7 +33,7 @@ def split_rate_documents(
 
 def write_item_records(documents: Documents, output: str) -> DataFrame:
     """Write the ``item_records`` and the quarantine to a folder, and return the records."""
-    records = materialize(item_records(documents))
+    records = materialize(item_records(documents), long_rows=True)
     with files.publishing(records.sparkSession, output) as staged:
         parts = records.selectExpr("*", "item_no - 1 AS items_before", "record AS body")
         write_document_lines(parts, staged)

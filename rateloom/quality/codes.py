@@ -56,4 +56,4 @@ def _offers_for(codes: DataFrame, bundle: Bundle, *columns: str) -> DataFrame:
 
 def _look(code: str) -> Column:
     """A code without what spreadsheets tend to change: outer spaces, leading zeros and case."""
-    return ascii_upper(F.ltrim(F.trim(code), F.lit("0")))
+    return ascii_upper(F.expr(f"trim(LEADING '0' FROM trim({code}))"))

@@ -123,7 +123,7 @@ def write_new_csv(
     spark = rows.sparkSession
     header = list(header or rows.columns)
     writer = _as_fields(rows).toDF(*header).write.options(**_DIALECT).partitionBy(*partition_by)
-    if not (single_file and files.locate(spark, path)[0].getScheme() in ("file", "hdfs")):
+    if not (single_file and files.scheme(spark, path) in ("file", "hdfs")):
         writer.csv(path, header=True)
         return
     header_line = io.StringIO()
@@ -139,7 +139,7 @@ def write_new_csv(
 
 def _as_fields(rows: DataFrame) -> DataFrame:
     decimals = {
-        field.name: plain_decimal(F.col(quoted(field.name)))
+        field.name: plain_decimal(quoted(field.name))
         for field in rows.schema
         if isinstance(field.dataType, DecimalType) and field.dataType.scale
     }
@@ -154,7 +154,7 @@ def _extend_file(spark: SparkSession, path: str, parts: list[files.Entry]) -> No
     """Append the parts to the file at ``path`` without any one process reading them all."""
     system, target = files.locate(spark, path)
     sources = [files.locate(spark, part.path)[1] for part in parts]
-    if system.getScheme() == "hdfs":
+    if files.scheme(spark, path) == "hdfs":
         system.concat(target, files.path_array(spark, sources))
         return
     local_target = system.makeQualified(target).toUri().getPath()
@@ -181,8 +181,8 @@ def _numbered_lines(spark: SparkSession, path: str, parts: list[files.Entry]) ->
 
 def _parsed(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The fields of whole records, without blank lines and without the header of each part."""
-    records = records.withColumn("value", F.rtrim("value", F.lit("\r"))).where("value != ''")
-    records = materialize(records)
+    records = records.withColumn("value", F.expr(r"trim(TRAILING '\r' FROM value)"))
+    records = materialize(records.where("value != ''"))
     headers = records.groupBy("part").agg(F.min(LINE_NO).alias(LINE_NO))
     options = {name: str(value) for name, value in READ_OPTIONS.items()}
     fields = F.from_csv("value", text_schema(columns).toDDL(), options).alias("fields")

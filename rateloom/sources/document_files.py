@@ -19,7 +19,7 @@ from rateloom.operators.dedupe import first_per_key
 from rateloom.operators.joins import lookup_join
 from rateloom.session import cores, small_frame
 from rateloom.sources import files
-from rateloom.sources.json_pieces import cut_document
+from rateloom.sources.json_pieces import Piece, cut_document
 
 # Spark fetches a file of up to this many pieces whole. A task streams a larger one for itself.
 _PIECES_HELD = 16
@@ -27,7 +27,8 @@ _PIECES_HELD = 16
 _BYTES_PER_TASK = 16 << 20
 _GZIP_MAGIC = b"\x1f\x8b"
 _DAMAGED = (ValueError, EOFError, RecursionError, gzip.BadGzipFile, zlib.error)
-_PIECES = "path string, items_before int, body string"
+_UNREADABLE = Piece(0, None, None)
+_PIECES = "path string, items_before int, entries_before int, body string"
 _ORIGIN = "doc_id bigint, url string, filename string, items_before int"
 _RECORDS = "records"
 
@@ -35,7 +36,7 @@ _RECORDS = "records"
 def read_document_files(
     spark: SparkSession, folder: str, manifest: DataFrame | None = None, piece_chars: int = 4 << 20
 ) -> DataFrame:
-    """Rows of ``doc_id, url, filename, items_before, body`` for ``Documents.parse``.
+    """Rows of ``doc_id``, ``url``, ``filename`` and a ``Piece``, for ``Documents.parse``.
 
     A short document is one row. A longer one is cut into pieces of about
     ``piece_chars``, which are shuffled so that many tasks share its parsing. A damaged file ends
@@ -50,7 +51,7 @@ def read_document_files(
     found, length = reader.load(files.literal(folder)), F.col("length")
 
     # A download that failed before its first byte gets no row from Spark's reader.
-    empty = ((files.join(folder, name), 0, None) for name, size in sizes.items() if not size)
+    empty = ((files.join(folder, name), *_UNREADABLE) for name, size in sizes.items() if not size)
     short = found.where(length <= piece_chars)
     short_bytes = sum(size for size in sizes.values() if size <= piece_chars)
     pieces = [
@@ -61,12 +62,13 @@ def read_document_files(
         is_held = length <= _PIECES_HELD * piece_chars
         held, streamed = found.where(is_held), found.where(~is_held).drop("content")
         long = held.where(length > piece_chars).unionByName(streamed, allowMissingColumns=True)
-        pieces.append(_unpacked(long, long_count, piece_chars).repartition("path", "items_before"))
+        cut = _unpacked(long, long_count, piece_chars)
+        pieces.append(cut.repartition("path", "items_before", "entries_before"))
     return _with_origin(union_all(pieces), manifest)
 
 
 def write_document_lines(parts: DataFrame, folder: str) -> None:
-    """Write rows like those of ``read_document_files`` as JSON Lines in a subfolder ``records``.
+    """Write whole items, in rows like ``read_document_files`` gives, as JSON Lines.
 
     Each ``body`` must be a one-line object with at least one field. Its line gets one more field,
     ``origin``, that holds the row's other columns.
@@ -103,21 +105,21 @@ def _unpacked(found: DataFrame, tasks: int, piece_chars: int) -> DataFrame:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                for items_before, body in _pieces_of(path, content.as_py(), piece_chars):
-                    yield pa.record_batch([[path], [items_before], [body]], schema=schema)
+                for piece in _pieces_of(path, content.as_py(), piece_chars):
+                    yield pa.record_batch([[value] for value in (path, *piece)], schema=schema)
 
     schema = to_arrow_schema(StructType.fromDDL(_PIECES))
     return found.select("path", "content").repartition(tasks, "path").mapInArrow(unpack, _PIECES)
 
 
-def _pieces_of(path: str, content: bytes | None, piece_chars: int) -> Iterator[tuple]:
+def _pieces_of(path: str, content: bytes | None, piece_chars: int) -> Iterator[Piece]:
     with _open(path, content) as raw:
         try:
             unzipped = gzip.GzipFile(fileobj=raw) if raw.peek(2)[:2] == _GZIP_MAGIC else raw
             text = io.TextIOWrapper(unzipped, encoding="utf-8", newline="")
             yield from cut_document(text, piece_chars)
         except _DAMAGED:
-            yield 0, None
+            yield _UNREADABLE
 
 
 def _open(path: str, content: bytes | None) -> BinaryIO:
@@ -139,4 +141,4 @@ def _with_origin(pieces: DataFrame, manifest: DataFrame | None) -> DataFrame:
             origin[name] = F.when(F.col("is_stated"), F.col(name)).otherwise(origin[name])
         if "doc_id" in stated:
             origin["doc_id"] = F.coalesce(F.col("doc_id").cast("bigint"), origin["doc_id"])
-    return pieces.withColumns(origin).select(*origin, "items_before", "body")
+    return pieces.withColumns(origin).select(*origin, *Piece._fields)

@@ -9,12 +9,14 @@ from datetime import UTC, datetime
 from typing import NamedTuple
 from urllib.parse import unquote
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 from rateloom.session import cores
 
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
 _FILE_UTIL_CLASS = "org.apache.hadoop.fs.FileUtil"
+_CHECKSUMMED_CLASS = "org.apache.hadoop.fs.ChecksumFileSystem"
 _CODECS_CLASS = "org.apache.hadoop.io.compress.CompressionCodecFactory"
 _COMPRESSED = (".gz", ".bz2")
 _REPLACED_PREFIX = "_replaced-"
@@ -67,6 +69,11 @@ def locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def scheme(spark: SparkSession, path: str) -> str:
+    """The kind of file system that holds ``path``, such as ``file``, ``hdfs`` or ``s3a``."""
+    return locate(spark, path)[0].getUri().getScheme()
+
+
 def path_array(spark: SparkSession, hadoop_paths: list):
     """Hadoop ``Path`` objects as the Java array that some file system calls take."""
     path_class = getattr(spark._jvm, _PATH_CLASS)
@@ -146,7 +153,7 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file."""
     system, hadoop_path = locate(spark, path)
-    if system.getScheme() == "file":
+    if is_instance_of(spark.sparkContext._gateway, system, _CHECKSUMMED_CLASS):
         # A checksum file beside it would make it unreadable once anything else extends it.
         system = system.getRawFileSystem()
     stream = system.create(hadoop_path, False)

@@ -1,49 +1,75 @@
-"""Cut a JSON object of any size into small objects of the same nesting, in constant memory.
+"""Cut a rate document of any size into small JSON objects of the same nesting, in bounded memory.
 
 Spark's JSON reader holds a whole document as one row, and published rate files run to many
-gigabytes. Only the outer object and its lists are walked here; Spark parses the pieces.
+gigabytes. Only the outer levels are walked here; Spark parses the pieces.
 """
 
 import json
+import math
 import re
 from collections.abc import Iterator
-from typing import TextIO
+from typing import NamedTuple, TextIO
 
+_ITEMS = '"in_network"'
 _SPACE = re.compile(r"[ \t\r\n]*")
 # A value or a fault this close to the end of the buffer may be an artefact of the cut.
 _LOOKAHEAD = 16
 
 
-def cut_document(text: TextIO, piece_chars: int) -> Iterator[tuple[int, str]]:
-    """Yield ``(list elements before the piece, piece)``; a short text is yielded as it is.
+class Piece(NamedTuple):
+    """Some of a document, and how many elements of the list that it continues lie before it.
+
+    ``entries_before`` is set if the piece holds only part of one item, which was too long itself.
+    """
+
+    items_before: int
+    entries_before: int | None
+    body: str | None
+
+
+def cut_document(text: TextIO, piece_chars: int) -> Iterator[Piece]:
+    """The pieces of a text, each of about ``piece_chars``. A short text is one piece as it is.
 
     Raises ``ValueError`` at the point where a long text turns out not to be one JSON object.
     """
     start = text.read(piece_chars + 1)
     if len(start) <= piece_chars:
-        yield 0, start
+        yield Piece(0, None, start)
         return
     cursor = _Cursor(text, start)
+    yield from _cut_object(cursor, piece_chars, divisible_list=_ITEMS)
+    if cursor.peek():
+        raise ValueError("text after the end of the document")
+
+
+def _cut_object(cursor: "_Cursor", piece_chars: int, divisible_list: str = "") -> Iterator[Piece]:
+    """An object for each field, or for each run of elements if the field is a list."""
     for _ in cursor.members("{", "}"):
         name = cursor.value()
         cursor.expect(":")
-        if cursor.peek() == "[":
-            yield from _cut_list(cursor, name, piece_chars)
-        else:
-            yield 0, f"{{{name}:{cursor.value()}}}"
-    if cursor.peek():
-        raise ValueError("text after the end of the document")
+        if cursor.peek() != "[":
+            yield Piece(0, None, f"{{{name}:{cursor.value()}}}")
+            continue
+        for run in _cut_list(cursor, piece_chars, divisible=name == divisible_list):
+            yield run._replace(body=f"{{{name}:[{run.body}]}}")
 
 
-def _cut_list(cursor: "_Cursor", name: str, piece_chars: int) -> Iterator[tuple[int, str]]:
-    before, elements, chars = 0, [], 0
+def _cut_list(cursor: "_Cursor", piece_chars: int, divisible: bool) -> Iterator[Piece]:
+    """Runs of a list's elements. If they are ``divisible``, a long one is cut up in turn."""
+    before, run, chars = 0, [], 0
     for _ in cursor.members("[", "]"):
-        if chars >= piece_chars:
-            yield before, f"{{{name}:[{','.join(elements)}]}}"
-            before, elements, chars = before + len(elements), [], 0
-        elements.append(cursor.value())
-        chars += len(elements[-1])
-    yield before, f"{{{name}:[{','.join(elements)}]}}"
+        element = cursor.value(piece_chars if divisible and cursor.peek() == "{" else math.inf)
+        if run and (element is None or chars >= piece_chars):
+            yield Piece(before, None, ",".join(run))
+            before, run, chars = before + len(run), [], 0
+        if element is None:
+            for part in _cut_object(cursor, piece_chars):
+                yield Piece(before, part.items_before, part.body)
+            before += 1
+        else:
+            run.append(element)
+            chars += len(element)
+    yield Piece(before, None, ",".join(run))
 
 
 class _Cursor:
@@ -52,7 +78,8 @@ class _Cursor:
     def __init__(self, text: TextIO, start: str):
         self._text, self._buffer, self._at = text, start, 0
         self._step = len(start)
-        self._decoder = json.JSONDecoder(parse_int=str, parse_float=str)
+        # Only a value's end is wanted, so nothing of what is decoded is kept.
+        self._decoder = json.JSONDecoder(parse_int=len, parse_float=len, object_hook=len)
 
     def peek(self) -> str:
         """The next character that is not white space; empty at the end."""
@@ -76,14 +103,16 @@ class _Cursor:
                 yield
         self.expect(closing)
 
-    def value(self) -> str:
-        """The text of the next JSON value."""
+    def value(self, limit: float = math.inf) -> str | None:
+        """The text of the next JSON value, or None without moving on if it outgrows ``limit``."""
         self.peek()
         while True:
             try:
                 end = self._decoder.raw_decode(self._buffer, self._at)[1]
             except json.JSONDecodeError as error:
                 cut = error.pos + _LOOKAHEAD > len(self._buffer) or "Unterminated" in error.msg
+                if cut and len(self._buffer) - self._at > limit:
+                    return None
                 if cut and self._refill():
                     continue
                 raise

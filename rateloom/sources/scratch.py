@@ -16,6 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rateloom.sources import files
 
+# A reader unpacks up to 4,096 rows of a row group at once, which for long rows would be gigabytes.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 4,
+}
+
 _lock = threading.Lock()
 _run_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 _materialized: WeakSet[DataFrame] = WeakSet()
@@ -38,17 +45,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *, long_rows: bool = False) -> DataFrame:
     """Write the rows once and return a scan of them.
 
     Unlike a cache, the table survives the loss of executors. It also cuts the lineage, lets each
     reader prune columns, and tells the optimizer the true size when it chooses a join strategy.
+
+    Set ``long_rows`` if a row may hold megabytes.
     """
     if rows in _materialized:
         return rows
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.options(**(_SMALL_ROW_GROUPS if long_rows else {})).parquet(path)
     table = spark.read.schema(rows.schema).parquet(files.literal(path))
     _materialized.add(table)
     return table

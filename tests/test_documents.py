@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from rateloom.crosscheck import statement
 from rateloom.model.dataset import Dataset
-from rateloom.model.documents import Documents, parse_body
+from rateloom.model.documents import Documents, entries_of, parse_body
 from rateloom.model.inputs import Inputs, read_documents
 from rateloom.plans.ingest import ingest_rate_documents, store_new_content, whole_bundle
 from rateloom.plans.price_table import documents_to_price_table, final_table
@@ -80,7 +80,8 @@ def quotes_of(text: str) -> Counter:
 @given(st.dictionaries(st.text(), JSON_VALUES), st.integers(1, 60), st.sampled_from([None, 1]))
 def test_the_pieces_of_a_document_add_up_to_it(content, piece_chars, indent):
     rebuilt = {}
-    for before, piece in cut_document(io.StringIO(json.dumps(content, indent=indent)), piece_chars):
+    text = io.StringIO(json.dumps(content, indent=indent))
+    for before, _, piece in cut_document(text, piece_chars):
         for name, value in json.loads(piece).items():
             assert before == len(rebuilt.get(name, ()))
             rebuilt[name] = rebuilt[name] + value if before else value
@@ -102,6 +103,20 @@ def test_cutting_does_not_read_far_ahead():
     assert text.tell() < 1000
 
 
+def test_one_huge_item_is_cut_and_keeps_the_code_that_follows_its_entries(spark, tmp_path):
+    entries = [entry(rate, group("01", rate)) for rate in range(400)]
+    items = [{"billing_code": "1"}, {"negotiated_rates": entries, "billing_code": "2"}, None, {}]
+    (tmp_path / "a.json").write_text(json.dumps({"in_network": items}))
+    pieces = read_document_files(spark, str(tmp_path), piece_chars=1000)
+    assert max(len(row.body) for row in pieces.collect()) < 2000
+    found = entries_of(Documents.parse(pieces).items())
+    assert rows_of(found.select("item_no", "billing_code").distinct()) == [
+        (1, "1"), (2, "2"), (4, None),
+    ]
+    rates = found.selectExpr("entry_no", "negotiated_prices.negotiated_rate").dropna()
+    assert rows_of(rates) == [(rate, [str(rate)]) for rate in range(400)]
+
+
 def test_a_body_must_be_one_object_that_fits_the_nesting(spark):
     readable = ("{}", ' {"in_network": [null], "other": {"x": [1.5]}}\n', '{"version": null}')
     unreadable = (

@@ -60,6 +60,13 @@ def test_copies_of_one_row_are_shared_among_tasks(fixed_tasks, how):
     assert max(sizes) < 0.3 * sum(sizes)
 
 
+def test_rows_with_very_many_broadcast_partners_are_shared_among_tasks(spark):
+    left = spark.range(80, numPartitions=1).selectExpr("0 AS key", "id AS a")
+    sizes = rows_per_task(fanout_join(left, spark.range(5000).selectExpr("0 AS key"), "key"))
+    assert sum(sizes) == 400_000
+    assert max(sizes) < 0.3 * sum(sizes)
+
+
 def test_a_small_file_of_many_copies_is_not_broadcast(spark, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")

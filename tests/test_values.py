@@ -59,7 +59,8 @@ def test_a_day_is_real_and_fully_written(session):
 
 def test_decimals_are_written_plainly(session):
     expected = {"0.0": "0", "100": "100", "100.50": "100.5", "1e-10": "0.0000000001", "x": None}
-    assert applied(session, plain_decimal(to_number("text")), expected) == expected
+    written = plain_decimal("try_cast(text AS decimal(38, 10))")
+    assert applied(session, written, expected) == expected
 
 
 def test_only_json_lists_of_strings_are_lists(spark):
