@@ -7,13 +7,13 @@ from rateloom.analytics import (
     distributions,
     estimates,
     indices,
+    jobs,
     markets,
     networks,
     schedules,
 )
 from rateloom.model.inputs import Inputs
 from rateloom.sources.scratch import scratch_path
-from rateloom.sources.stored import StoredTable
 
 
 def service_rate_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,20 +124,14 @@ def facility_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return affiliations.facility_clusters(Inputs(spark, folder).facilities())
 
 
-def approx_rate_quantiles(
-    spark: SparkSession, folder: str, *, store: str | None = None
-) -> DataFrame:
-    """Each service's price quantiles, from mergeable monthly summaries kept at ``store``."""
-    summaries = StoredTable(spark, store or scratch_path(spark, "rate_summaries"))
-    return estimates.approx_rate_quantiles(Inputs(spark, folder).bundle(), summaries)
+def approx_rate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each service's price quantiles, from monthly summaries that can be merged."""
+    return jobs.summarize_rates(spark, folder, scratch_path(spark, "rate_summaries"))
 
 
-def approx_network_sizes(
-    spark: SparkSession, folder: str, *, store: str | None = None
-) -> DataFrame:
-    """Distinct priced providers by payer and code, from mergeable summaries kept at ``store``."""
-    summaries = StoredTable(spark, store or scratch_path(spark, "network_summaries"))
-    return estimates.approx_network_sizes(Inputs(spark, folder).bundle(), summaries)
+def approx_network_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many distinct providers have a price for each code, per payer and across payers."""
+    return jobs.summarize_networks(spark, folder, scratch_path(spark, "network_summaries"))
 
 
 def estimate_combined_rows(spark: SparkSession, folder: str) -> DataFrame:

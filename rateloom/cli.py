@@ -8,8 +8,9 @@ from typing import get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rateloom.analytics import jobs as summaries
 from rateloom.analytics import queries as analytics
-from rateloom.learning import jobs as predictions
+from rateloom.learning import jobs as models
 from rateloom.learning import queries as learning
 from rateloom.plans import (
     append,
@@ -30,7 +31,7 @@ from rateloom.plans import (
     subsets,
 )
 from rateloom.plans import queries as audits
-from rateloom.quality import profiles
+from rateloom.quality import keys, profiles
 from rateloom.quality import queries as quality
 from rateloom.session import build_session
 from rateloom.sources import files
@@ -54,28 +55,9 @@ def _functions_of(*modules) -> dict[str, Job]:
 REPORTS = _functions_of(quality, analytics, learning, audits, steps)
 
 
-def report(
-    spark: SparkSession,
-    name: str,
-    folder: str,
-    *,
-    output: str | None = None,
-    store: str | None = None,
-) -> DataFrame:
-    """Run a report on a folder of input tables.
-
-    With ``output`` all its rows are written there as Parquet. A report that makes a model,
-    summaries or a quarantine keeps them at ``store``.
-    """
-    options = {"store": store} if store else {}
-    if store and "store" not in inspect.signature(REPORTS[name]).parameters:
-        raise ValueError(f"{name} has nothing to store")
-    rows = REPORTS[name](spark, folder, **options)
-    if not output:
-        return rows
-    with files.publishing(spark, output) as staged:
-        rows.write.parquet(staged)
-    return spark.read.parquet(files.literal(output))
+def report(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """Run a report on a folder of input tables."""
+    return REPORTS[name](spark, folder)
 
 
 JOBS: tuple[Job, ...] = (
@@ -94,6 +76,7 @@ JOBS: tuple[Job, ...] = (
     subsets.filter_bundle_by_lists,
     subsets.select_facility_npis,
     profiles.infer_csv_types,
+    keys.quarantine_rejected_rows,
     publish.export_plan_datasets,
     publish.provider_price_documents,
     append.append_price_files,
@@ -103,7 +86,7 @@ JOBS: tuple[Job, ...] = (
     history.rate_history,
     history.look_up_rates,
     housekeeping.list_superseded,
-    *_functions_of(streams, predictions).values(),
+    *_functions_of(streams, summaries, models).values(),
     report,
 )
 
@@ -122,6 +105,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_argument(command, parameter)
+        command.add_argument("--save", metavar="PATH", help="write all returned rows as Parquet")
     return parser
 
 
@@ -130,8 +114,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rateloom").setLevel(logging.INFO)
-    job = arguments.pop("job")
-    job(build_session(), **arguments).show(_SHOWN_ROWS, truncate=_SHOWN_CHARS)
+    job, save = arguments.pop("job"), arguments.pop("save")
+    rows = job(build_session(), **arguments)
+    (_saved(rows, save) if save else rows).show(_SHOWN_ROWS, truncate=_SHOWN_CHARS)
+
+
+def _saved(rows: DataFrame, path: str) -> DataFrame:
+    with files.publishing(rows.sparkSession, path) as staged:
+        rows.write.parquet(staged)
+    return rows.sparkSession.read.parquet(files.literal(path))
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

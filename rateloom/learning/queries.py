@@ -1,14 +1,10 @@
-"""The models, each fitted to a folder of input tables.
-
-A model is saved at ``store``. Without one it goes to scratch space and ends with the application.
-"""
+"""The models, each fitted to a folder of input tables and kept in scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rateloom.learning import anomalies, code_mix, effects, expected_rates
+from rateloom.learning import anomalies, effects, jobs
 from rateloom.model.inputs import Inputs
 from rateloom.sources.scratch import scratch_path
-from rateloom.sources.stored import StoredTable
 
 
 def price_effects(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,25 +12,19 @@ def price_effects(spark: SparkSession, folder: str) -> DataFrame:
     return effects.price_effects(Inputs(spark, folder).bundle())
 
 
-def expected_rate_model(spark: SparkSession, folder: str, *, store: str | None = None) -> DataFrame:
+def expected_rate_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted beside actual prices, for the pairs of payer and TIN that were held out."""
-    model = StoredTable(spark, store or scratch_path(spark, "rate_model"))
-    return expected_rates.expected_rate_model(Inputs(spark, folder).bundle(), model)
+    return jobs.train_rate_model(spark, folder, scratch_path(spark, "rate_model"))
 
 
-def predict_specialty(spark: SparkSession, folder: str, *, store: str | None = None) -> DataFrame:
+def predict_specialty(spark: SparkSession, folder: str) -> DataFrame:
     """Each tax identity's specialty, read from the codes that it has prices for."""
-    inputs = Inputs(spark, folder)
-    model_path = store or scratch_path(spark, "specialty_model")
-    return code_mix.predict_specialty(inputs.bundle(), inputs.facilities(), model_path)
+    return jobs.train_specialty_model(spark, folder, scratch_path(spark, "specialty_model"))
 
 
-def provider_peer_groups(
-    spark: SparkSession, folder: str, *, store: str | None = None
-) -> DataFrame:
+def provider_peer_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Tax identities clustered by their mix of procedures."""
-    means = StoredTable(spark, store or scratch_path(spark, "peer_group_means"))
-    return code_mix.provider_peer_groups(Inputs(spark, folder).bundle(), means)
+    return jobs.find_peer_groups(spark, folder, scratch_path(spark, "peer_group_means"))
 
 
 def rate_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ from rateloom.operators.columns import (
     select_named,
 )
 from rateloom.operators.joins import broadcast_join, fanout_join, lookup_join, salted_join
-from rateloom.operators.sizes import estimated_bytes, fits_broadcast
+from rateloom.operators.sizes import estimated_bytes, fits_broadcast, with_true_estimate
 from rateloom.schemas import (
     LINE_NO,
     OMITTED_IDENTIFIER_COLUMNS,
@@ -135,7 +135,7 @@ class Prices:
             return rows.hint("rebalance", *together) if together else rows
 
         # Whatever has to be shuffled is shuffled while it is still short and narrow.
-        providers = materialize(self.providers)
+        providers = with_true_estimate(self.providers)
         if fits_broadcast(providers):
             joined = broadcast_join(gathered(with_sources(self.lines)), providers, "cohort")
         elif estimated_bytes(self.sources) <= broadcast_threshold(providers.sparkSession):

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateloom.operators.columns import as_list, quoted
-from rateloom.operators.sizes import estimated_bytes, measure
-from rateloom.session import broadcast_threshold, fair_share, shuffle_tasks
+from rateloom.operators.sizes import measure, with_true_estimate
+from rateloom.session import fair_share, shuffle_tasks
 from rateloom.sources.scratch import materialize
 
 Keys = str | Sequence[str]
@@ -39,14 +39,12 @@ def fanout_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner")
 
     ``right`` is broadcast if its measured size allows, and the join is salted otherwise.
     """
-    spark = right.sparkSession
-    if estimated_bytes(right) > broadcast_threshold(spark):
-        right = materialize(right)
+    right = with_true_estimate(right)
     size = measure(right, as_list(on))
     if not size.fits_broadcast:
         return salted_join(left, right, on, how)
     if size.most_per_key > _MANY_PARTNERS:
-        left = left.repartition(shuffle_tasks(spark))
+        left = left.repartition(shuffle_tasks(left.sparkSession))
     return broadcast_join(left, right, on, how)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rateloom.operators.columns import quoted
 from rateloom.session import broadcast_threshold
+from rateloom.sources.scratch import materialize
 
 # Spark's broadcast threshold is meant for compressed files, which unpack to about this many times.
 _UNPACKED = 10
@@ -26,6 +27,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def with_true_estimate(rows: DataFrame) -> DataFrame:
+    """The rows, written out if they look large: after a join the estimate is far too high."""
+    looks_large = estimated_bytes(rows) > broadcast_threshold(rows.sparkSession)
+    return materialize(rows) if looks_large else rows
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows, unpacked, are small enough to be held by every executor."""
     return measure(rows).fits_broadcast

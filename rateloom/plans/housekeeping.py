@@ -14,6 +14,7 @@ def list_superseded(spark: SparkSession, folder: str) -> DataFrame:
 
     Nothing is deleted. Run it while no job is writing to the folder.
     """
+    # A run that was killed half-way may have left an output's only copy among the replaced ones.
     files.restore_interrupted(spark, folder)
     found = ((path, files.total_bytes(spark, path)) for path in _superseded(spark, folder))
     return small_frame(spark, found, "path string, bytes bigint")

@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateloom.model.bundle import MISSING_ID, Bundle, checked_rows
+from rateloom.model.inputs import Inputs
 from rateloom.operators.columns import union_all
 from rateloom.operators.joins import lookup_join
 from rateloom.schemas import KEYED_TABLES, LINE_NO, BundleTable
@@ -27,6 +28,11 @@ FOREIGN_KEYS = (
 )
 
 
+def quarantine_rejected_rows(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
+    """Copy the rows of a bundle that a load would refuse to a folder, and list their faults."""
+    return rejected_rows(Inputs(spark, folder).raw_bundle(), quarantine)
+
+
 def rejected_rows(raw: Mapping[str, DataFrame], quarantine: str) -> DataFrame:
     """Each row that a load refuses, with the field at fault and whether its id loads anyway.
 

@@ -14,10 +14,9 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.column_profile(inputs.raw_bundle() | side_tables)
 
 
-def rejected_rows(spark: SparkSession, folder: str, *, store: str | None = None) -> DataFrame:
-    """Every bundle row that a strict load would refuse. The rows themselves go to ``store``."""
-    quarantine = store or scratch_path(spark, "quarantine")
-    return keys.rejected_rows(Inputs(spark, folder).raw_bundle(), quarantine)
+def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bundle row that a strict load would refuse, with the field at fault."""
+    return keys.quarantine_rejected_rows(spark, folder, scratch_path(spark, "quarantine"))
 
 
 def conflicting_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,59 +12,73 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from rateloom.operators.columns import require_columns, union_all
+from rateloom.operators.columns import require_columns
 from rateloom.operators.dedupe import first_per_key
 from rateloom.operators.joins import lookup_join
-from rateloom.session import cores, small_frame
+from rateloom.session import cores, shuffle_tasks, small_frame
 from rateloom.sources import files
 from rateloom.sources.json_pieces import Piece, cut_document
 
+PIECE_CHARS = 4 << 20
+
 # Spark fetches a file of up to this many pieces whole. A task streams a larger one for itself.
 _PIECES_HELD = 16
 # Gzipped JSON unpacks to some twenty times its size.
 _BYTES_PER_TASK = 16 << 20
+
+_NAME_PATTERN = "*.{json,gz}"
+_RECORDS = "records"
 _GZIP_MAGIC = b"\x1f\x8b"
 _DAMAGED = (ValueError, EOFError, RecursionError, gzip.BadGzipFile, zlib.error)
 _UNREADABLE = Piece(0, None, None)
-_PIECES = "path string, items_before int, entries_before int, body string"
+
+_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_PIECES = "path string, fetched_at timestamp_ntz, items_before int, entries_before int, body string"
 _ORIGIN = "doc_id bigint, url string, filename string, items_before int"
-_RECORDS = "records"
 
 
 def read_document_files(
-    spark: SparkSession, folder: str, manifest: DataFrame | None = None, piece_chars: int = 4 << 20
+    spark: SparkSession,
+    folder: str,
+    manifest: DataFrame | None = None,
+    piece_chars: int = PIECE_CHARS,
 ) -> DataFrame:
     """Rows of ``doc_id``, ``url``, ``filename`` and a ``Piece``, for ``Documents.parse``.
 
-    A short document is one row. A longer one is cut into pieces of about
-    ``piece_chars``, which are shuffled so that many tasks share its parsing. A damaged file ends
-    in a null body.
+    A short document is one row. A longer one is cut into pieces of about ``piece_chars``, which
+    are shuffled so that many tasks share its parsing. A damaged file ends in a null body.
 
     ``manifest`` tells where each ``file`` came from: its ``url`` and, optionally, its published
     ``filename`` and a ``doc_id``. A file that is not in it is known by its path.
     """
     filled = {entry.name: entry.size for entry in files.data_files(spark, folder)}
     sizes = {name: filled.get(name, 0) for name in files.names(spark, folder) if _is_document(name)}
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{json,gz}")
-    found, length = reader.load(files.literal(folder)), F.col("length")
-
+    short = [size for size in sizes.values() if size <= piece_chars]
+    pieces = _pieces(
+        spark.read.load(files.literal(folder), "binaryFile", pathGlobFilter=_NAME_PATTERN),
+        piece_chars,
+        short_tasks=max(cores(spark), sum(short) // _BYTES_PER_TASK),
+        long_tasks=len(sizes) - len(short),
+    )
     # A download that failed before its first byte gets no row from Spark's reader.
-    empty = ((files.join(folder, name), *_UNREADABLE) for name, size in sizes.items() if not size)
-    short = found.where(length <= piece_chars)
-    short_bytes = sum(size for size in sizes.values() if size <= piece_chars)
-    pieces = [
-        small_frame(spark, empty, _PIECES),
-        _unpacked(short, max(cores(spark), short_bytes // _BYTES_PER_TASK), piece_chars),
-    ]
-    if long_count := sum(size > piece_chars for size in sizes.values()):
-        is_held = length <= _PIECES_HELD * piece_chars
-        held, streamed = found.where(is_held), found.where(~is_held).drop("content")
-        long = held.where(length > piece_chars).unionByName(streamed, allowMissingColumns=True)
-        cut = _unpacked(long, long_count, piece_chars)
-        pieces.append(cut.repartition("path", "items_before", "entries_before"))
-    return _with_origin(union_all(pieces), manifest)
+    empty = [files.join(folder, name) for name, size in sizes.items() if not size]
+    failed = small_frame(spark, ((path, None, *_UNREADABLE) for path in empty), _PIECES)
+    return _with_origin(pieces.unionByName(failed).drop("fetched_at"), manifest)
+
+
+def watch_document_files(
+    reader: DataStreamReader, folder: str, piece_chars: int = PIECE_CHARS
+) -> DataFrame:
+    """Like ``read_document_files``, as a stream of the files that are moved into a folder.
+
+    All pieces of a file come in one batch, with the file's time as ``fetched_at``.
+    """
+    found = reader.load(files.literal(folder), "binaryFile", _FILES, pathGlobFilter=_NAME_PATTERN)
+    tasks = shuffle_tasks(found.sparkSession)
+    return _with_origin(_pieces(found, piece_chars, tasks, tasks), manifest=None)
 
 
 def write_document_lines(parts: DataFrame, folder: str) -> None:
@@ -99,17 +113,32 @@ def _is_document(name: str) -> bool:
     return name.endswith((".json", ".gz")) and name[0] not in "._"
 
 
+def _pieces(found: DataFrame, piece_chars: int, short_tasks: int, long_tasks: int) -> DataFrame:
+    length = F.col("length")
+    pieces = _unpacked(found.where(length <= piece_chars), short_tasks, piece_chars)
+    if not long_tasks:
+        return pieces
+    is_held = length <= _PIECES_HELD * piece_chars
+    held, streamed = found.where(is_held), found.where(~is_held).drop("content")
+    long = held.where(length > piece_chars).unionByName(streamed, allowMissingColumns=True)
+    cut = _unpacked(long, long_tasks, piece_chars)
+    return pieces.unionByName(cut.repartition("path", "items_before", "entries_before"))
+
+
 def _unpacked(found: DataFrame, tasks: int, piece_chars: int) -> DataFrame:
     """The pieces of files. Where a row has no ``content``, its task streams the file."""
+    schema = to_arrow_schema(StructType.fromDDL(_PIECES))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                for piece in _pieces_of(path, content.as_py(), piece_chars):
-                    yield pa.record_batch([[value] for value in (path, *piece)], schema=schema)
+            for cells in zip(*batch.columns, strict=True):
+                path, fetched_at, content = (cell.as_py() for cell in cells)
+                for piece in _pieces_of(path, content, piece_chars):
+                    yield pa.record_batch([[v] for v in (path, fetched_at, *piece)], schema=schema)
 
-    schema = to_arrow_schema(StructType.fromDDL(_PIECES))
-    return found.select("path", "content").repartition(tasks, "path").mapInArrow(unpack, _PIECES)
+    in_utc = "convert_timezone('UTC', cast(modificationTime AS timestamp_ntz))"
+    described = found.selectExpr("path", f"{in_utc} AS fetched_at", "content")
+    return described.repartition(tasks, "path").mapInArrow(unpack, _PIECES)
 
 
 def _pieces_of(path: str, content: bytes | None, piece_chars: int) -> Iterator[Piece]:
@@ -130,6 +159,7 @@ def _open(path: str, content: bytes | None) -> BinaryIO:
 
 
 def _with_origin(pieces: DataFrame, manifest: DataFrame | None) -> DataFrame:
+    kept = pieces.drop("path").columns
     pieces = pieces.withColumn("file", F.substring_index("path", "/", -1))
     origin = {"doc_id": F.xxhash64("file"), "url": F.col("path"), "filename": F.col("file")}
     if manifest is not None:
@@ -141,4 +171,4 @@ def _with_origin(pieces: DataFrame, manifest: DataFrame | None) -> DataFrame:
             origin[name] = F.when(F.col("is_stated"), F.col(name)).otherwise(origin[name])
         if "doc_id" in stated:
             origin["doc_id"] = F.coalesce(F.col("doc_id").cast("bigint"), origin["doc_id"])
-    return pieces.withColumns(origin).select(*origin, *Piece._fields)
+    return pieces.withColumns(origin).select(*origin, *kept)

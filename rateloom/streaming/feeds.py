@@ -5,12 +5,14 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from rateloom.model.dataset import Dataset
+from rateloom.schemas import DOWNLOAD_SCHEMA
 from rateloom.sources import files
 from rateloom.sources.csv_files import READ_OPTIONS
+from rateloom.sources.document_files import watch_document_files
 from rateloom.sources.scratch import materialize, scratch_scope
 from rateloom.sources.stored import StoredTable
 
@@ -31,18 +33,21 @@ def read_feed(
 
     A backlog is worked off in batches of bounded size.
     """
-    reader = spark.readStream.schema(schema).format(file_format)
+    reader = _bounded_reader(spark, files_per_batch).schema(schema).format(file_format)
     if file_format == "csv":
         reader = reader.options(**READ_OPTIONS, header=True, multiLine=True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
     # As a pattern the path may name a single file too, which the file source otherwise refuses.
     folder, name = posixpath.split(files.literal(path).rstrip("/"))
     return reader.load(files.join(folder, f"{{{name}}}"))
 
 
+def read_download_feed(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Arriving downloads: Parquet files of their rows, or with ``json`` the files themselves."""
+    if file_format == "json":
+        return watch_document_files(_bounded_reader(spark), path)
+    return read_feed(spark, path, DOWNLOAD_SCHEMA, file_format=file_format)
+
+
 def each_batch(rows: DataFrame, handle: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """Call ``handle`` with each micro-batch and the tag that its writes are to carry."""
 
@@ -89,6 +94,12 @@ def run(writers: Mapping[str, DataStreamWriter], output: Dataset, every: str | N
             queries = [query for query in queries if not query.awaitTermination(1)]
 
 
+def _bounded_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Have queries started in the block use RocksDB, unless the session names a state store.

@@ -9,17 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from rateloom.model.dataset import Dataset
 from rateloom.model.inputs import Inputs
 from rateloom.operators.counts import row_counts
-from rateloom.schemas import DOWNLOAD_SCHEMA, RATES, REGISTRY_SCHEMA, TIN_RATE_FILE
+from rateloom.schemas import RATES, REGISTRY_SCHEMA, TIN_RATE_FILE
 from rateloom.sources.stored import StoredTable
 from rateloom.streaming import documents, facilities, rates
-from rateloom.streaming.feeds import read_feed
+from rateloom.streaming.feeds import read_download_feed, read_feed
 
 
 def stream_document_ingest(
-    spark: SparkSession, feed: str, output: str, *, every: str | None = None
+    spark: SparkSession,
+    feed: str,
+    output: str,
+    *,
+    file_format: str = "parquet",
+    every: str | None = None,
 ) -> DataFrame:
-    """Keep each plan's prices at its newest publication as Parquet files of downloads arrive."""
-    downloads = read_feed(spark, feed, DOWNLOAD_SCHEMA)
+    """Keep each plan's prices at its newest publication as downloads arrive.
+
+    They come as rows in Parquet files or, with the format ``json``, as plain or gzipped files.
+    """
+    downloads = read_download_feed(spark, feed, file_format)
     return _size(documents.ingest_documents(downloads, Dataset(spark, output), every))
 
 
@@ -27,15 +35,24 @@ def stream_daily_intake(
     spark: SparkSession, feed: str, output: str, *, every: str | None = None
 ) -> DataFrame:
     """Count the arriving downloads, unreadable bodies and repeats per host and day."""
-    downloads = read_feed(spark, feed, DOWNLOAD_SCHEMA)
+    downloads = read_download_feed(spark, feed)
     return _size(documents.count_daily_intake(downloads, Dataset(spark, output), every))
 
 
 def stream_rate_alerts(
-    spark: SparkSession, feed: str, bundle_folder: str, output: str, *, every: str | None = None
+    spark: SparkSession,
+    feed: str,
+    bundle_folder: str,
+    output: str,
+    *,
+    file_format: str = "parquet",
+    every: str | None = None,
 ) -> DataFrame:
-    """Flag arriving documents whose amounts are far from a bundle's current prices."""
-    downloads = read_feed(spark, feed, DOWNLOAD_SCHEMA)
+    """Flag arriving documents whose amounts are far from a bundle's current prices.
+
+    They come as rows in Parquet files or, with the format ``json``, as plain or gzipped files.
+    """
+    downloads = read_download_feed(spark, feed, file_format)
     bundle = Inputs(spark, bundle_folder).bundle()
     return _size(documents.raise_rate_alerts(downloads, bundle, Dataset(spark, output), every))
 

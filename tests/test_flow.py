@@ -178,15 +178,18 @@ def test_a_dataset_answers_sql_and_stores_the_answer(spark, tmp_path, bundle):
         query_dataset(spark, dataset, "SELECT 1", into="rates")
 
 
-def test_a_report_writes_its_rows_and_keeps_its_quarantine(spark, tmp_path, bundle):
+def test_rejected_rows_are_saved_and_quarantined(spark, tmp_path, bundle):
     output, store = str(tmp_path / "rejected"), str(tmp_path / "quarantine")
-    cli.main(["report", "rejected_rows", bundle, "--output", output, "--store", store])
+    cli.main(["quarantine-rejected-rows", bundle, store, "--save", output])
     assert rows_of(spark.read.parquet(output), "line_no", "raw_value", "id_recovered") == [
         (5, "$12,000", True), (10, "NA", False),
     ]
     assert rows_of(read_by_header(spark, f"{store}/rate.csv"), "id") == [("NA",), ("r3",)]
-    with pytest.raises(ValueError, match="nothing to store"):
-        cli.main(["report", "tin_fanout", bundle, "--store", store])
+
+
+def test_a_report_runs_on_csv_files(spark, tmp_path, bundle):
+    cli.main(["report", "conflicting_ids", bundle, "--save", str(tmp_path / "report")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "report"))) == [("rates", "r1", 2, 2, 2, 3)]
 
 
 def test_stored_ids_never_change(spark, tmp_path, bundle, stop_once):

@@ -61,8 +61,10 @@ def test_copies_of_one_row_are_shared_among_tasks(fixed_tasks, how):
 
 
 def test_rows_with_very_many_broadcast_partners_are_shared_among_tasks(spark):
-    left = spark.range(80, numPartitions=1).selectExpr("0 AS key", "id AS a")
-    sizes = rows_per_task(fanout_join(left, spark.range(5000).selectExpr("0 AS key"), "key"))
+    left, right = (
+        spark.range(rows, numPartitions=1).selectExpr("id DIV 5000 AS key") for rows in (80, 5000)
+    )
+    sizes = rows_per_task(fanout_join(left, right, "key"))
     assert sum(sizes) == 400_000
     assert max(sizes) < 0.3 * sum(sizes)
 

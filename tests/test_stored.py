@@ -1,7 +1,7 @@
 """Stored tables, published outputs and scratch space."""
 
-import shutil
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,19 +70,18 @@ def test_publishing_keeps_what_it_replaces(spark, tmp_path):
     assert [path.read_text() for path in tmp_path.glob("_replaced-*/*/*")] == ["first"]
 
 
-def test_what_is_listed_as_superseded_can_go(spark, tmp_path, table):
+def test_nothing_that_is_still_read_is_listed_as_superseded(spark, tmp_path, table):
+    export = str(tmp_path / "export.csv")
     for value in (1, 2):
         table.replace(pairs(spark, ("a", value), ("b", value)))
         table.upsert(pairs(spark, ("b", -value)), pairs(spark, ("b", 0)).select("key"))
-        write_csv(table.read(), str(tmp_path / "export.csv"))
+        write_csv(table.read(), export)
     superseded = list_superseded(spark, str(tmp_path)).collect()
     assert len(superseded) == 4
+    in_use = table.read().inputFiles() + read_by_header(spark, export).inputFiles()
     for path, size in superseded:
         assert size > 0
-        shutil.rmtree(path.removeprefix("file:"))
-    table.append(pairs(spark, ("c", 3)))
-    assert rows_of(table.read()) == [("a", 2), ("b", -2), ("c", 3)]
-    assert rows_of(read_by_header(spark, str(tmp_path / "export.csv"))) == [("a", "2"), ("b", "-2")]
+        assert not any(path.removeprefix("file:") + "/" in unquote(used) for used in in_use)
 
 
 def test_a_scope_removes_only_its_own_tables(spark):

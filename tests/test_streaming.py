@@ -1,5 +1,7 @@
 """Streams give the batch result when rows come shuffled in three batches and the job dies once."""
 
+import gzip
+import json
 import random
 from pathlib import Path
 
@@ -11,6 +13,7 @@ from rateloom.crosscheck import statement
 from rateloom.model.dataset import Dataset
 from rateloom.model.inputs import Inputs
 from rateloom.schemas import RATES
+from rateloom.sources.document_files import PIECE_CHARS
 from rateloom.streaming import documents, facilities, jobs, rates
 from rateloom.streaming.feeds import read_feed
 from tests.comparing import ask, assert_same_rows, rows_of
@@ -90,3 +93,28 @@ def test_an_earlier_line_that_arrives_later_as_csv_wins(spark, tmp_path):
     assert rows_of(output.table("first_rates").read()) == [("r", 3, "c", None, 10, 2)]
     offsets = Path(output.path, "checkpoints", "first_rates", "offsets", "1").read_text()
     assert "RocksDBStateStoreProvider" in offsets
+
+
+def test_json_files_replace_a_plan_only_if_they_are_newer(spark, tmp_path):
+    feed, output = tmp_path / "feed", Dataset(spark, str(tmp_path / "out"))
+    feed.mkdir()
+
+    def publication(day: str, rate: int, padding: int = 0) -> bytes:
+        """A made-up document with one price."""
+        price = {"negotiated_rate": rate, "negotiated_type": "derived", "billing_class": "any"}
+        entry = {"provider_groups": [{"npi": [1, 2]}], "negotiated_prices": [price]}
+        item = {"billing_code": "1", "billing_code_type": "CPT", "negotiated_rates": [entry]}
+        header = {"reporting_entity_name": "Payer", "plan_id": "1", "last_updated_on": day}
+        return json.dumps(header | {"in_network": [item]}).encode() + b" " * padding
+
+    def stored_prices() -> list[tuple]:
+        jobs.stream_document_ingest(spark, str(feed), output.path, file_format="json")
+        return rows_of(output.table("plan_prices").read(), "min_rate", "provider_count")
+
+    (feed / "a.json").write_bytes(publication("2024-02-01", 20))
+    (feed / "b.json.gz").write_bytes(gzip.compress(publication("2024-03-01", 30)))
+    assert stored_prices() == [(30, 2)]
+    (feed / "c.json").write_bytes(publication("2024-04-01", 40, padding=PIECE_CHARS))
+    (feed / "d.json").write_bytes(publication("2024-05-01", 50)[:-1])
+    assert stored_prices() == [(40, 2)]
+    assert rows_of(output.quarantine("documents").read(), "filename") == [("d.json",)]
