@@ -68,6 +68,17 @@ def nearest_sources(
     return union_all([start, within_tasks, *by_passes]).withColumnRenamed("member", member)
 
 
+def lowest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+    """Within a task: for each of the nodes 0, 1, ..., the lowest that these edges connect it to."""
+    root = np.arange(nodes)
+    while (root[left] != root[right]).any():
+        a, b = root[left], root[right]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each child up to the lowest neighbour of its parent."""
     lowest = edges.groupBy(F.col("child").alias("parent")).agg(F.min("parent").alias("lowest"))
@@ -100,13 +111,7 @@ def _merge_within_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
     for run in batched(batches, _BATCHES_PER_MERGE):
         edges = pd.concat(run)
         ends, nodes = pd.factorize(pd.concat([edges["child"], edges["parent"]]), sort=True)
-        children, parents = np.split(ends, 2)
-        root = np.arange(len(nodes))
-        while (root[children] != root[parents]).any():
-            a, b = root[children], root[parents]
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while (root != root[root]).any():
-                root = root[root]
+        root = lowest_connected(*np.split(ends, 2), len(nodes))
         moved = root != np.arange(len(nodes))
         yield pd.DataFrame({"child": nodes[moved], "parent": nodes[root[moved]]})
 
