@@ -36,14 +36,15 @@ _SHORTHAND_CALL = re.compile(rf"\b({'|'.join(_SHORTHANDS)})\(([\w.]*)\)")
 
 def statement(package: str, name: str) -> str:
     """The file ``sql/<name>.sql`` of ``package`` as one statement over the raw input tables."""
-    return with_vocabulary(_read(package, name))
+    return with_vocabulary(plain_statement(package, name))
 
 
 def with_vocabulary(query: str) -> str:
     """Make ``query`` self-contained by adding the shared terms and expanding the shorthands."""
-    text = f"WITH\n{_read('rateloom.model', 'vocabulary')}\nSELECT * FROM (\n{query}\n)"
+    text = f"WITH\n{plain_statement('rateloom.model', 'vocabulary')}\nSELECT * FROM (\n{query}\n)"
     return _SHORTHAND_CALL.sub(lambda call: _SHORTHANDS[call[1]].replace("@", call[2]), text)
 
 
-def _read(package: str, name: str) -> str:
+def plain_statement(package: str, name: str) -> str:
+    """The file ``sql/<name>.sql`` of ``package`` as it is written."""
     return (resources.files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8")

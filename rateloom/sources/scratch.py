@@ -6,9 +6,10 @@ Each application works in a new subfolder of its own, which is removed when the
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from weakref import WeakKeyDictionary, WeakSet
 
 from pyspark import SparkContext
@@ -22,6 +23,8 @@ _SMALL_ROW_GROUPS = {
     "parquet.page.size.row.check.min": 1,
     "parquet.page.size.row.check.max": 4,
 }
+# Only the job that wrote a table reads it, so it needs no marker of success.
+_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
 _lock = threading.Lock()
 _run_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
@@ -45,6 +48,26 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
+def releases_scratch[Job: Callable](job: Job) -> Job:
+    """Run a job in a ``scratch_scope``. It takes the session first, and its result reads no scratch."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options):
+        with scratch_scope(spark):
+            return job(spark, *arguments, **options)
+
+    return run
+
+
+def materialize_result(
+    spark: SparkSession, build: Callable[[], DataFrame], *, long_rows: bool = False
+) -> DataFrame:
+    """``materialize(build())``, after which the tables that building it needed are removed."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return _written(build(), path, long_rows)
+
+
 def materialize(rows: DataFrame, *, long_rows: bool = False) -> DataFrame:
     """Write the rows once and return a scan of them.
 
@@ -55,10 +78,12 @@ def materialize(rows: DataFrame, *, long_rows: bool = False) -> DataFrame:
     """
     if rows in _materialized:
         return rows
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.options(**(_SMALL_ROW_GROUPS if long_rows else {})).parquet(path)
-    table = spark.read.schema(rows.schema).parquet(files.literal(path))
+    return _written(rows, scratch_path(rows.sparkSession, "table"), long_rows)
+
+
+def _written(rows: DataFrame, path: str, long_rows: bool) -> DataFrame:
+    rows.write.options(**_UNMARKED, **(_SMALL_ROW_GROUPS if long_rows else {})).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
     _materialized.add(table)
     return table
 
