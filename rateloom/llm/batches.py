@@ -1,6 +1,6 @@
 """Texts of an Arrow batch as flat numpy arrays of characters, words and shingles.
 
-A task works on a few hundred kilobytes of text at a time, or on one text if that is longer, so its
+A task works on some hundred kilobytes of text at a time, or on one text if that is longer, so its
 memory does not depend on the size of Spark's batches.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from rateloom.llm.expressions import or_empty
 
-_CHUNK_CHARS = 1 << 18
+_CHUNK_CHARS = 1 << 17
 _CHUNK_TEXTS = 1 << 10
 # Combining marks lie in the first two planes of Unicode, apart from variation selectors.
 _MARKS_END = 0x20000
@@ -43,11 +43,6 @@ class Ragged(NamedTuple):
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
 
-    @property
-    def owners(self) -> np.ndarray:
-        """For each value, the number of its list."""
-        return np.repeat(np.arange(len(self.bounds) - 1), self.sizes)
-
     def row(self, number: int) -> np.ndarray:
         return self.values[self.bounds[number] : self.bounds[number + 1]]
 
@@ -142,13 +137,26 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def word_hashes(characters: Ragged, in_word: np.ndarray) -> Ragged:
-    """A 64-bit hash of each word, a word being a run of characters that ``in_word`` marks."""
-    starts, ends = runs(in_word)
-    lengths = ends - starts
-    placed = offsets_within(lengths).view(np.uint64) * _GOLDEN + characters.values[in_word] + 1
-    hashes = np.add.reduceat(scramble(placed), np.cumsum(lengths) - lengths)
-    return Ragged(hashes, np.searchsorted(starts, characters.bounds))
+def word_hashes(texts: list[bytes]) -> Ragged:
+    """A 64-bit hash of each word of these texts, words being separated by ASCII white space."""
+    joined = b" ".join([*texts, b" " * 8])
+    codes = np.frombuffer(joined, np.uint8)
+    starts, ends = runs((codes != 0x20) & ((codes < 0x09) | (codes > 0x0D)))
+    next_eight = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
+
+    def block_hashes(places: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Of up to eight bytes each, mixed with their distance from the end of their word."""
+        left = (ends - places).view(np.uint64)
+        return scramble((next_eight[places] << 8 * (8 - np.minimum(left, 8))) + left * _GOLDEN)
+
+    hashes = block_hashes(starts, ends)
+    long = np.flatnonzero(ends - starts > 8)
+    further = (ends[long] - starts[long] - 1) // 8
+    words = np.repeat(long, further)
+    places = starts[words] + 8 + 8 * offsets_within(further)
+    np.add.at(hashes, words, block_hashes(places, ends[words]))
+    bounds = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    return Ragged(hashes, np.searchsorted(starts, bounds))
 
 
 def shingle_hashes(words: Ragged, width: int) -> Ragged:
@@ -161,7 +169,7 @@ def shingle_hashes(words: Ragged, width: int) -> Ragged:
     padded = np.insert(words.values, np.repeat(words.bounds[1:], width), 0)
     hashes = np.zeros(len(padded) - width + 1, np.uint64)
     for shift in range(width):
-        hashes = scramble(hashes + padded[shift : shift + len(hashes)])
+        hashes = hashes * _GOLDEN + padded[shift : shift + len(hashes)]
     firsts = words.bounds[:-1] + width * np.arange(len(counts))
     return Ragged.of_sizes(hashes[np.repeat(firsts, counts) + offsets_within(counts)], counts)
 

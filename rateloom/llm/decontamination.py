@@ -67,9 +67,11 @@ def find_benchmark_items(
 
 
 def _shingles(texts: list[str], width: int) -> Ragged:
-    characters = batches.code_points([text.casefold() for text in texts])
-    in_word = batches.alphanumeric_table()[characters.values]
-    return batches.shingle_hashes(batches.word_hashes(characters, in_word), width)
+    codes, bounds = batches.code_points([text.casefold() for text in texts])
+    blanked = np.where(batches.alphanumeric_table().take(codes), codes, ord(" "))
+    blanked[bounds[1:-1] - 1] = ord("\n")
+    lines = blanked.tobytes().decode("utf-32-le").encode().split(b"\n")
+    return batches.shingle_hashes(batches.word_hashes(lines), width)
 
 
 class _Index:

@@ -95,10 +95,7 @@ class _Similarity:
         return cls(shingle_words, Fraction(threshold).limit_denominator())
 
     def sets(self, texts: list[str]) -> list[np.ndarray]:
-        characters = batches.code_points([text.encode().lower().decode() for text in texts])
-        codes = characters.values
-        in_word = (codes != 0x20) & ((codes < 0x09) | (codes > 0x0D))
-        words = batches.word_hashes(characters, in_word)
+        words = batches.word_hashes([text.encode().lower() for text in texts])
         return list(map(batches.distinct, batches.shingle_hashes(words, self.shingle_words).rows()))
 
     def least_overlap(self, size: Column) -> Column:
