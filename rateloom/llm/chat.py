@@ -17,7 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateloom.llm.expressions import bind, indices, or_empty
+from rateloom.functions.binding import bind
+from rateloom.llm.expressions import indices, or_empty
 from rateloom.operators.joins import lookup_join
 from rateloom.operators.ranking import with_running_totals
 

@@ -1,9 +1,8 @@
 """Column expressions on texts that several operators share."""
 
 import string
-from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -29,9 +28,11 @@ def indices(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once.
+def join_key(rows: DataFrame, *fields: str) -> Column:
+    """These expressions as one struct, in which null joins like any other value.
 
-    Spark would compute an expression inside a lambda anew for every element of the array.
+    It has the type that it would have if read back from a table. Otherwise a join would cast it,
+    and a grouping by it afterwards would shuffle the rows again.
     """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    key = F.struct(*map(F.expr, fields))
+    return key.cast(rows.select(key).dtypes[0][1])

@@ -12,7 +12,8 @@ A text is therefore hashed and sorted once, whatever the number of slots.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateloom.llm.expressions import WORD, bind, indices, words
+from rateloom.functions.binding import bind
+from rateloom.llm.expressions import WORD, indices, words
 
 _SLOT_DIGITS = 8
 # An entry is one long, with a 32-bit hash above the position of its k-mer.

@@ -12,7 +12,8 @@ Texts are shuffled once, to meet the numbers of the lines that they lose. All el
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateloom.llm.expressions import bind, indices, words
+from rateloom.functions.binding import bind
+from rateloom.llm.expressions import indices, words
 from rateloom.operators.joins import lookup_join
 from rateloom.sources.scratch import materialize
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateloom.llm.expressions import words
+from rateloom.llm.expressions import join_key, words
 from rateloom.operators.columns import union_all
 from rateloom.operators.joins import lookup_join
 from rateloom.operators.ranking import with_running_totals
@@ -61,7 +61,7 @@ def plan_mix(
     """
     if cell_documents < 2 * _LANDING:
         raise ValueError(f"a cell needs at least {2 * _LANDING} documents")
-    units = docs.select(_unit_key(), F.size(words("text")).cast("long").alias("size"))
+    units = docs.select(_unit_key(docs), F.size(words("text")).cast("long").alias("size"))
     units = materialize(units).withColumn("origin", _origin("unit.source"))
     sources = _targets(units, weights, budget, max_repeats)
     rate = F.nvl(F.try_divide("target", "source_size"), F.lit(0.0))
@@ -94,16 +94,15 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """
     unit = F.struct("doc_id", "source", "text_hash").alias("unit")
     taken = plan.where("copies > 0").groupBy(unit).agg(F.sum("copies").alias("copies"))
-    rows = docs.select(_unit_key(), F.struct("*").alias("row")).join(taken, "unit")
+    rows = docs.select(_unit_key(docs), F.struct("*").alias("row")).join(taken, "unit")
     numbers = F.explode(F.sequence(F.lit(1), "copies")).alias("copy_no")
     copies = rows.dropDuplicates(["unit"]).select("row", numbers)
-    return copies.select(F.col("row").withField("copy_no", F.col("copy_no")).alias("row")).select(
-        "row.*"
-    )
+    numbered = F.col("row").withField("copy_no", F.col("copy_no"))
+    return copies.select(numbered.alias("row")).select("row.*")
 
 
-def _unit_key() -> Column:
-    return F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash")).alias("unit")
+def _unit_key(docs: DataFrame) -> Column:
+    return join_key(docs, "doc_id", "source", "xxhash64(text) AS text_hash").alias("unit")
 
 
 def _origin(source: str) -> Column:
