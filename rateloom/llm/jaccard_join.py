@@ -26,16 +26,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateloom.llm import batches
+from rateloom.llm.expressions import join_key
 from rateloom.llm.signature_tree import similar_pairs
 from rateloom.operators.graph import connected_components, lowest_connected
 from rateloom.operators.joins import lookup_join
-from rateloom.sources.scratch import materialize
+from rateloom.sources.scratch import materialize, materialize_result
 
-# Prefixes are long enough for similar sets to share this many shingles, which chance hardly gives.
-_PREFIX_MATCHES = 3
-# The most shingles that are known to be common. They are kept out of prefixes, which only saves
+# Prefixes are long enough for similar sets to share this many shingles and one more for every so
+# many that they have, which chance hardly gives.
+_PREFIX_MATCHES, _SHINGLES_PER_MATCH = 3, 50
+# Common shingles are counted in this many slots, to keep them out of the prefixes. That only saves
 # work: the join is exact under any order of the shingles.
-_COMMON_SHINGLES = 1 << 20
+_FREQUENCY_SLOTS = 1 << 21
 # A task counts this many shingles at a time, and reports those that it saw this often.
 _SHINGLES_PER_COUNT, _REPORTED_FROM = 1 << 21, 3
 # A set weighs this much on top of its shingles, which bounds the number of sets in a tree.
@@ -75,10 +77,13 @@ def drop_near_duplicates(
 
     Rows without words are groups of their own. Of rows equal in id and text, one stays.
     """
-    groups = _groups(docs, _Similarity.of(shingle_words, threshold), tree_shingles)
-    rows = docs.select(_row_key(), F.struct("*").alias("row"))
-    kept = rows.join(groups.where("key = first_key"), "key", "left_semi")
-    return kept.dropDuplicates(["key"]).select("row.*")
+    similarity = _Similarity.of(shingle_words, threshold)
+    firsts = materialize_result(
+        docs.sparkSession,
+        lambda: _groups(docs, similarity, tree_shingles).where("key = first_key").select("key"),
+    )
+    rows = docs.select(_row_key(docs), F.struct("*").alias("row"))
+    return rows.join(firsts, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 @dataclass(frozen=True)
@@ -102,18 +107,24 @@ class _Similarity:
         """The fewest shingles that a set of this size shares with a similar one."""
         return F.ceil(size * self.threshold.numerator / self.threshold.denominator)
 
+    def prefix_length(self, size: int) -> int:
+        spare = size - math.ceil(self.threshold * size)
+        return spare + _PREFIX_MATCHES + size // _SHINGLES_PER_MATCH
+
     def prefix_matches(self, size: Column) -> Column:
-        return F.least(self.least_overlap(size), F.lit(_PREFIX_MATCHES))
+        """The fewest shingles that the prefix of such a set shares with that of a similar one."""
+        overlap = self.least_overlap(size)
+        return F.least(overlap, _PREFIX_MATCHES + F.floor(overlap / _SHINGLES_PER_MATCH))
 
 
-def _row_key() -> Column:
+def _row_key(docs: DataFrame) -> Column:
     """Tells rows apart even if ids are null or repeated, and sorts by id with null last."""
-    fields = F.isnull("doc_id").alias("no_id"), F.col("doc_id"), F.xxhash64("text").alias("hash")
-    return F.struct(*fields).alias("key")
+    fields = "isnull(doc_id) AS no_id", "doc_id", "xxhash64(text) AS hash"
+    return join_key(docs, *fields).alias("key")
 
 
 def _groups(docs: DataFrame, similarity: _Similarity, tree_shingles: int) -> DataFrame:
-    texts = docs.select(_row_key(), "text")
+    texts = docs.select(_row_key(docs), "text")
     rows = materialize(_summaries(texts, similarity))
     sets = rows.where("n_shingles > 0").groupBy("digest", F.col("n_shingles").alias("size")).agg(
         F.min("key").alias("key"), F.count("*").alias("copies"), F.first("prefix").alias("prefix")
@@ -142,14 +153,12 @@ def _groups(docs: DataFrame, similarity: _Similarity, tree_shingles: int) -> Dat
 
 def _summaries(texts: DataFrame, similarity: _Similarity) -> DataFrame:
     """The size, digest and prefix of each text's set."""
-    common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts, similarity))
+    frequencies = texts.sparkSession.sparkContext.broadcast(_frequencies(texts, similarity))
 
     def prefix(shingles: np.ndarray) -> np.ndarray:
-        known, counts = common.value
-        places = np.searchsorted(known, shingles).clip(max=len(known) - 1)
-        frequencies = np.where(known[places] == shingles, counts[places], 0)
-        length = len(shingles) - math.ceil(similarity.threshold * len(shingles)) + _PREFIX_MATCHES
-        return shingles[np.argsort(frequencies, kind="stable")[:length]].view(np.int64)
+        signed = shingles.view(np.int64)
+        order = np.argsort(frequencies.value.take(signed & _FREQUENCY_SLOTS - 1), kind="stable")
+        return signed[order[: similarity.prefix_length(len(shingles))]]
 
     def summarize(chunk: list[str]) -> dict[str, list]:
         sets = similarity.sets(chunk)
@@ -163,15 +172,15 @@ def _summaries(texts: DataFrame, similarity: _Similarity) -> DataFrame:
     return texts.select("key", summary(F.col("text")).alias("summary")).select("key", "summary.*")
 
 
-def _common_shingles(texts: DataFrame, similarity: _Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """The heavy hitters among the shingles of all texts, sorted, with their estimated counts."""
+def _frequencies(texts: DataFrame, similarity: _Similarity) -> np.ndarray:
+    """For each slot, the logarithm of how often its common shingles occur in all the texts."""
 
     def repeated(sets: list[np.ndarray]) -> pa.RecordBatch:
         ordered = np.concatenate(sets).view(np.int64)
         ordered.sort()
         lag = _REPORTED_FROM - 1
         shingles, surplus = batches.tally(ordered[lag:][ordered[lag:] == ordered[:-lag]])
-        return pa.record_batch({"shingle": shingles, "texts": surplus + lag})
+        return pa.record_batch({"slot": shingles % _FREQUENCY_SLOTS, "texts": surplus + lag})
 
     def count(arrow_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -184,17 +193,11 @@ def _common_shingles(texts: DataFrame, similarity: _Similarity) -> tuple[np.ndar
         if held:
             yield repeated(held)
 
-    counts = texts.select("text").mapInArrow(count, "shingle long, texts long")
-    counts = materialize(counts.groupBy("shingle").agg(F.sum("texts").alias("texts")))
-    least, taken = math.inf, 0
-    for frequency, shingles in sorted(counts.groupBy("texts").count().collect(), reverse=True):
-        if (taken := taken + shingles) <= _COMMON_SHINGLES:
-            least = frequency
-    table = counts.where(F.col("texts") >= least).toArrow()
-    # The added entry keeps the table from being empty.
-    known = np.append(table["shingle"].to_numpy(), 0).view(np.uint64)
-    order = np.argsort(known, kind="stable")
-    return known[order], np.append(table["texts"].to_numpy(), 0)[order]
+    counts = texts.select("text").mapInArrow(count, "slot long, texts long")
+    slots, totals = counts.groupBy("slot").sum("texts").toArrow().columns
+    frequencies = np.zeros(_FREQUENCY_SLOTS, np.uint8)
+    frequencies[slots.to_numpy()] = np.log2(totals.to_numpy())
+    return frequencies
 
 
 def _links(
