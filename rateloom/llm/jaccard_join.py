@@ -7,9 +7,9 @@ trees that can hold a link:
 1. Documents with equal sets are merged, so copies cost nothing further.
 2. Similar sets share several of their rarest shingles, their prefix. Each set makes its *home* at
    the shingle of its prefix that most prefixes hold, so a family of near copies has few homes.
-3. Two homes meet if their prefixes share enough shingles, and every home meets itself.
-4. A home is cut into trees of bounded size, and one task traverses one pair of trees. It returns a
-   row for each set with links, never the pairs.
+3. A set is also a guest of each busier home with whose prefixes it shares enough shingles.
+4. The sets at a home are cut into trees of bounded size, and one task traverses one pair of trees.
+   It returns a row for each set with links, never the pairs.
 
 Shingles are compared by 64-bit hashes and whole sets by 128-bit hashes.
 """
@@ -203,83 +203,66 @@ def _frequencies(texts: DataFrame, similarity: _Similarity) -> np.ndarray:
 def _links(
     texts: DataFrame, sets: DataFrame, similarity: _Similarity, tree_shingles: int
 ) -> DataFrame:
-    """For each meeting in which a set has links: its ``partners`` there, and their ``root``."""
+    """For each pair of trees in which a set has links: its ``partners`` and their ``root``."""
 
     def traverse(meeting: pa.Table) -> pa.Table:
+        numbers, copies, is_left, is_resident = (
+            meeting[name].to_numpy() for name in ("set_no", "copies", "is_left", "is_resident")
+        )
         chunks = batches.chunks(meeting["text"])
         shingles = [own for chunk in chunks for own in similarity.sets(chunk)]
-        a, b = similar_pairs(shingles, meeting["is_left"].to_numpy(), similarity.threshold)
-        numbers, copies = meeting["set_no"].to_numpy(), meeting["copies"].to_numpy()
+        a, b = similar_pairs(shingles, is_left, similarity.threshold)
+        # A link between two guests is found at the home of one of them.
+        is_found_here = is_resident[a] | is_resident[b]
+        a, b = a[is_found_here], b[is_found_here]
         partners = np.bincount(a, copies[b], len(numbers)) + np.bincount(b, copies[a], len(numbers))
         roots = numbers[lowest_connected(a, b, len(numbers))]
         found = pa.table({"set_no": numbers, "root": roots, "partners": partners.astype(np.int64)})
         return found.filter(partners > 0)
 
-    members, meetings = _forest(sets, similarity, tree_shingles)
-    visits = sets.select("set_no", "key", "copies").join(members, "set_no").join(meetings, "tree")
-    visits = texts.join(visits, "key").dropDuplicates(["key", "other"]).selectExpr(
-        "least(tree, other) AS left",
-        "greatest(tree, other) AS right",
-        "tree <= other AS is_left",
-        "set_no",
-        "copies",
-        "text",
+    members = _in_trees(_stays(sets, similarity), tree_shingles)
+    members = sets.select("set_no", "key", "copies").join(members, "set_no")
+    visits = texts.join(members, "key").dropDuplicates(["key", "home"])
+    meetings = visits.withColumn("other", F.expr("explode(sequence(0, trees - 1))")).selectExpr(
+        "home", "least(tree, other) AS left", "greatest(tree, other) AS right",
+        "tree <= other AS is_left", "is_resident", "set_no", "copies", "text",
     )
-    return visits.groupBy("left", "right").applyInArrow(
+    return meetings.groupBy("home", "left", "right").applyInArrow(
         traverse, "set_no long, root long, partners long"
     )
 
 
-def _forest(
-    sets: DataFrame, similarity: _Similarity, tree_shingles: int
-) -> tuple[DataFrame, DataFrame]:
-    """The ``tree`` of each set that may have a link, and each ``other`` tree that a tree meets."""
+def _stays(sets: DataFrame, similarity: _Similarity) -> DataFrame:
+    """Each set that may have a link, at its own ``home`` and at those of which it is a guest.
+
+    Of two similar sets with different homes, the one whose home is less busy visits the other.
+    """
     postings = sets.select("set_no", "size", F.explode("prefix").alias("shingle"))
     holders = postings.groupBy("shingle").count().where("count > 1")
-    shared = materialize(lookup_join(postings, holders, "shingle"))
-    homes = shared.groupBy("set_no", "size").agg(
-        F.count("*").alias("matches"),
-        F.xxhash64(F.max(F.struct("count", "shingle")), F.floor(F.log2("size"))).alias("home"),
-    )
-    homes = materialize(homes.where(F.col("matches") >= similarity.prefix_matches(F.col("size"))))
-
-    wanted_trees = F.ceil(F.sum(F.col("size") + _SET_WEIGHT) / tree_shingles)
-    extents = homes.groupBy("home").agg(
-        F.count("*").alias("sets"), F.least(wanted_trees, F.count("*")).alias("trees")
-    )
-    homes = lookup_join(homes, extents, "home").withColumn("home", F.struct("home", "trees"))
-    members = homes.select(
-        "set_no", _tree(F.col("home"), F.pmod(F.xxhash64("set_no"), "trees")).alias("tree")
-    )
-    neighbours = _neighbours(shared.join(homes.select("set_no", "home"), "set_no"), similarity)
-    pairs = neighbours.selectExpr("stack(2, a, b, b, a) AS (a, b)").unionByName(
-        extents.where("sets > 1").selectExpr("struct(home, trees) AS a", "struct(home, trees) AS b")
+    homes = lookup_join(postings, holders, "shingle").groupBy("set_no", "size").agg(
+        F.collect_list("shingle").alias("shared"),
+        F.max(F.struct("count", "shingle", F.floor(F.log2("size")).alias("band"))).alias("home"),
     )
-    # Spreading the trees of one side first keeps the pairs of a huge home out of a single task.
-    halves = pairs.select(F.explode(_trees(F.col("a"))).alias("tree"), "b").repartition("tree")
-    return members, halves.select("tree", F.explode(_trees(F.col("b"))).alias("other"))
+    needed = similarity.prefix_matches(F.col("size"))
+    homes = materialize(homes.where(F.size("shared") >= needed))
 
-
-def _neighbours(postings: DataFrame, similarity: _Similarity) -> DataFrame:
-    """The homes ``a`` and ``b`` whose sets of fitting sizes share enough of their prefixes."""
-    held = postings.groupBy("shingle", "home").agg(
+    shared = homes.withColumn("shingle", F.explode("shared"))
+    hosts = shared.groupBy("shingle", F.col("home").alias("host")).agg(
         F.min("size").alias("smallest"), F.max("size").alias("largest")
     )
-    larger_set = F.greatest("a.smallest", "b.smallest")
-    sizes_fit = similarity.least_overlap(larger_set) <= F.least("a.largest", "b.largest")
-    return (
-        held.alias("a")
-        .join(held.alias("b"), "shingle")
-        .where((F.col("a.home") < F.col("b.home")) & sizes_fit)
-        .groupBy(F.col("a.home").alias("a"), F.col("b.home").alias("b"))
-        .agg((F.count("*") >= similarity.prefix_matches(F.min(larger_set))).alias("enough"))
-        .where("enough")
+    least_overlap = similarity.least_overlap(F.greatest("size", "smallest"))
+    sizes_fit = least_overlap <= F.least("size", "largest")
+    matches = shared.join(hosts, "shingle").where((F.col("home") < F.col("host")) & sizes_fit)
+    guests = matches.groupBy("set_no", "size", "host").count().where(F.col("count") >= needed)
+    residents = homes.selectExpr("set_no", "size", "xxhash64(home) AS home", "true AS is_resident")
+    return residents.union(guests.selectExpr("set_no", "size", "xxhash64(host)", "false"))
+
+
+def _in_trees(stays: DataFrame, tree_shingles: int) -> DataFrame:
+    """Each stay with its ``tree``, one of its home's ``trees``. A set that is alone is left out."""
+    wanted = F.ceil(F.sum(F.col("size") + _SET_WEIGHT) / tree_shingles)
+    extents = stays.groupBy("home").agg(
+        F.count("*").alias("sets"), F.least(wanted, F.count("*")).alias("trees")
     )
-
-
-def _tree(home: Column, number: Column) -> Column:
-    return F.struct(home["home"].alias("home"), number.alias("number"))
-
-
-def _trees(home: Column) -> Column:
-    return F.transform(F.sequence(F.lit(0), home["trees"] - 1), lambda number: _tree(home, number))
+    placed = lookup_join(stays, extents.where("sets > 1"), "home")
+    return placed.withColumn("tree", F.pmod(F.xxhash64("set_no"), "trees"))
