@@ -32,9 +32,10 @@ def connected_components(memberships: DataFrame, member: str, group: str) -> Dat
     pairs = memberships.select(F.col(member).alias("child"), group).distinct()
     pairs = materialize(pairs)
     lowest = pairs.groupBy(group).agg(F.min("child").alias("parent"))
-    edges = _merged(lookup_join(pairs, lowest, group).select("child", "parent"))
+    tasks = pairs.count() // min_split_rows(pairs.sparkSession) + 1
+    edges = _merged(lookup_join(pairs, lowest, group).select("child", "parent"), tasks)
     while not _is_star_forest(edges):
-        edges = _merged(_small_star(materialize(_large_star(edges))))
+        edges = _merged(_small_star(materialize(_large_star(edges))), tasks)
     members = pairs.select("child").distinct().join(edges, "child", "left")
     return members.select(
         F.col("child").alias(member), F.coalesce("parent", "child").alias("component")
@@ -101,8 +102,9 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return nodes.where("is_child = 1 AND n > 1").isEmpty()
 
 
-def _merged(edges: DataFrame) -> DataFrame:
-    edges = edges.where("child != parent").distinct()
+def _merged(edges: DataFrame, tasks: int) -> DataFrame:
+    """A task merges more if it holds more, so only as many are used as the edges need."""
+    edges = edges.where("child != parent").distinct().coalesce(tasks)
     return materialize(edges.mapInPandas(_merge_within_task, edges.schema))
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from rateloom.operators.graph import connected_components, nearest_sources
 from rateloom.operators.similarity import similar_sets
-from rateloom.session import small_frame
+from rateloom.session import MIN_SPLIT_ROWS, small_frame
 from tests.comparing import rows_of
 
 
@@ -34,6 +34,7 @@ def distances(pairs: list[tuple], start: int) -> dict[int, int]:
 def test_components_follow_chains_that_no_task_sees_whole(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set(MIN_SPLIT_ROWS, "20")
     pairs, expected = memberships(chain=120), {}
     for member in sorted({member for member, _ in pairs}):
         if member not in expected:
