@@ -8,6 +8,8 @@ reach the mix with a size of 0. Of repeated rows, one passes the near-duplicate
 table gives an empty table, and further columns pass through unless they are named ``copy_no``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from rateloom.llm.line_templates import drop_recurring_lines
 from rateloom.llm.mixing import apply_mix
 from rateloom.llm.queries import read_table, standard_mix
 from rateloom.llm.toxicity import drop_toxic, fit_toxicity_model
-from rateloom.sources.scratch import materialize
+from rateloom.sources.scratch import materialize_result
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +68,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Each result is written and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), long_rows=True)
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir), long_rows=True)
     return docs
 
 
