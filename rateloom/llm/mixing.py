@@ -9,7 +9,6 @@ A large source flies in many cells at once. What they leave undecided flies agai
 each source lands just once and no task holds more than one cell.
 """
 
-import math
 from collections.abc import Sequence
 
 import numpy as np

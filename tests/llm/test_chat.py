@@ -43,7 +43,9 @@ def test_adjacent_turns_of_one_role_share_a_block(spark):
     assert runs_no_python(chats)
 
 
-@pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|a|>", "<b.>", "<c>", "<turn>")])
+@pytest.mark.parametrize(
+    "template", [ChatTemplate(), ChatTemplate("<|a|>", "<b.>", "<c>", "<turn>")]
+)
 def test_no_text_can_forge_a_turn(spark, template):
     draw, pieces = random.Random(0), (*PIECES, *template.control_strings)
     said = {

@@ -57,9 +57,8 @@ def test_odd_rows(spark):
         # Four shingles of five, which is exactly the threshold.
         (None, sentence(2, 8)),
     ]
-    found = find_benchmark_items(
-        with_clashing_columns(documents(spark, rows)), with_clashing_columns(benchmark(spark, items))
-    )
+    docs = with_clashing_columns(documents(spark, rows))
+    found = find_benchmark_items(docs, with_clashing_columns(benchmark(spark, items)))
     assert rows_of(found, "doc_id", "benchmark_items") == [
         (None, [(0.8, None)]), (1, []), (2, []), (3, [(1.0, 10)]), (3, [(1.0, 10)]), (4, []),
         (5, [(1.0, 5)]),

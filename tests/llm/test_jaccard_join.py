@@ -56,7 +56,8 @@ def families() -> list[str]:
 
 
 @pytest.mark.parametrize(
-    ("width", "threshold", "tree_shingles"), [(4, "0.85", 1 << 18), (5, "0.8", 3000), (2, "0.5", 900)]
+    ("width", "threshold", "tree_shingles"),
+    [(4, "0.85", 1 << 18), (5, "0.8", 3000), (2, "0.5", 900)],
 )
 def test_groups_and_links_are_those_of_all_pairs(at_scale, width, threshold, tree_shingles):
     texts = families()

@@ -65,7 +65,8 @@ def test_languages_that_tie_go_by_name(spark):
 
 def test_an_empty_table_teaches_nothing_and_gives_nothing(spark, labelled, model):
     ignorant = fit_language_model(labelled.limit(0))
-    assert by_id(identify_languages(corpus(spark, ["a"]), ignorant), "identified.nearest") == ["und"]
+    found = identify_languages(corpus(spark, ["a"]), ignorant)
+    assert by_id(found, "identified.nearest") == ["und"]
     assert identify_languages(corpus(spark, []), model).collect() == []
 
 

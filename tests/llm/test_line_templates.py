@@ -1,5 +1,7 @@
 """Removing recurring lines. All texts and names are made up."""
 
+from collections import Counter
+
 from rateloom.llm.line_templates import drop_recurring_lines
 from tests.comparing import rows_of
 from tests.llm.made_up import (
@@ -59,7 +61,7 @@ def test_odd_rows_pass_through(spark):
     result = drop_recurring_lines(with_clashing_columns(documents(spark, rows + odd)))
     expected = [(doc_id, text[5:], 5) for doc_id, text in rows + rows[4:]]
     expected += [(1, None, 0), (2, "", 1), (3, "end", 60_001)]
-    assert sorted(rows_of(result, "doc_id", "text", "n_lines"), key=str) == sorted(expected, key=str)
+    assert Counter(rows_of(result, "doc_id", "text", "n_lines")) == Counter(expected)
     assert keeps_clashing_columns(result)
 
 

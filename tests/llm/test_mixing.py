@@ -56,7 +56,7 @@ def test_what_a_full_source_cannot_give_goes_to_the_others(spark):
     weights = rotating_weights(docs, (3, 1, 2))
     assert dict(weights.collect()) == {"B": 3, "a": 1, "é": 2, None: 3}
     plan = plan_mix(docs, weights, budget=1.5, max_repeats=2)
-    assert dict(plan.select("source", "target").collect()) == {"B": 20, "a": 100, "é": 60, None: 120}
+    assert dict(rows_of(plan, "source", "target")) == {"B": 20, "a": 100, "é": 60, None: 120}
 
 
 def test_odd_rows(spark):

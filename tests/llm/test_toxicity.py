@@ -66,7 +66,7 @@ def predictions(spark, model, texts) -> list[bool]:
     st.lists(st.text("abéx", min_size=1, max_size=14)),
 )
 def test_the_automaton_agrees_with_the_edit_distance(terms, words):
-    words += [term.text[:2] + extra + term.text[3:-1] for term in terms for extra in ("", "x", "ab")]
+    words += [text[:2] + extra + text[3:-1] for text, _ in terms for extra in ("", "x", "ab")]
     codes, bounds = code_points(words)
     found, edits = FuzzyLexicon(terms).match(codes, bounds[:-1], bounds[1:] - 1)
     for word, *match in zip(words, edits, found, strict=True):
@@ -100,7 +100,9 @@ def test_quotation_is_told_from_abuse(spark, model):
 
 def test_odd_rows(spark, model):
     abuse = " ".join(INSULTS)
-    rows = [(1, None), (2, ""), (3, abuse), (3, abuse), (None, "fine"), (4, "word " * 90_000 + abuse)]
+    rows = [
+        (1, None), (2, ""), (3, abuse), (3, abuse), (None, "fine"), (4, "word " * 90_000 + abuse),
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     scored = score_toxicity(docs, model)
     clean, null, empty, first, second, long = (s for _, s in rows_of(scored, "doc_id", "toxicity"))
