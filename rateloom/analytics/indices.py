@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateloom.model.bundle import Bundle
-from rateloom.model.rates import lowest_rates, series_values, tin_prices
+from rateloom.model.rates import lowest_rates, monthly_values, tin_prices
 from rateloom.operators.counts import total
 from rateloom.operators.joins import fanout_join, lookup_join
 from rateloom.operators.ranking import median, sorted_groups
-from rateloom.schemas import SERVICE
+from rateloom.schemas import SERIES, SERVICE
 from rateloom.sources.scratch import materialize
 
 
@@ -53,7 +53,9 @@ def payer_pair_comparison(bundle: Bundle) -> DataFrame:
 
 def chained_price_index(bundle: Bundle) -> DataFrame:
     """Each payer's monthly price level, from 100, chained over the series priced in both months."""
-    steps = series_values(bundle).groupBy("payer", "month", "last_month").agg(
+    series = Window.partitionBy(*SERIES).orderBy("month")
+    last = {f"last_{name}": F.lag(name).over(series) for name in ("month", "rate")}
+    steps = monthly_values(bundle).withColumns(last).groupBy("payer", "month", "last_month").agg(
         F.count("*").alias("series"),
         F.expr("sum(ln(double(rate) / double(last_rate))) AS growth"),
     )

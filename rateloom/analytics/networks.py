@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateloom.functions.digests import set_digest
-from rateloom.model.bundle import Bundle
+from rateloom.model.bundle import Bundle, with_adjacent_months
 from rateloom.model.procedures import keep_listed_codes, listed_codes
 from rateloom.model.providers import located_providers
 from rateloom.operators.joins import fanout_join, lookup_join
@@ -68,7 +68,8 @@ def network_churn(bundle: Bundle) -> DataFrame:
     seen = F.lag("month").over(Window.partitionBy(*PLAN, "npi").orderBy("month"))
     members = _networks(bundle.of_plans(), *PLAN, "month").withColumn("last_seen", seen)
     stays = members.groupBy(*PLAN, "month", "last_seen").agg(F.count("*").alias("n"))
-    stays = bundle.published_months().join(stays, [*PLAN, "month"], "left").fillna(0, "n")
+    published = with_adjacent_months(bundle.published_months())
+    stays = published.join(stays, [*PLAN, "month"], "left").fillna(0, "n")
     months = stays.groupBy(*PLAN, "month").agg(
         F.expr("sum(n) AS provider_count"),
         F.expr("sum(if(last_seen = previous_month, 0, n)) AS joined_count"),

@@ -18,6 +18,8 @@ from rateloom.plans import (
     current_rates,
     dedupe,
     enrich,
+    export,
+    extend,
     finalize,
     history,
     housekeeping,
@@ -26,9 +28,12 @@ from rateloom.plans import (
     price_table,
     publish,
     refresh,
+    replay,
     split,
     steps,
     subsets,
+    triage,
+    typed_tables,
 )
 from rateloom.plans import queries as audits
 from rateloom.quality import keys, profiles
@@ -68,14 +73,20 @@ JOBS: tuple[Job, ...] = (
     combine.combine_rates,
     enrich.enrich_with_facilities,
     finalize.finalize_prices,
+    price_table.publish_single_csv,
     load.load_bundle,
+    replay.replay_quarantine,
     combine.query_dataset,
     combine.export_table,
     ingest.normalize_rate_documents,
+    extend.extend_bundle_from_documents,
+    triage.triage_download_folder,
     split.split_rate_documents,
+    export.export_rate_documents,
     subsets.filter_bundle_by_lists,
     subsets.select_facility_npis,
     profiles.infer_csv_types,
+    typed_tables.store_typed_tables,
     keys.quarantine_rejected_rows,
     publish.export_plan_datasets,
     publish.provider_price_documents,
@@ -129,6 +140,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     details = {}
     if parameter.annotation is bool:
         details["action"] = "store_true"
+    elif parameter.annotation is int:
+        details["type"] = int
     elif get_origin(parameter.annotation) is Sequence:
         details["nargs"] = "+"
     elif parameter.name == "name":

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def content_id(*columns: str) -> Column:
+def content_id(*columns: Column | str) -> Column:
     """128 bits of the SHA-256 of a row's values, in hexadecimal.
 
     The values are hashed as JSON, which tells ``("a", null)`` from ``(null, "a")``.

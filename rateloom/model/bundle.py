@@ -51,6 +51,14 @@ def attach(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     return lookup_join(rows, table.withColumnRenamed("id", key), key, how)
 
 
+def with_adjacent_months(published: DataFrame) -> DataFrame:
+    """Each distinct ``month`` of a plan, with its ``previous_month`` and ``next_month``."""
+    months = Window.partitionBy(*PLAN).orderBy("month")
+    return published.select(*PLAN, "month").distinct().withColumns(
+        {"previous_month": F.lag("month").over(months), "next_month": F.lead("month").over(months)}
+    )
+
+
 def has_dollar_type() -> Column:
     """The rate is meant as a price in dollars, not as a percentage or an amount per day."""
     return F.col("negotiated_type").isin(*DOLLAR_TYPES)
@@ -123,15 +131,8 @@ class Bundle:
         return replace(self, plan_files=latest.drop("payer", "month", "age"))
 
     def published_months(self) -> DataFrame:
-        """The months in which each plan has a file, with the one before and the one after."""
-        months = Window.partitionBy(*PLAN).orderBy("month")
-        published = self.of_plans().files().select(*PLAN, "month").distinct()
-        return published.withColumns(
-            {
-                "previous_month": F.lag("month").over(months),
-                "next_month": F.lead("month").over(months),
-            }
-        )
+        """The months in which each plan has a file."""
+        return self.of_plans().files().select(*PLAN, "month").distinct()
 
     def described_rates(self) -> DataFrame:
         """The rates whose code and terms are loaded, with the columns of both."""

@@ -1,6 +1,6 @@
 """Bundles at rest: as a dataset of stored tables, or as the seven CSV files."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -66,6 +66,12 @@ class Dataset:
         """The stored table of the rows that were refused for the table of that name."""
         return StoredTable(self.spark, files.join(self.path, _QUARANTINE, name))
 
+    def quarantine_documents(self, unreadable: DataFrame, tag: str = "") -> None:
+        """Add the unreadable documents that the quarantine does not hold yet."""
+        held = self.quarantine("documents")
+        held.append(unreadable.subtract(held.read()) if held.exists() else unreadable, tag)
+        held.compact()
+
     def next_delivery(self) -> int:
         """The number of the next load. It advances only when a load has been recorded."""
         return len(self.table(_LOADS).tags()) + 1
@@ -75,14 +81,17 @@ class Dataset:
         added = report.select(F.lit(delivery).alias("delivery"), "table_name", "rows_added")
         self.table(_LOADS).append(added.coalesce(1), tag=f"delivery-{delivery}")
 
-    def insert_absent(
+    def stage_absent(
         self, table: BundleTable, rows: DataFrame, key: Sequence[str], delivery: int, tag: str
-    ) -> None:
-        """Append the rows whose ``key`` is not stored yet, or all rows if there is no key."""
+    ) -> Callable[[], None]:
+        """Write the rows whose ``key`` is not stored yet, or all rows if there is no key.
+
+        They become part of the table when the returned function is called.
+        """
         stored = self.table(table.name)
         if key:
             rows = rows.join(stored.read(), list(key), "left_anti")
-        stored.append(rows.withColumn("delivery", F.lit(delivery)), tag)
+        return stored.stage_append(rows.withColumn("delivery", F.lit(delivery)), tag)
 
     def bundle(self) -> Bundle:
         """The seven tables as they are stored now."""

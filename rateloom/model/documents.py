@@ -1,11 +1,16 @@
 """Published JSON rate documents, parsed once and flattened level by level."""
 
+import uuid
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
+from rateloom.functions.binding import bind
 from rateloom.functions.digests import content_id
 from rateloom.functions.text import to_json_list
 from rateloom.functions.values import present, to_day, to_npis, to_number
@@ -48,23 +53,29 @@ _NEXT_FRACTION = (
     r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?[0-9]++(?![.eE]))*+)'
     r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
 )
+# From the previous match, over the names of fields, to the next string that is a value.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}(?=\s*+:))*+){_STRING}'
+# No body can know this, and so none can pass for a part of the frame that is put around it.
+_FRAME_KEY = f"frame_{uuid.uuid4().hex}"
 
 
 def parse_body(body: str) -> Column:
-    """The body as a struct, or null unless it is one complete JSON object that fits the nesting."""
-    # Spark would pass fractions through a double, turning 1.10 into 1.1; in quotes they survive.
-    quoted_fractions = F.regexp_replace(body, _NEXT_FRACTION, '$1"$2"')
-    # Spark stops reading after the first value, so a frame around it exposes any text left over.
-    framed = F.concat(F.lit('{"values":['), quoted_fractions, F.lit('],"complete":true}'))
-    frame_type = f"struct<values: array<{DOCUMENT_TYPE}>, complete: boolean, misfit: string>"
-    parsed = F.array(F.from_json(framed, frame_type, _STRICT_JSON))
+    """The body as a struct, or null unless it is one complete JSON object that fits the nesting.
 
-    def document(frame: Column) -> Column:
-        fits = frame["complete"] & frame["misfit"].isNull() & (F.size(frame["values"]) == 1)
-        return F.when(fits, F.get(frame["values"], 0))
+    Of fields with the same name in one object, the last counts.
+    """
+    nesting = DataType.fromDDL(DOCUMENT_TYPE)
 
-    # The lambda binds the frame, so that the text is parsed once however often the frame is used.
-    return F.get(F.transform(parsed, document), 0)
+    def checked(document: Column) -> Column:
+        # Spark takes a list or object at a leaf for its text. In the rare document that has such a
+        # text, a second look with all strings emptied shows whether it really is a string.
+        without_strings = _parse_whole(F.regexp_replace(body, _NEXT_STRING_VALUE, '$1""'))
+        is_misfit = bind(without_strings, lambda emptied: _has_bracketed_leaf(emptied, nesting))
+        return F.when(_has_bracketed_leaf(document, nesting) & is_misfit, None).otherwise(document)
+
+    # Spark would pass fractions through a double, turning 1.10 into 1.1; in quotes they survive.
+    return bind(_parse_whole(F.regexp_replace(body, _NEXT_FRACTION, '$1"$2"')), checked)
 
 
 def spread_downloads(downloads: DataFrame) -> DataFrame:
@@ -90,18 +101,28 @@ class Documents:
         """Parse the ``body`` of rows with a ``doc_id``; other columns describe the download."""
         if "items_before" not in downloads.columns:
             downloads = spread_downloads(downloads).withColumn("items_before", F.lit(0))
-        may_be_cut = "entries_before" in downloads.columns
-        if not may_be_cut:
-            downloads = downloads.withColumn("entries_before", F.lit(None).cast("int"))
-        parsed = downloads.withColumn("content", parse_body("body")).drop("body")
-        pieces = materialize(parsed, long_rows=True)
-        return cls(pieces, may_be_cut and pieces.where("entries_before IS NOT NULL").count() > 0)
+        parsed = downloads.withColumn("content", parse_body("body"))
+        if "entries_before" not in downloads.columns:
+            whole = parsed.drop("body").withColumn("entries_before", F.lit(None).cast("int"))
+            return cls(materialize(whole, long_rows=True), has_cut_items=False)
+
+        is_broken = F.isnull("content") & F.isnull(_parse_whole(F.col("body")))
+        pieces = materialize(parsed.withColumn("is_broken", is_broken).drop("body"), long_rows=True)
+        cut_items, repeats = pieces.selectExpr(
+            "count(entries_before)", "count_if(field.repeat > 0 OR item_field.repeat > 0)"
+        ).first()
+        if repeats:
+            pieces = _last_occurrences(pieces, "field", "doc_id")
+            pieces = _last_occurrences(pieces, "item_field", "doc_id", "items_before")
+        return cls(materialize(pieces, long_rows=True), has_cut_items=cut_items > 0)
 
     def headers(self) -> DataFrame:
         """One row per document: its download, whether it is ``readable``, and its header."""
-        download = [c for c in self.pieces.columns if c not in (*Piece._fields, "content")]
+        download = self.pieces.drop(*Piece._fields, "facts", "content", "is_broken").columns
         readable = "bool_and(content IS NOT NULL)"
         fields = [F.expr(f"if({readable}, max(content.{n}), NULL) AS {n}") for n in HEADER_FIELDS]
+        if "facts" in self.pieces.columns:
+            fields.append(F.max("facts").alias("facts"))
         merged = self.pieces.groupBy(download).agg(F.expr(f"{readable} AS readable"), *fields)
         return normalize_missing(merged).withColumns(
             {"last_updated_on": to_day("last_updated_on"), "payer": F.col("reporting_entity_name")}
@@ -166,7 +187,7 @@ class Documents:
         Ids are resolved by a join, which spreads even one huge document over all tasks. Only the
         key travels with a quote; ``groups()`` has the NPIs.
         """
-        inline = _keyed_groups(prices.select("doc_id", *columns, "provider_groups")).drop("group")
+        inline = prices.select("doc_id", *columns, F.explode("group_keys").alias("group_key"))
         named = with_group_ids(prices.select("doc_id", *columns, "provider_references"))
         defined = _keyed_groups(self.definitions()).drop("group").distinct()
         referenced = fanout_join(named, defined, ["doc_id", "group_id"])
@@ -178,7 +199,7 @@ class Documents:
         Unlike ``quotes``, this does not multiply a price by its groups.
         """
         has_groups = "exists(provider_groups, listed -> listed IS NOT NULL)"
-        inline = prices.where(has_groups).select("doc_id", *columns)
+        inline = prices.where("size(group_keys) > 0").select("doc_id", *columns)
         named = with_group_ids(prices.select("doc_id", *columns, "provider_references"))
         defined = self.definitions().where(has_groups).select("doc_id", "group_id").distinct()
         referenced = lookup_join(named, defined, ["doc_id", "group_id"])
@@ -203,10 +224,15 @@ def entries_of(items: DataFrame) -> DataFrame:
 
 
 def prices_of(items: DataFrame) -> DataFrame:
-    """The items' prices, typed, with the groups and ``provider_references`` they hold for."""
-    listed = entries_of(items).withColumn("price", F.explode("negotiated_prices"))
+    """The items' prices, typed, with the ``group_keys`` and ``provider_references`` they hold for.
+
+    An entry's groups are keyed once, so their NPIs are not copied to each of its prices.
+    """
+    groups = F.filter("provider_groups", lambda group: group.isNotNull())
+    keyed = entries_of(items).withColumn("group_keys", F.transform(groups, _group_key))
+    listed = keyed.withColumn("price", F.explode("negotiated_prices"))
     prices = listed.where("price IS NOT NULL").select(
-        "doc_id", *CODE_FIELDS, "provider_groups", "provider_references", "price.*"
+        "doc_id", *CODE_FIELDS, "group_keys", "provider_references", "price.*"
     )
     typed = {
         "negotiated_rate": to_number("negotiated_rate"),
@@ -225,4 +251,38 @@ def with_group_ids(rows: DataFrame) -> DataFrame:
 
 def _keyed_groups(rows: DataFrame) -> DataFrame:
     groups = rows.withColumn("group", F.explode("provider_groups")).where("group IS NOT NULL")
-    return groups.withColumn("group_key", content_id("group")).drop("provider_groups")
+    return groups.withColumn("group_key", _group_key(F.col("group"))).drop("provider_groups")
+
+
+def _group_key(group: Column) -> Column:
+    return content_id(group.alias("group"))
+
+
+def _parse_whole(text: Column) -> Column:
+    """Spark stops after the first value, so a frame around it exposes any text left over."""
+    closing = f',{{"version":"{_FRAME_KEY}"}}]}}'
+    framed = F.concat(F.lit(f'{{"{_FRAME_KEY}":['), text, F.lit(closing))
+
+    def document(frame: Column) -> Column:
+        is_complete = F.get(frame[_FRAME_KEY], 1)["version"] == _FRAME_KEY
+        return F.when(is_complete & frame["misfit"].isNull(), F.get(frame[_FRAME_KEY], 0))
+
+    frame_type = f"struct<{_FRAME_KEY}: array<{DOCUMENT_TYPE}>, misfit: string>"
+    return bind(F.from_json(framed, frame_type, _STRICT_JSON), document)
+
+
+def _has_bracketed_leaf(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, ArrayType):
+        return F.exists(value, lambda element: _has_bracketed_leaf(element, kind.elementType))
+    if isinstance(kind, StructType):
+        return reduce(or_, (_has_bracketed_leaf(value[f.name], f.dataType) for f in kind))
+    return value.substr(1, 1).isin("[", "{")
+
+
+def _last_occurrences(pieces: DataFrame, field: str, *within: str) -> DataFrame:
+    """Drop the pieces of a field that comes again. Broken ones stay, to spoil their document."""
+    key = [*within, "field_name"]
+    named = pieces.withColumn("field_name", F.col(f"{field}.name"))
+    last = named.groupBy(key).agg(F.max(f"{field}.repeat").alias("last")).where("last > 0")
+    is_replaced = F.expr(f"last IS NOT NULL AND {field}.repeat < last AND NOT is_broken")
+    return lookup_join(named, last, key, "left").where(~is_replaced).select(pieces.columns)

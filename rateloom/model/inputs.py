@@ -4,12 +4,14 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rateloom.model.bundle import Bundle
 from rateloom.model.documents import Documents
 from rateloom.model.prices import Prices
-from rateloom.operators.columns import cast_columns, normalize_missing
+from rateloom.operators.columns import cast_columns, normalize_missing, require_columns
 from rateloom.schemas import (
+    APPLICATION_SPELLING,
     BUNDLE_TABLES,
     DOWNLOAD_SCHEMA,
     IDENTIFIER_COLUMNS,
@@ -19,10 +21,18 @@ from rateloom.schemas import (
     TAXONOMY_COLUMNS,
     BundleTable,
 )
+from rateloom.session import run_together
 from rateloom.sources import files
-from rateloom.sources.csv_files import read_by_header, read_by_position, read_header, write_csv
+from rateloom.sources.csv_files import (
+    list_csv_files,
+    read_by_header,
+    read_by_position,
+    read_header,
+    write_csv,
+)
 from rateloom.sources.document_files import (
     has_document_lines,
+    manifest_entries,
     read_document_files,
     read_document_lines,
 )
@@ -32,13 +42,8 @@ _KNOWN_COLUMNS = {
     *PRICE_COLUMNS, *LOOKUP_COLUMNS, *TAXONOMY_COLUMNS, *OMITTED_IDENTIFIER_COLUMNS,
     "billing_code_type",
 }
-_REGISTRY_SPELLING = {
-    "facility_npi": "NPI",
-    "combined_taxonomy_codes": "Combined_taxonomy_codes",
-    **{
-        name: re.sub(r"_(?!\d)", " ", name).title()
-        for name in (*TAXONOMY_COLUMNS, *IDENTIFIER_COLUMNS)
-    },
+_REGISTRY_SPELLING = APPLICATION_SPELLING | {
+    name: re.sub(r"_(?!\d)", " ", name).title() for name in (*TAXONOMY_COLUMNS, *IDENTIFIER_COLUMNS)
 }
 _PRICE_TYPES = {"negotiated_rate": "number", "last_updated_on": "date"}
 
@@ -74,6 +79,30 @@ def read_side_file(spark: SparkSession, path: str, *, numbered: bool = True) ->
     return read_by_position(spark, path, names, numbered=numbered)
 
 
+def read_csv_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Every CSV file of a folder, bound by its own header, as text, under its table's name."""
+    names = {table.filename: table.name for table in BUNDLE_TABLES}
+
+    def read(entry: files.Entry) -> tuple[str, DataFrame]:
+        name = names.get(entry.name, entry.name.removesuffix(".csv"))
+        return name, read_by_header(spark, entry.path)
+
+    if not (found := list_csv_files(spark, folder, part_folders=True)):
+        raise FileNotFoundError(f"no CSV files in {folder}")
+    return dict(run_together(spark, read, found))
+
+
+def listed_downloads(manifest: DataFrame) -> DataFrame:
+    """The typed lines of a manifest, with ``file``, ``doc_id``, ``url`` and ``fetched_at``."""
+    require_columns(manifest, ["doc_id", "fetched_at"], "the manifest")
+    typed = {
+        "doc_id": F.col("doc_id").cast("bigint"),
+        "url": F.coalesce("url", F.lit("")),
+        "fetched_at": F.col("fetched_at").cast("timestamp_ntz"),
+    }
+    return manifest_entries(manifest).withColumns(typed)
+
+
 def write_price_file(
     rows: DataFrame, path: str, *, single_file: bool = False, registry_header: bool = False
 ) -> None:
@@ -96,15 +125,18 @@ def read_price_file(spark: SparkSession, path: str) -> DataFrame:
     return cast_columns(rows, {name: kind for name, kind in types.items() if name in rows.columns})
 
 
-def read_documents(spark: SparkSession, folder: str, manifest: str | None = None) -> Documents:
+def read_documents(
+    spark: SparkSession, folder: str, manifest: str | None = None, *, listed_only: bool = False
+) -> Documents:
     """A folder of plain or gzipped JSON files, or of documents that have been split into lines.
 
-    ``manifest`` is a CSV of ``file`` and ``url``. Split documents carry their own urls.
+    ``manifest`` is a CSV of ``file`` or ``path``, and ``url``. With ``listed_only``, just the files
+    that it names are read. Split documents carry their own urls.
     """
     if has_document_lines(spark, folder):
         return Documents.parse(read_document_lines(spark, folder))
     origins = read_by_header(spark, manifest) if manifest else None
-    return Documents.parse(read_document_files(spark, folder, origins))
+    return Documents.parse(read_document_files(spark, folder, origins, listed_only=listed_only))
 
 
 @dataclass(frozen=True)
@@ -158,4 +190,4 @@ class Inputs:
 
     def final_prices(self) -> Prices:
         """The bundle's prices as the application takes them."""
-        return self.prices().enriched(self.facilities()).finalized(self.lookup())
+        return Prices.final(self.bundle(), self.facilities(), self.lookup())

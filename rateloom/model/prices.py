@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rateloom.functions.digests import content_id, set_digest
 from rateloom.functions.text import concat_non_null
 from rateloom.model.bundle import Bundle, attach
-from rateloom.model.procedures import with_procedure_name
+from rateloom.model.procedures import keep_named, with_procedure_name
 from rateloom.model.providers import registry_records, with_npi
 from rateloom.operators.columns import (
     drop_if_present,
@@ -97,6 +97,15 @@ class Prices:
         cohorts = provider_cohorts(bundle)
         return cls.from_line_keys(line_keys(bundle, cohorts), bundle, cohorts)
 
+    @classmethod
+    def final(cls, bundle: Bundle, facilities: DataFrame, lookup: DataFrame) -> Self:
+        """The prices enriched and finalized. What that would drop never meets the links."""
+        wanted = bundle.with_tables(
+            billing_codes=keep_named(bundle.billing_codes, lookup).drop("procedure_name"),
+            rate_metadata=keep_unmodified(bundle.rate_metadata),
+        )
+        return cls.from_bundle(wanted).enriched(facilities).finalized(lookup)
+
     @classmethod
     def from_line_keys(cls, keys: DataFrame, bundle: Bundle, cohorts: DataFrame) -> Self:
         """The prices of some of a bundle's ``line_keys``."""

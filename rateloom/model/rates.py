@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rateloom.model.bundle import Bundle
+from rateloom.model.bundle import Bundle, with_adjacent_months
 from rateloom.operators.joins import fanout_join, lookup_join
 from rateloom.operators.ranking import around_quantile, median, sorted_groups
 from rateloom.schemas import PLAN, SERIES, SERVICE
@@ -63,32 +63,24 @@ def provider_rates(offers: DataFrame, providers: DataFrame, *by: str) -> DataFra
     return lowest_rates(fanned_out, *described, *by)
 
 
-def series_values(bundle: Bundle) -> DataFrame:
-    """The lowest base ``rate`` of each plan, TIN and service in each ``month``.
-
-    ``last_month`` and ``last_rate`` are those of the series' latest earlier value, and
-    ``later_month`` and ``later_rate`` those of its next one. A series has one row per month.
-    """
-    values = lowest_rates(bundle.of_plans().base_offers(repeats=True), *PLAN, "tin_id", "month")
-    months = Window.partitionBy(*SERIES).orderBy("month")
-    return values.withColumns(
-        {
-            "last_month": F.lag("month").over(months),
-            "last_rate": F.lag("rate").over(months),
-            "later_month": F.lead("month").over(months),
-            "later_rate": F.lead("rate").over(months),
-        }
-    )
+def monthly_values(bundle: Bundle) -> DataFrame:
+    """The lowest base ``rate`` of each plan, TIN and service in each ``month``."""
+    return lowest_rates(bundle.of_plans().base_offers(repeats=True), *PLAN, "tin_id", "month")
 
 
-def published_values(bundle: Bundle) -> DataFrame:
-    """Each series value beside its plan's previous and next published month.
+def published_values(values: DataFrame, months: DataFrame) -> DataFrame:
+    """``monthly_values`` beside the previous and the next of their plan's published ``months``.
 
     ``previous_rate`` and ``next_rate`` are the series' values in those months, or null.
     """
-    values = lookup_join(series_values(bundle), bundle.published_months(), [*PLAN, "month"])
-    return values.selectExpr(
-        *SERIES, "month", "rate", "previous_month", "next_month",
-        "if(last_month = previous_month, last_rate, NULL) AS previous_rate",
-        "if(later_month = next_month, later_rate, NULL) AS next_rate",
+    series = Window.partitionBy(*SERIES).orderBy("month")
+
+    def rate_in(month: str, step) -> Column:
+        return F.when(step("month").over(series) == F.col(month), step("rate").over(series))
+
+    return lookup_join(values, with_adjacent_months(months), [*PLAN, "month"]).withColumns(
+        {
+            "previous_rate": rate_in("previous_month", F.lag),
+            "next_rate": rate_in("next_month", F.lead),
+        }
     )

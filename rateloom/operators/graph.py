@@ -4,7 +4,6 @@ No operator here pairs the members of a group with each other, so a group may be
 Every loop runs until its result is complete.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import batched
 
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rateloom.operators.columns import union_all
 from rateloom.operators.joins import lookup_join
-from rateloom.session import cores, min_split_rows
+from rateloom.session import min_split_rows
 from rateloom.sources.scratch import materialize
 
 # Arrow batches whose edges a task merges at once: a million edges at Spark's default batch size.
@@ -47,26 +46,23 @@ def nearest_sources(
 ) -> DataFrame:
     """Each member that a source reaches, with its fewest ``hops`` and the lowest such ``source``.
 
-    The graph is first taken apart into its components. Those small enough for one task are
-    searched there in one go, however deep they are. Larger ones take one pass per hop.
+    All sources spread out together, one pass per hop. A pass drops the groups that it has used, so
+    the passes shrink as the search goes on.
     """
-    pairs = materialize(memberships.select(member, group).toDF("member", "group").distinct())
-    sources = sources.select(F.col(member).alias("member")).distinct()
-    pairs = lookup_join(pairs, connected_components(pairs, "member", "group"), "member")
-    pairs = lookup_join(pairs, sources.withColumn("is_source", F.lit(True)), "member", "left")
-    pairs = materialize(pairs.fillna({"is_source": False}))
-
-    limit = min_split_rows(pairs.sparkSession)
-    large = pairs.groupBy("component").count().where(F.col("count") > limit)
-    bins = max(pairs.count() // limit, cores(pairs.sparkSession))
-    start = sources.select("member", F.lit(0).alias("hops"), F.col("member").alias("source"))
-    within_tasks = (
-        lookup_join(pairs, large, "component", "left_anti")
-        .groupBy(F.pmod(F.xxhash64("component"), F.lit(bins)))
-        .applyInPandas(_search_within_task, start.schema)
-    )
-    by_passes = _search_by_passes(lookup_join(pairs, large, "component", "left_semi"))
-    return union_all([start, within_tasks, *by_passes]).withColumnRenamed("member", member)
+    pairs = memberships.select(member, group).toDF("member", "group").dropna().distinct()
+    start = sources.select(F.col(member).alias("member")).distinct()
+    levels = [materialize(start.selectExpr("member", "0 AS hops", "member AS source"))]
+    while not levels[-1].isEmpty():
+        touched = lookup_join(pairs, levels[-1], "member").groupBy("group")
+        nearest = touched.agg(F.min("source").alias("source"))
+        marked = materialize(lookup_join(pairs, nearest, "group", "left"))
+        pairs = marked.where("source IS NULL").drop("source")
+        reached = marked.where("source IS NOT NULL").groupBy("member").agg(
+            F.lit(len(levels)).alias("hops"), F.min("source").alias("source")
+        )
+        # The groups of all earlier levels are gone, so only the last level can be reached again.
+        levels.append(materialize(reached.join(levels[-1], "member", "left_anti")))
+    return union_all(levels).withColumnRenamed("member", member)
 
 
 def lowest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
@@ -116,35 +112,3 @@ def _merge_within_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
         root = lowest_connected(*np.split(ends, 2), len(nodes))
         moved = root != np.arange(len(nodes))
         yield pd.DataFrame({"child": nodes[moved], "parent": nodes[root[moved]]})
-
-
-def _search_within_task(pairs: pd.DataFrame) -> pd.DataFrame:
-    groups_of, members_of = defaultdict(list), defaultdict(list)
-    for member, group in zip(pairs["member"], pairs["group"], strict=True):
-        groups_of[member].append(group)
-        members_of[group].append(member)
-    seen = set(pairs["member"][pairs["is_source"]])
-    # The queue stays ordered by hops, then source, so the first visit is the best one.
-    queue = [(source, 0, source) for source in sorted(seen)]
-    for member, hops, source in queue:
-        for group in groups_of[member]:
-            reached = [other for other in members_of.pop(group, ()) if other not in seen]
-            seen.update(reached)
-            queue.extend((other, hops + 1, source) for other in reached)
-    return pd.DataFrame([row for row in queue if row[1]], columns=["member", "hops", "source"])
-
-
-def _search_by_passes(pairs: DataFrame) -> list[DataFrame]:
-    """The members at one hop, at two hops and so on."""
-    pairs = materialize(pairs)
-    levels = [pairs.where("is_source").selectExpr("member", "0 AS hops", "member AS source")]
-    levels[0] = levels[0].distinct()
-    while not levels[-1].isEmpty():
-        touched = lookup_join(pairs, levels[-1], "member").groupBy("group")
-        nearest = touched.agg(F.min("source").alias("source"))
-        reached = lookup_join(pairs, nearest, "group").groupBy("member").agg(
-            F.lit(len(levels)).alias("hops"), F.min("source").alias("source")
-        )
-        # A neighbour of the last level that was seen before lies in one of the last two levels.
-        levels.append(materialize(reached.join(union_all(levels[-2:]), "member", "left_anti")))
-    return levels[1:]

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from rateloom.operators.columns import as_list, quoted
 from rateloom.operators.sizes import measure, with_true_estimate
@@ -28,9 +29,10 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner"
     Spark broadcasts ``lookup`` if its size allows. Otherwise adaptive execution splits the
     partitions of hot keys, but it does so only when neither the lookup's own grouping nor a later
     one shares the join's shuffle. Joining on the key's hash as well as the key ensures that.
-    The key columns must have the same types on both sides.
+    Numeric keys of unlike types are widened to a common one, and other unlike types are refused.
     """
     keys = as_list(on)
+    rows, lookup = _with_like_keys(rows, lookup, keys)
     return _hashed(rows, keys).join(_hashed(lookup, keys), ["_hash", *keys], how).drop("_hash")
 
 
@@ -60,7 +62,9 @@ def salted_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner")
     first. A key with more than one task's share is salted: its larger side is divided among lanes,
     and its smaller side is copied to each lane.
     """
-    keys, right = as_list(on), materialize(right)
+    keys = as_list(on)
+    left, right = _with_like_keys(left, right, keys)
+    right = materialize(right)
     partners = materialize(right.groupBy(keys).agg(F.count("*").alias("_right")))
     if (partners.agg(F.max("_right")).first()[0] or 0) <= _FEW_PARTNERS:
         return _join(_hashed(left, keys), _hashed(right, keys), ["_hash", *keys], how).drop("_hash")
@@ -74,6 +78,20 @@ def salted_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner")
     return joined.where("_met OR NOT _divided <=> 'right'").drop("_lane", "_divided", "_met")
 
 
+def _with_like_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> list[DataFrame]:
+    """Equal values of different types have different hashes."""
+    sides = [left, right]
+    for key in keys:
+        kinds = [side.schema[key].dataType for side in sides]
+        if kinds[0].simpleString() == kinds[1].simpleString():
+            continue
+        if not all(isinstance(kind, NumericType) for kind in kinds):
+            raise TypeError(f"the key {key} is {' and '.join(k.simpleString() for k in kinds)}")
+        common = left.select(quoted(key)).union(right.select(quoted(key))).schema[0].dataType
+        sides = [side.withColumn(key, F.col(quoted(key)).cast(common)) for side in sides]
+    return sides
+
+
 def _hashed(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.selectExpr("*", f"xxhash64({', '.join(map(quoted, keys))}) AS _hash")
 

@@ -9,8 +9,10 @@ from rateloom.plans.load import load_bundle
 from rateloom.session import announce
 from rateloom.sources import files
 from rateloom.sources.csv_files import write_csv
+from rateloom.sources.scratch import releases_scratch
 
 
+@releases_scratch
 def combine_rates(
     spark: SparkSession,
     folder: str,

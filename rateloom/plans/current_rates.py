@@ -9,7 +9,7 @@ from rateloom.model.inputs import Inputs
 from rateloom.operators.joins import lookup_join
 from rateloom.schemas import PLAN
 from rateloom.session import announce, at_once, run_together, small_frame
-from rateloom.sources.scratch import materialize
+from rateloom.sources.scratch import materialize, releases_scratch
 
 CURRENT_RATES, CURRENT_PLANS = "current_rates", "current_plans"
 
@@ -19,6 +19,7 @@ _VALUES = ("billing_code", "negotiated_rate", "last_updated_on")
 _REPORT = "month date, inserted bigint, updated bigint, deleted bigint"
 
 
+@releases_scratch
 def upsert_current_rates(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
     """Merge a bundle's publications into the dataset's ``current_rates``, a month at a time.
 

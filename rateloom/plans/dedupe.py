@@ -3,33 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateloom.operators.columns import normalize_missing
+from rateloom.functions.values import MISSING_TOKENS_SQL
+from rateloom.operators.columns import cast_columns, normalize_missing
 from rateloom.operators.counts import total
 from rateloom.operators.dedupe import first_occurrences
+from rateloom.quality.profiles import safe_types
 from rateloom.schemas import LINE_NO
 from rateloom.session import announce, run_together, small_frame
 from rateloom.sources import files
-from rateloom.sources.csv_files import list_csv_files, read_by_position, read_header, write_new_csv
-from rateloom.sources.scratch import materialize
+from rateloom.sources.csv_files import list_csv_files, read_by_position, read_header, write_csv
+from rateloom.sources.scratch import materialize, releases_scratch
 
 _REPORT = "filename string, rows_before bigint, rows_after bigint, duplicates_removed bigint"
 
 
-def dedupe_folder(spark: SparkSession, folder: str) -> DataFrame:
+def dedupe_folder(
+    spark: SparkSession, folder: str, *, part_folders: bool = False, infer_types: bool = False
+) -> DataFrame:
     """Replace each CSV file in a folder by its first occurrences, and report the rows removed.
 
-    Rows are equal if all their fields are: missing equals missing, other text is literal. Header
-    and row order stay, and missing values become empty fields. A file is swapped only when its
-    replacement is complete, and the original is kept in a ``_replaced-<time>`` subfolder.
+    Rows are equal if all their fields are: missing equals missing, other text is literal. With
+    ``infer_types``, columns of numbers or booleans count by value instead. Header and row order
+    stay, and missing values become empty fields. A file is swapped only if something changes and
+    its replacement is complete, and the original is kept in a ``_replaced-<time>`` subfolder.
+
+    Subfolders are left alone, unless ``part_folders`` admits those that Spark wrote as ``*.csv``. A
+    file whose name begins with a dot or an underscore cannot be read, and is reported without
+    counts.
     """
     files.restore_interrupted(spark, folder)
 
     def dedupe(entry: files.Entry) -> tuple:
-        before, after = _dedupe_file(spark, entry)
+        if entry.is_hidden:
+            return entry.name, None, None, None
+        before, after = _dedupe_file(spark, entry, infer_types)
         return entry.name, before, after, before - after
 
-    counts = run_together(spark, dedupe, list_csv_files(spark, folder))
-    return announce("dedupe", small_frame(spark, counts, _REPORT))
+    found = list_csv_files(spark, folder, part_folders=part_folders, hidden=True)
+    return announce("dedupe", small_frame(spark, run_together(spark, dedupe, found), _REPORT))
 
 
 def duplicate_counts(distinct_rows: DataFrame) -> DataFrame:
@@ -37,15 +48,19 @@ def duplicate_counts(distinct_rows: DataFrame) -> DataFrame:
     return distinct_rows.agg(total("copies").alias("rows_before"), F.count("*").alias("rows_after"))
 
 
-def _dedupe_file(spark: SparkSession, entry: files.Entry) -> tuple[int, int]:
+@releases_scratch
+def _dedupe_file(spark: SparkSession, entry: files.Entry, infer_types: bool) -> tuple[int, int]:
     header = read_header(spark, entry.path)
     if not header:
         return 0, 0
     # Fields go by position, since a header may repeat a name or leave one out.
     fields = [f"field_{place}" for place in range(len(header))]
-    rows = normalize_missing(read_by_position(spark, entry.path, fields, numbered=True))
-    kept = materialize(first_occurrences(rows))
-    with files.publishing(spark, entry.path) as staged:
+    given = read_by_position(spark, entry.path, fields, numbered=True)
+    types = safe_types(given) if infer_types else {}
+    kept = materialize(first_occurrences(cast_columns(normalize_missing(given), types)))
+    before, after = duplicate_counts(kept).first()
+    spells_out_missing = " OR ".join(f"{name} IN ({MISSING_TOKENS_SQL})" for name in fields)
+    if after < before or types or not given.where(spells_out_missing).isEmpty():
         in_order = kept.orderBy(LINE_NO).select(fields)
-        write_new_csv(in_order, staged, header=header, single_file=not entry.is_folder)
-    return tuple(duplicate_counts(kept).first())
+        write_csv(in_order, entry.path, header=header, single_file=not entry.is_folder)
+    return before, after

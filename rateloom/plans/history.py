@@ -1,35 +1,39 @@
 """What each plan paid each TIN for each service over time."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rateloom.functions.digests import set_digest
 from rateloom.model.bundle import Bundle
 from rateloom.model.inputs import Inputs, read_side_file
-from rateloom.model.rates import published_values, series_values
+from rateloom.model.rates import lowest_rates, monthly_values, published_values
 from rateloom.operators.columns import cast_columns, normalize_missing, quoted, require_columns
 from rateloom.operators.counts import row_counts
 from rateloom.operators.joins import lookup_join
 from rateloom.schemas import PLAN, SERIES
 from rateloom.session import announce
+from rateloom.sources import files
 from rateloom.sources.csv_files import write_csv
-from rateloom.sources.scratch import materialize
+from rateloom.sources.scratch import materialize, releases_scratch
 from rateloom.sources.stored import StoredTable
 
+_PERIOD = (*SERIES, "valid_from", "valid_to", "rate")
+
 
+@releases_scratch
 def rate_history(
     spark: SparkSession, folder: str, table: str, *, rebuild: bool = False
 ) -> DataFrame:
-    """Build a stored table of validity periods, or add the months that are newer than it.
+    """Build a stored table of validity periods, or merge a bundle's publications into it.
 
-    Months that the table already covers are not looked at again, unless ``rebuild`` is set.
+    The result is that of one run over all the bundles given so far, or with ``rebuild`` this one.
     """
     stored = StoredTable(spark, table)
     update_history(Inputs(spark, folder).bundle(), stored, rebuild=rebuild)
     return announce("history", row_counts({"periods": stored.read()}))
 
 
+@releases_scratch
 def look_up_rates(spark: SparkSession, table: str, request_file: str, output: str) -> DataFrame:
     """Add the rate then in force to each row of a CSV file of plan, TIN, service and ``day``.
 
@@ -44,20 +48,39 @@ def look_up_rates(spark: SparkSession, table: str, request_file: str, output: st
 
 
 def update_history(bundle: Bundle, table: StoredTable, *, rebuild: bool = False) -> None:
-    """Bring the table up to the bundle's newest month.
+    """Merge a bundle's publications into the table, whatever their months and order of arrival.
 
-    Each write is tagged with the month that it reaches, so a rerun adds nothing twice.
+    A month's value is a minimum, so it can be merged from the stored periods and the new offers.
+    Beside the table lies a digest of each month of a plan as it was merged. A plan is worked over
+    from its earliest month with another digest, and only the periods that change are written.
     """
-    published = bundle.of_plans().files().select("month").distinct()
-    months = sorted(month for (month,) in published.collect())
-    if rebuild or not table.tags():
-        table.replace(validity_periods(bundle), _tag(max(months, default=date.min), table))
+    merged = StoredTable(table.spark, files.join(table.path, "merged_months"))
+    values = materialize(monthly_values(bundle))
+    digests = values.groupBy(*PLAN, "month").agg(set_digest(*SERIES, "rate").alias("digest"))
+    given = bundle.published_months().join(digests, [*PLAN, "month"], "left")
+    given = given.select(*PLAN, "month", "digest")
+    # The months are stored last, so that a stopped run is made up for by the next.
+    if rebuild or not merged.exists():
+        table.replace(_periods(values, given))
+        merged.replace(given)
         return
-    covered = date.fromisoformat(table.tags()[-1].split()[0])
-    for month in months:
-        if month > covered:
-            _add_month(bundle.where_files(F.col("month") == month), month, table)
+    known = merged.read()
+    new = materialize(given.subtract(known))
+    if new.isEmpty():
+        return
+
+    since = new.groupBy(*PLAN).agg(F.min("month").alias("since"))
+    reopened = lookup_join(table.read(), since, PLAN).where("nvl(valid_to >= since, true)")
+    reopened = materialize(reopened.select(*_PERIOD))
+    arrived = lookup_join(values, new, [*PLAN, "month"], "left_semi")
+    both = _values_of(reopened, known).unionByName(arrived)
+    lowest = lowest_rates(both, *PLAN, "tin_id", "month")
+    periods = materialize(_periods(lowest, known.unionByName(new)))
+    outdated = reopened.subtract(periods).select(*SERIES, "valid_from")
+    table.upsert(periods.subtract(reopened), outdated)
+    merged.append(new)
     table.compact()
+    merged.compact()
 
 
 def validity_periods(bundle: Bundle) -> DataFrame:
@@ -65,11 +88,7 @@ def validity_periods(bundle: Bundle) -> DataFrame:
 
     ``valid_to`` is the first published month after the run, or null while the rate still holds.
     """
-    starts = F.expr("if(rate <=> previous_rate, NULL, month)")
-    so_far = Window.partitionBy(*SERIES).orderBy("month")
-    values = published_values(bundle).withColumn("valid_from", F.max(starts).over(so_far))
-    ends = values.where("NOT rate <=> next_rate")
-    return ends.selectExpr(*SERIES, "valid_from", "next_month AS valid_to", "rate")
+    return _periods(monthly_values(bundle), bundle.published_months())
 
 
 def with_rate_on(rows: DataFrame, periods: DataFrame, day: str) -> DataFrame:
@@ -105,7 +124,7 @@ def expired_rate_outcomes(bundle: Bundle) -> DataFrame:
 
 def rate_changes(bundle: Bundle) -> DataFrame:
     """Each price that a plan added, removed, raised or lowered since its previous publication."""
-    changes = published_values(bundle).selectExpr(
+    changes = published_values(monthly_values(bundle), bundle.published_months()).selectExpr(
         *SERIES,
         """stack(2,
             month, previous_month, previous_rate, rate,
@@ -123,9 +142,20 @@ def rate_changes(bundle: Bundle) -> DataFrame:
     )
 
 
-def _tag(month: date, table: StoredTable) -> str:
-    # After a rebuild the table may reach a month for the second time.
-    return f"{month} {len(table.tags())}"
+def _periods(values: DataFrame, months: DataFrame) -> DataFrame:
+    starts = F.expr("if(rate <=> previous_rate, NULL, month)")
+    so_far = Window.partitionBy(*SERIES).orderBy("month")
+    runs = published_values(values, months).withColumn("valid_from", F.max(starts).over(so_far))
+    ends = runs.where("NOT rate <=> next_rate").withColumnRenamed("next_month", "valid_to")
+    return ends.select(*_PERIOD)
+
+
+def _values_of(periods: DataFrame, months: DataFrame) -> DataFrame:
+    """The value of each series in each published month that one of its periods covers."""
+    calendars = months.groupBy(*PLAN).agg(F.collect_set("month").alias("months"))
+    covered = "filter(months, month -> valid_from <= month AND nvl(month < valid_to, true))"
+    dated = lookup_join(periods, calendars, PLAN)
+    return dated.selectExpr(*SERIES, f"explode({covered}) AS month", "rate")
 
 
 def _timelines(periods: DataFrame) -> DataFrame:
@@ -137,17 +167,3 @@ def _timelines(periods: DataFrame) -> DataFrame:
 def _rate_on(day: str) -> Column:
     holds = f"period.valid_from <= {day} AND nvl({day} < period.valid_to, true)"
     return F.expr(f"get(filter(_periods, period -> {holds}), 0).rate")
-
-
-def _add_month(publications: Bundle, month: date, table: StoredTable) -> None:
-    """Close the open periods that this month ends and open those it starts; write only these."""
-    plans = publications.published_months().select(*PLAN)
-    open_periods = lookup_join(table.read().where("valid_to IS NULL"), plans, PLAN, "left_semi")
-    values = series_values(publications).selectExpr(*SERIES, "rate AS new_rate")
-    changed = open_periods.join(values, list(SERIES), "full").where("NOT rate <=> new_rate")
-    periods = changed.withColumn("month", F.lit(month)).selectExpr(
-        *SERIES,
-        "stack(2, valid_from, month, rate, month, NULL, new_rate) AS (valid_from, valid_to, rate)",
-    )
-    periods = materialize(periods.where("rate IS NOT NULL"))
-    table.upsert(periods, periods.select(*SERIES, "valid_from"), _tag(month, table))

@@ -17,7 +17,7 @@ from rateloom.operators.joins import fanout_join, lookup_join
 from rateloom.schemas import PLAN, SERVICE
 from rateloom.session import announce
 from rateloom.sources import files
-from rateloom.sources.scratch import materialize
+from rateloom.sources.scratch import materialize, releases_scratch
 
 _FOLDERS = ("of_month", "of_payer", "of_plan")
 
@@ -33,7 +33,7 @@ def export_plan_datasets(
     bundle = inputs.bundle()
     if month:
         bundle = bundle.where_files(F.col("month") == date.fromisoformat(f"{month}-01"))
-    final = Prices.from_bundle(bundle).enriched(inputs.facilities()).finalized(inputs.lookup())
+    final = Prices.final(bundle, inputs.facilities(), inputs.lookup())
     manifest = publish_by_plan(final, output)
     if month and manifest.isEmpty():
         with files.publishing(spark, files.join(output, f"of_month={month}")) as staged:
@@ -41,6 +41,7 @@ def export_plan_datasets(
     return manifest
 
 
+@releases_scratch
 def provider_price_documents(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Write one JSON line per provider, with its named procedures and their price ranges."""
     inputs = Inputs(spark, folder)

@@ -4,9 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rateloom.model.dataset import Dataset
 from rateloom.model.inputs import Inputs
-from rateloom.plans import audits, current_rates, history, ingest, publish, subsets
+from rateloom.plans import (
+    audits,
+    current_rates,
+    export,
+    extend,
+    history,
+    ingest,
+    load,
+    price_table,
+    publish,
+    replay,
+    subsets,
+)
+from rateloom.plans.finalize import FINAL_FILE
 from rateloom.schemas import BUNDLE_TABLES
-from rateloom.sources.scratch import scratch_path
+from rateloom.sources import files
+from rateloom.sources.csv_records import read_records
+from rateloom.sources.scratch import scratch_path, scratch_scope
+from rateloom.sources.stored import StoredTable
 
 
 def final_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,6 +30,36 @@ def final_prices(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).final_prices().rows()
 
 
+def publish_single_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of the final table, published as one CSV file."""
+    output = scratch_path(spark, "published")
+    with scratch_scope(spark):
+        table = StoredTable.in_scratch(spark, "final_table")
+        table.replace(final_prices(spark, folder))
+        price_table.publish_single_csv(spark, table.path, output)
+    path = files.join(output, FINAL_FILE)
+    return read_records(spark, [path], files.data_files(spark, path)).select("record", "is_header")
+
+
+def replay_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """What becomes of each row that a load refuses when its format is repaired."""
+    return replay.replay_quarantine(spark, _loaded(spark, folder).path)
+
+
+def extend_bundle_from_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The links that the documents add to the loaded bundle, with the ids that they reuse."""
+    dataset = _loaded(spark, folder)
+    delivery = dataset.next_delivery()
+    with scratch_scope(spark):
+        extend.extend_dataset(dataset, Inputs(spark, folder).documents())
+    return extend.added_links(dataset, delivery)
+
+
+def export_rate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The items of the bundle, published as JSON documents."""
+    return export.export_rate_documents(spark, folder, scratch_path(spark, "documents"))
+
+
 def normalize_rate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The row counts of the seven tables into which all documents flatten."""
     documents, dataset = Inputs(spark, folder).documents(), Dataset.in_scratch(spark)
@@ -79,3 +125,10 @@ def monthly_rate_changes(spark: SparkSession, folder: str) -> DataFrame:
 def expired_rate_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """How many prices were kept, raised, lowered or withdrawn when their terms ran out."""
     return history.expired_rate_outcomes(Inputs(spark, folder).bundle())
+
+
+def _loaded(spark: SparkSession, folder: str) -> Dataset:
+    dataset = Dataset.in_scratch(spark)
+    with scratch_scope(spark):
+        load.load_delivery(Inputs(spark, folder).raw_bundle(), dataset)
+    return dataset

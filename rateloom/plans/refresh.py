@@ -1,5 +1,7 @@
 """Keep stored enriched prices in step with the provider registry."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,17 +12,25 @@ from rateloom.operators.counts import row_counts
 from rateloom.operators.joins import lookup_join
 from rateloom.schemas import LINE_NO, PRICE_COLUMNS
 from rateloom.session import announce
-from rateloom.sources.scratch import materialize
-from rateloom.sources.stored import StoredTable
+from rateloom.sources.scratch import materialize, releases_scratch
+from rateloom.sources.stored import Buckets, StoredTable
 
 # Which registry row a stored row was made from. It lets a refresh recover each price exactly once.
 RECORD_NO = "record_no"
 
+_BUCKETS = 64
+
 
-def store_enriched_prices(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Store a bundle's enriched prices as a table that registry updates can be applied to."""
+@releases_scratch
+def store_enriched_prices(
+    spark: SparkSession, folder: str, table: str, *, buckets: int = _BUCKETS
+) -> DataFrame:
+    """Store a bundle's enriched prices as a table that registry updates can be applied to.
+
+    The NPIs are dealt into ``buckets``, and an update reads only those of its own NPIs.
+    """
     inputs, stored = Inputs(spark, folder), StoredTable(spark, table)
-    store_enriched(Prices.from_bundle(inputs.bundle()), inputs.facilities(), stored)
+    store_enriched(Prices.from_bundle(inputs.bundle()), inputs.facilities(), stored, buckets)
     return announce("store", row_counts({"enriched_prices": stored.read()}))
 
 
@@ -29,9 +39,11 @@ def refresh_facility_details(spark: SparkSession, table: str, update_file: str)
     return apply_update(StoredTable(spark, table), read_side_file(spark, update_file))
 
 
-def store_enriched(prices: Prices, facilities: DataFrame, table: StoredTable) -> None:
+def store_enriched(
+    prices: Prices, facilities: DataFrame, table: StoredTable, buckets: int = _BUCKETS
+) -> None:
     """Replace the table by the prices with their facility columns."""
-    table.replace(prices.enriched(_numbered(facilities)).rows())
+    table.replace(prices.enriched(_numbered(facilities)).rows(), buckets=Buckets("npi", buckets))
 
 
 def apply_update(table: StoredTable, update: DataFrame) -> DataFrame:
@@ -42,16 +54,21 @@ def apply_update(table: StoredTable, update: DataFrame) -> DataFrame:
     """
     before, update = table.read(), materialize(update)
     npis = listed_npis(update)
-    affected = lookup_join(before, npis, "npi", "left_semi")
+    affected = materialize(lookup_join(table.read(near=npis), npis, "npi", "left_semi"))
     first = affected.groupBy("npi").agg(F.min(RECORD_NO).alias("first_record"))
     prices = lookup_join(affected, first, "npi").where(f"{RECORD_NO} <=> first_record")
-    table.upsert(with_facilities(prices.select(*PRICE_COLUMNS), _numbered(update)), npis)
+    tag = uuid.uuid4().hex
+    table.upsert(with_facilities(prices.select(*PRICE_COLUMNS), _numbered(update)), npis, tag)
     table.compact()
 
-    report = _per_npi(before, "before").join(_per_npi(table.read(), "after"), "npi")
-    return report.join(npis.withColumn("named", F.lit(True)), "npi", "left").selectExpr(
-        "npi", "named IS NOT NULL AS updated", "rows_before", "rows_after", "name_before",
-        "name_after",
+    written = _per_npi(table.read_tagged(tag), "written")
+    return _per_npi(before, "before").join(written, "npi", "left").selectExpr(
+        "npi",
+        "rows_written IS NOT NULL AS updated",
+        "rows_before",
+        "nvl(rows_written, rows_before) AS rows_after",
+        "name_before",
+        "nvl2(rows_written, name_written, name_before) AS name_after",
     )
 
 

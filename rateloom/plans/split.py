@@ -12,11 +12,12 @@ from rateloom.session import announce
 from rateloom.sources import files
 from rateloom.sources.csv_files import write_new_csv
 from rateloom.sources.document_files import write_document_lines
-from rateloom.sources.scratch import materialize
+from rateloom.sources.scratch import materialize, releases_scratch
 
 _ITEM = ("doc_id", "item_no", *CODE_FIELDS)
 
 
+@releases_scratch
 def split_rate_documents(
     spark: SparkSession, document_folder: str, output: str, *, manifest: str | None = None
 ) -> DataFrame:

@@ -19,12 +19,13 @@ from rateloom.schemas import LINE_NO, MARKET, TAXONOMY_COLUMNS, TIN_RATE_FILE
 from rateloom.session import announce
 from rateloom.sources import files
 from rateloom.sources.csv_files import write_new_csv
-from rateloom.sources.scratch import materialize
+from rateloom.sources.scratch import materialize, releases_scratch
 
 # Hospitals and the two other kinds of facility that the application lists.
 FACILITY_SPECIALTIES = ("900", "910", "920")
 
 
+@releases_scratch
 def filter_bundle_by_lists(
     spark: SparkSession, bundle_folder: str, output: str, code_file: str, npi_file: str
 ) -> DataFrame:
@@ -33,6 +34,7 @@ def filter_bundle_by_lists(
     return write_listed_part(raw, *read_lists(spark, code_file, npi_file), output)
 
 
+@releases_scratch
 def select_facility_npis(
     spark: SparkSession,
     facility_file: str,

@@ -12,15 +12,25 @@ from rateloom.model.documents import (
     spread_downloads,
     with_group_ids,
 )
+from rateloom.operators.columns import union_all
 from rateloom.operators.dedupe import top_per_key
 from rateloom.operators.joins import lookup_join
 from rateloom.schemas import PLAN, TIN_RATE_FILE
+from rateloom.sources.document_files import body_facts
 from rateloom.sources.scratch import materialize
 
+_DESCRIPTION = ("doc_id", "readable", *PLAN, "last_updated_on")
+_COUNTS = ("item_count", "price_count", "dangling_count")
+
 
 def document_inventory(downloads: DataFrame) -> DataFrame:
     """Each download: whether it is readable, what it holds, and the first one with its body."""
-    documents = Documents.parse(downloads.withColumn("digest", F.sha2("body", 256)))
+    documents = Documents.parse(downloads.withColumn("facts", body_facts("body")))
+    return inventory_of(document_contents(documents))
+
+
+def document_contents(documents: Documents) -> DataFrame:
+    """Whether each document is ``readable``, its plan and date, its counts, and its ``facts``."""
     entries = entries_of(documents.items())
     contents = entries.groupBy("doc_id").agg(
         F.expr("count_if(coalesce(entry_no, 0) = 0) AS item_count"),
@@ -30,31 +40,39 @@ def document_inventory(downloads: DataFrame) -> DataFrame:
     named = with_group_ids(entries).groupBy(key).count()
     undefined = named.join(documents.definitions().select(key).distinct(), key, "left_anti")
     dangling = undefined.groupBy("doc_id").agg(F.sum("count").alias("dangling_count"))
-    firsts = documents.pieces.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"))
-
-    inventory = documents.headers().join(contents, "doc_id", "left")
-    inventory = inventory.join(dangling, "doc_id", "left")
-    counts = ("item_count", "price_count", "dangling_count")
-    return lookup_join(inventory, firsts, "digest", "left").selectExpr(
-        "doc_id", "readable", *PLAN, "last_updated_on",
-        *(f"if(readable, coalesce({name}, 0), NULL) AS {name}" for name in counts),
-        "coalesce(first_doc_id, doc_id) AS first_doc_id",
+    counted = documents.headers().join(contents, "doc_id", "left").join(dangling, "doc_id", "left")
+    counts = (f"if(readable, coalesce({name}, 0), NULL) AS {name}" for name in _COUNTS)
+    return materialize(counted.selectExpr(*_DESCRIPTION, *counts, "facts"))
+
+
+def inventory_of(contents: DataFrame) -> DataFrame:
+    """``document_contents`` with the ``first_doc_id`` that has the same bytes."""
+    digested = contents.withColumn("digest", F.col("facts.sha256"))
+    firsts = digested.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"))
+    return lookup_join(digested, firsts, "digest", "left").selectExpr(
+        *_DESCRIPTION, *_COUNTS, "coalesce(first_doc_id, doc_id) AS first_doc_id"
     )
 
 
 def urls_to_refetch(downloads: DataFrame) -> DataFrame:
-    """The urls of which no download was readable, with the ``fault`` of the latest attempt.
+    """The urls of which no download was readable; see ``failed_urls``."""
+    checks = {"readable": F.isnotnull(parse_body("body")), "facts": body_facts("body")}
+    return failed_urls(spread_downloads(downloads).withColumns(checks))
+
+
+def failed_urls(attempts: DataFrame) -> DataFrame:
+    """The urls without a ``readable`` attempt, with the ``fault`` that the latest one's facts show.
 
     ``empty`` and ``error_page`` point to the server, and ``damaged_json`` to a transfer that broke
     off or a nesting that does not fit. ``other_content`` may be no rate document at all.
     """
     fault = F.expr(
-        r"""CASE regexp_extract(nvl(body, ''), r'[^ \t\r\n]', 0)
-            WHEN '' THEN 'empty' WHEN '<' THEN 'error_page' WHEN '{' THEN 'damaged_json'
-            ELSE 'other_content' END AS fault"""
+        """CASE if(facts.bad_gzip, '{', nvl(facts.opening, ''))
+           WHEN '' THEN 'empty' WHEN '<' THEN 'error_page' WHEN '{' THEN 'damaged_json'
+           ELSE 'other_content' END AS fault"""
     )
-    urls = spread_downloads(downloads).groupBy("url").agg(
-        F.count(parse_body("body")).alias("readable_count"),
+    urls = attempts.groupBy("url").agg(
+        F.count_if("readable").alias("readable_count"),
         F.count("*").alias("attempt_count"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.max(F.struct("fetched_at", "doc_id", fault)).alias("latest"),
@@ -90,13 +108,13 @@ def file_scorecard(bundle: Bundle) -> DataFrame:
     return card.withColumn("usable_share", F.try_divide("base_count", "distinct_links"))
 
 
-def publication_gaps(bundle: Bundle, documents: Documents) -> DataFrame:
-    """The runs of months in which a plan has neither a file nor a document.
+def publication_gaps(*publications: DataFrame) -> DataFrame:
+    """The runs of months in which a plan has no ``last_updated_on`` in any of these tables.
 
     A plan is followed from its first month up to the latest month in which any plan published.
     """
-    downloaded = documents.readable().withColumn("month", F.trunc("last_updated_on", "month"))
-    published = bundle.files().select(*PLAN, "month").union(downloaded.select(*PLAN, "month"))
+    month = F.trunc("last_updated_on", "month").alias("month")
+    published = union_all(rows.select(*PLAN, month) for rows in publications)
     published = materialize(published.dropna().distinct())
     horizon = published.agg(F.max("month")).scalar()
     following = F.lead("month").over(Window.partitionBy(*PLAN).orderBy("month"))

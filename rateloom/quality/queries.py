@@ -96,7 +96,7 @@ def file_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 def publication_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The months for which a plan's publication is lacking."""
     inputs = Inputs(spark, folder)
-    return publications.publication_gaps(inputs.bundle(), inputs.documents())
+    return publications.publication_gaps(inputs.bundle().files(), inputs.documents().readable())
 
 
 def audit_sample(spark: SparkSession, folder: str) -> DataFrame:

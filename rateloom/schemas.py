@@ -105,6 +105,9 @@ REGISTRY_FIELDS = (
 )
 REGISTRY_SCHEMA = StructType([StructField(LINE_NO, LongType()), *text_schema(REGISTRY_FIELDS)])
 
+# The two columns of the final table that the application knows by other names.
+APPLICATION_SPELLING = {"facility_npi": "NPI", "combined_taxonomy_codes": "Combined_taxonomy_codes"}
+
 LOOKUP_COLUMNS = ("billing_code", "plain_language_description")
 DOWNLOAD_SCHEMA = (
     "doc_id bigint, url string, filename string, fetched_at timestamp_ntz, body string"

@@ -1,4 +1,4 @@
-"""CSV with a header, doubled quotes and quoted line breaks.
+"""CSV with a header, doubled quotes and quoted line breaks; ``csv_records`` has the grammar.
 
 A CSV "file" is either one file or a folder of part files, each with the header, as Spark writes
 them. Fields are read as text unless asked otherwise, because guessing types destroys the leading
@@ -7,81 +7,90 @@ zeros of billing codes and tax numbers.
 
 import csv
 import io
+import logging
 import shutil
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from rateloom.functions.text import plain_decimal
 from rateloom.operators.columns import cast_columns, quoted
 from rateloom.operators.joins import lookup_join
-from rateloom.schemas import LINE_NO, text_schema
-from rateloom.session import cores, small_frame, split_bytes
+from rateloom.schemas import LINE_NO
+from rateloom.session import small_frame
 from rateloom.sources import files
-from rateloom.sources.csv_records import has_odd_quotes, quotes_pair_up, whole_records
-from rateloom.sources.scratch import materialize
+from rateloom.sources.csv_records import fields_of, first_record, read_records
+from rateloom.sources.scratch import materialize, scratch_scope
 
-_DIALECT = {
+DIALECT = {
     "escape": '"',
     # The default is the NUL character, which would then vanish from quoted fields.
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Without column pruning a wrong field count is noticed whichever columns a job selects.
-READ_OPTIONS = {**_DIALECT, "mode": "FAILFAST", "columnPruning": False}
 
-_HEADER_BYTES = 128 << 10
 _ROW_BITS = 33
 _SPLIT_BITS = 29
 
+_log = logging.getLogger("rateloom")
 
-def list_csv_files(spark: SparkSession, folder: str) -> list[files.Entry]:
-    """The files named ``*.csv`` directly in ``folder``, and Spark's outputs of such a name."""
-    return [
-        entry
-        for entry in files.listing(spark, folder)
-        if entry.name.endswith(".csv")
-        and entry.name[0] not in "._"
-        and (not entry.is_folder or files.exists(spark, files.join(entry.path, "_SUCCESS")))
-    ]
+
+def list_csv_files(
+    spark: SparkSession, folder: str, *, part_folders: bool = False, hidden: bool = False
+) -> list[files.Entry]:
+    """The files named ``*.csv`` directly in ``folder``.
+
+    ``part_folders`` adds Spark's outputs of such a name. Spark cannot read a file whose name begins
+    with a dot or an underscore: it draws a warning, and is listed only with ``hidden``.
+    """
+
+    def is_table(entry: files.Entry) -> bool:
+        marker = files.join(entry.path, "_SUCCESS")
+        return not entry.is_folder or part_folders and files.exists(spark, marker)
+
+    found = [e for e in files.listing(spark, folder) if e.name.endswith(".csv") and is_table(e)]
+    for entry in found:
+        if entry.is_hidden:
+            _log.warning("Spark cannot read %s until it is given another name", entry.path)
+    return [entry for entry in found if hidden or not entry.is_hidden]
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names exactly as written; none for an empty file."""
-    parts = files.data_files(spark, path)
-    start = files.read_text(spark, parts[0].path, _HEADER_BYTES) if parts else ""
-    return next(filter(None, csv.reader(io.StringIO(start, newline=""))), [])
+    return first_record(spark, files.data_files(spark, path)).names()
 
 
 def read_by_position(
-    spark: SparkSession, path: str, columns: Sequence[str], *, numbered: bool = False
+    spark: SparkSession,
+    path: str | Sequence[str],
+    columns: Sequence[str],
+    *,
+    numbered: bool = False,
 ) -> DataFrame:
-    """Bind fields to ``columns`` by position, whatever the header says.
+    """Bind fields to ``columns`` by position, whatever the header says. Empty ones are null.
 
     A row with another number of fields fails the job. With ``numbered`` the first column is
-    ``line_no``, which orders the rows as the file does.
-
-    A large file is divided among many tasks, also if its quoted fields contain line breaks.
+    ``line_no``, which orders the rows as the file does. Several paths are parts of one file.
     """
-    parts = files.data_files(spark, path)
-    largest = max((part.size for part in parts if not part.is_compressed), default=0)
-    too_large = largest > 8 * split_bytes(spark)
-    fair_bytes = max(sum(part.size for part in parts) / cores(spark), split_bytes(spark) / 16)
-    # Dividing a part at line ends is sound only if no record spans lines, and finding that out
-    # costs a pass. Parts that keep all tasks busy as they are do not need it.
-    by_lines = (too_large or largest > 2 * fair_bytes) and not _has_quoted_breaks(spark, path)
-    if too_large and not by_lines:
-        lines = _numbered_lines(spark, path, parts)
-        if quotes_pair_up(lines):
-            rows = _parsed(whole_records(lines), columns)
-            return rows if numbered else rows.drop(LINE_NO)
-    reader = spark.read.schema(text_schema(columns)).options(**READ_OPTIONS, header=True)
-    rows = reader.csv(files.literal(path), multiLine=not by_lines)
-    return _with_line_numbers(rows, parts) if numbered else rows
+    paths = [path] if isinstance(path, str) else path
+    parts = [part for one in paths for part in files.data_files(spark, one)]
+    records = read_records(spark, paths, parts).where("NOT is_header")
+    if numbered:
+        records = _with_line_numbers(records, parts)
+    # As the output of a generator, the fields are worked out once however they are filtered.
+    rows = records.withColumn("fields", F.explode(F.array(fields_of("record"))))
+    fault = F.format_string(f"MALFORMED record, not {len(columns)} fields: %.300s", "record")
+    fits = F.size("fields") == len(columns)
+    rows = rows.where(F.when(fits, True).otherwise(F.raise_error(fault)))
+    fields = (
+        f"if(get(fields, {at}) = '', NULL, get(fields, {at})) AS {quoted(name)}"
+        for at, name in enumerate(columns)
+    )
+    return rows.selectExpr(*([LINE_NO] if numbered else []), *fields)
 
 
 def read_by_header(
@@ -115,26 +124,23 @@ def write_new_csv(
     single_file: bool = False,
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Write the rows, in their order, to an unused path. Nulls become empty fields.
+    """Write the rows, in their order, to an unused path.
+
+    Null and the empty text become empty fields, and a field is quoted only if it has to be.
 
-    All tasks write side by side. ``single_file`` then joins their parts, also side by side, on
-    the file systems that allow it: HDFS and mounted ones. Elsewhere the parts stay.
+    All tasks write side by side. ``single_file`` then joins their parts, also side by side, on HDFS
+    and mounted file systems. Other stores cannot do that, so there one task copies the finished
+    rows into the file.
     """
     spark = rows.sparkSession
-    header = list(header or rows.columns)
-    writer = _as_fields(rows).toDF(*header).write.options(**_DIALECT).partitionBy(*partition_by)
-    if not (single_file and files.scheme(spark, path) in ("file", "hdfs")):
-        writer.csv(path, header=True)
+    header, fields = list(header or rows.columns), _as_fields(rows)
+    if not single_file:
+        _writer(fields, header).partitionBy(*partition_by).csv(path, header=True)
         return
-    header_line = io.StringIO()
-    csv.writer(header_line, lineterminator="\n").writerow(header)
+    can_join_parts = files.scheme(spark, path) in ("file", "hdfs")
+    write = _write_joined_parts if can_join_parts else _write_one_part
     with files.work_folder(spark, files.beside(path, "")) as work:
-        body, whole = files.join(work, "body"), files.join(work, "whole")
-        writer.csv(body)
-        files.write_text(spark, whole, header_line.getvalue())
-        if parts := files.data_files(spark, body):
-            _extend_file(spark, whole, parts)
-        files.rename(spark, whole, path)
+        files.rename(spark, write(fields, header, work), path)
 
 
 def _as_fields(rows: DataFrame) -> DataFrame:
@@ -144,10 +150,38 @@ def _as_fields(rows: DataFrame) -> DataFrame:
         if isinstance(field.dataType, DecimalType) and field.dataType.scale
     }
     rows = rows.withColumns(decimals)
-    if len(rows.columns) == 1:
-        # A lone null would be a blank line, which readers skip; the empty string is written as "".
-        return rows.select(F.concat_ws("", quoted(rows.columns[0])))
-    return rows
+    return rows.select(F.concat_ws("", quoted(rows.columns[0]))) if len(rows.columns) == 1 else rows
+
+
+def _writer(fields: DataFrame, header: list[str]) -> DataFrameWriter:
+    # A lone empty field would be a blank line, which readers skip. A line that begins with the
+    # comment character is quoted, so that is set to one that is quoted in any case.
+    empty = '""' if len(header) == 1 else ""
+    return fields.toDF(*header).write.options(**DIALECT, emptyValue=empty, comment='"')
+
+
+def _write_one_part(fields: DataFrame, header: list[str], work: str) -> str:
+    spark, body = fields.sparkSession, files.join(work, "body")
+    with scratch_scope(spark):
+        placed = fields.selectExpr("struct(*) AS row", "monotonically_increasing_id() AS place")
+        in_order = materialize(placed).orderBy("place").coalesce(1).select("row.*")
+        _writer(in_order, header).csv(body, header=True)
+    (part,) = files.data_files(spark, body)
+    return part.path
+
+
+def _write_joined_parts(fields: DataFrame, header: list[str], work: str) -> str:
+    spark, body, whole = fields.sparkSession, files.join(work, "body"), files.join(work, "whole")
+    _writer(fields, header).csv(body)
+    header_line = io.StringIO()
+    csv.writer(header_line, lineterminator="\n").writerow(header)
+    files.write_text(spark, whole, header_line.getvalue())
+    if parts := files.data_files(spark, body):
+        expected = files.total_bytes(spark, whole) + sum(part.size for part in parts)
+        _extend_file(spark, whole, parts)
+        if files.total_bytes(spark, whole) != expected:
+            raise OSError(f"{work} is not on a file system that all executors share")
+    return whole
 
 
 def _extend_file(spark: SparkSession, path: str, parts: list[files.Entry]) -> None:
@@ -170,44 +204,15 @@ def _extend_file(spark: SparkSession, path: str, parts: list[files.Entry]) -> No
     copies.foreach(copy_part)
 
 
-def _has_quoted_breaks(spark: SparkSession, path: str) -> bool:
-    return spark.read.text(files.literal(path)).where(has_odd_quotes()).count() > 0
-
-
-def _numbered_lines(spark: SparkSession, path: str, parts: list[files.Entry]) -> DataFrame:
-    lines = spark.read.text(files.literal(path), lineSep="\n")
-    return _with_line_numbers(lines.withColumn("part", F.xxhash64("_metadata.file_name")), parts)
-
-
-def _parsed(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The fields of whole records, without blank lines and without the header of each part."""
-    records = records.withColumn("value", F.expr(r"trim(TRAILING '\r' FROM value)"))
-    records = materialize(records.where("value != ''"))
-    headers = records.groupBy("part").agg(F.min(LINE_NO).alias(LINE_NO))
-    options = {name: str(value) for name, value in READ_OPTIONS.items()}
-    fields = F.from_csv("value", text_schema(columns).toDDL(), options).alias("fields")
-    rows = records.join(headers, LINE_NO, "left_anti").select(LINE_NO, fields)
-    return rows.select(LINE_NO, "fields.*")
-
-
-def _with_line_numbers(rows: DataFrame, parts: list[files.Entry]) -> DataFrame:
-    """Number rows without a shuffle: the place of their split, then their place in the task."""
+def _with_line_numbers(records: DataFrame, parts: list[files.Entry]) -> DataFrame:
+    """Number records by the place of their split, then by their place in the task."""
     unit = max(1, sum(part.size for part in parts) >> _SPLIT_BITS)
-    columns = [quoted(name) for name in rows.columns]
-    placed = rows.selectExpr(
-        *columns,
-        "_metadata.file_name AS _part",
-        "_metadata.file_block_start AS _split_start",
-        f"monotonically_increasing_id() & {(1 << _ROW_BITS) - 1} AS _row",
-    )
     if len(parts) > 1:
-        starts = accumulate((part.size + unit for part in parts), initial=0)
-        places = zip((part.url_name for part in parts), starts, strict=False)
-        schema = "_part string, _part_start bigint"
-        placed = lookup_join(placed, small_frame(rows.sparkSession, places, schema), "_part")
+        offsets = accumulate((part.size + unit for part in parts), initial=0)
+        places = zip((part.url_name for part in parts), offsets, strict=False)
+        starts = small_frame(records.sparkSession, places, "name string, start bigint")
+        records = lookup_join(records, starts.selectExpr("xxhash64(name) AS part", "start"), "part")
     else:
-        placed = placed.withColumn("_part_start", F.lit(0))
-    split_no = f"(_part_start + _split_start) DIV {unit}"
-    # The first row after the header is line 2.
-    line_no = f"shiftleft({split_no}, {_ROW_BITS}) + _row + 2"
-    return placed.selectExpr(f"{line_no} AS {LINE_NO}", *columns)
+        records = records.withColumn("start", F.lit(0))
+    split_no = f"shiftleft((start + split) DIV {unit}, {_ROW_BITS})"
+    return records.withColumn(LINE_NO, F.expr(f"{split_no} + row % {1 << _ROW_BITS} + 1"))

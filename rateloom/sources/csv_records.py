@@ -1,42 +1,200 @@
-"""Read a large CSV file in parallel although its quoted fields contain line breaks.
+"""The one grammar by which CSV is read. A file's size decides only how many tasks share it.
 
-Spark reads such a file with one task. Here its physical lines are read by many. A record that
-spans lines has an odd number of quotes in its first and in its last line and in no other, so a
-running count of those lines tells every line which record it belongs to.
+A field that starts with a quote runs to the next quote that is not doubled. Any other quote, such
+as that of ``5" tube``, is literal, as is all else. A record ends at a line feed outside quotes,
+with or without a carriage return before it, and empty lines are no records. Only if the header ends
+in a lone carriage return do the records too.
+
+Spark reads the physical lines in splits. Whether a line ends inside quotes depends only on the line
+and on whether it began inside, so one pass sums that up for each split, and these few summaries
+tell every task the state in which its split begins.
 """
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Iterator, Sequence
+from itertools import batched, groupby
+from operator import attrgetter, itemgetter
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from rateloom.session import small_frame
+from rateloom.sources import files
+from rateloom.sources.scratch import materialize
+
+_TEXT = r'(?:[^"]++|"")*+'
+_QUOTED = rf'\A"({_TEXT})"'
+_FIELD = rf'(?:"{_TEXT}"|(?!"))[^,]*+'
+_ENDS_INSIDE = rf'\A(?:{_FIELD},)*+"{_TEXT}\z'
+_NAME = rf'(?:"{_TEXT}"|(?!"))[^,\r\n]*+'
+_HEADER = re.compile(rf"[\r\n]*+({_NAME}(?:,{_NAME})*+)(\r\n|\r|\n|\Z)")
+_WITHOUT_RETURN = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
+
+_PLACE = "part bigint, split bigint, row bigint"
+_JOINED = f"{_PLACE}, value string, is_header boolean, began_in bigint"
+_FIRST_READ_BYTES = 16 << 10
+_RECORDS_PER_BATCH = 4096
+
+
+class Header(NamedTuple):
+    """A file's first record as it is written, and the character that ends its lines."""
+
+    record: str
+    line_end: str
+
+    def names(self) -> list[str]:
+        """The fields of the record."""
+        fields = re.findall(f"({_FIELD}),", f"{self.record},") if self.record else []
+        return [re.sub(_QUOTED, lambda text: text[1].replace('""', '"'), name) for name in fields]
+
+
+class _Start(NamedTuple):
+    """How a split begins: within a record that ``began_in`` an earlier one, or with the header."""
+
+    began_in: int | None
+    header_row: int | None
+
+
+def first_record(spark: SparkSession, parts: Sequence[files.Entry]) -> Header:
+    """The header of the first part, however long it is. Without parts it is empty."""
+    wanted = _FIRST_READ_BYTES
+    while True:
+        content = files.read_start(spark, parts[0].path, wanted) if parts else b""
+        text, is_whole = content.decode("utf-8-sig", errors="replace"), len(content) < wanted
+        found = _HEADER.match(text)
+        if found and (is_whole or found.end() < len(text)):
+            return Header(found[1], "\r" if found[2] == "\r" else "\n")
+        if is_whole:
+            raise ValueError(f"a quote in the header of {parts[0].path} is never closed")
+        wanted *= 4
+
 
-from rateloom.operators.ranking import with_running_totals
-from rateloom.schemas import LINE_NO
+def read_records(
+    spark: SparkSession, paths: Sequence[str], parts: Sequence[files.Entry]
+) -> DataFrame:
+    """Each ``record`` of the ``parts`` at ``paths`` as written, and whether it ``is_header``.
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_ENDS_IN_OPEN_FIELD = rf'\A(?:(?:"{_QUOTED_TEXT}"|[^",]*+),)*+"{_QUOTED_TEXT}\z'
+    ``part``, a hash of the file's name, then ``split`` and ``row`` give its place.
+    """
+    if not parts:
+        return small_frame(spark, [], f"{_PLACE}, record string, is_header boolean")
+    header = first_record(spark, parts)
+    text = spark.read.text(list(map(files.literal, paths)), lineSep=header.line_end)
+    lines = text.selectExpr(
+        "xxhash64(_metadata.file_name) AS part",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS row",
+        "value",
+    ).withColumn("is_header", F.expr(_WITHOUT_RETURN) == header.record)
 
+    marked = _with_fixed_splits(lines.withColumns(_quote_states()))
+    splits = _summaries(marked)
+    starts = _starts(splits, paths[0])
+    # Mostly each line is a record, and headers can be told by their text.
+    if any(s.has_breaks or not _has_only_the_header(s, starts[s.part, s.split]) for s in splits):
+        lines = _joined_lines(marked, starts, header.line_end)
+    records = lines.selectExpr("part", "split", "row", f"{_WITHOUT_RETURN} AS record", "is_header")
+    return records.where("record != ''")
 
-def has_odd_quotes() -> Column:
-    """Whether the line in ``value`` opens or closes a record that spans lines."""
-    quotes = F.expr("""octet_length(value) - octet_length(replace(value, '"'))""")
-    return F.col("value").contains('"') & (quotes % 2 == 1)
 
+def fields_of(record: str) -> Column:
+    """The array of a record's fields."""
+    unquoted = f"""replace(regexp_extract(field, r'{_QUOTED}', 1), '""', '"')
+        || regexp_replace(field, r'{_QUOTED}', '')"""
+    with_quotes = f"""transform(regexp_extract_all({record} || ',', r'({_FIELD}),', 1),
+        field -> if(startswith(field, '"'), {unquoted}, field))"""
+    return F.expr(f"""if(contains({record}, '"'), {with_quotes}, split({record}, ','))""")
 
-def quotes_pair_up(lines: DataFrame) -> bool:
-    """Whether counting quotes is sound, which a stray quote in an unquoted field would spoil."""
-    ends = with_running_totals(lines.where(has_odd_quotes()), [], [LINE_NO], {"ends": F.lit(1)})
-    is_sound = F.col("value").rlike(_ENDS_IN_OPEN_FIELD) & F.expr("ends_through < ends_total")
-    return ends.where(F.expr("ends_before % 2 = 0") & ~is_sound).isEmpty()
 
+def _quote_states() -> dict[str, Column]:
+    """Whether a line ends inside quotes if it begins outside them, and if it begins inside."""
+    line = F.col("value")
+    return {
+        "opens": line.contains('"') & line.rlike(_ENDS_INSIDE),
+        "stays_open": ~line.contains('"') | F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE),
+    }
 
-def whole_records(lines: DataFrame) -> DataFrame:
-    """Join the numbered lines of each record. Other columns keep the value of its first line."""
-    counted = with_running_totals(lines, [], [LINE_NO], {"ends": has_odd_quotes().cast("int")})
-    spans_lines = F.expr("ends_before % 2 = 1 OR ends_through % 2 = 1")
-    others = [name for name in lines.columns if name not in (LINE_NO, "value")]
-    parts = F.sort_array(F.collect_list(F.struct(LINE_NO, "value", *others))).alias("parts")
-    joined = counted.where(spans_lines).groupBy(F.expr("ends_before DIV 2")).agg(parts)
-    joined = joined.select(
-        F.array_join("parts.value", "\n").alias("value"),
-        *(F.get("parts", 0)[name].alias(name) for name in (LINE_NO, *others)),
+
+def _with_fixed_splits(rows: DataFrame) -> DataFrame:
+    """Spark would otherwise cut the files anew for each job, by the cores that it has just then."""
+    spark = rows.sparkSession
+    fixed = spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema())
+    return DataFrame(fixed, spark)
+
+
+def _summaries(lines: DataFrame) -> list[Row]:
+    """One row per split, in order. A line *settles* the state if it ends alike however it began."""
+    splits = lines.groupBy("part", "split").agg(
+        F.expr(r"min(if(value IN ('', '\r'), NULL, row)) AS first_row"),
+        F.expr("max(if(is_header, row, NULL)) AS last_header_row"),
+        F.expr("bool_or(opens) AS has_breaks"),
+        F.expr("max(if(opens = stays_open, row, NULL)) AS settled_at"),
+        F.expr("max_by(opens, if(opens = stays_open, row, NULL)) AS settled_inside"),
+        F.expr("collect_list(if(opens AND NOT stays_open, row, NULL)) AS flips"),
+    )
+    later_flips = F.expr("size(filter(flips, flip -> flip > nvl(settled_at, -1)))")
+    return sorted(splits.withColumn("flips", later_flips).collect())
+
+
+def _starts(splits: list[Row], path: str) -> dict[tuple[int, int], _Start]:
+    starts = {}
+    for part, own in groupby(splits, attrgetter("part")):
+        began_in, has_header = None, False
+        for split in own:
+            starts[part, split.split] = _Start(began_in, None if has_header else split.first_row)
+            has_header = has_header or split.first_row is not None
+            if split.settled_at is not None or split.flips:
+                inside = began_in is not None if split.settled_at is None else split.settled_inside
+                began_in = split.split if inside ^ (split.flips % 2) else None
+        if began_in is not None:
+            raise ValueError(f"a quote in {path} is never closed")
+    return starts
+
+
+def _has_only_the_header(split: Row, start: _Start) -> bool:
+    return split.last_header_row == start.header_row
+
+
+def _joined_lines(
+    lines: DataFrame, starts: dict[tuple[int, int], _Start], line_end: str
+) -> DataFrame:
+    """Tasks join the lines of their records. Only the records that span splits are shuffled."""
+    schema = to_arrow_schema(StructType.fromDDL(_JOINED))
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        for place, own in groupby(rows, itemgetter(0, 1)):
+            records = _records_of_split(own, starts[place], line_end)
+            for some in batched(records, _RECORDS_PER_BATCH):
+                yield pa.record_batch(list(zip(*some, strict=True)), schema=schema)
+
+    joined = lines.mapInArrow(join, _JOINED)
+    if all(start.began_in is None for start in starts.values()):
+        return joined
+    joined = materialize(joined)
+    shreds = F.sort_array(F.collect_list(F.struct("split", "row", "value", "is_header")))
+    spanning = joined.where("began_in IS NOT NULL").groupBy("part", "began_in")
+    mended = spanning.agg(shreds.alias("shreds")).withColumn("first", F.col("shreds")[0]).select(
+        "part", "first.split", "first.row", F.array_join("shreds.value", line_end),
+        "first.is_header", "began_in",
     )
-    return counted.where(~spans_lines).select(lines.columns).unionByName(joined)
+    return joined.where("began_in IS NULL").union(mended)
+
+
+def _records_of_split(lines: Iterator[tuple], start: _Start, line_end: str) -> Iterator[tuple]:
+    """Rows of ``_JOINED``. Those that are only a shred of their record tell where it began."""
+    began_in, inside, held = start.began_in, start.began_in is not None, []
+    for part, split, row, value, _, opens, stays_open in lines:
+        held.append(value)
+        first_row = row - len(held) + 1
+        is_header, inside = first_row == start.header_row, stays_open if inside else opens
+        if not inside:
+            yield part, split, first_row, line_end.join(held), is_header, began_in
+            began_in, held = None, []
+    if held:
+        began_in = split if began_in is None else began_in
+        yield part, split, first_row, line_end.join(held), is_header, began_in

@@ -1,6 +1,7 @@
 """A folder of downloaded rate documents, plain or gzipped and of any size, as rows of text."""
 
 import gzip
+import hashlib
 import io
 import zlib
 from collections.abc import Iterator
@@ -8,8 +9,8 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem, FileType
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
@@ -20,23 +21,25 @@ from rateloom.operators.dedupe import first_per_key
 from rateloom.operators.joins import lookup_join
 from rateloom.session import cores, shuffle_tasks, small_frame
 from rateloom.sources import files
-from rateloom.sources.json_pieces import Piece, cut_document
+from rateloom.sources.json_pieces import PIECE_COLUMNS, Piece, cut_document
 
 PIECE_CHARS = 4 << 20
 
 # Spark fetches a file of up to this many pieces whole. A task streams a larger one for itself.
 _PIECES_HELD = 16
+# In a store that tasks cannot reach for themselves, Spark fetches all files, up to this size.
+_LARGEST_HELD_BYTES = 1 << 30
 # Gzipped JSON unpacks to some twenty times its size.
 _BYTES_PER_TASK = 16 << 20
+_PIECES_PER_BATCH = 256
 
-_NAME_PATTERN = "*.{json,gz}"
+_SUFFIXES = (".json", ".gz")
 _RECORDS = "records"
 _GZIP_MAGIC = b"\x1f\x8b"
-_DAMAGED = (ValueError, EOFError, RecursionError, gzip.BadGzipFile, zlib.error)
-_UNREADABLE = Piece(0, None, None)
+_SOUND_END, _UNREADABLE_END = Piece(0, None, "{}"), Piece(0, None, None)
 
-_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_PIECES = "path string, fetched_at timestamp_ntz, items_before int, entries_before int, body string"
+_FACTS = "struct<bytes: bigint, sha256: string, opening: string, bad_gzip: boolean>"
+_PIECES = f"path string, fetched_at timestamp_ntz, {PIECE_COLUMNS}, facts {_FACTS}"
 _ORIGIN = "doc_id bigint, url string, filename string, items_before int"
 
 
@@ -45,40 +48,78 @@ def read_document_files(
     folder: str,
     manifest: DataFrame | None = None,
     piece_chars: int = PIECE_CHARS,
+    *,
+    suffixes: tuple[str, ...] = _SUFFIXES,
+    listed_only: bool = False,
 ) -> DataFrame:
     """Rows of ``doc_id``, ``url``, ``filename`` and a ``Piece``, for ``Documents.parse``.
 
-    A short document is one row. A longer one is cut into pieces of about ``piece_chars``, which
-    are shuffled so that many tasks share its parsing. A damaged file ends in a null body.
+    A long document is cut into pieces of about ``piece_chars``, which are shuffled so that many
+    tasks share its parsing. Each file ends in a piece with the ``facts`` of its unzipped bytes,
+    whose body is null if the file is damaged.
 
     ``manifest`` tells where each ``file`` came from: its ``url`` and, optionally, its published
-    ``filename`` and a ``doc_id``. A file that is not in it is known by its path.
+    ``filename`` and a ``doc_id``. A file that is not in it is known by its path, or with
+    ``listed_only`` is left out. A file that the store cannot deliver fails the job before any work.
     """
-    filled = {entry.name: entry.size for entry in files.data_files(spark, folder)}
-    sizes = {name: filled.get(name, 0) for name in files.names(spark, folder) if _is_document(name)}
+    suffixes = ("",) if listed_only else suffixes
+    sizes = _file_sizes(spark, folder, suffixes)
+    can_stream = arrow_reaches(files.qualified(spark, folder))
+    if not can_stream and max(sizes.values(), default=0) > _LARGEST_HELD_BYTES:
+        raise OSError(f"{max(sizes, key=sizes.get)} is too large unless pyarrow reaches {folder}")
     short = [size for size in sizes.values() if size <= piece_chars]
     pieces = _pieces(
-        spark.read.load(files.literal(folder), "binaryFile", pathGlobFilter=_NAME_PATTERN),
+        spark.read.load(files.literal(folder), "binaryFile", pathGlobFilter=_pattern(suffixes)),
         piece_chars,
+        can_stream,
         short_tasks=max(cores(spark), sum(short) // _BYTES_PER_TASK),
         long_tasks=len(sizes) - len(short),
     )
-    # A download that failed before its first byte gets no row from Spark's reader.
-    empty = [files.join(folder, name) for name, size in sizes.items() if not size]
-    failed = small_frame(spark, ((path, None, *_UNREADABLE) for path in empty), _PIECES)
-    return _with_origin(pieces.unionByName(failed).drop("fetched_at"), manifest)
+    pieces = pieces.unionByName(_empty_files(spark, folder, sizes)).drop("fetched_at")
+    return _with_origin(pieces, manifest, listed_only)
 
 
 def watch_document_files(
-    reader: DataStreamReader, folder: str, piece_chars: int = PIECE_CHARS
+    spark: SparkSession, reader: DataStreamReader, folder: str, piece_chars: int = PIECE_CHARS
 ) -> DataFrame:
-    """Like ``read_document_files``, as a stream of the files that are moved into a folder.
+    """The pieces of the files that are moved into a folder; see ``with_empty_files_and_origin``.
 
     All pieces of a file come in one batch, with the file's time as ``fetched_at``.
     """
-    found = reader.load(files.literal(folder), "binaryFile", _FILES, pathGlobFilter=_NAME_PATTERN)
-    tasks = shuffle_tasks(found.sparkSession)
-    return _with_origin(_pieces(found, piece_chars, tasks, tasks), manifest=None)
+    reader, tasks = reader.option("pathGlobFilter", _pattern(_SUFFIXES)), shuffle_tasks(spark)
+    found = reader.load(files.literal(folder), "binaryFile", files.BINARY_FILES)
+    return _pieces(found, piece_chars, arrow_reaches(files.qualified(spark, folder)), tasks, tasks)
+
+
+def with_empty_files_and_origin(
+    batch: DataFrame, folder: str, manifest: DataFrame | None = None
+) -> DataFrame:
+    """Make a batch of ``watch_document_files`` into rows like those of ``read_document_files``.
+
+    An empty file starts a batch but gives it no row, so each batch gets all the empty files.
+    """
+    spark = batch.sparkSession
+    empty = _empty_files(spark, folder, _file_sizes(spark, folder, _SUFFIXES))
+    return _with_origin(batch.unionByName(empty), manifest, listed_only=False)
+
+
+def manifest_entries(manifest: DataFrame) -> DataFrame:
+    """A manifest with the name of each ``file``, which may be given as the end of a ``path``."""
+    if "file" not in manifest.columns and "path" in manifest.columns:
+        manifest = manifest.withColumn("file", F.substring_index("path", "/", -1))
+    require_columns(manifest, ["file", "url"], "the manifest")
+    return manifest
+
+
+def body_facts(body: str) -> Column:
+    """Of a body given as text, the ``facts`` that are found for a file. A null body has none."""
+    facts = F.struct(
+        F.octet_length(body),
+        F.sha2(body, 256),
+        F.regexp_extract(body, r"[^ \t\r\n]", 0),
+        F.lit(False),
+    )
+    return F.when(F.isnotnull(body), facts.cast(_FACTS))
 
 
 def write_document_lines(parts: DataFrame, folder: str) -> None:
@@ -109,46 +150,107 @@ def arrow_location(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(uri, safe=":/@").replace("s3a:", "s3:"))
 
 
-def _is_document(name: str) -> bool:
-    return name.endswith((".json", ".gz")) and name[0] not in "._"
+def arrow_reaches(uri: str) -> bool:
+    """Whether Python can open the folder at a qualified Hadoop path without Hadoop."""
+    try:
+        system, location = arrow_location(uri)
+        return system.get_file_info(location).type == FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
+class _Meter(io.RawIOBase):
+    """Hands on the bytes of a stream, and notes their facts."""
+
+    def __init__(self, source: BinaryIO):
+        self._source, self._size, self._digest, self._opening = source, 0, hashlib.sha256(), b""
+
+    def readable(self) -> bool:
+        return True
 
+    def readinto(self, buffer) -> int:
+        data = self._source.read(len(buffer))
+        buffer[: len(data)] = data
+        self._size += len(data)
+        self._digest.update(data)
+        self._opening = self._opening or data.lstrip(b" \t\r\n")[:1]
+        return len(data)
 
-def _pieces(found: DataFrame, piece_chars: int, short_tasks: int, long_tasks: int) -> DataFrame:
+    def facts(self, *, bad_gzip: bool = False) -> tuple:
+        return self._size, self._digest.hexdigest(), self._opening.decode("latin-1"), bad_gzip
+
+
+def _pattern(suffixes: tuple[str, ...]) -> str:
+    return "{" + ",".join(f"*{suffix}" for suffix in suffixes) + "}"
+
+
+def _file_sizes(spark: SparkSession, folder: str, suffixes: tuple[str, ...]) -> dict[str, int]:
+    # The names come first, so that a file which arrives in between is not taken for an empty one.
+    names = [n for n in files.names(spark, folder) if n.endswith(suffixes) and n[0] not in "._"]
+    filled = {entry.name: entry.size for entry in files.data_files(spark, folder)}
+    return {name: filled.get(name, 0) for name in names}
+
+
+def _empty_files(spark: SparkSession, folder: str, sizes: dict[str, int]) -> DataFrame:
+    """A download that failed before its first byte gets no row from Spark's reader."""
+    ending = (None, *_UNREADABLE_END, _Meter(io.BytesIO()).facts())
+    rows = ((files.join(folder, name), *ending) for name, size in sizes.items() if not size)
+    return small_frame(spark, rows, _PIECES)
+
+
+def _pieces(
+    found: DataFrame, piece_chars: int, can_stream: bool, short_tasks: int, long_tasks: int
+) -> DataFrame:
     length = F.col("length")
-    pieces = _unpacked(found.where(length <= piece_chars), short_tasks, piece_chars)
+    short = found.where(length <= piece_chars).repartition(short_tasks, "path")
     if not long_tasks:
-        return pieces
-    is_held = length <= _PIECES_HELD * piece_chars
-    held, streamed = found.where(is_held), found.where(~is_held).drop("content")
-    long = held.where(length > piece_chars).unionByName(streamed, allowMissingColumns=True)
-    cut = _unpacked(long, long_tasks, piece_chars)
-    return pieces.unionByName(cut.repartition("path", "items_before", "entries_before"))
+        return _unpacked(short, piece_chars)
+    is_held = length <= (_PIECES_HELD * piece_chars if can_stream else _LARGEST_HELD_BYTES)
+    # Long files are cut where they are read, and ranges give each streamed one a task of its own.
+    streamed = found.where(~is_held).drop("content").repartitionByRange(long_tasks, "path")
+    long = found.where(is_held & (length > piece_chars)).unionByName(streamed, True)
+    cut = _unpacked(long, piece_chars).repartition("path", "items_before", "entries_before")
+    return _unpacked(short, piece_chars).unionByName(cut)
 
 
-def _unpacked(found: DataFrame, tasks: int, piece_chars: int) -> DataFrame:
+def _unpacked(found: DataFrame, piece_chars: int) -> DataFrame:
     """The pieces of files. Where a row has no ``content``, its task streams the file."""
     schema = to_arrow_schema(StructType.fromDDL(_PIECES))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for cells in zip(*batch.columns, strict=True):
-                path, fetched_at, content = (cell.as_py() for cell in cells)
-                for piece in _pieces_of(path, content, piece_chars):
-                    yield pa.record_batch([[v] for v in (path, fetched_at, *piece)], schema=schema)
+        rows, chars = [], 0
+        for cells in (cells for batch in batches for cells in zip(*batch.columns, strict=True)):
+            path, fetched_at, content = (cell.as_py() for cell in cells)
+            for piece, facts in _pieces_of(path, content, piece_chars):
+                rows.append((path, fetched_at, *piece, facts))
+                chars += len(piece.body or "")
+                if chars >= piece_chars or len(rows) >= _PIECES_PER_BATCH:
+                    yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
+                    rows, chars = [], 0
+        if rows:
+            yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
 
     in_utc = "convert_timezone('UTC', cast(modificationTime AS timestamp_ntz))"
     described = found.selectExpr("path", f"{in_utc} AS fetched_at", "content")
-    return described.repartition(tasks, "path").mapInArrow(unpack, _PIECES)
+    return described.mapInArrow(unpack, _PIECES)
 
 
-def _pieces_of(path: str, content: bytes | None, piece_chars: int) -> Iterator[Piece]:
+def _pieces_of(
+    path: str, content: bytes | None, piece_chars: int
+) -> Iterator[tuple[Piece, tuple | None]]:
     with _open(path, content) as raw:
+        meter = _Meter(gzip.GzipFile(fileobj=raw) if raw.peek(2)[:2] == _GZIP_MAGIC else raw)
+        text = io.TextIOWrapper(io.BufferedReader(meter), encoding="utf-8", newline="")
         try:
-            unzipped = gzip.GzipFile(fileobj=raw) if raw.peek(2)[:2] == _GZIP_MAGIC else raw
-            text = io.TextIOWrapper(unzipped, encoding="utf-8", newline="")
-            yield from cut_document(text, piece_chars)
-        except _DAMAGED:
-            yield _UNREADABLE
+            try:
+                yield from ((piece, None) for piece in cut_document(text, piece_chars))
+                yield _SOUND_END, meter.facts()
+            except (ValueError, RecursionError):
+                while meter.read(piece_chars):
+                    pass
+                yield _UNREADABLE_END, meter.facts()
+        except (EOFError, gzip.BadGzipFile, zlib.error):
+            yield _UNREADABLE_END, meter.facts(bad_gzip=True)
 
 
 def _open(path: str, content: bytes | None) -> BinaryIO:
@@ -158,17 +260,19 @@ def _open(path: str, content: bytes | None) -> BinaryIO:
     return io.BufferedReader(system.open_input_stream(location, compression=None))
 
 
-def _with_origin(pieces: DataFrame, manifest: DataFrame | None) -> DataFrame:
+def _with_origin(pieces: DataFrame, manifest: DataFrame | None, listed_only: bool) -> DataFrame:
     kept = pieces.drop("path").columns
     pieces = pieces.withColumn("file", F.substring_index("path", "/", -1))
     origin = {"doc_id": F.xxhash64("file"), "url": F.col("path"), "filename": F.col("file")}
     if manifest is not None:
-        require_columns(manifest, ["file", "url"], "the manifest")
         stated = [name for name in origin if name in manifest.columns]
-        entries = first_per_key(manifest.select("file", *stated), "file", stated)
-        pieces = lookup_join(pieces, entries.withColumn("is_stated", F.lit(True)), "file", "left")
+        entries = first_per_key(manifest_entries(manifest).select("file", *stated), "file", stated)
+        entries = entries.withColumn("is_stated", F.lit(True))
+        pieces = lookup_join(pieces, entries, "file", "inner" if listed_only else "left")
         for name in {"url", "filename"}.intersection(stated):
             origin[name] = F.when(F.col("is_stated"), F.col(name)).otherwise(origin[name])
         if "doc_id" in stated:
             origin["doc_id"] = F.coalesce(F.col("doc_id").cast("bigint"), origin["doc_id"])
+    elif listed_only:
+        raise ValueError("only a manifest can list files")
     return pieces.withColumns(origin).select(*origin, *kept)

@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 
 from rateloom.session import cores
 
+# The columns in which Spark delivers whole files.
+BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
 _FILE_UTIL_CLASS = "org.apache.hadoop.fs.FileUtil"
 _CHECKSUMMED_CLASS = "org.apache.hadoop.fs.ChecksumFileSystem"
@@ -39,8 +42,9 @@ class Entry(NamedTuple):
         return unquote(self.url_name)
 
     @property
-    def is_compressed(self) -> bool:
-        return self.url_name.endswith(_COMPRESSED)
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers skip it for its name."""
+        return self.name[0] in "._"
 
     @property
     def is_replaced(self) -> bool:
@@ -69,6 +73,12 @@ def locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its scheme."""
+    system, hadoop_path = locate(spark, path)
+    return system.makeQualified(hadoop_path).toString()
+
+
 def scheme(spark: SparkSession, path: str) -> str:
     """The kind of file system that holds ``path``, such as ``file``, ``hdfs`` or ``s3a``."""
     return locate(spark, path)[0].getUri().getScheme()
@@ -112,7 +122,9 @@ def data_files(spark: SparkSession, path: str) -> list[Entry]:
     """The files that Spark reads at ``path``, by name: none that is empty, hidden or a folder."""
     if len(names(spark, path)) <= _FEW_FILES:
         entries = listing(spark, path)
-        return [e for e in entries if e.size and not (e.is_folder or e.name[0] in "._")]
+        if any(e.is_hidden and e.name == posixpath.basename(path) for e in entries):
+            raise ValueError(f"Spark cannot read {path} until it is given another name")
+        return [e for e in entries if e.size and not (e.is_folder or e.is_hidden)]
     found = spark.read.format("binaryFile").load(literal(path)).coalesce(cores(spark))
     described = found.selectExpr(
         "path", "_metadata.file_name", "false", "length", "unix_millis(modificationTime)"
@@ -163,7 +175,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str, max_bytes: int = 1 << 20) -> str:
+def read_start(spark: SparkSession, path: str, max_bytes: int = (1 << 31) - 1) -> bytes:
     """A small file, or the start of a large one, decompressed if its name says so."""
     system, hadoop_path = locate(spark, path)
     codecs = getattr(spark._jvm, _CODECS_CLASS)
@@ -173,7 +185,7 @@ def read_text(spark: SparkSession, path: str, max_bytes: int = 1 << 20) -> str:
         content = (codec.createInputStream(stream) if codec else stream).readNBytes(max_bytes)
     finally:
         stream.close()
-    return bytes(content).decode("utf-8-sig", errors="replace")
+    return bytes(content)
 
 
 @contextmanager

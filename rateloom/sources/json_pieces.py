@@ -7,9 +7,13 @@ gigabytes. Only the outer levels are walked here; Spark parses the pieces.
 import json
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple, TextIO
 
+PIECE_COLUMNS = """items_before int, entries_before int, body string,
+    field struct<name: string, repeat: int>, item_field struct<name: string, repeat: int>"""
+
 _ITEMS = '"in_network"'
 _SPACE = re.compile(r"[ \t\r\n]*")
 # A value or a fault this close to the end of the buffer may be an artefact of the cut.
@@ -20,11 +24,15 @@ class Piece(NamedTuple):
     """Some of a document, and how many elements of the list that it continues lie before it.
 
     ``entries_before`` is set if the piece holds only part of one item, which was too long itself.
+    ``field`` is the document's field that the piece lies in, with the number of earlier fields of
+    that name, and ``item_field`` is the same within such an item.
     """
 
     items_before: int
     entries_before: int | None
     body: str | None
+    field: tuple[str, int] | None = None
+    item_field: tuple[str, int] | None = None
 
 
 def cut_document(text: TextIO, piece_chars: int) -> Iterator[Piece]:
@@ -44,14 +52,18 @@ def cut_document(text: TextIO, piece_chars: int) -> Iterator[Piece]:
 
 def _cut_object(cursor: "_Cursor", piece_chars: int, divisible_list: str = "") -> Iterator[Piece]:
     """An object for each field, or for each run of elements if the field is a list."""
+    seen = Counter()
     for _ in cursor.members("{", "}"):
-        name = cursor.value()
+        # One name may be spelt with different escapes.
+        name = json.dumps(json.loads(cursor.value()))
+        field = name, seen[name]
+        seen[name] += 1
         cursor.expect(":")
         if cursor.peek() != "[":
-            yield Piece(0, None, f"{{{name}:{cursor.value()}}}")
+            yield Piece(0, None, f"{{{name}:{cursor.value()}}}", field)
             continue
         for run in _cut_list(cursor, piece_chars, divisible=name == divisible_list):
-            yield run._replace(body=f"{{{name}:[{run.body}]}}")
+            yield run._replace(body=f"{{{name}:[{run.body}]}}", field=field)
 
 
 def _cut_list(cursor: "_Cursor", piece_chars: int, divisible: bool) -> Iterator[Piece]:
@@ -63,8 +75,9 @@ def _cut_list(cursor: "_Cursor", piece_chars: int, divisible: bool) -> Iterator[
             yield Piece(before, None, ",".join(run))
             before, run, chars = before + len(run), [], 0
         if element is None:
+            yield Piece(before, 0, "{}")
             for part in _cut_object(cursor, piece_chars):
-                yield Piece(before, part.items_before, part.body)
+                yield Piece(before, part.items_before, part.body, item_field=part.field)
             before += 1
         else:
             run.append(element)

@@ -49,7 +49,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def releases_scratch[Job: Callable](job: Job) -> Job:
-    """Run a job in a ``scratch_scope``. It takes the session first, and its result reads no scratch."""
+    """Run a job in a ``scratch_scope``. What it returns must not read scratch tables."""
 
     @wraps(job)
     def run(spark: SparkSession, *arguments, **options):

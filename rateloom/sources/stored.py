@@ -2,11 +2,12 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple, Self
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,16 +16,35 @@ from rateloom.session import run_together
 from rateloom.sources import files
 from rateloom.sources.scratch import scratch_path
 
-_WRITE_NO = "write_no"
+_WRITE_NO, _BUCKET_NO = "write_no", "bucket_no"
+
+
+class Buckets(NamedTuple):
+    """Rows are kept in ``count`` subfolders by the hash of ``column``."""
+
+    column: str
+    count: int
+
+    def number(self) -> Column:
+        return F.pmod(F.hash(self.column), F.lit(self.count)).alias(_BUCKET_NO)
 
 
 class _Write(NamedTuple):
+    """It takes the place of the writes from ``since`` on."""
+
+    since: int
     number: int
     kind: str
     tag: str
     marker: str
 
 
+class _Layout(NamedTuple):
+    schema: StructType
+    key: list[str]
+    buckets: Buckets | None
+
+
 class StoredTable:
     """A folder in which each write gets a numbered subfolder and, when complete, a marker file.
 
@@ -54,55 +74,70 @@ class StoredTable:
         """Create the table, empty, unless it exists."""
         if not self.exists():
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            number = self._next_number()
-            files.make_folder(self.spark, self._folder("rows", number))
-            self._mark(number, "create", "", schema, ())
+            number = self._take_number()
+            self._mark(f"{number:08d}.create", "", _Layout(schema, [], None))
 
-    def replace(self, rows: DataFrame, tag: str = "") -> None:
-        """Make ``rows`` the whole content."""
-        self._write("replace", tag, {"rows": rows})
+    def replace(self, rows: DataFrame, tag: str = "", *, buckets: Buckets | None = None) -> None:
+        """Make ``rows`` the whole content. Later writes keep to its ``buckets``."""
+        self._stage("replace", tag, {"rows": rows}, buckets)()
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add rows, matching columns by name."""
-        self._write("append", tag, {"rows": self._conformed(rows)})
+        self.stage_append(rows, tag)()
+
+    def stage_append(self, rows: DataFrame, tag: str = "") -> Callable[[], None]:
+        """Write the rows of an ``append``. They count once the returned function is called."""
+        rows, buckets = self._conformed(rows)
+        return self._stage("append", tag, {"rows": rows}, buckets)
 
     def upsert(self, rows: DataFrame, keys: DataFrame, tag: str = "") -> None:
         """Put ``rows`` in the place of all stored rows whose key is in ``keys``.
 
         Only the change is written. A key without new rows is thereby deleted.
         """
-        self._write("upsert", tag, {"rows": self._conformed(rows), "keys": keys})
+        rows, buckets = self._conformed(rows)
+        self._stage("upsert", tag, {"rows": rows, "keys": keys}, buckets)()
 
     def compact(self, max_writes: int = 16) -> None:
-        """Fold the writes into one once a reader would have to combine more than ``max_writes``."""
-        if len(self._live_writes()) > max_writes:
-            self.replace(self.read())
+        """Fold the latest writes into one once a reader would combine more than ``max_writes``.
 
-    def read(self) -> DataFrame:
-        """The content as of now. Later writes do not change the returned DataFrame."""
+        An earlier write is left as it is while it is larger than all that followed, so small
+        changes do not cause a large table to be rewritten.
+        """
+        writes = [write for write in self._live_writes() if write.kind != "create"]
+        if len(writes) <= max_writes:
+            return
+        sizes = [files.total_bytes(self.spark, self._folder("rows", w.number)) for w in writes]
+        outweighed = (at for at in range(max_writes - 1) if sizes[at] <= sum(sizes[at + 1 :]))
+        kept = next(outweighed, max_writes - 1)
+        folded, layout = writes[kept:], self._layout(writes[-1])
+        rows = self._combined(folded, layout).to(layout.schema)
+        keys = self._keys(folded, layout) if kept else None
+        parts = {"rows": rows} | ({} if keys is None else {"keys": keys.drop("_latest")})
+        kind = "append" if keys is None else "upsert"
+        self._stage(kind, "", parts, layout.buckets, since=folded[0].number)()
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The content as of now. Later writes do not change the returned DataFrame.
+
+        With ``near``, a table that has buckets is read only in those into which these rows fall.
+        """
         writes = self._live_writes()
-        schema = self._schema(writes[-1])
-        rows = self._scan("rows", writes, schema)
-        filled = [write for write in writes if write.kind != "create"]
-        if not filled:
-            # Knowing that there are no rows lets the optimizer drop joins with the table.
-            rows = rows.limit(0)
-        upserts = [write for write in filled[1:] if write.kind == "upsert"]
-        if upserts:
-            key = self._details(upserts[-1])["key"]
-            keys = self._scan("keys", upserts, StructType([schema[name] for name in key]))
-            latest = keys.groupBy(key).agg(F.max(_WRITE_NO).alias("_latest"))
-            rows = lookup_join(rows, latest, key, "left")
-            rows = rows.where(f"_latest IS NULL OR _latest <= {_WRITE_NO}")
-        return rows.to(schema)
+        layout = self._layout(writes[-1])
+        rows = self._combined(writes, layout)
+        if near is not None and layout.buckets:
+            wanted = near.select(layout.buckets.number()).distinct().collect()
+            rows = rows.where(F.col(_BUCKET_NO).isin([number for (number,) in wanted]))
+        return rows.to(layout.schema)
 
     def read_tagged(self, tag: str) -> DataFrame:
         """The rows that the write with this tag brought."""
         (write,) = (write for write in self._writes() if write.tag == tag)
-        return self._scan("rows", [write], self._schema(write)).drop(_WRITE_NO)
+        layout = self._layout(write)
+        return self._combined([write], layout).to(layout.schema)
 
     def unread_folders(self) -> list[str]:
-        """The folders of failed writes, and of those before the latest ``replace``."""
+        """The folders of failed writes, and of those that later ones have replaced."""
         if not self.exists():
             return []
         live = {f"{_WRITE_NO}={write.number}" for write in self._live_writes()}
@@ -113,67 +148,108 @@ class StoredTable:
             if name not in live
         ]
 
-    def _write(self, kind: str, tag: str, parts: dict[str, DataFrame]) -> None:
+    def _combined(self, writes: list[_Write], layout: _Layout) -> DataFrame:
+        rows = self._scan("rows", writes, layout.schema, layout.buckets)
+        filled = [write for write in writes if write.kind != "create"]
+        if not filled:
+            # Knowing that there are no rows lets the optimizer drop joins with the table.
+            return rows.limit(0)
+        latest = self._keys(filled[1:], layout)
+        if latest is None:
+            return rows
+        rows = lookup_join(rows, latest, latest.drop("_latest").columns, "left")
+        return rows.where(f"_latest IS NULL OR _latest <= {_WRITE_NO}")
+
+    def _keys(self, writes: list[_Write], layout: _Layout) -> DataFrame | None:
+        """The keys that these writes replaced, each with the ``_latest`` that did."""
+        upserts = [write for write in writes if write.kind == "upsert"]
+        if not upserts:
+            return None
+        key = self._layout(upserts[-1]).key
+        keys = self._scan("keys", upserts, StructType([layout.schema[name] for name in key]), None)
+        return keys.groupBy(key).agg(F.max(_WRITE_NO).alias("_latest"))
+
+    def _stage(
+        self,
+        kind: str,
+        tag: str,
+        parts: dict[str, DataFrame],
+        buckets: Buckets | None,
+        since: int | None = None,
+    ) -> Callable[[], None]:
         if tag and tag in self.tags():
-            return
-        number = self._next_number()
-        # Taking the number first keeps a later write from reusing the folders of a failed one.
-        files.make_folder(self.spark, self._folder("rows", number))
-        run_together(
-            self.spark,
-            lambda part: parts[part].write.mode("append").parquet(self._folder(part, number)),
-            parts,
-        )
-        key = parts["keys"].columns if "keys" in parts else ()
-        self._mark(number, kind, tag, parts["rows"].schema, key)
-
-    def _mark(
-        self, number: int, kind: str, tag: str, schema: StructType, key: Sequence[str]
-    ) -> None:
+            return lambda: None
+        number = self._take_number()
+
+        def write(part: str) -> None:
+            writer = parts[part].write
+            if buckets and part == "rows":
+                placed = parts[part].select("*", buckets.number()).hint("rebalance", _BUCKET_NO)
+                writer = placed.write.partitionBy(_BUCKET_NO)
+            writer.mode("append").parquet(self._folder(part, number))
+
+        run_together(self.spark, write, parts)
+        key = parts["keys"].columns if "keys" in parts else []
+        span = f"{number:08d}" if since is None else f"{number:08d}-since-{since}"
+        layout = _Layout(parts["rows"].schema, key, buckets)
+        return partial(self._mark, f"{span}.{kind}", tag, layout)
+
+    def _mark(self, name: str, tag: str, layout: _Layout) -> None:
         pending = files.join(self.path, "markers", f"_{uuid.uuid4().hex}")
-        details = {"schema": schema.toNullable().jsonValue(), "key": list(key)}
+        details = layout._asdict() | {"schema": layout.schema.toNullable().jsonValue()}
         files.write_text(self.spark, pending, json.dumps(details))
-        name = f"{number:08d}.{kind}.{quote(tag, safe='')}.json"
-        files.rename(self.spark, pending, files.beside(pending, name))
+        marker = files.beside(pending, f"{name}.{quote(tag, safe='')}.json")
+        files.rename(self.spark, pending, marker)
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
+    def _conformed(self, rows: DataFrame) -> tuple[DataFrame, Buckets | None]:
         writes = self._writes()
         if not writes:
-            return rows
-        schema = self._schema(writes[-1])
+            return rows, None
+        schema, _, buckets = self._layout(writes[-1])
         if differing := sorted(set(rows.columns) ^ set(schema.names)):
             raise ValueError(f"columns differ from those of {self.path}: {', '.join(differing)}")
-        return rows.to(schema)
+        return rows.to(schema), buckets
 
     def _writes(self) -> list[_Write]:
         folder, writes = files.join(self.path, "markers"), []
         for name in files.names(self.spark, folder):
             if not name.startswith("_"):
-                number, kind, tag = name.removesuffix(".json").split(".", 2)
-                writes.append(_Write(int(number), kind, unquote(tag), files.join(folder, name)))
+                span, kind, tag = name.removesuffix(".json").split(".", 2)
+                number, _, since = span.partition("-since-")
+                since = 0 if kind == "replace" else int(since or number)
+                marker = files.join(folder, name)
+                writes.append(_Write(since, int(number), kind, unquote(tag), marker))
         return writes
 
     def _live_writes(self) -> list[_Write]:
-        writes = self._writes()
-        if not writes:
+        live = []
+        for write in self._writes():
+            while live and live[-1].number >= write.since:
+                live.pop()
+            live.append(write)
+        if not live:
             raise FileNotFoundError(f"no stored table at {self.path}")
-        start = max((at for at, write in enumerate(writes) if write.kind == "replace"), default=0)
-        return writes[start:]
+        return live
 
-    def _next_number(self) -> int:
+    def _take_number(self) -> int:
+        """Making the folder at once keeps a later write from reusing that of a failed one."""
         taken = files.names(self.spark, files.join(self.path, "rows"))
-        return max((int(name.partition("=")[2]) for name in taken), default=0) + 1
+        number = max((int(name.partition("=")[2]) for name in taken), default=0) + 1
+        files.make_folder(self.spark, self._folder("rows", number))
+        return number
 
     def _folder(self, part: str, number: int) -> str:
         return files.join(self.path, part, f"{_WRITE_NO}={number}")
 
-    def _details(self, write: _Write) -> dict:
-        return json.loads(files.read_text(self.spark, write.marker))
-
-    def _schema(self, write: _Write) -> StructType:
-        return StructType.fromJson(self._details(write)["schema"])
+    def _layout(self, write: _Write) -> _Layout:
+        details = json.loads(files.read_start(self.spark, write.marker))
+        buckets = Buckets(*details["buckets"]) if details.get("buckets") else None
+        return _Layout(StructType.fromJson(details["schema"]), details["key"], buckets)
 
-    def _scan(self, part: str, writes: list[_Write], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(StructType(list(schema)).add(_WRITE_NO, "integer"))
+    def _scan(
+        self, part: str, writes: list[_Write], schema: StructType, buckets: Buckets | None
+    ) -> DataFrame:
+        schema = StructType(list(schema)).add(_WRITE_NO, "integer")
+        reader = self.spark.read.schema(schema.add(_BUCKET_NO, "integer") if buckets else schema)
         folders = (files.literal(self._folder(part, write.number)) for write in writes)
         return reader.option("basePath", files.join(self.path, part)).parquet(*folders)

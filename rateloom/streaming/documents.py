@@ -11,7 +11,7 @@ from rateloom.operators.joins import fanout_join, lookup_join
 from rateloom.schemas import PLAN, SERVICE
 from rateloom.sources.scratch import materialize
 from rateloom.sources.stored import StoredTable
-from rateloom.streaming.feeds import each_batch, run
+from rateloom.streaming.feeds import Feed, each_batch, run
 
 _PLAN_PRICES = """payer string, plan_id string, billing_code_type string, billing_code string,
     billing_class string, doc_id bigint, last_updated_on date, min_rate decimal(38, 10),
@@ -30,7 +30,7 @@ _ALERT_ONE_IN = 20
 
 
 def ingest_documents(
-    downloads: DataFrame, output: Dataset, every: str | None = None
+    downloads: DataFrame | Feed, output: Dataset, every: str | None = None
 ) -> StoredTable:
     """Keep each plan's price ranges at its newest publication; quarantine unreadable documents.
 
@@ -43,7 +43,7 @@ def ingest_documents(
 
     def replace_plans(batch: DataFrame, tag: str) -> None:
         documents = Documents.parse(batch)
-        output.quarantine("documents").append(documents.unreadable(), tag)
+        output.quarantine_documents(documents.unreadable(), tag)
         stored = newest.read()
         arrived = documents.readable().select(stored.columns)
         contenders = arrived.withColumn("arrived", F.lit(True)).unionByName(stored, True)
@@ -59,7 +59,7 @@ def ingest_documents(
 
 
 def count_daily_intake(
-    downloads: DataFrame, output: Dataset, every: str | None = None
+    downloads: DataFrame | Feed, output: Dataset, every: str | None = None
 ) -> StoredTable:
     """Keep, per host and day, the downloads, unreadable bodies, bytes and repeated downloads.
 
@@ -94,7 +94,7 @@ def count_daily_intake(
 
 
 def raise_rate_alerts(
-    downloads: DataFrame, bundle: Bundle, output: Dataset, every: str | None = None
+    downloads: DataFrame | Feed, bundle: Bundle, output: Dataset, every: str | None = None
 ) -> StoredTable:
     """Append a verdict on each readable document: how many of its amounts are far off.
 
@@ -102,7 +102,7 @@ def raise_rate_alerts(
     are off go to the table ``flagged_amounts``.
     """
     benchmarks = service_medians(schedule_lines(bundle))
-    verdicts = output.table("verdicts")
+    verdicts, flagged = output.table("verdicts"), output.table("flagged_amounts")
     verdicts.create(_VERDICTS)
 
     def check_amounts(batch: DataFrame, tag: str) -> None:
@@ -112,7 +112,7 @@ def raise_rate_alerts(
         amounts = lookup_join(amounts, benchmarks, SERVICE, "left")
         amounts = amounts.withColumn("direction", direction_from_median(_ALERT_FACTOR))
         amounts = materialize(amounts.drop("twice_median"))
-        output.table("flagged_amounts").append(amounts.where("direction IS NOT NULL"), tag)
+        flagged.append(amounts.where("direction IS NOT NULL"), tag)
         counts = amounts.groupBy("doc_id").agg(
             F.expr("count(*) AS amount_count"),
             F.expr("count(median_rate) AS checked_count"),
@@ -122,6 +122,8 @@ def raise_rate_alerts(
         counts = readable.select("doc_id").join(counts, "doc_id", "left").fillna(0)
         alert = F.expr(f"(high_count + low_count) * {_ALERT_ONE_IN} > checked_count")
         verdicts.append(counts.withColumn("alert", alert), tag)
+        flagged.compact()
+        verdicts.compact()
 
     run({"verdicts": each_batch(downloads, check_amounts)}, output, every)
     return verdicts

@@ -1,8 +1,9 @@
 """Reading a folder of arriving files, and running the queries that follow it."""
 
 import posixpath
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
@@ -11,8 +12,8 @@ from pyspark.sql.types import StructType
 from rateloom.model.dataset import Dataset
 from rateloom.schemas import DOWNLOAD_SCHEMA
 from rateloom.sources import files
-from rateloom.sources.csv_files import READ_OPTIONS
-from rateloom.sources.document_files import watch_document_files
+from rateloom.sources.csv_files import DIALECT, read_by_header, read_by_position
+from rateloom.sources.document_files import watch_document_files, with_empty_files_and_origin
 from rateloom.sources.scratch import materialize, scratch_scope
 from rateloom.sources.stored import StoredTable
 
@@ -21,6 +22,13 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+class Feed(NamedTuple):
+    """A stream whose micro-batches need ``unpack`` to become the rows that a job takes."""
+
+    stream: DataFrame
+    unpack: Callable[[DataFrame], DataFrame] = lambda batch: batch
+
+
 def read_feed(
     spark: SparkSession,
     path: str,
@@ -35,27 +43,56 @@ def read_feed(
     """
     reader = _bounded_reader(spark, files_per_batch).schema(schema).format(file_format)
     if file_format == "csv":
-        reader = reader.options(**READ_OPTIONS, header=True, multiLine=True)
+        strict = {"mode": "FAILFAST", "columnPruning": False}
+        reader = reader.options(**DIALECT, **strict, header=True, multiLine=True)
     # As a pattern the path may name a single file too, which the file source otherwise refuses.
     folder, name = posixpath.split(files.literal(path).rstrip("/"))
     return reader.load(files.join(folder, f"{{{name}}}"))
 
 
-def read_download_feed(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Arriving downloads: Parquet files of their rows, or with ``json`` the files themselves."""
-    if file_format == "json":
-        return watch_document_files(_bounded_reader(spark), path)
-    return read_feed(spark, path, DOWNLOAD_SCHEMA, file_format=file_format)
+def read_file_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each file that is moved into a folder, as a stream. No content is read."""
+    found = _bounded_reader(spark).load(files.literal(folder), "binaryFile", files.BINARY_FILES)
+    return found.select("path")
+
+
+def read_csv_feed(spark: SparkSession, folder: str, columns: Sequence[str]) -> Feed:
+    """Arriving CSV files, bound by position. Many tasks share a large one."""
+
+    def read_files(batch: DataFrame) -> DataFrame:
+        return read_by_position(batch.sparkSession, [path for (path,) in batch.collect()], columns)
+
+    return Feed(read_file_names(spark, folder), read_files)
+
+
+def read_download_feed(
+    spark: SparkSession, path: str, file_format: str = "parquet", manifest: str | None = None
+) -> Feed:
+    """Arriving downloads: Parquet files of their rows, or with ``json`` the files themselves.
+
+    A file gets the url that the CSV ``manifest`` has for it when it arrives.
+    """
+    if file_format != "json":
+        return Feed(read_feed(spark, path, DOWNLOAD_SCHEMA, file_format=file_format))
+
+    def unpack(batch: DataFrame) -> DataFrame:
+        origins = read_by_header(batch.sparkSession, manifest) if manifest else None
+        return with_empty_files_and_origin(batch, path, origins)
+
+    return Feed(watch_document_files(spark, _bounded_reader(spark), path), unpack)
 
 
-def each_batch(rows: DataFrame, handle: Callable[[DataFrame, str], None]) -> DataStreamWriter:
+def each_batch(
+    rows: DataFrame | Feed, handle: Callable[[DataFrame, str], None]
+) -> DataStreamWriter:
     """Call ``handle`` with each micro-batch and the tag that its writes are to carry."""
+    feed = rows if isinstance(rows, Feed) else Feed(rows)
 
     def handle_batch(batch: DataFrame, number: int) -> None:
         with scratch_scope(batch.sparkSession):
-            handle(batch, f"batch-{number}")
+            handle(feed.unpack(batch), f"batch-{number}")
 
-    return rows.writeStream.foreachBatch(handle_batch)
+    return feed.stream.writeStream.foreachBatch(handle_batch)
 
 
 def upsert_into(changes: DataFrame, table: StoredTable, key: str) -> DataStreamWriter:

@@ -11,8 +11,8 @@ from rateloom.model.inputs import Inputs
 from rateloom.operators.counts import row_counts
 from rateloom.schemas import RATES, REGISTRY_SCHEMA, TIN_RATE_FILE
 from rateloom.sources.stored import StoredTable
-from rateloom.streaming import documents, facilities, rates
-from rateloom.streaming.feeds import read_download_feed, read_feed
+from rateloom.streaming import documents, facilities, quarantine, rates
+from rateloom.streaming.feeds import read_csv_feed, read_download_feed, read_feed
 
 
 def stream_document_ingest(
@@ -21,16 +21,30 @@ def stream_document_ingest(
     output: str,
     *,
     file_format: str = "parquet",
+    manifest: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Keep each plan's prices at its newest publication as downloads arrive.
 
-    They come as rows in Parquet files or, with the format ``json``, as plain or gzipped files.
+    They come as rows in Parquet files or, with the format ``json``, as plain or gzipped files
+    whose urls the CSV ``manifest`` gives.
     """
-    downloads = read_download_feed(spark, feed, file_format)
+    downloads = read_download_feed(spark, feed, file_format, manifest)
     return _size(documents.ingest_documents(downloads, Dataset(spark, output), every))
 
 
+def stream_download_quarantine(
+    spark: SparkSession, feed: str, manifest_folder: str, output: str, *, every: str | None = None
+) -> DataFrame:
+    """Quarantine each bad file that arrives under its url, until a retry of that url succeeds.
+
+    CSV files of ``path``, ``doc_id``, ``url`` and ``fetched_at`` arrive in the manifest folder,
+    before or after the files that they describe.
+    """
+    dataset = Dataset(spark, output)
+    return _size(quarantine.watch_downloads(spark, feed, manifest_folder, dataset, every))
+
+
 def stream_daily_intake(
     spark: SparkSession, feed: str, output: str, *, every: str | None = None
 ) -> DataFrame:
@@ -46,13 +60,15 @@ def stream_rate_alerts(
     output: str,
     *,
     file_format: str = "parquet",
+    manifest: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Flag arriving documents whose amounts are far from a bundle's current prices.
 
-    They come as rows in Parquet files or, with the format ``json``, as plain or gzipped files.
+    They come as rows in Parquet files or, with the format ``json``, as plain or gzipped files
+    whose urls the CSV ``manifest`` gives.
     """
-    downloads = read_download_feed(spark, feed, file_format)
+    downloads = read_download_feed(spark, feed, file_format, manifest)
     bundle = Inputs(spark, bundle_folder).bundle()
     return _size(documents.raise_rate_alerts(downloads, bundle, Dataset(spark, output), every))
 
@@ -80,7 +96,10 @@ def stream_combine_rates(
     every: str | None = None,
 ) -> DataFrame:
     """Append each distinct price once as files of links to a bundle's other tables arrive."""
-    links = read_feed(spark, feed, TIN_RATE_FILE.raw_schema, file_format=file_format)
+    if file_format == "csv":
+        links = read_csv_feed(spark, feed, TIN_RATE_FILE.fields)
+    else:
+        links = read_feed(spark, feed, TIN_RATE_FILE.raw_schema, file_format=file_format)
     bundle = Inputs(spark, bundle_folder).bundle()
     return _size(rates.combine_links(links, bundle, Dataset(spark, output), every))
 

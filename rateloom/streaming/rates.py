@@ -10,7 +10,7 @@ from rateloom.schemas import LINE_NO, PRICE_SCHEMA, RATE_FIELDS, RATES, TIN_RATE
 from rateloom.session import run_together
 from rateloom.sources.scratch import materialize
 from rateloom.sources.stored import StoredTable
-from rateloom.streaming.feeds import each_batch, quarantine_to, run, upsert_into
+from rateloom.streaming.feeds import Feed, each_batch, quarantine_to, run, upsert_into
 
 # A batch that touches more publications than this is compared with all the stored keys.
 _MAX_PUSHED_SOURCES = 1000
@@ -36,7 +36,7 @@ def load_rates(rates: DataFrame, output: Dataset, every: str | None = None) -> S
 
 
 def combine_links(
-    links: DataFrame, bundle: Bundle, output: Dataset, every: str | None = None
+    links: DataFrame | Feed, bundle: Bundle, output: Dataset, every: str | None = None
 ) -> StoredTable:
     """Append each distinct price once, as the links that give it arrive.
 
@@ -57,6 +57,8 @@ def combine_links(
         # The keys are stored last, so that a replay finds the same lines to be new.
         table.append(Prices.from_line_keys(keys, still, cohorts).rows(), tag)
         seen.append(keys.sortWithinPartitions("source_key"), tag)
+        table.compact()
+        seen.compact()
 
     run({"combined_prices": each_batch(links, append_new)}, output, every)
     return table

@@ -30,7 +30,7 @@ def ask(folder: str | Path, query: str) -> list[tuple]:
 
 
 def assert_same_rows(result: DataFrame, folder: str | Path, statement: str) -> None:
-    """Columns, types and rows agree, in any order; doubles agree to nine digits."""
+    """Columns and types agree in order, and rows in any order; doubles agree to nine digits."""
     with connect(folder) as connection:
         connection.register("actual", result.toArrow())
         connection.execute(f"CREATE TABLE expected AS {statement}")
@@ -38,7 +38,7 @@ def assert_same_rows(result: DataFrame, folder: str | Path, statement: str) -> N
             dict(row[:2] for row in connection.sql(f"DESCRIBE {name}").fetchall())
             for name in ("actual", "expected")
         )
-        assert types == expected_types
+        assert list(types.items()) == list(expected_types.items())
         doubles_last = sorted(types, key=lambda name: types[name] == "DOUBLE")
         columns = ", ".join(f'"{name}"' for name in doubles_last)
         actual, expected = (
@@ -59,6 +59,11 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The optimized plan as text, each operator above its inputs."""
+    return rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 @contextmanager
 def running_ahead(
     request: pytest.FixtureRequest, check: Callable[..., None]

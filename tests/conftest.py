@@ -15,6 +15,11 @@ class Stopped(Exception):
     """Stands for a job that is killed."""
 
 
+def remote(path: Path) -> str:
+    """The path in a store that Python cannot open and that cannot join files."""
+    return f"viewfs://store/disk{path}"
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     return build_session(
@@ -24,6 +29,8 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             # Any join without a condition fails the test that plans it.
             "spark.sql.crossJoin.enabled": "false",
+            # The local disk as a store that only Hadoop reaches; see ``remote``.
+            "spark.hadoop.fs.viewfs.mounttable.store.link./disk": "file:///",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
         }

@@ -1,16 +1,22 @@
 """Reading and writing CSV."""
 
+import csv
 import gzip
+import io
 import random
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from rateloom.quality.profiles import safe_types
+from rateloom.model.dataset import Dataset
+from rateloom.plans.typed_tables import store_typed_tables
+from rateloom.quality.profiles import infer_csv_types, safe_types
 from rateloom.session import small_frame
 from rateloom.sources.csv_files import list_csv_files, read_by_header, read_by_position, write_csv
 from tests.comparing import rows_of
+from tests.conftest import remote
 from tests.made_up import read_rows, write_rows
 
 AWKWARD = (
@@ -29,6 +35,10 @@ def in_file_order(rows):
     return [tuple(row) for row in rows.orderBy("line_no").drop("line_no").collect()]
 
 
+def most_rows_in_a_task(rows) -> int:
+    return max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
 @pytest.mark.parametrize("single_file", [False, True])
 def test_awkward_text_survives_writing_and_reading(spark, tmp_path, single_file):
     schema = "`Country (U.S.)` string, b string"
@@ -74,7 +84,7 @@ def test_many_tasks_read_large_parts_in_order(small_tasks, tmp_path, texts):
     columns = ["a", "b.b", "c c"]
     read = read_by_position(small_tasks, str(tmp_path / "t.csv"), columns, numbered=True)
     assert in_file_order(read) == rows
-    assert read.rdd.getNumPartitions() > 2
+    assert most_rows_in_a_task(read) < 300
 
 
 def test_a_large_file_with_line_breaks_is_checked_too(small_tasks, tmp_path):
@@ -87,6 +97,83 @@ def test_stray_quotes_do_not_join_rows(small_tasks, tmp_path):
     (tmp_path / "t.csv").write_text("x,y\n" + '1,a 5" tube\n' * 900)
     read = read_by_position(small_tasks, str(tmp_path / "t.csv"), ["a", "b"])
     assert rows_of(read) == [("1", 'a 5" tube')] * 900
+    assert most_rows_in_a_task(read) < 100
+
+
+@pytest.mark.parametrize(("split_bytes", "cores"), [(1 << 20, 1), (1 << 20, 5), (150, 8)])
+def test_the_same_bytes_give_the_same_rows_however_they_are_split(
+    spark, tmp_path, split_bytes, cores
+):
+    draw = random.Random(2)
+    fields = (
+        "x", " ", "", '5" tube', 'a""b', '"a\r\nb"', '"a\nb"', '"\n\n"', '""""', '"q" and', '","',
+        '"a,b\n"', '"' + "line\n" * 70 + '"', '"\n"",\n"', "a", "b", "é😀",
+    )
+    ends = ("\n", "\r\n", "\n\n", "\r\n\r\n")
+    records = (draw.choice(ends) + ",".join(draw.sample(fields, 2)) for _ in range(90))
+    text = "\na,b" + "".join(records)
+    (tmp_path / "t.csv").write_bytes(text.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    session.conf.set("spark.sql.files.minPartitionNum", str(cores))
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    _, *expected = filter(None, csv.reader(io.StringIO(text, newline="")))
+    read = read_by_header(session, str(tmp_path / "t.csv"), numbered=True)
+    assert in_file_order(read) == [tuple(field or None for field in row) for row in expected]
+
+
+@pytest.mark.parametrize(
+    ("content", "values"),
+    [
+        (b"a\nx\r\n \ny\n", ["x", " ", "y"]),
+        (b"a\na\nb\na", ["a", "b", "a"]),
+        (b"a\r1\r2\r", ["1", "2"]),
+    ],
+    ids=["a lone space", "rows like the header", "carriage returns"],
+)
+def test_no_line_is_mistaken_for_a_blank_or_the_header(spark, tmp_path, content, values):
+    (tmp_path / "t.csv").write_bytes(content)
+    read = read_by_header(spark, str(tmp_path / "t.csv"), numbered=True)
+    assert in_file_order(read) == list(zip(values))
+
+
+def test_a_header_may_be_of_any_length(spark, tmp_path):
+    header = ["a" * 140_001, 'two\n"lines"']
+    read = read_by_header(spark, write_rows(tmp_path / "t.csv", header, ("1", "2")))
+    assert (read.columns, rows_of(read)) == (header, [("1", "2")])
+
+
+def test_a_quote_that_is_never_closed_fails(spark, tmp_path):
+    (tmp_path / "t.csv").write_text('a\n"open\n2\n')
+    with pytest.raises(ValueError, match="never closed"):
+        read_by_header(spark, str(tmp_path / "t.csv"))
+
+
+@pytest.mark.parametrize("count", [0, 40])
+@pytest.mark.parametrize("place", [str, remote])
+def test_one_file_has_the_same_bytes_on_any_store(spark, tmp_path, place, count):
+    texts = (*AWKWARD, "", None, "lone\rreturn")
+    rows = [(texts[n % len(texts)], str(n)) for n in range(count)]
+    given = small_frame(spark, rows, "a string, b string")
+    write_csv(given, place(tmp_path / "t.csv"), header=["npi", "NPI"], single_file=True)
+    expected = Path(write_rows(tmp_path / "expected.csv", ("npi", "NPI"), *rows))
+    assert (tmp_path / "t.csv").read_bytes() == expected.read_bytes()
+
+
+def test_a_folder_is_typed_by_all_its_values(spark, tmp_path):
+    rows = [("0470", "1", "1.5", "TRUE", "", "1"), ("470", "NA", "-2e1", "false", "", "x")]
+    write_rows(tmp_path / "in" / "t.csv", ("code", "n", "rate", "ok", "none", "text"), *rows)
+    assert [row[1:] for row in rows_of(infer_csv_types(spark, str(tmp_path / "in")))] == [
+        ("code", "integer", 1, True), ("n", "integer", 0, False), ("none", "empty", 0, False),
+        ("ok", "boolean", 0, False), ("rate", "number", 0, False), ("text", "string", 0, False),
+    ]
+    report = store_typed_tables(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert [row[1:] for row in rows_of(report.where("min_value IS NOT NULL"))] == [
+        ("n", "integer", 2, 1, 1, 1, 1), ("rate", "number", 2, 0, -20, 1.5, -18.5),
+    ]
+    assert rows_of(Dataset(spark, str(tmp_path / "out")).table("t").read()) == [
+        ("0470", 1, 1.5, True, None, "1"), ("470", None, -20, False, None, "x"),
+    ]
 
 
 def test_inferred_types_spare_leading_zeros(spark, tmp_path):

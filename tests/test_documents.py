@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from rateloom.crosscheck import statement
 from rateloom.model.dataset import Dataset
-from rateloom.model.documents import Documents, entries_of, parse_body
+from rateloom.model.documents import Documents, entries_of, parse_body, prices_of
 from rateloom.model.inputs import Inputs, read_documents
 from rateloom.plans.ingest import ingest_rate_documents, store_new_content, whole_bundle
 from rateloom.plans.price_table import documents_to_price_table, final_table
@@ -24,7 +24,7 @@ from rateloom.sources.csv_files import read_by_header
 from rateloom.sources.document_files import read_document_files
 from rateloom.sources.json_pieces import cut_document
 from tests.comparing import connect, rows_of
-from tests.conftest import Stopped
+from tests.conftest import Stopped, remote
 from tests.made_up import FIELDS, odd_tables, write_rows
 
 JSON_VALUES = st.recursive(
@@ -81,7 +81,7 @@ def quotes_of(text: str) -> Counter:
 def test_the_pieces_of_a_document_add_up_to_it(content, piece_chars, indent):
     rebuilt = {}
     text = io.StringIO(json.dumps(content, indent=indent))
-    for before, _, piece in cut_document(text, piece_chars):
+    for before, _, piece, *_ in cut_document(text, piece_chars):
         for name, value in json.loads(piece).items():
             assert before == len(rebuilt.get(name, ()))
             rebuilt[name] = rebuilt[name] + value if before else value
@@ -119,15 +119,54 @@ def test_one_huge_item_is_cut_and_keeps_the_code_that_follows_its_entries(spark,
 
 def test_a_body_must_be_one_object_that_fits_the_nesting(spark):
     readable = ("{}", ' {"in_network": [null], "other": {"x": [1.5]}}\n', '{"version": null}')
+    readable += ('{"plan_id": "{\\"a\\": 1}", "in_network": [{"billing_code" : "[1]"}]}',)
     unreadable = (
         None, "", "null", "[{}]", "{} {}", "{},{}", "{}}", '{"a": 1', "{'a': 1}", '{"a": NaN}',
         '{"a": 01.5}', "{1.5: 2}", '{"in_network": {}}', '{"in_network": [3]}',
         '{"in_network": [{"negotiated_rates": [{"provider_groups": [{"npi": 1}]}]}]}',
+        '{"plan_id": {"a": 1}}', '{"version": "[", "in_network": [{"billing_code": ["1", "2"]}]}',
+        '{"provider_references": [{"provider_groups": [{"npi": [[1], {"x": 2}]}]}]}',
+        '{}],"complete":true} junk', '{}],"values":[{}', "{},{}]} junk",
     )
     bodies = small_frame(spark, [(body,) for body in readable + unreadable], "body string")
     assert rows_of(bodies.where(parse_body("body").isNotNull())) == sorted(zip(readable))
 
 
+def test_whole_and_cut_documents_agree_on_any_store(spark, tmp_path):
+    first, second = (json.dumps(entry(rate, group("01", rate))) for rate in (1, 2))
+    bodies = {
+        "fields": '{"plan_id": "z", "plan_name": "Gold", "plan_\\u0069d": "a", "plan_name": null}',
+        "lists": f"""{{"in_network": [{{"billing_code": "1"}}, {{}}], "in_network": [{{
+            "billing_code": "9", "negotiated_rates": [{first}, {first}], "billing_code": "2",
+            "negotiated_rates": [{second}]}}, {{{" " * 200}}}]}}""",
+        "blank": "{" + " " * 200 + "}",
+        "misfit": '{"plan_id": "fine", "plan_id": {"a": 1}}',
+        "replaced": '{"plan_id": {"a": 1}, "plan_id": "fine"}',
+        "spoilt": '{"plan_id": NaN, "plan_id": "fine"}',
+        "trailing": '{"plan_id": "long enough to be cut"} junk',
+        "empty": "",
+    }
+    for name, body in bodies.items():
+        (tmp_path / f"{name}.json").write_text(body)
+    for place, piece_chars in ((str, 10_000), (str, 10), (remote, 10)):
+        documents = Documents.parse(read_document_files(spark, place(tmp_path), None, piece_chars))
+        assert rows_of(documents.headers(), "filename", "readable", "plan_id", "plan_name") == [
+            ("blank.json", True, None, None), ("empty.json", False, None, None),
+            ("fields.json", True, "a", None), ("lists.json", True, None, None),
+            ("misfit.json", False, None, None), ("replaced.json", True, "fine", None),
+            ("spoilt.json", False, None, None), ("trailing.json", False, None, None),
+        ]
+        found = entries_of(documents.items())
+        assert rows_of(found, "item_no", "billing_code", "negotiated_prices.negotiated_rate") == [
+            (1, "2", ["2"]), (2, None, None),
+        ]
+
+
+def test_prices_carry_no_providers(spark, odd_folder):
+    prices = prices_of(Inputs(spark, odd_folder).documents().items())
+    assert "npi" not in prices.schema.simpleString()
+
+
 def test_a_number_counts_as_its_text(spark):
     texts = ["1.10", "-0", "1e3", "12345678901234567.891", "7", '"a \\" 1.50, b"']
     rows = [(f'{{"x": "1.0,", "version": {text} }}',) for text in texts]

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from decimal import Decimal
+from itertools import takewhile
 from pathlib import Path
 
 import pytest
@@ -20,7 +21,8 @@ from rateloom.plans.queries import final_prices
 from rateloom.schemas import BUNDLE_TABLES, PRICE_COLUMNS, RATES
 from rateloom.sources import files
 from rateloom.sources.csv_files import read_by_header
-from tests.comparing import assert_same_rows, rows_of
+from rateloom.sources.scratch import scratch_path
+from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.conftest import Stopped
 from tests.made_up import read_rows, write_rows
 
@@ -230,6 +232,53 @@ def test_a_strict_load_refuses_a_malformed_rate(spark, tmp_path, bundle):
     assert not (tmp_path / "data").exists()
 
 
+def test_a_faulty_last_file_commits_nothing(spark, tmp_path, bundle):
+    links, dataset = Path(bundle, "tin_rate_file.csv"), Dataset(spark, str(tmp_path / "data"))
+    sound = links.read_text()
+    links.write_text(sound + "t1,r1\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        load_bundle(spark, bundle, dataset.path)
+    assert not any(dataset.table(table.name).tags() for table in BUNDLE_TABLES)
+    links.write_text(sound)
+    report = {name: counts for name, *counts in load_bundle(spark, bundle, dataset.path).collect()}
+    assert (report["rates"], report["npi_tin"]) == ([9, 2, 1, 6, 6], [5, 0, 0, 5, 5])
+    assert dataset.quarantine("rates").read().count() == 2
+
+
+def test_strict_reruns_load_nothing_twice_and_keep_no_scratch(spark, tmp_path, bundle, side_files):
+    rates = ("r1", "c1", "m1", "7"), ("NA", "c1", "m1", "1")
+    write_rows(Path(bundle, "rate.csv"), RATES.fields, *rates)
+    scratch = files.beside(scratch_path(spark, "any"), "")
+    tables_before = files.names(spark, scratch)
+    for _ in range(2):
+        price_table(spark, bundle, *side_files, str(tmp_path / "out"), strict=True)
+    (run,) = (tmp_path / "out" / "runs").iterdir()
+    dataset = Dataset(spark, str(run))
+    assert dataset.table("tin_rate_file").read().count() == 8
+    assert dataset.quarantine("rates").read().count() == 1
+    assert files.names(spark, scratch) == tables_before
+
+
+def test_dedupe_touches_only_what_it_changes_and_names_what_it_cannot_read(spark, tmp_path):
+    rows = ("a",), ("1",), ("1",)
+    for name in ("_x.csv", "sub.csv/part.csv", "sub.csv/_SUCCESS"):
+        write_rows(tmp_path / name, *rows)
+    write_rows(tmp_path / "t.csv", ("a",), ("1",), ("1.0",))
+    before = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
+    report = rows_of(dedupe_folder(spark, str(tmp_path)))
+    assert report == [("_x.csv", None, None, None), ("t.csv", 2, 2, 0)]
+    assert {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")} == before
+    report = rows_of(dedupe_folder(spark, str(tmp_path), part_folders=True, infer_types=True))
+    assert report[1:] == [("sub.csv", 2, 1, 1), ("t.csv", 2, 1, 1)]
+
+
+def test_finalize_writes_numbers_by_value_on_request(spark, tmp_path, side_files):
+    header = ("billing_code", "billing_code_modifier", "negotiated_rate", *FACILITIES[0])
+    enriched = write_rows(tmp_path / "in.csv", header, ("0470", "", "5.0e+02", *FACILITIES[1]))
+    finalize_prices(spark, enriched, side_files[1], single_file=True, infer_types=True)
+    assert read_rows(tmp_path / FINAL_FILE)[1][:3] == ["Joint replacement", "0470", "500"]
+
+
 def test_dedupe_keeps_header_order_and_literal_differences(spark, tmp_path):
     header = ["line_no", "a", "a"]
     rows = [
@@ -268,3 +317,12 @@ def test_the_final_rows_are_neither_shuffled_nor_sent_through_python(spark, data
     assert "Exchange" not in plan[: plan.index("Join")]
     for operator in ("Python", "Cartesian", "NestedLoop", "SinglePartition", "identifier_1#"):
         assert operator not in plan
+
+
+def test_names_and_modifiers_are_filtered_below_the_join_with_the_links(spark, data_dir):
+    plan = plan_of(Inputs(spark, str(data_dir / "sf0.001")).final_prices().lines).splitlines()
+    (start,) = (at for at, line in enumerate(plan) if "Join" in line and "rate_id#" in line)
+    depth = plan[start].index("- Join")
+    below = "\n".join(takewhile(lambda line: line.find("- ") > depth, plan[start + 1 :]))
+    assert "isnull(billing_code_modifier#" in below
+    assert "isnotnull(plain_language_description#" in below

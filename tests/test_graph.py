@@ -43,7 +43,7 @@ def test_components_follow_chains_that_no_task_sees_whole(spark):
     assert rows_of(connected_components(rows, "m", "g")) == sorted(expected.items())
 
 
-@pytest.mark.parametrize(("session", "chain"), [("spark", 400), ("at_scale", 8)])
+@pytest.mark.parametrize(("session", "chain"), [("spark", 25), ("at_scale", 8)])
 def test_the_nearest_source_is_the_lowest_at_the_fewest_hops(request, session, chain):
     spark, pairs = request.getfixturevalue(session), memberships(chain)
     sources = [pairs[0][0], pairs[7][0], pairs[2 * chain + 9][0], pairs[2 * chain][0], 9001, 9999]

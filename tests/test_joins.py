@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rateloom.operators.dedupe import top_per_key
 from rateloom.operators.joins import fanout_join, lookup_join
 from rateloom.operators.sizes import estimated_bytes, fits_broadcast
+from rateloom.session import small_frame
 from rateloom.sources.scratch import materialize
 from tests.comparing import rows_of
 
@@ -102,3 +103,11 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, capsys):
     top = top_per_key(with_hot_key(spark, 3000, "a"), "key", ["a"], 2, "place")
     assert rows_of(top.where("key = 0")) == [(0, 0, 1), (0, 3, 2)]
     assert ", 2, Partial" in final_plan(top, capsys)
+
+
+def test_numeric_keys_are_widened_and_other_unlike_keys_refused(spark):
+    rows = small_frame(spark, [(1,), (2,)], "key int")
+    names = small_frame(spark, [(1, "one"), (2**32 + 2, "large")], "key bigint, name string")
+    assert rows_of(lookup_join(rows, names, "key")) == [(1, "one")]
+    with pytest.raises(TypeError, match="key is int and string"):
+        lookup_join(rows, names.selectExpr("string(key) AS key"), "key")

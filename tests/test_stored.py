@@ -11,7 +11,7 @@ from rateloom.session import small_frame
 from rateloom.sources import files
 from rateloom.sources.csv_files import read_by_header, write_csv
 from rateloom.sources.scratch import materialize, scratch_scope
-from rateloom.sources.stored import StoredTable
+from rateloom.sources.stored import Buckets, StoredTable
 from tests.comparing import rows_of
 
 
@@ -38,6 +38,30 @@ def test_writes_combine_in_their_order(spark, table):
     assert rows_of(earlier) == [("a", 5), ("a", 6), ("c", 4)]
 
 
+def test_many_small_writes_keep_few_folders_and_spare_the_large_one(spark, table):
+    expected = {str(n): n for n in range(20_000)}
+    table.replace(pairs(spark, *expected.items()).coalesce(1))
+    large = set(table.read().inputFiles())
+    for n in range(12):
+        keys = pairs(spark, (str(n % 5), 0), (str(100 + n), 0)).select("key")
+        table.upsert(pairs(spark, (str(n % 5), -n)), keys.coalesce(1), tag=f"batch-{n}")
+        table.compact(max_writes=4)
+        expected[str(n % 5)] = -n
+        del expected[str(100 + n)]
+    read = set(table.read().inputFiles())
+    assert large < read and len({Path(path).parent.name for path in read}) <= 4
+    assert rows_of(table.read()) == sorted(expected.items())
+
+
+def test_one_key_is_read_from_its_bucket_alone(spark, table):
+    table.replace(pairs(spark, *((str(n), n) for n in range(200))), buckets=Buckets("key", 8))
+    wanted = pairs(spark, ("7", -7))
+    table.upsert(wanted, wanted.select("key"))
+    near = rows_of(table.read(near=wanted))
+    assert ("7", -7) in near and ("7", 7) not in near and len(near) < 50
+    assert table.read().count() == 200
+
+
 def test_a_tagged_write_happens_once(spark, table):
     for _ in range(2):
         table.append(pairs(spark, ("a", 1)), tag="batch 1.5/a")

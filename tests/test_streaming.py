@@ -17,7 +17,7 @@ from rateloom.sources.document_files import PIECE_CHARS
 from rateloom.streaming import documents, facilities, jobs, rates
 from rateloom.streaming.feeds import read_feed
 from tests.comparing import ask, assert_same_rows, rows_of
-from tests.made_up import write_rows
+from tests.made_up import write_rows, write_tables
 
 
 @pytest.fixture
@@ -107,8 +107,12 @@ def test_json_files_replace_a_plan_only_if_they_are_newer(spark, tmp_path):
         header = {"reporting_entity_name": "Payer", "plan_id": "1", "last_updated_on": day}
         return json.dumps(header | {"in_network": [item]}).encode() + b" " * padding
 
+    urls = write_rows(tmp_path / "m.csv", ("file", "url"), ("d.json", "url d"), ("e.json", "url e"))
+
     def stored_prices() -> list[tuple]:
-        jobs.stream_document_ingest(spark, str(feed), output.path, file_format="json")
+        jobs.stream_document_ingest(
+            spark, str(feed), output.path, file_format="json", manifest=urls
+        )
         return rows_of(output.table("plan_prices").read(), "min_rate", "provider_count")
 
     (feed / "a.json").write_bytes(publication("2024-02-01", 20))
@@ -117,4 +121,44 @@ def test_json_files_replace_a_plan_only_if_they_are_newer(spark, tmp_path):
     (feed / "c.json").write_bytes(publication("2024-04-01", 40, padding=PIECE_CHARS))
     (feed / "d.json").write_bytes(publication("2024-05-01", 50)[:-1])
     assert stored_prices() == [(40, 2)]
-    assert rows_of(output.quarantine("documents").read(), "filename") == [("d.json",)]
+    (feed / "e.json").touch()
+    assert stored_prices() == [(40, 2)]
+    assert rows_of(output.quarantine("documents").read(), "url") == [("url d",), ("url e",)]
+
+
+def test_links_arrive_as_csv(spark, tmp_path):
+    tables = {
+        "billing_codes": [("c", "", "1")], "tins": [('5" t',)], "rates": [("r", "c", "m", "5")],
+        "rate_metadata": [("m",)], "plan_files": [("f\r\n",)], "npi_tin": [("7", '5" t')],
+    }
+    feed, output = tmp_path / "feed", Dataset(spark, str(tmp_path / "out"))
+    feed.mkdir()
+    (feed / "links.csv").write_bytes(b'a,b,c\r\n5" t,r,"f\r\n"\r\n')
+    bundle = write_tables(tmp_path / "in", tables)
+    jobs.stream_combine_rates(spark, str(feed), bundle, output.path, file_format="csv")
+    assert rows_of(output.table("combined_prices").read(), "npi", "negotiated_rate") == [("7", 5)]
+
+
+def test_files_and_their_manifest_lines_may_come_in_any_order(spark, tmp_path, stop_once):
+    feed, lines, output = (tmp_path / name for name in ("feed", "manifest", "out"))
+    feed.mkdir()
+
+    def announce(*doc_ids: int) -> None:
+        rows = ((f"x/{n}.json", n, "NA", f"2024-06-0{n} 10:00:00") for n in doc_ids)
+        write_rows(lines / f"{doc_ids[0]}.csv", ("path", "doc_id", "url", "fetched_at"), *rows)
+
+    def entries() -> list[tuple]:
+        jobs.stream_download_quarantine(spark, str(feed), str(lines), str(output))
+        return rows_of(Dataset(spark, str(output)).table("bad_downloads").read())
+
+    (feed / "1.json").write_text("{}")
+    (feed / "3.json").write_text("<html>")
+    (feed / "4.json").write_text("{}")
+    announce(2, 3)
+    assert entries() == [(3, "NA", "unreadable", 2, None)]
+    (feed / "2.json").touch()
+    announce(1, 4)
+    stop_once("bad_downloads")
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        entries()
+    assert entries() == [(2, "NA", "empty", 2, 4), (3, "NA", "unreadable", 3, 4)]

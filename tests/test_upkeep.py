@@ -73,12 +73,29 @@ def test_adding_months_to_the_history_equals_a_rebuild(spark, tmp_path):
     ]
 
 
-def test_a_rebuild_corrects_a_month_that_the_history_already_has(spark, tmp_path):
-    table = str(tmp_path / "history")
-    for amount, rebuild, stored in ((1, False, 1), (2, False, 1), (3, True, 3)):
-        folder = publications(tmp_path / f"in-{amount}", {"2024-01-15": [amount]})
-        history.rate_history(spark, folder, table, rebuild=rebuild)
-        assert rows_of(StoredTable(spark, table).read(), "rate") == [(stored,)]
+def test_late_publications_give_the_history_of_a_rebuild(spark, tmp_path, stop_once):
+    published = {
+        "first": ("A", "2024-01-15", [3]), "third": ("A", "2024-03-15", [3]),
+        "fourth": ("A", "2024-04-15", [4]), "other plan": ("B", "2024-04-20", [2]),
+        "reissued": ("A", "2024-04-25", [3]), "late": ("A", "2024-02-15", []),
+    }
+    files = [(n, "", "Payer", "", "", "", plan, "", day) for n, (plan, day, _) in published.items()]
+    links = [("t", f"r{n}", name) for name, (*_, amounts) in published.items() for n in amounts]
+    folder = write_tables(tmp_path / "in", PARTS | {"plan_files": files, "tin_rate_file": links})
+    bundle, table = Inputs(spark, folder).bundle(), StoredTable(spark, str(tmp_path / "history"))
+    is_early = "id IN ('first', 'third', 'fourth')"
+    early, later = bundle.where_files(is_early), bundle.where_files(f"NOT {is_early}")
+    history.update_history(early, table)
+    stop_once("merged_months")
+    with pytest.raises(Stopped):
+        history.update_history(later, table)
+    history.update_history(later, table)
+    assert rows_of(table.read(), "plan_id", "valid_from", "valid_to", "rate") == [
+        ("A", date(2024, 1, 1), date(2024, 2, 1), 3), ("A", date(2024, 3, 1), None, 3),
+        ("B", date(2024, 4, 1), None, 2),
+    ]
+    history.update_history(early, table, rebuild=True)
+    assert rows_of(table.read(), "rate") == [(3,), (4,)]
 
 
 def test_the_history_tells_the_rate_of_any_day(spark, tmp_path):
