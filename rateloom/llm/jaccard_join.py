@@ -206,12 +206,11 @@ def _links(
     """For each pair of trees in which a set has links: its ``partners`` and their ``root``."""
 
     def traverse(meeting: pa.Table) -> pa.Table:
-        numbers, copies, is_left, is_resident = (
-            meeting[name].to_numpy() for name in ("set_no", "copies", "is_left", "is_resident")
-        )
+        names = "set_no", "copies", "is_left", "is_right", "is_resident"
+        numbers, copies, is_left, is_right, is_resident = (meeting[n].to_numpy() for n in names)
         chunks = batches.chunks(meeting["text"])
         shingles = [own for chunk in chunks for own in similarity.sets(chunk)]
-        a, b = similar_pairs(shingles, is_left, similarity.threshold)
+        a, b = similar_pairs(shingles, is_left, is_right, similarity.threshold)
         # A link between two guests is found at the home of one of them.
         is_found_here = is_resident[a] | is_resident[b]
         a, b = a[is_found_here], b[is_found_here]
@@ -225,7 +224,8 @@ def _links(
     visits = texts.join(members, "key").dropDuplicates(["key", "home"])
     meetings = visits.withColumn("other", F.expr("explode(sequence(0, trees - 1))")).selectExpr(
         "home", "least(tree, other) AS left", "greatest(tree, other) AS right",
-        "tree <= other AS is_left", "is_resident", "set_no", "copies", "text",
+        "tree <= other AS is_left", "tree >= other AS is_right", "is_resident", "set_no", "copies",
+        "text",
     )
     return meetings.groupBy("home", "left", "right").applyInArrow(
         traverse, "set_no long, root long, partners long"

@@ -37,22 +37,26 @@ class _Level(NamedTuple):
         )
 
 
-def similar_pairs(sets: list[np.ndarray], is_left: np.ndarray, threshold: Fraction) -> Pairs:
+def similar_pairs(
+    sets: list[np.ndarray], is_left: np.ndarray, is_right: np.ndarray, threshold: Fraction
+) -> Pairs:
     """The numbers of each left and right set whose Jaccard similarity is at least ``threshold``.
 
-    Sets are sorted and not empty. If all are left ones, they are joined with each other.
+    Sets are sorted and not empty. Either no set is on both sides, or all are: then each pair of
+    different sets comes once.
     """
+    root, none = np.zeros(1, int), np.zeros(0, int)
+    if not (is_left.any() and is_right.any()):
+        return none, none
     bitmaps, sizes = _bitmaps(sets), np.array([len(tokens) for tokens in sets])
     # Similar sets mostly share their lowest token, and so come under the same nodes.
     order = np.lexsort((sizes, np.array([tokens[0] for tokens in sets])))
-    is_self_join = bool(is_left.all())
-    left = order[is_left[order]]
-    right = left if is_self_join else order[~is_left[order]]
+    left, right = order[is_left[order]], order[is_right[order]]
+    is_self_join = np.array_equal(left, right)
 
     levels = [tuple(_Level(bitmaps[side], sizes[side], sizes[side]) for side in (left, right))]
     while any(len(level.bitmaps) > 1 for level in levels[-1]):
         levels.append(tuple(level.parents() for level in levels[-1]))
-    root, none = np.zeros(1, int), np.zeros(0, int)
     found = [(none, none), *_traverse(levels, (root, root), threshold, is_self_join)]
     a, b = (np.concatenate(side) for side in zip(*found, strict=True))
     differ = left[a] != right[b]

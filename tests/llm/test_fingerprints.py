@@ -32,8 +32,8 @@ BY_WINDOWS = """
         FROM numbered
         LATERAL VIEW explode(sequence(-2147483648L, 2147483647L, 134217728L)) AS start
     ), slots AS (
-        SELECT doc_id, start,
-               xxhash64(start << 32, sort_array(collect_list(struct(at, kmer))).kmer) >>> 32 AS slot
+        SELECT doc_id, start, shiftrightunsigned(xxhash64(
+            shiftleft(start, 32), sort_array(collect_list(struct(at, kmer))).kmer), 32) AS slot
         FROM ranked WHERE place <= 2 GROUP BY doc_id, start
     )
     SELECT doc_id, sort_array(collect_list(struct(start, slot))).slot AS slots

@@ -73,16 +73,18 @@ def test_groups_and_links_are_those_of_all_pairs(at_scale, width, threshold, tre
 @settings(deadline=None, database=None, derandomize=True)
 @given(
     st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=1, max_size=90),
-    st.integers(1, 90),
+    st.none() | st.integers(0, 90),
     st.sampled_from([Fraction(1, 2), Fraction(4, 5), Fraction(1)]),
 )
 def test_the_traversal_finds_every_pair_once(sets, left_count, threshold):
-    is_left = np.arange(len(sets)) < left_count
-    found = similar_pairs([np.array(sorted(s), np.uint64) for s in sets], is_left, threshold)
+    is_left = np.arange(len(sets)) < (len(sets) if left_count is None else left_count)
+    is_right = is_left if left_count is None else ~is_left
+    arrays = [np.array(sorted(tokens), np.uint64) for tokens in sets]
+    found = similar_pairs(arrays, is_left, is_right, threshold)
     assert sorted(tuple(sorted(pair)) for pair in zip(*found, strict=True)) == [
         (a, b)
         for a, b in combinations(range(len(sets)), 2)
-        if (is_left.all() or is_left[a] != is_left[b]) and are_similar(sets[a], sets[b], threshold)
+        if is_left[a] and is_right[b] and are_similar(sets[a], sets[b], threshold)
     ]
 
 
@@ -95,7 +97,7 @@ def test_the_traversal_prunes_most_pairs(monkeypatch):
 
     monkeypatch.setattr(signature_tree, "_promising", count_and_test)
     twins = [np.arange(n // 2 * 50, n // 2 * 50 + 40, dtype=np.uint64) for n in range(1000)]
-    assert len(similar_pairs(twins, np.ones(1000, bool), Fraction(4, 5))[0]) == 500
+    assert len(similar_pairs(twins, *np.ones((2, 1000), bool), Fraction(4, 5))[0]) == 500
     assert sum(tested) < 0.02 * 1000 * 999 / 2
 
 
