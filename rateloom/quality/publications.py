@@ -33,7 +33,7 @@ def document_contents(documents: Documents) -> DataFrame:
     """Whether each document is ``readable``, its plan and date, its counts, and its ``facts``."""
     entries = entries_of(documents.items())
     contents = entries.groupBy("doc_id").agg(
-        F.expr("count_if(coalesce(entry_no, 0) = 0) AS item_count"),
+        F.expr("count(DISTINCT item_no) AS item_count"),
         F.expr("sum(array_size(array_compact(negotiated_prices))) AS price_count"),
     )
     key = ["doc_id", "group_id"]

@@ -18,6 +18,7 @@ from rateloom.plans.ingest import ingest_rate_documents, store_new_content, whol
 from rateloom.plans.price_table import documents_to_price_table, final_table
 from rateloom.plans.split import split_rate_documents, write_item_records
 from rateloom.quality.keys import orphan_references
+from rateloom.quality.publications import document_contents
 from rateloom.schemas import BUNDLE_TABLES
 from rateloom.session import small_frame
 from rateloom.sources.csv_files import read_by_header
@@ -156,10 +157,9 @@ def test_whole_and_cut_documents_agree_on_any_store(spark, tmp_path):
             ("misfit.json", False, None, None), ("replaced.json", True, "fine", None),
             ("spoilt.json", False, None, None), ("trailing.json", False, None, None),
         ]
-        found = entries_of(documents.items())
-        assert rows_of(found, "item_no", "billing_code", "negotiated_prices.negotiated_rate") == [
-            (1, "2", ["2"]), (2, None, None),
-        ]
+        assert set(rows_of(documents.items(), "item_no", "billing_code")) == {(1, "2"), (2, None)}
+        assert rows_of(prices_of(documents.items()), "negotiated_rate") == [(2,)]
+    assert max(rows_of(document_contents(documents).where("readable"), "item_count")) == (2,)
 
 
 def test_prices_carry_no_providers(spark, odd_folder):
