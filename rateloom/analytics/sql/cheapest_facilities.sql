@@ -5,8 +5,9 @@ WITH lowest AS (
     JOIN tin_npis USING (tin_id) JOIN located_records USING (npi)
     GROUP BY ALL
 )
-SELECT *, (row_number() OVER (ranking ORDER BY rate, npi))::INTEGER AS price_rank,
-       count(*) OVER ranking AS provider_count
+SELECT payer, plan_id, state, city, billing_code_type, billing_code, billing_class,
+       (row_number() OVER (ranking ORDER BY rate, npi))::INTEGER AS price_rank,
+       procedure_name, npi, facility_name, rate, count(*) OVER ranking AS provider_count
 FROM lowest
 WINDOW ranking AS (
     PARTITION BY payer, plan_id, state, city, billing_code_type, billing_code, billing_class)

@@ -21,15 +21,19 @@ from rateloom.plans.ingest import whole_bundle
 from rateloom.plans.load import load_delivery
 from rateloom.schemas import (
     BUNDLE_TABLES,
+    BundleTable,
     CODE,
+    CODE_FIELDS,
+    FILE_FIELDS,
     LINE_NO,
     OMITTED_IDENTIFIER_COLUMNS,
     PRICE_COLUMNS,
-    RATE_METADATA,
     RATES,
+    RATE_METADATA,
     TAXONOMY_COLUMNS,
+    TERMS_FIELDS,
+    TIN_FIELDS,
     TIN_RATE_FILE,
-    BundleTable,
 )
 from rateloom.sources import files
 from rateloom.sources.csv_files import read_by_header, write_csv
@@ -37,6 +41,7 @@ from rateloom.sources.scratch import scratch_path
 from rateloom.sources.stored import StoredTable
 
 _LINK = TIN_RATE_FILE.fields
+_OFFER = (*FILE_FIELDS, *TIN_FIELDS, *CODE_FIELDS, *TERMS_FIELDS, "negotiated_rate")
 
 
 def facilities_with_nulls(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +114,8 @@ def input_shapes(spark: SparkSession, folder: str) -> DataFrame:
 def joined_offers(spark: SparkSession, folder: str) -> DataFrame:
     """The seven-table join: each offer with each distinct ``npi_tin`` row of its TIN."""
     bundle = Inputs(spark, folder).bundle()
-    return fanout_join(bundle.offers().drop("payer", "month"), bundle.npi_tin.distinct(), "tin_id")
+    offers = bundle.offers().select(*_LINK, "code_id", "rate_metadata_id", *_OFFER)
+    return fanout_join(offers, bundle.npi_tin.distinct(), "tin_id")
 
 
 def joined_price_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,7 +202,7 @@ def filter_counts(spark: SparkSession, folder: str) -> DataFrame:
 def document_offers(spark: SparkSession, folder: str) -> DataFrame:
     """What the documents quote, flattened into the seven tables and joined again."""
     offers = whole_bundle(Inputs(spark, folder).documents()).offers(repeats=True)
-    return offers.drop(*_LINK, "code_id", "rate_metadata_id", "payer", "month")
+    return offers.select(*_OFFER)
 
 
 def listed_items(spark: SparkSession, folder: str) -> DataFrame:

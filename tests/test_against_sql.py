@@ -21,6 +21,10 @@ MODULES = {
 }
 CASES = [(name, "odd") for name in MODULES if MODULES[name] is not steps]
 CASES += [(name, "sample") for name in MODULES]
+CASES += [
+    (name, "sample with nulls")
+    for name in ("final_prices", "combine_row_audit", "document_inventory", "rejected_rows")
+]
 # These have rows even if their inputs have none.
 CASES += [
     (name, "empty")
@@ -35,12 +39,15 @@ CASES += [
 def outcomes(request, spark, at_scale, data_dir, odd_folder, tmp_path_factory):
     settings = {
         "sample": (spark, data_dir / "sf0.001"),
+        "sample with nulls": (spark, data_dir / "odd"),
         "odd": (at_scale, odd_folder),
         "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"), {})),
     }
 
     def check(name: str, tables: str) -> None:
         session, folder = settings[tables]
+        if tables == "sample with nulls" and not folder.exists():
+            pytest.skip(f"{folder} is optional")
         result = getattr(MODULES[name], name)(session, str(folder))
         assert_same_rows(result, folder, statement(MODULES[name].__package__, name))
 
