@@ -5,10 +5,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateloom.operators.joins import lookup_join
+from rateloom.sources.scratch import materialize
 
 _DRAWS = 1 << 40
 # Drawing a little more than is wanted makes it unlikely that a class falls short.
 _OVERDRAW = 1.2
+_BROADCAST_IDS = 1_000_000
 _MAX_STEPS = 5000
 _TOLERANCE = 1e-5
 
@@ -35,11 +37,14 @@ def sample_per_class(rows: DataFrame, label: str, limit: int) -> DataFrame:
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
     """``doc_id``, ``text``, ``label`` and ``class_rows`` of at most ``per_class`` rows per label.
 
-    The sample is drawn from the ids, so only the chosen texts are shuffled. Rows without id, text
-    or label teach nothing, and of several texts under one id the least is taken.
+    The sample is drawn from the ids, so unless there are very many labels only the chosen texts
+    are shuffled. Rows without id, text or label teach nothing, and of several texts under one id
+    the least is taken.
     """
     known = labels.select("doc_id", F.col(label).alias("label")).where("doc_id IS NOT NULL")
-    chosen = F.broadcast(sample_per_class(known, "label", per_class))
+    chosen = materialize(sample_per_class(known, "label", per_class))
+    if chosen.count() <= _BROADCAST_IDS:
+        chosen = F.broadcast(chosen)
     texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(chosen, "doc_id")
     return texts.groupBy("doc_id", "label", "class_rows").agg(F.min("text").alias("text"))
 
