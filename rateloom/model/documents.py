@@ -70,9 +70,13 @@ def parse_body(body: str) -> Column:
     def checked(document: Column) -> Column:
         # Spark takes a list or object at a leaf for its text. In the rare document that has such a
         # text, a second look with all strings emptied shows whether it really is a string.
-        without_strings = _parse_whole(F.regexp_replace(body, _NEXT_STRING_VALUE, '$1""'))
-        is_misfit = bind(without_strings, lambda emptied: _has_bracketed_leaf(emptied, nesting))
-        return F.when(_has_bracketed_leaf(document, nesting) & is_misfit, None).otherwise(document)
+        emptied = _parse_whole(F.regexp_replace(body, _NEXT_STRING_VALUE, '$1""'))
+
+        def finds_bracket(is_first_look: Column) -> Column:
+            seen = F.when(is_first_look, document).otherwise(emptied)
+            return bind(seen, lambda value: _has_bracketed_leaf(value, nesting)).eqNullSafe(True)
+
+        return F.when(F.forall(F.lit([True, False]), finds_bracket), None).otherwise(document)
 
     # Spark would pass fractions through a double, turning 1.10 into 1.1; in quotes they survive.
     return bind(_parse_whole(F.regexp_replace(body, _NEXT_FRACTION, '$1"$2"')), checked)
