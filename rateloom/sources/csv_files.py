@@ -25,7 +25,7 @@ from rateloom.sources import files
 from rateloom.sources.csv_records import fields_of, first_record, read_records
 from rateloom.sources.scratch import materialize, scratch_scope
 
-DIALECT = {
+_DIALECT = {
     "escape": '"',
     # The default is the NUL character, which would then vanish from quoted fields.
     "charToEscapeQuoteEscaping": '"',
@@ -157,7 +157,7 @@ def _writer(fields: DataFrame, header: list[str]) -> DataFrameWriter:
     # A lone empty field would be a blank line, which readers skip. A line that begins with the
     # comment character is quoted, so that is set to one that is quoted in any case.
     empty = '""' if len(header) == 1 else ""
-    return fields.toDF(*header).write.options(**DIALECT, emptyValue=empty, comment='"')
+    return fields.toDF(*header).write.options(**_DIALECT, emptyValue=empty, comment='"')
 
 
 def _write_one_part(fields: DataFrame, header: list[str], work: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from rateloom.model.dataset import Dataset
 from rateloom.schemas import DOWNLOAD_SCHEMA
 from rateloom.sources import files
-from rateloom.sources.csv_files import DIALECT, read_by_header, read_by_position
+from rateloom.sources.csv_files import read_by_header, read_by_position
 from rateloom.sources.document_files import watch_document_files, with_empty_files_and_origin
 from rateloom.sources.scratch import materialize, scratch_scope
 from rateloom.sources.stored import StoredTable
@@ -29,22 +29,21 @@ class Feed(NamedTuple):
     unpack: Callable[[DataFrame], DataFrame] = lambda batch: batch
 
 
+def is_parquet(file_format: str, *, otherwise: str) -> bool:
+    """Whether a feed is of Parquet files. A job takes only one other format."""
+    if file_format not in ("parquet", otherwise):
+        raise ValueError(f"the format must be parquet or {otherwise}, not {file_format}")
+    return file_format == "parquet"
+
+
 def read_feed(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str,
-    *,
-    file_format: str = "parquet",
-    files_per_batch: int | None = None,
+    spark: SparkSession, path: str, schema: StructType | str, *, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet or CSV files at ``path`` as a stream with a declared schema.
+    """The Parquet files at ``path`` as a stream with a declared schema.
 
     A backlog is worked off in batches of bounded size.
     """
-    reader = _bounded_reader(spark, files_per_batch).schema(schema).format(file_format)
-    if file_format == "csv":
-        strict = {"mode": "FAILFAST", "columnPruning": False}
-        reader = reader.options(**DIALECT, **strict, header=True, multiLine=True)
+    reader = _bounded_reader(spark, files_per_batch).schema(schema).format("parquet")
     # As a pattern the path may name a single file too, which the file source otherwise refuses.
     folder, name = posixpath.split(files.literal(path).rstrip("/"))
     return reader.load(files.join(folder, f"{{{name}}}"))
@@ -72,8 +71,8 @@ def read_download_feed(
 
     A file gets the url that the CSV ``manifest`` has for it when it arrives.
     """
-    if file_format != "json":
-        return Feed(read_feed(spark, path, DOWNLOAD_SCHEMA, file_format=file_format))
+    if is_parquet(file_format, otherwise="json"):
+        return Feed(read_feed(spark, path, DOWNLOAD_SCHEMA))
 
     def unpack(batch: DataFrame) -> DataFrame:
         origins = read_by_header(batch.sparkSession, manifest) if manifest else None
@@ -131,6 +130,34 @@ def run(writers: Mapping[str, DataStreamWriter], output: Dataset, every: str | N
             queries = [query for query in queries if not query.awaitTermination(1)]
 
 
+def relay_csv(
+    folder: str,
+    schema: StructType,
+    job: Callable[[DataFrame, Dataset], StoredTable],
+    output: Dataset,
+    every: str | None = None,
+) -> StoredTable:
+    """Run a job that needs a stream of rows, such as an aggregation, on arriving CSV files.
+
+    Each batch of files is read like any other CSV and handed on as Parquet, in the output's folder
+    ``relay``. The job then works that off.
+    """
+    spark, relay = output.spark, files.join(output.path, "relay")
+    files.make_folder(spark, relay)
+    reader = _bounded_reader(spark).schema(schema)
+    rows = reader.parquet(files.literal(relay), recursiveFileLookup=True)
+
+    def hand_on(batch: DataFrame, tag: str) -> None:
+        if not files.exists(spark, files.join(relay, tag)):
+            typed = (batch[field.name].cast(field.dataType) for field in schema)
+            with files.publishing(spark, files.join(relay, tag)) as staged:
+                batch.select(*typed).write.parquet(staged)
+        job(rows, output)
+
+    run({"relay": each_batch(read_csv_feed(spark, folder, schema.names), hand_on)}, output, every)
+    return job(rows, output)
+
+
 def _bounded_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     if files_per_batch:
         return spark.readStream.option("maxFilesPerTrigger", files_per_batch)

@@ -4,7 +4,10 @@ Each resumes from the checkpoint in its output folder. Without ``every`` it work
 arrived and returns the row count of its table; with an interval it keeps watching.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rateloom.model.dataset import Dataset
 from rateloom.model.inputs import Inputs
@@ -12,7 +15,13 @@ from rateloom.operators.counts import row_counts
 from rateloom.schemas import RATES, REGISTRY_SCHEMA, TIN_RATE_FILE
 from rateloom.sources.stored import StoredTable
 from rateloom.streaming import documents, facilities, quarantine, rates
-from rateloom.streaming.feeds import read_csv_feed, read_download_feed, read_feed
+from rateloom.streaming.feeds import (
+    is_parquet,
+    read_csv_feed,
+    read_download_feed,
+    read_feed,
+    relay_csv,
+)
 
 
 def stream_document_ingest(
@@ -82,8 +91,8 @@ def stream_rate_load(
     every: str | None = None,
 ) -> DataFrame:
     """Keep the first row of each rate id as pieces of the rate file, with line numbers, arrive."""
-    rows = read_feed(spark, feed, RATES.raw_schema, file_format=file_format)
-    return _size(rates.load_rates(rows, Dataset(spark, output), every))
+    dataset = Dataset(spark, output)
+    return _follow(rates.load_rates, feed, RATES.raw_schema, file_format, dataset, every)
 
 
 def stream_combine_rates(
@@ -96,10 +105,10 @@ def stream_combine_rates(
     every: str | None = None,
 ) -> DataFrame:
     """Append each distinct price once as files of links to a bundle's other tables arrive."""
-    if file_format == "csv":
-        links = read_csv_feed(spark, feed, TIN_RATE_FILE.fields)
+    if is_parquet(file_format, otherwise="csv"):
+        links = read_feed(spark, feed, TIN_RATE_FILE.raw_schema)
     else:
-        links = read_feed(spark, feed, TIN_RATE_FILE.raw_schema, file_format=file_format)
+        links = read_csv_feed(spark, feed, TIN_RATE_FILE.fields)
     bundle = Inputs(spark, bundle_folder).bundle()
     return _size(rates.combine_links(links, bundle, Dataset(spark, output), every))
 
@@ -113,8 +122,21 @@ def stream_facility_upsert(
     every: str | None = None,
 ) -> DataFrame:
     """Keep one current record per provider as files of registry rows arrive."""
-    rows = read_feed(spark, feed, REGISTRY_SCHEMA, file_format=file_format)
-    return _size(facilities.upsert_directory(rows, Dataset(spark, output), every))
+    dataset = Dataset(spark, output)
+    return _follow(facilities.upsert_directory, feed, REGISTRY_SCHEMA, file_format, dataset, every)
+
+
+def _follow(
+    job: Callable[..., StoredTable],
+    feed: str,
+    schema: StructType,
+    file_format: str,
+    output: Dataset,
+    every: str | None,
+) -> DataFrame:
+    if is_parquet(file_format, otherwise="csv"):
+        return _size(job(read_feed(output.spark, feed, schema), output, every))
+    return _size(relay_csv(feed, schema, job, output, every))
 
 
 def _size(table: StoredTable) -> DataFrame:
