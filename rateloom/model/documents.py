@@ -2,13 +2,10 @@
 
 import uuid
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
 
 from rateloom.functions.binding import bind
 from rateloom.functions.digests import content_id
@@ -65,18 +62,13 @@ def parse_body(body: str) -> Column:
 
     Of fields with the same name in one object, the last counts.
     """
-    nesting = DataType.fromDDL(DOCUMENT_TYPE)
 
     def checked(document: Column) -> Column:
         # Spark takes a list or object at a leaf for its text. In the rare document that has such a
         # text, a second look with all strings emptied shows whether it really is a string.
         emptied = _parse_whole(F.regexp_replace(body, _NEXT_STRING_VALUE, '$1""'))
-
-        def finds_bracket(is_first_look: Column) -> Column:
-            seen = F.when(is_first_look, document).otherwise(emptied)
-            return bind(seen, lambda value: _has_bracketed_leaf(value, nesting)).eqNullSafe(True)
-
-        return F.when(F.forall(F.lit([True, False]), finds_bracket), None).otherwise(document)
+        is_misfit = _has_bracketed_leaf(document) & _has_bracketed_leaf(emptied)
+        return F.when(document.isNotNull() & ~is_misfit, document)
 
     # Spark would pass fractions through a double, turning 1.10 into 1.1; in quotes they survive.
     return bind(_parse_whole(F.regexp_replace(body, _NEXT_FRACTION, '$1"$2"')), checked)
@@ -275,12 +267,9 @@ def _parse_whole(text: Column) -> Column:
     return bind(F.from_json(framed, frame_type, _STRICT_JSON), document)
 
 
-def _has_bracketed_leaf(value: Column, kind: DataType) -> Column:
-    if isinstance(kind, ArrayType):
-        return F.exists(value, lambda element: _has_bracketed_leaf(element, kind.elementType))
-    if isinstance(kind, StructType):
-        return reduce(or_, (_has_bracketed_leaf(value[f.name], f.dataType) for f in kind))
-    return value.substr(1, 1).isin("[", "{")
+def _has_bracketed_leaf(document: Column) -> Column:
+    """In compact JSON, an unescaped quote before a bracket can only open a string."""
+    return F.to_json(document).rlike(r'"[\[{](?<!\\..)')
 
 
 def _last_occurrences(pieces: DataFrame, field: str, *within: str) -> DataFrame:
