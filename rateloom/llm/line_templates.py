@@ -67,7 +67,7 @@ def _lines_of_busy_leaves(docs: DataFrame, leading_tokens: int, min_documents: i
     )
     tokens = F.col("tokens")
     parsed = materialize(
-        lines.withColumn("tokens", words(_masked(F.col("line")))).select(
+        lines.withColumn("tokens", _tokens(F.col("line"))).select(
             "doc_id",
             "text_key",
             "line_no",
@@ -82,17 +82,20 @@ def _lines_of_busy_leaves(docs: DataFrame, leading_tokens: int, min_documents: i
     return materialize(kept.withColumn("shape", F.xxhash64("leaf", "fields")))
 
 
-def _masked(line: Column) -> Column:
-    has_both_kinds = line.rlike("[0-9]") & line.rlike(_TOKEN_WITHOUT_DIGIT)
+def _tokens(line: Column) -> Column:
+    """Most lines have no digit and only single spaces, and splitting those needs no pattern."""
+    space = F.lit(" ")
+    is_plain = ~(line.rlike(r"[0-9\t-\r]") | F.concat(space, line, space).contains("  "))
     masked = F.regexp_replace(line, _TOKEN_WITH_DIGIT, _WILDCARD)
-    return F.when(has_both_kinds, masked).otherwise(line)
+    unless_all_numbers = F.when(line.rlike(_TOKEN_WITHOUT_DIGIT), masked).otherwise(line)
+    return F.when(is_plain, F.split(line, " ")).otherwise(words(unless_all_numbers))
 
 
 def _field_hashes(tokens: Column) -> Column:
-    width = F.ceil(F.size(tokens) / _FIELDS).cast("int")
-    starts = F.sequence(F.lit(1), F.size(tokens), width)
-    runs = bind(width, lambda n: F.transform(starts, lambda at: F.hash(F.slice(tokens, at, n))))
-    return F.when(F.size(tokens) > 0, runs).otherwise(F.array())
+    """Spelt out field by field, because Spark generates no code for a lambda."""
+    width = ((F.size(tokens) - 1) / _FIELDS).cast("int") + 1
+    hashes = F.array(*(F.hash(F.slice(tokens, width * n + 1, width)) for n in range(_FIELDS)))
+    return F.slice(hashes, 1, F.ceil(F.size(tokens) / width).cast("int"))
 
 
 def _templates(lines: DataFrame, similarity: float) -> DataFrame:
