@@ -137,5 +137,10 @@ class FuzzyLexicon:
         if number == len(self._moves):
             self._moves = np.concatenate([self._moves, np.full_like(self._moves, _UNKNOWN)])
             self._accepted = np.concatenate([self._accepted, self._accepted])
-        ends = [(edits, self._nodes[node].term) for node, edits in state]
-        self._accepted[number] = min((e for e in ends if e[1] != NO_TERM), default=(0, NO_TERM))
+        matches = (
+            (edits, term)
+            for node, edits in state
+            if (term := self._nodes[node].term) != NO_TERM
+            and edits <= self.terms[term].allowed_edits
+        )
+        self._accepted[number] = min(matches, default=(0, NO_TERM))

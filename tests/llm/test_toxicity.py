@@ -3,7 +3,7 @@
 import random
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from rateloom.llm.batches import code_points
@@ -65,6 +65,7 @@ def predictions(spark, model, texts) -> list[bool]:
     st.lists(st.builds(Term, st.text("abé", min_size=3, max_size=10), st.booleans()), unique=True),
     st.lists(st.text("abéx", min_size=1, max_size=14)),
 )
+@example([Term("abé"), Term("abéab")], ["ab", "abéa"])
 def test_the_automaton_agrees_with_the_edit_distance(terms, words):
     words += [text[:2] + extra + text[3:-1] for text, _ in terms for extra in ("", "x", "ab")]
     codes, bounds = code_points(words)
