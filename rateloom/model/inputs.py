@@ -63,7 +63,12 @@ def read_bundle_file(spark: SparkSession, folder: str, table: BundleTable) -> Da
 
 
 def read_side_file(spark: SparkSession, path: str, *, numbered: bool = True) -> DataFrame:
-    """A registry extract, lookup, list or price file, bound by its header, as text.
+    """A registry extract, lookup, list or price file, bound by its header, as text."""
+    return read_by_position(spark, path, side_file_columns(spark, path), numbered=numbered)
+
+
+def side_file_columns(spark: SparkSession, path: str) -> list[str]:
+    """The column names of such a file. Only its header is read.
 
     The columns that the jobs know are recognised however the header spells them, so that
     ``Healthcare Provider Taxonomy Code_1`` is ``healthcare_provider_taxonomy_code_1``. A second
@@ -76,7 +81,7 @@ def read_side_file(spark: SparkSession, path: str, *, numbered: bool = True) ->
         names.append("facility_npi" if name == "npi" and name in names else name)
     if not names:
         raise ValueError(f"{path} has no header")
-    return read_by_position(spark, path, names, numbered=numbered)
+    return names
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

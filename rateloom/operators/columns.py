@@ -27,9 +27,9 @@ def as_list(columns: str | Iterable) -> list:
     return [columns] if isinstance(columns, str) else list(columns)
 
 
-def require_columns(rows: DataFrame, names: Iterable[str], table: str) -> None:
-    """Fail, naming them, if columns are absent. No Spark job runs."""
-    columns = set(rows.columns)
+def require_columns(rows: DataFrame | list[str], names: Iterable[str], table: str) -> None:
+    """Fail, naming them, if a table or a header lacks columns. No Spark job runs."""
+    columns = set(rows if isinstance(rows, list) else rows.columns)
     if absent := [name for name in names if name not in columns]:
         raise ValueError(f"{table} lacks the column(s) {', '.join(absent)}")
 
