@@ -7,17 +7,15 @@ highest cosine, and is rejected if it lies farther from it than that language's
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateloom.llm.batches import Ragged, chunks, code_points, letter_table, tally, text_function
 from rateloom.llm.training import labelled_texts
-from rateloom.session import cores
-from rateloom.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -27,6 +25,8 @@ _FEATURES = 1 << _FEATURE_BITS
 # 2^32 divided by the golden ratio, for multiplicative hashing.
 _SPREAD = np.uint32(0x9E3779B1)
 _KMEANS_PASSES = 10
+# Cosines are counted in this many steps, so a language's histogram is small for any corpus.
+_COSINE_STEPS = 1000
 _PREDICTION = "language string, nearest string, cosine double, rejected boolean"
 
 
@@ -61,40 +61,38 @@ def fit_language_model(
     centroids_per_language: int = 4,
     outlier_share: float = 0.01,
 ) -> LanguageModel:
-    """Learn from the whole ``text`` of at most ``sample_per_language`` documents of each ``lang``.
+    """Learn from the whole ``text`` and the ``lang`` of the documents.
 
-    A language rejects what is farther from its centroids than all but ``outlier_share`` of its
-    sample. Rows without ``doc_id``, ``lang`` or a letter teach nothing. Each language is clustered
-    in a task of its own, and only centroids are collected.
+    Only the centroids are fitted on a sample, of at most ``sample_per_language`` documents, each
+    language in a task of its own. Document frequencies and rejection limits come from all rows: a
+    language rejects what is farther away than all but ``outlier_share`` of the texts that it
+    rightly wins. Rows without ``doc_id``, ``lang`` or a letter teach nothing.
     """
-    sample = labelled_texts(docs, docs, "lang", sample_per_language)
-    sample = materialize(sample.where(F.col("text").rlike(r"\p{L}")), long_rows=True)
-    idf = _inverse_document_frequencies(sample)
+    has_letter = F.col("text").rlike(r"\p{L}")
+    labelled = docs.dropna(subset=["doc_id", "lang"]).select("lang", "text").where(has_letter)
+    sample = labelled_texts(docs, docs, "lang", sample_per_language).where(has_letter)
+    idf = _inverse_document_frequencies(labelled)
 
     def cluster(texts: pa.Table) -> pa.Table:
         ordered = texts.sort_by("doc_id")["text"]
         vectors = [vector for chunk in chunks(ordered) for vector in _unit_vectors(chunk, idf)]
-        centroids, cosines = _spherical_kmeans(vectors, centroids_per_language)
+        centroids = _spherical_kmeans(vectors, centroids_per_language)
         return pa.table(
             {
                 "language": [texts["label"][0].as_py()],
-                "least_cosine": [float(np.quantile(cosines, outlier_share)) - 1e-5],
                 "centroids": pa.array([centroids.T.ravel()], pa.list_(pa.float32())),
             }
         )
 
-    fitted = sample.groupBy("label").applyInArrow(
-        cluster, "language string, least_cosine double, centroids array<float>"
-    )
+    fitted = sample.groupBy("label").applyInArrow(cluster, "language string, centroids array<float>")
     fitted = fitted.toArrow().sort_by("language")
     packed = fitted["centroids"].combine_chunks()
     counts = packed.value_lengths().to_numpy() // _FEATURES
-    return LanguageModel(
-        idf=idf,
-        centroids=np.ascontiguousarray(packed.flatten().to_numpy().reshape(-1, _FEATURES).T),
-        languages=np.repeat(fitted["language"].to_numpy(), counts).tolist(),
-        least_cosines=np.repeat(fitted["least_cosine"].to_numpy(), counts).tolist(),
-    )
+    languages = np.repeat(fitted["language"].to_numpy(), counts).tolist()
+    centroids = np.ascontiguousarray(packed.flatten().to_numpy().reshape(-1, _FEATURES).T)
+    model = LanguageModel(idf, centroids, languages, least_cosines=[0.0] * len(languages))
+    limits = _rejection_limits(identify_languages(labelled, model), outlier_share)
+    return replace(model, least_cosines=[limits.get(language, 0.0) for language in languages])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -139,24 +137,38 @@ def _unit_vectors(texts: list[str], idf: np.ndarray) -> Iterator[tuple[np.ndarra
         yield own_features, own_weights / (np.linalg.norm(own_weights) or 1)
 
 
-def _inverse_document_frequencies(sample: DataFrame) -> np.ndarray:
+def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
+    """One more feature, which every text has, counts the texts in the same pass."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = np.zeros(_FEATURES, np.int64)
+        texts = np.zeros(_FEATURES + 1, np.int64)
         for batch in batches:
             for chunk in chunks(batch["text"]):
-                texts += np.bincount(_ngram_counts(chunk)[0].values, minlength=_FEATURES)
+                texts[:-1] += np.bincount(_ngram_counts(chunk)[0].values, minlength=_FEATURES)
+                texts[-1] += len(chunk)
         yield pa.record_batch({"feature": np.flatnonzero(texts), "texts": texts[texts > 0]})
 
-    texts = sample.select("text").coalesce(cores(sample.sparkSession))
-    counted = texts.mapInArrow(count, "feature long, texts long")
+    counted = docs.select("text").mapInArrow(count, "feature long, texts long")
     counted = counted.groupBy("feature").agg(F.sum("texts").alias("texts")).toArrow()
-    frequencies = np.zeros(_FEATURES)
+    frequencies = np.zeros(_FEATURES + 1)
     frequencies[counted["feature"].to_numpy()] = counted["texts"].to_numpy()
-    return (1 + np.log((1 + sample.count()) / (1 + frequencies))).astype(np.float32)
+    return (1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))).astype(np.float32)
+
+
+def _rejection_limits(identified: DataFrame, outlier_share: float) -> dict[str, float]:
+    """Each language's highest step that leaves at most ``outlier_share`` of its texts below."""
+    step = F.floor(F.col("identified.cosine") * _COSINE_STEPS).alias("step")
+    histogram = identified.groupBy("identified.nearest", step).agg(
+        F.expr("count_if(identified.nearest = lang) AS texts")
+    )
+    language = Window.partitionBy("nearest")
+    so_far, in_all = (F.sum("texts").over(rows) for rows in (language.orderBy("step"), language))
+    accepted = histogram.withColumn("accepted", so_far > outlier_share * in_all).where("accepted")
+    return dict(accepted.groupBy("nearest").agg(F.min("step") / _COSINE_STEPS).collect())
 
 
-def _spherical_kmeans(vectors: list[tuple], count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Up to ``count`` unit centroids as columns, and each vector's cosine with its nearest."""
+def _spherical_kmeans(vectors: list[tuple], count: int) -> np.ndarray:
+    """Up to ``count`` unit centroids, as columns."""
     assigned = np.random.default_rng(0).permutation(len(vectors)) % count
     for _ in range(_KMEANS_PASSES):
         sums = np.zeros((count, _FEATURES), np.float32)
@@ -168,4 +180,4 @@ def _spherical_kmeans(vectors: list[tuple], count: int) -> tuple[np.ndarray, np.
         if np.array_equal(assigned, cosines.argmax(axis=1)):
             break
         assigned = cosines.argmax(axis=1)
-    return centroids, cosines.max(axis=1)
+    return centroids

@@ -45,6 +45,14 @@ def test_an_unknown_language_is_rejected_but_has_a_nearest_one(spark, model):
     assert 0 <= found.cosine < 0.3
 
 
+def test_frequencies_and_limits_come_from_all_rows_however_small_the_sample(labelled, model):
+    sparing = fit_language_model(labelled, sample_per_language=8, outlier_share=0.1)
+    assert (sparing.idf == model.idf).all()
+    found = identify_languages(labelled.where("doc_id < 200"), sparing)
+    shares = found.groupBy("lang").agg(F.avg(F.col("identified.rejected").cast("int")))
+    assert all(0 < share <= 0.1 for _, share in shares.collect())
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     found = identify_languages(corpus(spark, [None, "", " \n", "12 + 3", "😀", "́"]), model)
     assert set(by_id(found, "identified")) == {("und", "und", 0.0, True)}
