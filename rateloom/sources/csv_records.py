@@ -12,15 +12,15 @@ tell every task the state in which its split begins.
 
 import re
 from collections.abc import Iterator, Sequence
-from itertools import batched, groupby
-from operator import attrgetter, itemgetter
+from itertools import chain, groupby, pairwise
+from operator import attrgetter
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from rateloom.session import small_frame
 from rateloom.sources import files
@@ -37,7 +37,6 @@ _WITHOUT_RETURN = r"if(endswith(value, '\r'), left(value, length(value) - 1), va
 _PLACE = "part bigint, split bigint, row bigint"
 _JOINED = f"{_PLACE}, value string, is_header boolean, began_in bigint"
 _FIRST_READ_BYTES = 16 << 10
-_RECORDS_PER_BATCH = 4096
 
 
 class Header(NamedTuple):
@@ -163,14 +162,10 @@ def _joined_lines(
     lines: DataFrame, starts: dict[tuple[int, int], _Start], line_end: str
 ) -> DataFrame:
     """Tasks join the lines of their records. Only the records that span splits are shuffled."""
-    schema = to_arrow_schema(StructType.fromDDL(_JOINED))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-        for place, own in groupby(rows, itemgetter(0, 1)):
-            records = _records_of_split(own, starts[place], line_end)
-            for some in batched(records, _RECORDS_PER_BATCH):
-                yield pa.record_batch(list(zip(*some, strict=True)), schema=schema)
+        for place, own in groupby(chain.from_iterable(map(_by_split, batches)), _place_of):
+            yield from _records_of_split(own, starts[place], line_end)
 
     joined = lines.mapInArrow(join, _JOINED)
     if all(start.began_in is None for start in starts.values()):
@@ -185,16 +180,53 @@ def _joined_lines(
     return joined.where("began_in IS NULL").union(mended)
 
 
-def _records_of_split(lines: Iterator[tuple], start: _Start, line_end: str) -> Iterator[tuple]:
+def _by_split(lines: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """A task may read several small splits into one batch."""
+    cuts = np.flatnonzero(np.diff(lines["part"]) | np.diff(lines["split"])) + 1
+    return [lines[first:end] for first, end in pairwise([0, *cuts, len(lines)])]
+
+
+def _place_of(lines: pa.RecordBatch) -> tuple[int, int]:
+    return lines["part"][0].as_py(), lines["split"][0].as_py()
+
+
+def _ends_inside(lines: pa.RecordBatch, begins_inside: bool) -> np.ndarray:
+    """After each line: the state that was last settled, turned over by each flip since then."""
+    opens, stays_open = (np.append(begins_inside, lines[name]) for name in ("opens", "stays_open"))
+    settled_at = np.maximum.accumulate(np.arange(len(opens)) * (opens == stays_open))
+    flipped = np.logical_xor.accumulate(opens & ~stays_open)
+    return (opens[settled_at] ^ flipped[settled_at] ^ flipped)[1:]
+
+
+def _records_of_split(
+    batches: Iterator[pa.RecordBatch], start: _Start, line_end: str
+) -> Iterator[pa.RecordBatch]:
     """Rows of ``_JOINED``. Those that are only a shred of their record tell where it began."""
+
+    def records(lines: pa.RecordBatch, ends: np.ndarray, began_in: int | None) -> pa.RecordBatch:
+        bounds = np.append(0, ends)
+        firsts = {name: lines[name].to_numpy()[bounds[:-1]] for name in ("part", "split", "row")}
+        values = pa.ListArray.from_arrays(bounds, lines["value"])
+        return pa.record_batch(
+            {
+                **firsts,
+                "value": pc.binary_join(values, pa.scalar(line_end, lines["value"].type)),
+                "is_header": firsts["row"] == start.header_row,
+                "began_in": pa.concat_arrays(
+                    [pa.array([began_in], pa.int64()), pa.nulls(len(ends) - 1, pa.int64())]
+                ),
+            }
+        )
+
     began_in, inside, held = start.began_in, start.began_in is not None, []
-    for part, split, row, value, _, opens, stays_open in lines:
-        held.append(value)
-        first_row = row - len(held) + 1
-        is_header, inside = first_row == start.header_row, stays_open if inside else opens
-        if not inside:
-            yield part, split, first_row, line_end.join(held), is_header, began_in
-            began_in, held = None, []
-    if held:
-        began_in = split if began_in is None else began_in
-        yield part, split, first_row, line_end.join(held), is_header, began_in
+    for lines in batches:
+        states = _ends_inside(lines, inside)
+        ends, inside = np.flatnonzero(~states) + 1, states[-1]
+        if len(ends):
+            yield records(pa.concat_batches([*held, lines]), ends + sum(map(len, held)), began_in)
+            began_in, held, lines = None, [], lines[ends[-1] :]
+        held.append(lines)
+    if inside:
+        shred = pa.concat_batches(held)
+        _, split = _place_of(shred)
+        yield records(shred, np.array([len(shred)]), split if began_in is None else began_in)

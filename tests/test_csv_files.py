@@ -100,9 +100,12 @@ def test_stray_quotes_do_not_join_rows(small_tasks, tmp_path):
     assert most_rows_in_a_task(read) < 100
 
 
-@pytest.mark.parametrize(("split_bytes", "cores"), [(1 << 20, 1), (1 << 20, 5), (150, 8)])
+@pytest.mark.parametrize(
+    ("split_bytes", "cores", "batch_lines"),
+    [(1 << 20, 1, 10_000), (1 << 20, 5, 10_000), (150, 8, 10_000), (1 << 20, 2, 1), (400, 1, 7)],
+)
 def test_the_same_bytes_give_the_same_rows_however_they_are_split(
-    spark, tmp_path, split_bytes, cores
+    spark, tmp_path, split_bytes, cores, batch_lines
 ):
     draw = random.Random(2)
     fields = (
@@ -117,6 +120,7 @@ def test_the_same_bytes_give_the_same_rows_however_they_are_split(
     session.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
     session.conf.set("spark.sql.files.minPartitionNum", str(cores))
     session.conf.set("spark.sql.files.openCostInBytes", "1")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_lines))
     _, *expected = filter(None, csv.reader(io.StringIO(text, newline="")))
     read = read_by_header(session, str(tmp_path / "t.csv"), numbered=True)
     assert in_file_order(read) == [tuple(field or None for field in row) for row in expected]
@@ -137,6 +141,15 @@ def test_no_line_is_mistaken_for_a_blank_or_the_header(spark, tmp_path, content,
     assert in_file_order(read) == list(zip(values))
 
 
+def test_bytes_that_are_not_utf8_are_read_alike_beside_a_quoted_line_break(spark, tmp_path):
+    read = []
+    for name, note in (("plain.csv", b"x"), ("broken.csv", b'"x\ny"')):
+        (tmp_path / name).write_bytes(b"id,note\n1,caf\xe9\n2," + note)
+        rows = read_by_header(spark, str(tmp_path / name)).where("id = '1'")
+        read.append(rows_of(rows.select(F.hex("note"))))
+    assert read[0] == read[1] != []
+
+
 def test_a_header_may_be_of_any_length(spark, tmp_path):
     header = ["a" * 140_001, 'two\n"lines"']
     read = read_by_header(spark, write_rows(tmp_path / "t.csv", header, ("1", "2")))
