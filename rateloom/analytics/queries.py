@@ -13,7 +13,7 @@ from rateloom.analytics import (
     schedules,
 )
 from rateloom.model.inputs import Inputs
-from rateloom.sources.scratch import scratch_path
+from rateloom.sources.scratch import keeps_only_result, scratch_path
 
 
 def service_rate_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,22 +103,26 @@ def shared_fee_schedules(spark: SparkSession, folder: str) -> DataFrame:
     return schedules.shared_fee_schedules(Inputs(spark, folder).bundle())
 
 
+@keeps_only_result
 def similar_fee_schedules(spark: SparkSession, folder: str) -> DataFrame:
     """The tax identities whose fee schedules at a payer are nearly the same."""
     return schedules.similar_fee_schedules(Inputs(spark, folder).bundle())
 
 
+@keeps_only_result
 def health_systems(spark: SparkSession, folder: str) -> DataFrame:
     """Tax identities grouped into health systems by the providers that they share."""
     return affiliations.health_systems(Inputs(spark, folder).bundle())
 
 
+@keeps_only_result
 def expand_npi_list(spark: SparkSession, folder: str) -> DataFrame:
     """The providers of interest, widened to everyone affiliated with them."""
     inputs = Inputs(spark, folder)
     return affiliations.expand_npi_list(inputs.bundle(), inputs.table("npi_list"))
 
 
+@keeps_only_result
 def facility_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """NPIs that are really one facility, merged."""
     return affiliations.facility_clusters(Inputs(spark, folder).facilities())

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rateloom.learning import anomalies, effects, jobs
 from rateloom.model.inputs import Inputs
-from rateloom.sources.scratch import scratch_path
+from rateloom.sources.scratch import keeps_only_result, scratch_path
 
 
+@keeps_only_result
 def price_effects(spark: SparkSession, folder: str) -> DataFrame:
     """How much of a price is due to the service, the payer and the provider."""
     return effects.price_effects(Inputs(spark, folder).bundle())
@@ -27,6 +28,7 @@ def provider_peer_groups(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.find_peer_groups(spark, folder, scratch_path(spark, "peer_group_means"))
 
 
+@keeps_only_result
 def rate_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How implausible each published rate is."""
     inputs = Inputs(spark, folder)

@@ -59,6 +59,16 @@ def releases_scratch[Job: Callable](job: Job) -> Job:
     return run
 
 
+def keeps_only_result[Query: Callable](query: Query) -> Query:
+    """Compute a query's rows at once, and remove every table that it needed on the way."""
+
+    @wraps(query)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        return materialize_result(spark, lambda: query(spark, *arguments, **options))
+
+    return run
+
+
 def materialize_result(
     spark: SparkSession, build: Callable[[], DataFrame], *, long_rows: bool = False
 ) -> DataFrame:

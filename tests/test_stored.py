@@ -6,11 +6,12 @@ from urllib.parse import unquote
 import pytest
 from pyspark.sql import functions as F
 
+from rateloom.analytics.queries import similar_fee_schedules
 from rateloom.plans.housekeeping import list_superseded
 from rateloom.session import small_frame
 from rateloom.sources import files
 from rateloom.sources.csv_files import read_by_header, write_csv
-from rateloom.sources.scratch import materialize, scratch_scope
+from rateloom.sources.scratch import materialize, scratch_path, scratch_scope
 from rateloom.sources.stored import Buckets, StoredTable
 from tests.comparing import rows_of
 
@@ -116,6 +117,13 @@ def test_a_scope_removes_only_its_own_tables(spark):
     assert outer.count() == 3
 
 
+def test_a_search_of_many_steps_leaves_only_its_result(spark, odd_folder):
+    with scratch_scope(spark):
+        pairs_found = similar_fee_schedules(spark, odd_folder)
+        (left,) = files.listing(spark, scratch_path(spark, "any").rpartition("/")[0])
+        assert all(left.name in path for path in pairs_found.inputFiles())
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     table = materialize(spark.range(3))
     shared = spark.conf.get("spark.checkpoint.dir", None) or "/"
