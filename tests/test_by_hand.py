@@ -126,6 +126,28 @@ EXPECTED = {
     "health_systems": [("t1", "t1", 2, 2), ("t2", "t1", 2, 2), ("t3", "t3", 1, 1)],
     "facility_clusters": [(BETA, BETA, 2, "Alpha"), (ALPHA, BETA, 2, "Alpha")],
     "expand_npi_list": [(BETA, 0, BETA), (ALPHA, 1, BETA)],
+    "combine_row_audit": [
+        (1, "links", 12), (2, "distinct_links", 12), (3, "with_rate", 11), (4, "with_tin", 11),
+        (5, "with_code", 11), (6, "with_file", 11), (7, "with_terms", 11), (8, "with_npi", 16),
+        (9, "prices", 16),
+    ],
+    "enrich_row_audit": [(16, 16, 2, 2, 2, 0, 16)],
+    "finalize_row_audit": [(16, 18 + 63, 2, 3, 2, 3, 11, 0)],
+    "estimate_combined_rows": [("P", 9, 9), ("Q", 7, 7)],
+    "audit_sample": [
+        (*offer, None, 1)
+        for offer in (
+            ("jan", "t1", "200", "70551", 200), ("jan", "t1", "half", "70551", 50),
+            ("jan", "t3", "9000", "70551", 9000), ("mar", "t1", "100", "70551", 100),
+            ("mar", "t2", "200", "70551", 200), ("mar", "t2", "300", "70551", 300),
+            ("mar", "t3", "300", "70551", 300), ("q", "t1", "200", "70551", 200),
+            ("q", "t2", "200", "70551", 200), ("q", "t2", "other system", "70551", 7),
+            ("q", "t2", "unnamed", "0470", 5),
+        )
+    ],
+    "listed_provider_coverage": [(BETA, 1, 5, 4, 3, 1, "shown")],
+    "listed_code_coverage": [("0470", 1, 0, 0, 0, "no_name"), ("70551", 9, 9, 8, 8, "shown")],
+    "expired_rate_outcomes": [("P", date(2024, 2, 15), 2, 0, 0, 2, 0)],
 }
 
 
@@ -147,3 +169,30 @@ def outcomes(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("name", EXPECTED)
 def test_report_gives_the_values_worked_out_by_hand(request, outcomes, name):
     outcomes[request.node.name].result()
+
+
+def test_a_profile_counts_raw_rows_and_tells_nulls_from_other_missing_values(spark, tmp_path):
+    tins = [("t1", None, "é😀"), ("t1", "NA", "é😀"), ("", "", "x")]
+    profile = REPORTS["column_profile"](spark, write_tables(tmp_path, {"tins": tins}))
+    assert rows_of(profile.where("table_name IN ('tins', 'npi_tin')")) == [
+        ("npi_tin", "npi", 0, 0, 0, 0, None), ("npi_tin", "tin_id", 0, 0, 0, 0, None),
+        ("tins", "id", 3, 0, 1, 1, 2), ("tins", "tin_type", 3, 1, 2, 0, None),
+        ("tins", "tin_value", 3, 0, 0, 2, 2),
+    ]
+
+
+def test_aliases_share_their_type_and_digits(spark, tmp_path):
+    tins = [
+        ("a", "ein", "1-2"), ("b", "EIN", "12"), ("c", "ein", "1-2"), ("d", "npi", "12"),
+        ("e", "ein", "00"), ("f", "ein", "00"),
+    ]
+    aliases = REPORTS["tin_aliases"](spark, write_tables(tmp_path, {"tins": tins}))
+    assert rows_of(aliases) == [(tin, "EIN", "12", "a", 3, 2) for tin in "abc"]
+
+
+def test_schedules_are_similar_from_seven_tenths_on(spark, tmp_path):
+    amounts = {"t1": range(1, 11), "t2": range(1, 8), "t3": range(5, 11)}
+    rates = [(str(amount), "c", "plain", str(amount)) for amount in amounts["t1"]]
+    links = [(tin, str(amount), "mar") for tin in amounts for amount in amounts[tin]]
+    folder = write_tables(tmp_path, TABLES | {"rates": rates, "tin_rate_file": links})
+    assert rows_of(REPORTS["similar_fee_schedules"](spark, folder)) == [("P", "t1", "t2", 7, 0.7)]

@@ -5,6 +5,7 @@ import json
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +16,7 @@ from rateloom.model.inputs import Inputs
 from rateloom.schemas import RATES
 from rateloom.sources.document_files import PIECE_CHARS
 from rateloom.streaming import documents, facilities, jobs, rates
-from rateloom.streaming.feeds import read_feed
+from rateloom.streaming.feeds import read_feed, run, upsert_into
 from tests.comparing import ask, assert_same_rows, rows_of
 from tests.made_up import write_rows, write_tables
 
@@ -24,7 +25,7 @@ from tests.made_up import write_rows, write_tables
 def survives(spark, tmp_path, odd_folder, stop_once):
     """Run a job until it dies in its second batch, resume it, and check its table."""
 
-    def run(query: str, source: str, job, dies_at: str, after_writes: int = 2) -> Dataset:
+    def check(query: str, source: str, job, dies_at: str, after_writes: int = 2) -> Dataset:
         table = pq.read_table(f"{odd_folder}/{source}.parquet")
         order = random.Random(1).sample(range(len(table)), len(table))
         (tmp_path / "feed").mkdir()
@@ -40,7 +41,7 @@ def survives(spark, tmp_path, odd_folder, stop_once):
         assert_same_rows(result, odd_folder, statement("rateloom.streaming", query))
         return output
 
-    return run
+    return check
 
 
 def test_rates(spark, survives, odd_folder):
@@ -65,6 +66,20 @@ def test_links(spark, survives, odd_folder):
     survives("stream_combine_rates", "tin_rate_file", job, "seen_lines", after_writes=1)
 
 
+def test_fifty_batches_keep_a_bounded_number_of_folders(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    (tmp_path / "feed").mkdir()
+    for batch in range(50):
+        pq.write_table(pa.table({"key": [batch % 25]}), tmp_path / "feed" / f"{batch}.parquet")
+    feed = read_feed(session, str(tmp_path / "feed"), "key bigint", files_per_batch=1)
+    output = Dataset(session, str(tmp_path / "out"))
+    table = output.table("counts")
+    run({"counts": upsert_into(feed.groupBy("key").count(), table, "key")}, output, None)
+    assert rows_of(table.read()) == [(key, 2) for key in range(25)]
+    assert len({Path(path).parent.name for path in table.read().inputFiles()}) <= 16
+
+
 def test_newest_documents(survives, odd_folder):
     job = documents.ingest_documents
     output = survives("stream_document_ingest", "rate_documents", job, "newest_documents")
