@@ -11,6 +11,8 @@ from rateloom.sources.scratch import materialize
 
 # Every rate fits this type, which leaves room to add and multiply without losing decimal places.
 _NARROW_RATE = "cast(rate AS decimal(28, 10))"
+# One aggregate holds the minima of up to this many months side by side.
+_MONTHS_PER_ROW = 36
 
 
 def schedule_lines(bundle: Bundle) -> DataFrame:
@@ -64,8 +66,23 @@ def provider_rates(offers: DataFrame, providers: DataFrame, *by: str) -> DataFra
 
 
 def monthly_values(bundle: Bundle) -> DataFrame:
-    """The lowest base ``rate`` of each plan, TIN and service in each ``month``."""
-    return lowest_rates(bundle.of_plans().base_offers(repeats=True), *PLAN, "tin_id", "month")
+    """The lowest base ``rate`` of each plan, TIN and service in each ``month``.
+
+    Unless the months are very many, the offers are grouped by series alone, so that a window over
+    each series needs no further shuffle.
+    """
+    offers = bundle.of_plans().base_offers(repeats=True)
+    calendar = bundle.of_plans().files().select("month").distinct().take(_MONTHS_PER_ROW + 1)
+    if not 0 < len(calendar) <= _MONTHS_PER_ROW:
+        return lowest_rates(offers, *PLAN, "tin_id", "month").select(*SERIES, "month", "rate")
+
+    def lowest_in(month: Column) -> Column:
+        lowest = F.min(F.when(F.col("month") == month, F.col("rate")))
+        return F.struct(month.alias("month"), lowest.alias("rate"))
+
+    values = F.array(*(lowest_in(F.lit(row.month)) for row in calendar))
+    by_series = offers.groupBy(*SERIES).agg(values.alias("values"))
+    return by_series.select(*SERIES, F.inline("values")).where("rate IS NOT NULL")
 
 
 def published_values(values: DataFrame, months: DataFrame) -> DataFrame:

@@ -98,6 +98,23 @@ def test_late_publications_give_the_history_of_a_rebuild(spark, tmp_path, stop_o
     assert rows_of(table.read(), "rate") == [(3,), (4,)]
 
 
+@pytest.mark.parametrize("length", [3, 40])
+def test_short_and_long_histories_list_every_change(at_scale, tmp_path, length):
+    months = [date(2020 + n // 12, n % 12 + 1, 1) for n in range(length)]
+    folder = publications(tmp_path, {str(month): [1 + n % 2, 4] for n, month in enumerate(months)})
+    changes = history.rate_changes(Inputs(at_scale, folder).bundle())
+    assert rows_of(changes, "month", "old_rate", "new_rate") == [
+        (months[n], 2 - n % 2, 1 + n % 2) for n in range(1, length)
+    ]
+
+
+def test_changes_shuffle_each_series_once(spark, tmp_path):
+    folder = publications(tmp_path, {"2024-01-15": [1], "2024-02-15": [2]})
+    changes = history.rate_changes(Inputs(spark, folder).bundle())
+    steps = changes._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert sum("Exchange hashpartitioning" in step and "tin_id" in step for step in steps) == 1
+
+
 def test_the_history_tells_the_rate_of_any_day(spark, tmp_path):
     published = {"2024-01-15": [1], "2024-03-15": [], "2024-04-15": [2]}
     table, output = str(tmp_path / "history"), str(tmp_path / "answers.csv")
