@@ -3,8 +3,9 @@
 The tree is that of Drain (He et al., 2017). Tokens that hold a digit are masked, and a line
 descends by its number of tokens and then by its leading tokens to a leaf. Drain clusters the lines
 of a leaf one after the other. Here all of them vote at once, so that neither their order nor their
-number matters: the fields of a line that are rarest in its leaf are its variable ones, and what
-remains is its template.
+number matters. Each token is a field. The fields of a line that are rarest in its leaf are its
+variable ones, and what remains is a template. Lines that vary in different places do not meet that
+way, so those that share rare fields also elect a template, place by place, and are compared to it.
 
 Texts are shuffled once, to meet the numbers of the lines that they lose. All else works on hashes.
 """
@@ -17,8 +18,6 @@ from rateloom.llm.expressions import indices, words
 from rateloom.operators.joins import lookup_join
 from rateloom.sources.scratch import materialize
 
-# A line of more tokens than this is divided into this many fields of several tokens.
-_FIELDS = 16
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 _TOKEN_WITHOUT_DIGIT = r"(?<!\S)[^\s0-9]++(?!\S)"
 _WILDCARD = "<*>"
@@ -35,9 +34,9 @@ def drop_recurring_lines(
     """Every row, its ``text`` without the lines whose template is in ``min_documents`` texts.
 
     Lines end at a line feed. Lines of one template have as many tokens, the same
-    ``leading_tokens``, and agree in at least ``similarity`` of their fields. Equal texts count as
-    one, so that copies do not erase each other. With ``keep_first``, the text with the lowest
-    ``doc_id`` keeps each template's lines.
+    ``leading_tokens``, and agree with it in at least ``similarity`` of their tokens. Equal texts
+    count as one, so that copies do not erase each other. With ``keep_first``, a line stays if its
+    text has the lowest ``doc_id`` in each recurring template that the line agrees with.
 
     ``n_lines`` and ``dropped_lines``, the line numbers from 0, are added and replace columns of
     those names. All other columns pass through. Blank lines always stay, a line of nothing but
@@ -45,14 +44,16 @@ def drop_recurring_lines(
     """
     lines = _lines_of_busy_leaves(docs, leading_tokens, min_documents)
     lines = materialize(lookup_join(lines.drop("fields"), _templates(lines, similarity), "shape"))
-    recurring = lines.groupBy("template").agg(
+    lines = lines.withColumn("template", F.explode("templates")).drop("templates")
+    recurring = lines.groupBy("template", "min_texts").agg(
         F.count_distinct("text_key").alias("texts"),
         F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key"))["text_key"].alias("first_text"),
     )
-    dropped = lookup_join(lines, recurring.where(F.col("texts") >= min_documents), "template")
+    recurring = recurring.where("texts >= min_texts").select("template", "first_text")
+    dropped = lookup_join(lines, recurring, "template")
     if keep_first:
         dropped = dropped.where("text_key != first_text")
-    numbers = F.sort_array(F.collect_list("line_no")).alias("dropped")
+    numbers = F.sort_array(F.collect_set("line_no")).alias("dropped")
     return _without_lines(docs, dropped.groupBy("text_key").agg(numbers))
 
 
@@ -72,12 +73,13 @@ def _lines_of_busy_leaves(docs: DataFrame, leading_tokens: int, min_documents: i
             "text_key",
             "line_no",
             F.xxhash64(F.size(tokens), F.slice(tokens, 1, leading_tokens)).alias("leaf"),
-            _field_hashes(tokens).alias("fields"),
+            F.lit(min_documents).alias("min_texts"),
+            F.transform(tokens, lambda token: F.hash(token)).alias("fields"),
         )
     )
-    busy = parsed.groupBy("leaf").count().where(F.col("count") >= min_documents)
+    busy = parsed.groupBy("leaf", "min_texts").count().where("count >= min_texts").select("leaf")
     kept = lookup_join(parsed.where(F.size("fields") > 0), busy, "leaf", "left_semi")
-    copies = kept.groupBy("text_key", "line_no", "leaf", "fields")
+    copies = kept.groupBy("text_key", "line_no", "leaf", "min_texts", "fields")
     kept = copies.agg(F.min("doc_id").alias("doc_id"))
     return materialize(kept.withColumn("shape", F.xxhash64("leaf", "fields")))
 
@@ -91,28 +93,65 @@ def _tokens(line: Column) -> Column:
     return F.when(is_plain, F.split(line, " ")).otherwise(words(unless_all_numbers))
 
 
-def _field_hashes(tokens: Column) -> Column:
-    """Spelt out field by field, because Spark generates no code for a lambda."""
-    width = ((F.size(tokens) - 1) / _FIELDS).cast("int") + 1
-    hashes = F.array(*(F.hash(F.slice(tokens, width * n + 1, width)) for n in range(_FIELDS)))
-    return F.slice(hashes, 1, F.ceil(F.size(tokens) / width).cast("int"))
-
-
 def _templates(lines: DataFrame, similarity: float) -> DataFrame:
-    """The ``template`` of each ``shape``: its best supported fields, with those that tie."""
-    shapes = lines.groupBy("shape", "leaf", "fields").count()
-    cells = shapes.select("shape", "leaf", "count", F.posexplode("fields").alias("place", "field"))
-    cells = cells.select("shape", "count", F.xxhash64("leaf", "place", "field").alias("cell"))
-    supports = cells.groupBy("cell").agg(F.sum("count").alias("support"))
-    ranked = lookup_join(cells, supports, "cell").groupBy("shape").agg(
-        F.sort_array(F.collect_list(F.struct("support", "cell")), asc=False).alias("ranked")
+    """The ``templates`` that each ``shape`` agrees with, leaving out shapes that cannot recur."""
+    needed = F.greatest(F.ceil(F.round(F.size("fields") * similarity, 9)), F.lit(1)).cast("int")
+    # A field is constant only if it is in most of the fewest lines that make a template recur.
+    quorum = (F.col("min_texts") / 2).cast("int") + 1
+    shapes = lines.groupBy("shape", "leaf", quorum.alias("quorum"), "fields").count()
+    shapes = materialize(shapes.withColumn("needed", needed))
+    ranked = materialize(_ranked(shapes))
+    agreed = ranked.select("shape", "template").union(_elected(shapes, ranked))
+    return agreed.groupBy("shape").agg(F.collect_set("template").alias("templates"))
+
+
+def _ranked(shapes: DataFrame) -> DataFrame:
+    """Each shape's own ``template``, its best supported fields with those that tie, and ``polls``.
+
+    A field belongs to the poll named after the lowest shape that has it. A line votes in the poll
+    of most of its fields, and in those of its rarest fields: one more of these than may vary, so
+    that any template that it agrees with holds one of them.
+    """
+    cells = shapes.select("*", F.posexplode("fields").alias("place", "field"))
+    cells = cells.withColumn("cell", F.xxhash64("leaf", "place", "field"))
+    supports = cells.groupBy("cell", "quorum").agg(
+        F.sum("count").alias("support"), F.min("shape").alias("poll")
     )
-    needed = F.greatest(F.ceil(F.round(F.size("ranked") * similarity, 9)), F.lit(1)).cast("int")
+    supports = materialize(supports.where("support >= quorum").drop("quorum"))
+    shared = lookup_join(cells.select("shape", "needed", "cell"), supports, "cell")
+    best_first = F.sort_array(F.collect_list(F.struct("support", "cell", "poll")), asc=False)
+    ranked = shared.groupBy("shape", "needed").agg(
+        best_first.alias("ranked"), F.mode("poll", deterministic=True).alias("main_poll")
+    )
+    needed = F.col("needed")
     constant = bind(
         F.element_at("ranked", needed)["support"],
         lambda least: F.filter("ranked", lambda cell: cell["support"] >= least),
     )
-    return ranked.select("shape", F.xxhash64(constant["cell"]).alias("template"))
+    rarest = F.slice("ranked.poll", needed, F.size("ranked"))
+    return ranked.where(F.size("ranked") >= needed).select(
+        "shape",
+        F.xxhash64(constant["cell"]).alias("template"),
+        F.array_union(rarest, F.array("main_poll")).alias("polls"),
+    )
+
+
+def _elected(shapes: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Each ``shape`` with the ``template`` of each of its polls whose result it agrees with."""
+    voters = lookup_join(shapes, ranked.select("shape", "polls"), "shape")
+    voters = materialize(voters).withColumn("poll", F.explode("polls"))
+    ballots = voters.select("*", F.posexplode("fields").alias("place", "field"))
+    votes = ballots.groupBy("poll", "quorum", "place", "field").agg(
+        F.sum("count").alias("votes"), F.min("shape").alias("proposer")
+    )
+    winners = votes.where("votes >= quorum").groupBy("poll", "place").agg(
+        # Ties go to the same line in every place, so that two lines are not blended into one.
+        F.max(F.struct("votes", "proposer", "field"))["field"].alias("field")
+    )
+    results = winners.groupBy("poll").agg(F.collect_list(F.struct("place", "field")).alias("won"))
+    held = F.filter("won", lambda won: F.get("fields", won["place"]) == won["field"])
+    agreeing = lookup_join(voters, results, "poll").where(F.size(held) >= F.col("needed"))
+    return agreeing.select("shape", F.col("poll").alias("template"))
 
 
 def _without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:

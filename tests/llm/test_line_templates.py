@@ -1,5 +1,6 @@
 """Removing recurring lines. All texts and names are made up."""
 
+import random
 from collections import Counter
 
 from rateloom.llm.line_templates import drop_recurring_lines
@@ -16,6 +17,13 @@ from tests.llm.made_up import (
 )
 
 
+def reworded(words: list[str], seed: int, changes: int) -> str:
+    """The words with so many replaced, anywhere after the leading ones."""
+    places = random.Random(seed).sample(range(2, len(words)), changes)
+    new = dict(zip(places, prose(seed, changes, "qrstuvwxyz"), strict=True))
+    return " ".join(new.get(place, word) for place, word in enumerate(words))
+
+
 def test_lines_that_differ_only_in_their_fields_are_dropped(at_scale):
     names, own = prose(0, 6), [sentence(n + 1, 30) for n in range(6)]
     texts = [
@@ -41,6 +49,20 @@ def test_long_lines_are_compared_to_their_ends(spark):
     assert by_id(drop_recurring_lines(corpus(spark, edited + halved)), "text") == [""] * 5 + halved
 
 
+def test_long_lines_may_vary_in_many_scattered_words(at_scale):
+    changes = [5, 12, 40, 80, 100, 100, 120, 121]
+    texts = [reworded(prose(0, 400), n, count) for n, count in enumerate(changes)]
+    result = drop_recurring_lines(corpus(at_scale, texts))
+    assert by_id(result, "dropped_lines") == [[0]] * 7 + [[]]
+
+
+def test_templates_with_a_common_opening_are_told_apart(spark):
+    passages = [prose(0, 60) + prose(n + 1, 60) for n in range(4)]
+    texts = [reworded(passages[n // 6], n, 10) for n in range(24)]
+    result = drop_recurring_lines(corpus(spark, texts), keep_first=True)
+    assert by_id(result, "dropped_lines") == ([[]] + [[0]] * 5) * 4
+
+
 def test_a_template_must_recur_in_enough_different_texts(spark):
     texts = [f"{sentence(n, 9)}\nin five" + "\nin four" * (n < 4) for n in range(5)]
     copies, refrain = [sentence(7, 9)] * 8, "la la la\n" * 20
