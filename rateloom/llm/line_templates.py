@@ -27,12 +27,17 @@ def drop_recurring_lines(
     docs: DataFrame,
     *,
     min_documents: int = 5,
+    min_documents_if_long: int = 2,
+    short_tokens: int = 50,
     leading_tokens: int = 2,
     similarity: float = 0.7,
     keep_first: bool = False,
 ) -> DataFrame:
     """Every row, its ``text`` without the lines whose template is in ``min_documents`` texts.
 
+    A line of more than ``short_tokens`` tokens does not repeat by chance, so for its template
+    ``min_documents_if_long`` texts are enough.
+
     Lines end at a line feed. Lines of one template have as many tokens, the same
     ``leading_tokens``, and agree with it in at least ``similarity`` of their tokens. Equal texts
     count as one, so that copies do not erase each other. With ``keep_first``, a line stays if its
@@ -42,7 +47,8 @@ def drop_recurring_lines(
     those names. All other columns pass through. Blank lines always stay, a line of nothing but
     numbers matches only itself, and a null text stays null and has no lines.
     """
-    lines = _lines_of_busy_leaves(docs, leading_tokens, min_documents)
+    if_long = F.when(F.size("tokens") > short_tokens, min(min_documents_if_long, min_documents))
+    lines = _lines_of_busy_leaves(docs, leading_tokens, if_long.otherwise(min_documents))
     lines = materialize(lookup_join(lines.drop("fields"), _templates(lines, similarity), "shape"))
     lines = lines.withColumn("template", F.explode("templates")).drop("templates")
     recurring = lines.groupBy("template", "min_texts").agg(
@@ -61,8 +67,11 @@ def _text_key() -> Column:
     return F.unhex(F.md5("text")).alias("text_key")
 
 
-def _lines_of_busy_leaves(docs: DataFrame, leading_tokens: int, min_documents: int) -> DataFrame:
-    """The lines of distinct texts, leaving out leaves too small to hold a recurring template."""
+def _lines_of_busy_leaves(docs: DataFrame, leading_tokens: int, min_texts: Column) -> DataFrame:
+    """The lines of distinct texts, leaving out leaves too small to hold a recurring template.
+
+    ``min_texts`` tells from a line's ``tokens`` in how many texts its template must be.
+    """
     lines = docs.select("doc_id", "text", _text_key()).select(
         "doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
@@ -73,7 +82,7 @@ def _lines_of_busy_leaves(docs: DataFrame, leading_tokens: int, min_documents: i
             "text_key",
             "line_no",
             F.xxhash64(F.size(tokens), F.slice(tokens, 1, leading_tokens)).alias("leaf"),
-            F.lit(min_documents).alias("min_texts"),
+            min_texts.alias("min_texts"),
             F.transform(tokens, lambda token: F.hash(token)).alias("fields"),
         )
     )

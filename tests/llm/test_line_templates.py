@@ -70,6 +70,16 @@ def test_a_template_must_recur_in_enough_different_texts(spark):
     assert by_id(result, "dropped_lines") == [[1]] * 5 + [[]] * 9
 
 
+def test_a_long_line_recurs_from_two_different_texts_on(spark):
+    recurring = [sentence(1, 51)] * 2 + [reworded(prose(2, 90), n, 8) for n in range(3)]
+    staying = [sentence(3, 50)] * 4 + [f"{sentence(4, 60)}\n{sentence(4, 60)}"]
+    texts = [f"{sentence(10 + n, 9)}\n{line}" for n, line in enumerate(recurring + staying)]
+    docs = corpus(spark, texts + [sentence(5, 60)] * 2)
+    assert by_id(drop_recurring_lines(docs), "dropped_lines") == [[1]] * 5 + [[]] * 7
+    spared = drop_recurring_lines(docs, keep_first=True)
+    assert by_id(spared, "dropped_lines") == [[], [1], [], [1], [1]] + [[]] * 7
+
+
 def test_the_first_text_can_keep_its_lines(spark):
     texts = [f"{sentence(n, 9)}\nshared line" for n in (0, 1, 2, 3, 4, 0)]
     result = drop_recurring_lines(corpus(spark, texts), keep_first=True)
