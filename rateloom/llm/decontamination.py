@@ -41,8 +41,8 @@ def find_benchmark_items(
     in one piece is overlooked with at most ``miss_chance``, and none is ever reported wrongly.
 
     Words are runs of letters and digits, whatever their case. An item of fewer words than a shingle
-    matches only a text of just those words. Null texts and texts without words match nothing. Items
-    with equal texts count as one, under their lowest id. Repeated rows get equal results.
+    matches wherever all of them stand in a row. Null texts and texts without words match nothing.
+    Items with equal texts count as one, under their lowest id. Repeated rows get equal results.
 
     The benchmark is indexed and broadcast in blocks of about ``block_bytes``, and the corpus is
     scanned once for each block without a shuffle.
@@ -66,45 +66,53 @@ def find_benchmark_items(
     return found.withColumn("benchmark_items", F.sort_array("benchmark_items", asc=False))
 
 
-def _shingles(texts: list[str], width: int) -> Ragged:
+def _words(texts: list[str]) -> Ragged:
     codes, bounds = batches.code_points([text.casefold() for text in texts])
     blanked = np.where(batches.alphanumeric_table().take(codes), codes, ord(" "))
     blanked[bounds[1:-1] - 1] = ord("\n")
     lines = blanked.tobytes().decode("utf-32-le").encode().split(b"\n")
-    return batches.shingle_hashes(batches.word_hashes(lines), width)
+    return batches.word_hashes(lines)
 
 
 class _Index:
-    """A block of items: their shingle sets, and one partition for each power of two in size."""
+    """A block of items: their shingle sets, and one partition for each power of two in size.
+
+    An item of fewer words than ``width`` is one shingle of its own width. Each width has its own
+    partitions, which texts meet in shingles of that width.
+    """
 
     def __init__(self, items: pa.Table, width: int, threshold: float, miss_chance: float):
-        self.width, self.threshold = width, threshold
+        self.threshold = threshold
         self.ids = items["item_id"].to_pylist()
-        self.sets = [
-            batches.distinct(shingles)
-            for chunk in batches.chunks(items["text"])
-            for shingles in _shingles(chunk, width).rows()
-        ]
+        self.sets = {}
         by_size = defaultdict(dict)
-        for number, shingles in enumerate(self.sets):
-            if len(shingles):
-                by_size[(len(shingles) - 1).bit_length()][number] = shingles
-        self.partitions = [_Partition(sets, threshold, miss_chance) for sets in by_size.values()]
+        for chunk in batches.chunks(items["text"]):
+            words, first = _words(chunk), len(self.sets)
+            widths = words.sizes.clip(1, width).tolist()
+            shingles = {own: batches.shingle_hashes(words, own) for own in set(widths)}
+            for row, own in enumerate(widths):
+                held = self.sets[first + row] = batches.distinct(shingles[own].row(row))
+                if len(held):
+                    by_size[own, (len(held) - 1).bit_length()][first + row] = held
+        self.partitions = defaultdict(list)
+        for (own, _), sets in by_size.items():
+            self.partitions[own].append(_Partition(sets, threshold, miss_chance))
 
     def search(self, texts: list[str]) -> dict[str, list]:
-        shingles = _shingles(texts, self.width)
-        candidates = defaultdict(list)
-        for partition in self.partitions:
-            for text, item in partition.candidates(shingles):
-                candidates[text].append(item)
-        matches = [[] for _ in texts]
-        for text, items in candidates.items():
-            held = batches.distinct(shingles.row(text))
-            for item in items:
-                wanted = self.sets[item]
-                shared = held.take(np.searchsorted(held, wanted), mode="clip") == wanted
-                if shared.mean() >= self.threshold:
-                    matches[text].append((shared.mean(), self.ids[item]))
+        words, matches = _words(texts), [[] for _ in texts]
+        for width, partitions in self.partitions.items():
+            shingles = batches.shingle_hashes(words, width)
+            candidates = defaultdict(list)
+            for partition in partitions:
+                for text, item in partition.candidates(shingles):
+                    candidates[text].append(item)
+            for text, items in candidates.items():
+                held = batches.distinct(shingles.row(text))
+                for item in items:
+                    wanted = self.sets[item]
+                    shared = held.take(np.searchsorted(held, wanted), mode="clip") == wanted
+                    if shared.mean() >= self.threshold:
+                        matches[text].append((shared.mean(), self.ids[item]))
         return {"matches": matches}
 
 

@@ -48,6 +48,16 @@ def test_every_contained_item_is_found_and_no_other(spark, block_bytes):
     assert sum(map(len, expected)) > 100
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark):
+    items = [sentence(n, n + 1, "qrstuvwxyz") for n in range(6)]
+    texts = [f"{sentence(10, 300)} {item} {sentence(11, 300)}" for item in items]
+    three = items[2].split()
+    texts += [f"{items[1]} and {items[3]}", " ".join(three[:2]), " and ".join(three)]
+    found = find_benchmark_items(corpus(spark, texts), benchmark(spark, enumerate(items)))
+    expected = [[(1.0, n)] for n in range(6)] + [[(1.0, 3), (1.0, 1)], [], []]
+    assert by_id(found, "benchmark_items") == expected
+
+
 def test_odd_rows(spark):
     item = sentence(1, 9) + " straße"
     items = [(7, item), (5, item), (None, sentence(2, 9)), (8, None), (9, "?!"), (10, "two words")]
@@ -60,8 +70,8 @@ def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, rows))
     found = find_benchmark_items(docs, with_clashing_columns(benchmark(spark, items)))
     assert rows_of(found, "doc_id", "benchmark_items") == [
-        (None, [(0.8, None)]), (1, []), (2, []), (3, [(1.0, 10)]), (3, [(1.0, 10)]), (4, []),
-        (5, [(1.0, 5)]),
+        (None, [(0.8, None)]), (1, []), (2, []), (3, [(1.0, 10)]), (3, [(1.0, 10)]),
+        (4, [(1.0, 10)]), (5, [(1.0, 5)]),
     ]
     assert keeps_clashing_columns(found)
 
