@@ -14,9 +14,11 @@ from typing import NamedTuple
 import numpy as np
 
 NO_TERM = -1
+# Within a word, these signs stand in for any letter, and that is not counted as an edit.
+DISGUISES = "*@$!"
 
 # A term may be misspelt once from the first of these lengths on, and twice from the second.
-_LENGTHS_FOR_EDITS = (5, 9)
+_LENGTHS_FOR_EDITS = (4, 9)
 _MAX_STATES = 100_000
 _DEAD, _START, _UNKNOWN = 0, 1, -1
 
@@ -50,7 +52,9 @@ class FuzzyLexicon:
 
     def __init__(self, terms: Sequence[Term]):
         self.terms = list(terms)
-        self._letters = sorted({ord(letter) for term in terms for letter in term.text})
+        letters = {letter for term in terms for letter in term.text}
+        self._letters = sorted(map(ord, letters.union(DISGUISES)))
+        self._wildcards = {self._letters.index(ord(sign)) + 1 for sign in DISGUISES}
         # Beyond this length only the tails of stems are alive, and they accept any letter.
         self._deciding_letters = max((len(t.text) + t.allowed_edits + 1 for t in terms), default=0)
         self._nodes = [_Node()]
@@ -109,11 +113,12 @@ class FuzzyLexicon:
 
     def _read(self, state: _State, symbol: int) -> list[tuple[int, int]]:
         """Where a letter leads: it is an inserted one, a changed one or the right one."""
-        reached = []
+        reached, is_plain = [], symbol not in self._wildcards
         for number, edits in state:
             node = self._nodes[number]
             reached.append((number, edits + (not node.is_tail)))
-            reached += [(child, edits + (own != symbol)) for own, child in node.children.items()]
+            for own, child in node.children.items():
+                reached.append((child, edits + (is_plain and own != symbol)))
         return reached
 
     def _number(self, reached: list[tuple[int, int]]) -> int:

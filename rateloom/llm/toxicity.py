@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 
 from rateloom.llm import batches
 from rateloom.llm.expressions import indices, words
-from rateloom.llm.fuzzy_lexicon import NO_TERM, FuzzyLexicon, Term
+from rateloom.llm.fuzzy_lexicon import DISGUISES, NO_TERM, FuzzyLexicon, Term
 from rateloom.llm.training import class_weights, fit_logistic, labelled_texts, sigmoid
 from rateloom.sources.scratch import materialize
 
-# Between two letters, these signs stand in for a letter.
-_DISGUISES = "*@$!"
-_WORD = rf"[\p{{L}}\p{{M}}\p{{N}}]++(?:[{_DISGUISES}][\p{{L}}\p{{M}}\p{{N}}]++)*+"
+# A disguise sign belongs to a word only between two letters.
+_WORD = rf"[\p{{L}}\p{{M}}\p{{N}}]++(?:[{DISGUISES}][\p{{L}}\p{{M}}\p{{N}}]++)*+"
 _SHORTEST_STEM, _LONGEST_TERM = 3, 40
 # A term counts from being this many times as common in toxic texts, and fully from the second.
 _LEAST_LIFT, _FULL_LIFT = 8, 100
@@ -166,7 +165,7 @@ def _word_spans(texts: list[str]) -> tuple[batches.Ragged, np.ndarray, np.ndarra
     characters = batches.code_points(texts)
     in_word = batches.alphanumeric_table()[characters.values]
     gaps = np.flatnonzero(in_word[:-2] & ~in_word[1:-1] & in_word[2:]) + 1
-    in_word[gaps] = np.isin(characters.values[gaps], list(map(ord, _DISGUISES)))
+    in_word[gaps] = np.isin(characters.values[gaps], list(map(ord, DISGUISES)))
     return characters, *batches.runs(in_word)
 
 

@@ -89,6 +89,17 @@ def test_misspellings_count_unless_they_are_ordinary_words(spark, model):
     assert predictions(spark, model, texts) == [True, True, True, False, False]
 
 
+def test_short_insults_are_found_misspelt_and_disguised(spark):
+    # All made up: "vuze" is an ordinary word that is one edit from the insult "vuzt".
+    insults = ("zwyx", "qyv", "vuzt")
+    texts = [filler(n, 60, "vuze", *insults * (n % 5 == 0)) for n in range(400)]
+    known = labels(spark, [(n, int(n % 5 == 0)) for n in range(400)])
+    short = fit_toxicity_model(corpus(spark, texts), known)
+    used = ("zw*x", "zwyyx", "q*v", "v@zt", "vuze", "qav")
+    texts = [filler(900, 50, *[word] * 4) for word in used]
+    assert predictions(spark, short, texts) == [True] * 4 + [False] * 2
+
+
 def test_quotation_is_told_from_abuse(spark, model):
     insult = "a zurtwyx and a squzzer"
     texts = [
