@@ -8,11 +8,10 @@ zeros of billing codes and tax numbers.
 import csv
 import io
 import logging
-import shutil
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -23,7 +22,7 @@ from rateloom.schemas import LINE_NO
 from rateloom.session import small_frame
 from rateloom.sources import files
 from rateloom.sources.csv_records import fields_of, first_record, read_records
-from rateloom.sources.scratch import materialize, scratch_scope
+from rateloom.sources.scratch import materialize
 
 _DIALECT = {
     "escape": '"',
@@ -129,18 +128,16 @@ def write_new_csv(
     Null and the empty text become empty fields, and a field is quoted only if it has to be.
 
     All tasks write side by side. ``single_file`` then joins their parts, also side by side, on HDFS
-    and mounted file systems. Other stores cannot do that, so there one task copies the finished
-    rows into the file.
+    and mounted file systems. Other stores cannot do that, so there the driver streams the finished
+    bytes into the file.
     """
     spark = rows.sparkSession
     header, fields = list(header or rows.columns), _as_fields(rows)
     if not single_file:
         _writer(fields, header).partitionBy(*partition_by).csv(path, header=True)
         return
-    can_join_parts = files.scheme(spark, path) in ("file", "hdfs")
-    write = _write_joined_parts if can_join_parts else _write_one_part
     with files.work_folder(spark, files.beside(path, "")) as work:
-        files.rename(spark, write(fields, header, work), path)
+        files.rename(spark, _write_joined_parts(fields, header, work), path)
 
 
 def _as_fields(rows: DataFrame) -> DataFrame:
@@ -160,50 +157,17 @@ def _writer(fields: DataFrame, header: list[str]) -> DataFrameWriter:
     return fields.toDF(*header).write.options(**_DIALECT, emptyValue=empty, comment='"')
 
 
-def _write_one_part(fields: DataFrame, header: list[str], work: str) -> str:
-    spark, body = fields.sparkSession, files.join(work, "body")
-    with scratch_scope(spark):
-        placed = fields.selectExpr("struct(*) AS row", "monotonically_increasing_id() AS place")
-        in_order = materialize(placed).orderBy("place").coalesce(1).select("row.*")
-        _writer(in_order, header).csv(body, header=True)
-    (part,) = files.data_files(spark, body)
-    return part.path
-
-
 def _write_joined_parts(fields: DataFrame, header: list[str], work: str) -> str:
-    spark, body, whole = fields.sparkSession, files.join(work, "body"), files.join(work, "whole")
+    spark = fields.sparkSession
+    head, body, whole = (files.join(work, name) for name in ("head", "body", "whole"))
     _writer(fields, header).csv(body)
     header_line = io.StringIO()
     csv.writer(header_line, lineterminator="\n").writerow(header)
-    files.write_text(spark, whole, header_line.getvalue())
-    if parts := files.data_files(spark, body):
-        expected = files.total_bytes(spark, whole) + sum(part.size for part in parts)
-        _extend_file(spark, whole, parts)
-        if files.total_bytes(spark, whole) != expected:
-            raise OSError(f"{work} is not on a file system that all executors share")
+    files.write_text(spark, head, header_line.getvalue())
+    files.concatenate(spark, files.listing(spark, head) + files.data_files(spark, body), whole)
     return whole
 
 
-def _extend_file(spark: SparkSession, path: str, parts: list[files.Entry]) -> None:
-    """Append the parts to the file at ``path`` without any one process reading them all."""
-    system, target = files.locate(spark, path)
-    sources = [files.locate(spark, part.path)[1] for part in parts]
-    if files.scheme(spark, path) == "hdfs":
-        system.concat(target, files.path_array(spark, sources))
-        return
-    local_target = system.makeQualified(target).toUri().getPath()
-
-    def copy_part(part: Row) -> None:
-        with open(part.source, "rb") as source, open(local_target, "r+b") as whole:
-            whole.seek(part.offset)
-            shutil.copyfileobj(source, whole)
-
-    offsets = accumulate((p.size for p in parts), initial=system.getFileStatus(target).getLen())
-    places = zip((source.toUri().getPath() for source in sources), offsets, strict=False)
-    copies = small_frame(spark, places, "source string, offset bigint")
-    copies.foreach(copy_part)
-
-
 def _with_line_numbers(records: DataFrame, parts: list[files.Entry]) -> DataFrame:
     """Number records by the place of their split, then by their place in the task."""
     unit = max(1, sum(part.size for part in parts) >> _SPLIT_BITS)

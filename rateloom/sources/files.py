@@ -2,23 +2,26 @@
 
 import hashlib
 import posixpath
+import shutil
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
+from itertools import accumulate
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from py4j.java_gateway import is_instance_of
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
-from rateloom.session import cores
+from rateloom.session import cores, small_frame
 
 # The columns in which Spark delivers whole files.
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
 _FILE_UTIL_CLASS = "org.apache.hadoop.fs.FileUtil"
+_IO_UTILS_CLASS = "org.apache.hadoop.io.IOUtils"
 _CHECKSUMMED_CLASS = "org.apache.hadoop.fs.ChecksumFileSystem"
 _CODECS_CLASS = "org.apache.hadoop.io.compress.CompressionCodecFactory"
 _COMPRESSED = (".gz", ".bz2")
@@ -26,6 +29,7 @@ _REPLACED_PREFIX = "_replaced-"
 _STAGED, _EARLIER = "staged", "earlier"
 # Each file listed from Python costs several calls to the JVM, so Spark lists larger folders.
 _FEW_FILES = 200
+_COPY_BUFFER_BYTES = 1 << 20
 
 
 class Entry(NamedTuple):
@@ -175,6 +179,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def concatenate(spark: SparkSession, parts: list[Entry], target: str) -> None:
+    """Make a new file of the bytes of ``parts``, none of them empty. They may be moved into it.
+
+    HDFS relinks their blocks, and on a mounted file system tasks copy them side by side. Other
+    stores take a file as one stream, which passes through a buffer in the driver.
+    """
+    if len(parts) == 1:
+        rename(spark, parts[0].path, target)
+        return
+    ways = {"hdfs": _relink_parts, "file": _copy_parts}
+    ways.get(scheme(spark, target), _stream_parts)(spark, parts, target)
+    if total_bytes(spark, target) != sum(part.size for part in parts):
+        raise OSError(f"{target} is not on a file system that all executors share")
+
+
 def read_start(spark: SparkSession, path: str, max_bytes: int = (1 << 31) - 1) -> bytes:
     """A small file, or the start of a large one, decompressed if its name says so."""
     system, hadoop_path = locate(spark, path)
@@ -240,6 +259,39 @@ def restore_interrupted(spark: SparkSession, folder: str) -> None:
                     rename(spark, entry.path, join(folder, entry.name))
 
 
+def _relink_parts(spark: SparkSession, parts: list[Entry], target: str) -> None:
+    """HDFS joins only files of one folder."""
+    further = [beside(target, f"_part-{uuid.uuid4().hex}") for _ in parts[1:]]
+    for part, path in zip(parts, [target, *further], strict=True):
+        rename(spark, part.path, path)
+    system, whole = locate(spark, target)
+    system.concat(whole, path_array(spark, [locate(spark, path)[1] for path in further]))
+
+
+def _copy_parts(spark: SparkSession, parts: list[Entry], target: str) -> None:
+    write_text(spark, target, "")
+    system, hadoop_path = locate(spark, target)
+    local_target = system.makeQualified(hadoop_path).toUri().getPath()
+
+    def copy_part(part: Row) -> None:
+        with open(part.source, "rb") as source, open(local_target, "r+b") as whole:
+            whole.seek(part.offset)
+            shutil.copyfileobj(source, whole)
+
+    sources = (locate(spark, part.path)[1].toUri().getPath() for part in parts)
+    places = zip(sources, accumulate((part.size for part in parts), initial=0), strict=False)
+    small_frame(spark, places, "source string, offset bigint").foreach(copy_part)
+
+
+def _stream_parts(spark: SparkSession, parts: list[Entry], target: str) -> None:
+    system, hadoop_path = locate(spark, target)
+    copy = getattr(spark._jvm, _IO_UTILS_CLASS).copyBytes
+    with closing(system.create(hadoop_path, False)) as whole:
+        for part in parts:
+            with closing(system.open(locate(spark, part.path)[1])) as source:
+                copy(source, whole, _COPY_BUFFER_BYTES)
+
+
 def _remove_work_folder(spark: SparkSession, work: str) -> None:
     system, hadoop_path = locate(spark, work)
     system.delete(hadoop_path, True)

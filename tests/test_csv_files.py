@@ -14,6 +14,7 @@ from rateloom.model.dataset import Dataset
 from rateloom.plans.typed_tables import store_typed_tables
 from rateloom.quality.profiles import infer_csv_types, safe_types
 from rateloom.session import small_frame
+from rateloom.sources import files
 from rateloom.sources.csv_files import list_csv_files, read_by_header, read_by_position, write_csv
 from tests.comparing import rows_of
 from tests.conftest import remote
@@ -173,6 +174,20 @@ def test_one_file_has_the_same_bytes_on_any_store(spark, tmp_path, place, count)
     assert (tmp_path / "t.csv").read_bytes() == expected.read_bytes()
 
 
+def test_all_tasks_format_one_file_on_a_store_that_cannot_join_files(spark, tmp_path, monkeypatch):
+    data_files, parts = files.data_files, []
+
+    def noting_parts(*arguments) -> list[files.Entry]:
+        found = data_files(*arguments)
+        parts.extend(found)
+        return found
+
+    monkeypatch.setattr(files, "data_files", noting_parts)
+    write_csv(spark.range(1200, numPartitions=12), remote(tmp_path / "t.csv"), single_file=True)
+    assert (tmp_path / "t.csv").read_text().split() == ["id", *map(str, range(1200))]
+    assert len(parts) == 12
+
+
 def test_a_folder_is_typed_by_all_its_values(spark, tmp_path):
     rows = [("0470", "1", "1.5", "TRUE", "", "1"), ("470", "NA", "-2e1", "false", "", "x")]
     write_rows(tmp_path / "in" / "t.csv", ("code", "n", "rate", "ok", "none", "text"), *rows)
