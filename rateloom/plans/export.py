@@ -1,7 +1,7 @@
 """Publish a bundle as nested JSON rate documents, one gzipped file for each of its files.
 
 A document is never held in a row. Spark sorts its fragments, one for each bracket and each leaf,
-and the task that writes the file streams them out in that order.
+into ranges. Tasks write the ranges as gzip members, and a file is its members end to end.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,6 +28,7 @@ _PLACE = ("part", "owner", "in_owner", "entry", "in_entry", "text")
 _HEADER, _REFERENCES, _BETWEEN, _ITEMS, _END = range(5)
 _OPENING, _CONTENT, _CLOSING = range(3)
 _ITEM = ["doc_id", "item_no"]
+_MEMBER = ("name", "range")
 
 
 def export_rate_documents(spark: SparkSession, folder: str, output: str) -> DataFrame:
@@ -47,21 +48,20 @@ def write_documents(bundle: Bundle, folder: str) -> None:
     """Write the documents and their manifest to a new folder."""
     spark = bundle.rates.sparkSession
     name = F.concat(folder_name("file_id"), F.lit(".json.gz")).alias("name")
-    earlier = F.lag("text").over(Window.partitionBy("name").orderBy(*_PLACE))
-    comma = F.when(~earlier.endswith("[") & ~F.col("text").startswith("]"), ",")
-    lines = _fragments(bundle).select("*", name).withColumn("line", F.concat_ws("", comma, "text"))
+    lines = _lines_by_range(_fragments(bundle).select(name, *_PLACE))
 
     files.make_folder(spark, files.join(folder, DOCUMENTS))
     with files.work_folder(spark, folder) as work:
-        in_order = lines.sortWithinPartitions("name", *_PLACE).select("name", "line")
-        in_order.write.mode("append").partitionBy("name").text(work, compression="gzip")
+        lines.write.mode("append").partitionBy(*_MEMBER).text(work, compression="gzip")
 
-        def move_into_place(subfolder: str) -> None:
-            (part,) = files.data_files(spark, files.join(work, subfolder))
+        def join_members(subfolder: str) -> None:
+            own = files.join(work, subfolder)
+            ranges = sorted(files.names(spark, own), key=lambda n: int(n.removeprefix("range=")))
+            members = [part for n in ranges for part in files.data_files(spark, files.join(own, n))]
             target = files.join(folder, DOCUMENTS, subfolder.removeprefix("name="))
-            files.rename(spark, part.path, target)
+            files.concatenate(spark, members, target)
 
-        run_together(spark, move_into_place, (n for n in files.names(spark, work) if "=" in n))
+        run_together(spark, join_members, (n for n in files.names(spark, work) if "=" in n))
     path = F.concat(F.lit(f"{DOCUMENTS}/"), name).alias("path")
     listed = bundle.plan_files.withColumnRenamed("id", "file_id")
     write_new_csv(listed.select(path, "file_id", "filename", "url"), files.join(folder, MANIFEST))
@@ -97,6 +97,25 @@ def written_items(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
+def _lines_by_range(fragments: DataFrame) -> DataFrame:
+    """The fragments with their commas, each ``range`` of a document in order in one task.
+
+    A comma depends on the fragment before, so the last of a range is also a guest in the next.
+    """
+    ranged = fragments.repartitionByRange("name", *_PLACE)
+    ranged = materialize(ranged.withColumn("range", F.spark_partition_id()))
+    lasts = ranged.groupBy(*_MEMBER).agg(F.max(F.struct(*_PLACE)).alias("last"))
+    following = F.lead("range").over(Window.partitionBy("name").orderBy("range"))
+    guests = lasts.select("name", "last.*", following.alias("range"), F.lit(True).alias("is_guest"))
+    visits = ranged.withColumn("is_guest", F.lit(False))
+    visits = visits.unionByName(guests.where(F.isnotnull("range")))
+
+    earlier = F.lag("text").over(Window.partitionBy(*_MEMBER).orderBy(*_PLACE))
+    comma = F.when(~earlier.endswith("[") & ~F.col("text").startswith("]"), ",")
+    lines = visits.withColumn("line", F.concat_ws("", comma, "text")).where("NOT is_guest")
+    return lines.sortWithinPartitions(*_MEMBER, *_PLACE).select(*_MEMBER, "line")
+
+
 def _fragments(bundle: Bundle) -> DataFrame:
     item = _open_object(F.struct(*CODE_FIELDS), "negotiated_rates")
     offers = materialize(bundle.offers().select("file_id", "tin_id", "rate_id", item.alias("item")))

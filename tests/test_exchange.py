@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import json
+import zlib
 from datetime import date
 from decimal import Decimal
 
@@ -17,7 +18,7 @@ from rateloom.plans.replay import replay_quarantine
 from rateloom.plans.triage import triage_download_folder
 from rateloom.sources.csv_files import read_by_header
 from tests.comparing import rows_of
-from tests.conftest import Stopped
+from tests.conftest import Stopped, remote
 from tests.made_up import write_rows, write_tables
 
 TABLES = {
@@ -133,3 +134,18 @@ def test_an_exported_document_is_plain_json(spark, tmp_path):
     (price,) = entry["negotiated_prices"]
     assert (item["billing_code"], entry["provider_references"]) == ("70551", ["t1"])
     assert (price["negotiated_rate"], price["service_code"]) == (Decimal("10.5"), ["22", "21"])
+
+
+@pytest.mark.parametrize("place", [str, remote])
+def test_several_tasks_write_one_document(spark, tmp_path, place):
+    divided = spark.newSession()
+    divided.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    divided.conf.set("spark.sql.shuffle.partitions", "16")
+    folder = write_tables(tmp_path / "in", TABLES)
+    expected = export_rate_documents(spark, folder, str(tmp_path / "one"))
+    items = export_rate_documents(divided, folder, place(tmp_path / "many"))
+    assert rows_of(items) == rows_of(expected)
+    many, one = (path.read_bytes() for path in sorted(tmp_path.glob("*/documents/*.gz")))
+    assert gzip.decompress(many) == gzip.decompress(one)
+    first_member = zlib.decompressobj(wbits=31).decompress(many)
+    assert len(first_member) < len(gzip.decompress(many))
