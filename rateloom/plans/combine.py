@@ -22,6 +22,7 @@ def combine_rates(
     *,
     strict: bool = False,
     single_file: bool = False,
+    compress: bool = False,
 ) -> DataFrame:
     """Load a bundle, rebuild the dataset's table of distinct prices, and export it as CSV.
 
@@ -32,7 +33,9 @@ def combine_rates(
     combined = stored.derived_table(table_name)
     load_bundle(spark, folder, dataset, strict=strict)
     combined.replace(Prices.from_bundle(stored.bundle()).rows())
-    return export_table(spark, dataset, table_name, export_folder, single_file=single_file)
+    return export_table(
+        spark, dataset, table_name, export_folder, single_file=single_file, compress=compress
+    )
 
 
 def query_dataset(
@@ -57,8 +60,10 @@ def export_table(
     export_folder: str,
     *,
     single_file: bool = False,
+    compress: bool = False,
 ) -> DataFrame:
     """Export a stored table as ``<table_name>.csv`` with a header, and report its row count."""
     rows = Dataset(spark, dataset).table(table_name).read()
-    write_csv(rows, files.join(export_folder, f"{table_name}.csv"), single_file=single_file)
+    path = files.join(export_folder, f"{table_name}.csv")
+    write_csv(rows, path, single_file=single_file, compress=compress)
     return announce("export", row_counts({table_name: rows}))
