@@ -8,6 +8,8 @@ from pathlib import Path
 import pytest
 
 from rateloom.plans.combine import combine_rates
+from rateloom.plans.finalize import FINAL_FILE
+from rateloom.plans.price_table import price_table
 from rateloom.schemas import BUNDLE_TABLES
 from tests.made_up import FIELDS, write_rows
 
@@ -49,3 +51,10 @@ def test_combined_prices_can_be_exported_gzipped(spark, tmp_path, csv_folder):
     combine_rates(spark, str(csv_folder), f"{tmp_path}/data", "all", str(tmp_path), compress=True)
     plans = [row["plan_name"] for row in gzipped_rows(tmp_path / "all.csv")]
     assert plans == ["two\nlines"] * PRICE_COUNT
+
+
+def test_the_price_table_can_be_exported_gzipped(spark, tmp_path, csv_folder):
+    side_files = (f"{csv_folder}/{name}.csv" for name in ("facilities", "procedure_lookup"))
+    price_table(spark, str(csv_folder), *side_files, f"{tmp_path}/out", compress=True)
+    names = [row["facility_name"] for row in gzipped_rows(tmp_path / "out" / FINAL_FILE)]
+    assert sorted(names) == [""] * 4 + ["Alpha"] * 4 + ["Gamma"]
