@@ -7,11 +7,16 @@ from pathlib import Path
 
 import pytest
 
+from rateloom.plans import steps
+from rateloom.plans.append import append_price_files
 from rateloom.plans.combine import combine_rates
 from rateloom.plans.finalize import FINAL_FILE
 from rateloom.plans.price_table import price_table
 from rateloom.schemas import BUNDLE_TABLES
-from tests.made_up import FIELDS, write_rows
+from rateloom.sources.csv_files import write_csv
+from rateloom.sources.stored import StoredTable
+from tests.comparing import rows_of
+from tests.made_up import FIELDS, write_rows, write_tables
 
 TABLES = {
     "billing_codes": [("c", "2024", "70551", "CPT")],
@@ -58,3 +63,15 @@ def test_the_price_table_can_be_exported_gzipped(spark, tmp_path, csv_folder):
     price_table(spark, str(csv_folder), *side_files, f"{tmp_path}/out", compress=True)
     names = [row["facility_name"] for row in gzipped_rows(tmp_path / "out" / FINAL_FILE)]
     assert sorted(names) == [""] * 4 + ["Alpha"] * 4 + ["Gamma"]
+
+
+@pytest.fixture
+def folder(tmp_path) -> str:
+    return write_tables(tmp_path / "tables", TABLES)
+
+
+def test_gzipped_price_files_are_appended(spark, tmp_path, folder):
+    prices = steps.distinct_prices(spark, folder)
+    write_csv(prices, f"{tmp_path}/run.csv", compress=True)
+    append_price_files(spark, f"{tmp_path}/all", [f"{tmp_path}/run.csv"])
+    assert rows_of(StoredTable(spark, f"{tmp_path}/all").read().drop("source")) == rows_of(prices)
