@@ -13,9 +13,11 @@ from rateloom.plans.combine import combine_rates
 from rateloom.plans.finalize import FINAL_FILE
 from rateloom.plans.price_table import price_table
 from rateloom.schemas import BUNDLE_TABLES
+from rateloom.sources import files
 from rateloom.sources.csv_files import write_csv
 from rateloom.sources.stored import StoredTable
 from tests.comparing import rows_of
+from tests.conftest import remote
 from tests.made_up import FIELDS, write_rows, write_tables
 
 TABLES = {
@@ -75,3 +77,19 @@ def test_gzipped_price_files_are_appended(spark, tmp_path, folder):
     write_csv(prices, f"{tmp_path}/run.csv", compress=True)
     append_price_files(spark, f"{tmp_path}/all", [f"{tmp_path}/run.csv"])
     assert rows_of(StoredTable(spark, f"{tmp_path}/all").read().drop("source")) == rows_of(prices)
+
+
+@pytest.mark.parametrize("place", [str, remote])
+def test_a_single_file_is_not_on_disk_twice(spark, tmp_path, monkeypatch, place):
+    rename, used = files.rename, []
+
+    def measure_and_rename(*arguments) -> None:
+        used.append(sum(path.stat().st_size for path in tmp_path.rglob("*") if path.is_file()))
+        rename(*arguments)
+
+    monkeypatch.setattr(files, "rename", measure_and_rename)
+    rows = spark.range(5000, numPartitions=3).selectExpr("id", "repeat('é', 50) AS text")
+    write_csv(rows, place(tmp_path / "t.csv"), single_file=True)
+    expected = ("id,text\n" + "".join(f"{n},{'é' * 50}\n" for n in range(5000))).encode()
+    assert (tmp_path / "t.csv").read_bytes() == expected
+    assert max(used) < 1.2 * len(expected)
