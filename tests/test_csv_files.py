@@ -5,6 +5,7 @@ import gzip
 import io
 import random
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,7 @@ from rateloom.quality.profiles import infer_csv_types, safe_types
 from rateloom.session import small_frame
 from rateloom.sources import files
 from rateloom.sources.csv_files import list_csv_files, read_by_header, read_by_position, write_csv
+from rateloom.sources.csv_records import fields_of
 from tests.comparing import rows_of
 from tests.conftest import remote
 from tests.made_up import read_rows, write_rows
@@ -250,3 +252,11 @@ def test_a_gzipped_file_is_read_by_its_header(small_tasks, tmp_path):
     (tmp_path / "t.csv.gz").write_bytes(gzip.compress(plain.read_bytes()))
     read = read_by_header(small_tasks, str(tmp_path / "t.csv.gz"), numbered=True)
     assert in_file_order(read) == rows
+
+
+def test_every_short_record_has_the_fields_that_python_finds(spark):
+    texts = ("".join(chars) for n in range(1, 7) for chars in product('é,"\x1e\x1f', repeat=n))
+    parsed = ((text, list(csv.reader([f"{text}\n", "next"]))) for text in texts)
+    expected = {text: rows[0] for text, rows in parsed if len(rows) == 2}
+    records = small_frame(spark, ((text,) for text in expected), "record string")
+    assert dict(records.select("record", fields_of("record")).collect()) == expected

@@ -10,6 +10,7 @@ import pytest
 from rateloom.plans import steps
 from rateloom.plans.append import append_price_files
 from rateloom.plans.combine import combine_rates
+from rateloom.plans.enrich import enrich_with_facilities
 from rateloom.plans.finalize import FINAL_FILE
 from rateloom.plans.price_table import price_table
 from rateloom.schemas import BUNDLE_TABLES
@@ -93,3 +94,12 @@ def test_a_single_file_is_not_on_disk_twice(spark, tmp_path, monkeypatch, place)
     expected = ("id,text\n" + "".join(f"{n},{'é' * 50}\n" for n in range(5000))).encode()
     assert (tmp_path / "t.csv").read_bytes() == expected
     assert max(used) < 1.2 * len(expected)
+
+
+def test_enriched_prices_can_be_written_gzipped(spark, tmp_path, csv_folder):
+    output = tmp_path / "enriched.csv"
+    prices = write_rows(tmp_path / "prices.csv", ("npi", "note"), ("1", "a,b"), ("2", ""))
+    registry = f"{csv_folder}/facilities.csv"
+    enrich_with_facilities(spark, prices, registry, str(output), compress=True)
+    rows = sorted((row["npi"], row["note"], row["facility_name"]) for row in gzipped_rows(output))
+    assert rows == [("1", "a,b", "Alpha"), ("2", "", "")]
