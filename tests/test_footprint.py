@@ -11,7 +11,7 @@ from rateloom.plans import steps
 from rateloom.plans.append import append_price_files
 from rateloom.plans.combine import combine_rates
 from rateloom.plans.enrich import enrich_with_facilities
-from rateloom.plans.finalize import FINAL_FILE
+from rateloom.plans.finalize import FINAL_FILE, finalize_prices
 from rateloom.plans.price_table import price_table
 from rateloom.schemas import BUNDLE_TABLES
 from rateloom.sources import files
@@ -103,3 +103,11 @@ def test_enriched_prices_can_be_written_gzipped(spark, tmp_path, csv_folder):
     enrich_with_facilities(spark, prices, registry, str(output), compress=True)
     rows = sorted((row["npi"], row["note"], row["facility_name"]) for row in gzipped_rows(output))
     assert rows == [("1", "a,b", "Alpha"), ("2", "", "")]
+
+
+def test_prices_are_finalized_from_gzip_to_gzip(spark, tmp_path, folder, csv_folder):
+    enriched = f"{tmp_path}/enriched.csv"
+    write_csv(steps.enriched_prices(spark, folder), enriched, compress=True)
+    finalize_prices(spark, enriched, f"{csv_folder}/procedure_lookup.csv", compress=True)
+    names = [row["procedure_name"] for row in gzipped_rows(tmp_path / FINAL_FILE)]
+    assert names == ["MRI"] * PRICE_COUNT
