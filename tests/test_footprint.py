@@ -6,6 +6,7 @@ import io
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from rateloom.plans import steps
 from rateloom.plans.append import append_price_files
@@ -13,6 +14,7 @@ from rateloom.plans.combine import combine_rates
 from rateloom.plans.enrich import enrich_with_facilities
 from rateloom.plans.finalize import FINAL_FILE, finalize_prices
 from rateloom.plans.price_table import price_table
+from rateloom.quality import profiles
 from rateloom.schemas import BUNDLE_TABLES
 from rateloom.sources import files
 from rateloom.sources.csv_files import write_csv
@@ -111,3 +113,20 @@ def test_prices_are_finalized_from_gzip_to_gzip(spark, tmp_path, folder, csv_fol
     finalize_prices(spark, enriched, f"{csv_folder}/procedure_lookup.csv", compress=True)
     names = [row["procedure_name"] for row in gzipped_rows(tmp_path / FINAL_FILE)]
     assert names == ["MRI"] * PRICE_COUNT
+
+
+def test_only_columns_that_may_have_a_type_are_examined_to_the_end(spark, monkeypatch):
+    inferred_types, examined = profiles.inferred_types, []
+
+    def noting_columns(tables: dict[str, DataFrame]) -> DataFrame:
+        examined.append(sorted(tables["rows"].columns))
+        return inferred_types(tables)
+
+    monkeypatch.setattr(profiles, "inferred_types", noting_columns)
+    rows = spark.range(3000, numPartitions=1).selectExpr(
+        "string(id) AS whole", "'x' AS text", "'01' AS code",
+        "if(id < 2999, '1', 'x') AS late_text", "if(id < 2999, '1', '01') AS late_zero",
+        "if(id < 2999, NULL, '1.5') AS late_number",
+    )
+    assert profiles.safe_types(rows) == {"whole": "integer", "late_number": "number"}
+    assert examined[-1] == ["late_number", "late_text", "late_zero", "whole"]
