@@ -13,7 +13,6 @@ from rateloom.model.procedures import keep_listed_codes, keep_named, with_proced
 from rateloom.model.providers import keep_listed_npis, registry_records, with_npi
 from rateloom.operators import columns, counts
 from rateloom.operators.dedupe import last_per_key
-from rateloom.operators.joins import fanout_join
 from rateloom.plans import audits
 from rateloom.plans.combine import export_table, query_dataset
 from rateloom.plans.dedupe import duplicate_counts
@@ -113,9 +112,8 @@ def input_shapes(spark: SparkSession, folder: str) -> DataFrame:
 
 def joined_offers(spark: SparkSession, folder: str) -> DataFrame:
     """The seven-table join: each offer with each distinct ``npi_tin`` row of its TIN."""
-    bundle = Inputs(spark, folder).bundle()
-    offers = bundle.offers().select(*_LINK, "code_id", "rate_metadata_id", *_OFFER)
-    return fanout_join(offers, bundle.npi_tin.distinct(), "tin_id")
+    offers = Inputs(spark, folder).bundle().provider_offers()
+    return offers.select(*_LINK, "code_id", "rate_metadata_id", *_OFFER, "npi")
 
 
 def joined_price_columns(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,11 +3,14 @@
 import csv
 import gzip
 import io
+import re
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
+from rateloom.operators.joins import distinct_lookup_join
+from rateloom.operators.sizes import hot_groups
 from rateloom.plans import steps
 from rateloom.plans.append import append_price_files
 from rateloom.plans.combine import combine_rates
@@ -18,6 +21,7 @@ from rateloom.quality import profiles
 from rateloom.schemas import BUNDLE_TABLES
 from rateloom.sources import files
 from rateloom.sources.csv_files import write_csv
+from rateloom.sources.scratch import materialize
 from rateloom.sources.stored import StoredTable
 from tests.comparing import rows_of
 from tests.conftest import remote
@@ -130,3 +134,46 @@ def test_only_columns_that_may_have_a_type_are_examined_to_the_end(spark, monkey
     )
     assert profiles.safe_types(rows) == {"whole": "integer", "late_number": "number"}
     assert examined[-1] == ["late_number", "late_text", "late_zero", "whole"]
+
+
+@pytest.fixture
+def shuffles(monkeypatch) -> list[set[str]]:
+    """The columns of each shuffle that is planned for the Parquet tables written from now on."""
+    parquet, found = DataFrameWriter.parquet, []
+
+    def noting_shuffles(writer: DataFrameWriter, *arguments, **options) -> None:
+        explain = writer._spark._jvm.PythonSQLUtils.explainString
+        plan = explain(writer._df._jdf.queryExecution(), "formatted")
+        for columns in re.findall(r"\) Exchange\nInput.*", plan):
+            found.append(set(re.findall(r"(\w+)#", columns)))
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_shuffles)
+    return found
+
+
+def carrying(shuffles: list[set[str]], *columns: str) -> int:
+    return sum(shuffled.issuperset(columns) for shuffled in shuffles)
+
+
+@pytest.fixture
+def many_providers(monkeypatch) -> None:
+    """No join that multiplies rows may broadcast, while lookups still do."""
+    monkeypatch.setattr("rateloom.operators.sizes._UNPACKED", 0)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_repeats_are_dropped_for_hot_and_ordinary_keys(at_scale, how):
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 400 END AS key"
+    rows = at_scale.range(3000).selectExpr(key, "id % 2 AS a")
+    lookup = at_scale.range(300).selectExpr("id AS key", "-id AS b")
+    hot = hot_groups(rows, ["key"])
+    assert len(hot) == 2
+    expected = rows.distinct().join(lookup, "key", how)
+    assert rows_of(distinct_lookup_join(rows, lookup, "key", hot, how)) == rows_of(expected)
+
+
+def test_links_meet_their_providers_without_their_texts(spark, folder, many_providers, shuffles):
+    assert materialize(steps.joined_offers(spark, folder)).count() == PRICE_COUNT
+    assert carrying(shuffles, "tin_id", "rate_id") == 2
+    assert not carrying(shuffles, "tin_id", "url")
