@@ -177,3 +177,10 @@ def test_links_meet_their_providers_without_their_texts(spark, folder, many_prov
     assert materialize(steps.joined_offers(spark, folder)).count() == PRICE_COUNT
     assert carrying(shuffles, "tin_id", "rate_id") == 2
     assert not carrying(shuffles, "tin_id", "url")
+
+
+def test_price_columns_are_joined_after_the_last_shuffle(spark, folder, many_providers, shuffles):
+    prices = materialize(steps.joined_price_columns(spark, folder))
+    assert rows_of(prices.where("npi = '3'"), "tin_value", "negotiated_rate") == [("02", 2)]
+    for text in ("url", "service_code", "billing_code", "tin_value"):
+        assert not carrying(shuffles, "negotiated_rate", text)
