@@ -9,6 +9,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from rateloom.learning.anomalies import rate_anomaly_scores
+from rateloom.model.inputs import Inputs
 from rateloom.operators.joins import distinct_lookup_join
 from rateloom.operators.sizes import hot_groups
 from rateloom.plans import steps
@@ -184,3 +186,9 @@ def test_price_columns_are_joined_after_the_last_shuffle(spark, folder, many_pro
     assert rows_of(prices.where("npi = '3'"), "tin_value", "negotiated_rate") == [("02", 2)]
     for text in ("url", "service_code", "billing_code", "tin_value"):
         assert not carrying(shuffles, "negotiated_rate", text)
+
+
+def test_specialties_are_joined_to_sums_and_not_to_every_month(at_scale, folder, shuffles):
+    inputs = Inputs(at_scale, folder)
+    assert rate_anomaly_scores(inputs.bundle(), inputs.facilities()).count() == 5
+    assert not carrying(shuffles, "month_key", "expected")
