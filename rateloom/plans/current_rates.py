@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rateloom.functions.digests import content_id
 from rateloom.model.bundle import Bundle
 from rateloom.model.dataset import Dataset
 from rateloom.model.inputs import Inputs
@@ -34,7 +35,7 @@ def merge_by_month(bundle: Bundle, dataset: Dataset) -> DataFrame:
     """Merge each month of a bundle in turn; see ``upsert_current_rates``."""
     dated = bundle.of_plans()
     publications = dated.files().select(*_PUBLICATION, "month").distinct()
-    offers = dated.offers(repeats=True).select(*_KEY, *_VALUES, "month").distinct()
+    offers = dated.offers_per(*_PUBLICATION, "month").select(*_KEY, *_VALUES, "month")
     # Sorted by month, the files let each merge skip the row groups of the other months.
     publications, offers = run_together(
         dataset.spark, materialize, [publications, offers.sortWithinPartitions("month")]
@@ -60,21 +61,39 @@ def _merge(publications: DataFrame, offers: DataFrame, dataset: Dataset) -> tupl
     known = plans.read().unionByName(publications)
     latest = known.groupBy(*PLAN).agg(F.max("last_updated_on").alias("last_updated_on"))
     accepted = latest.join(publications, list(_PUBLICATION), "left_semi")
-    _, outcome = at_once(
-        dataset.spark,
-        lambda: plans.replace(latest),
-        lambda: materialize(_old_and_new(rates.read(), offers, accepted)),
-    )
-    kept = outcome.where("new IS NOT NULL").select(*_KEY, "new.*")
-    changes = outcome.selectExpr(
-        "count_if(old IS NULL)", "count_if(old != new)", "count_if(new IS NULL)"
-    )
+    stored = rates.read()
+    held = stored.select(*_PUBLICATION).distinct().withColumn("is_held", F.lit(True))
+    marked = accepted.join(held, list(_PUBLICATION), "left")
+    _, accepted = at_once(dataset.spark, lambda: plans.replace(latest), lambda: materialize(marked))
+
+    # A publication of a new date keeps no stored row, so it need not be joined with them.
+    renewed = accepted.where("is_held IS NULL")
+    kept = lookup_join(offers, renewed, _PUBLICATION, "left_semi")
+    changes = _renewals(lookup_join(stored, renewed, PLAN, "left_semi"), kept)
+    amended = accepted.where("is_held").drop("is_held")
+    if not amended.isEmpty():
+        outcome = materialize(_old_and_new(stored, offers, amended))
+        kept = kept.unionByName(outcome.where("new IS NOT NULL").select(*_KEY, "new.*"))
+        changes = changes.union(outcome.selectExpr("old IS NULL", "old != new", "new IS NULL"))
+    totals = changes.select(*map(F.count_if, changes.columns))
     _, counts = at_once(
-        dataset.spark, lambda: rates.upsert(kept, accepted.select(*PLAN)), changes.first
+        dataset.spark, lambda: rates.upsert(kept, accepted.select(*PLAN)), totals.first
     )
     return tuple(counts)
 
 
+def _renewals(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Whether each key is inserted, updated or deleted when rows of another date take over."""
+    key = F.unhex(content_id(*_KEY)).alias("key")
+    sides = old.select(key, F.lit(False).alias("is_new")).union(new.select(key, F.lit(True)))
+    changes = sides.groupBy("key").agg(
+        F.expr("every(is_new) AS inserted"),
+        F.expr("any(is_new) AND NOT every(is_new) AS updated"),
+        F.expr("NOT any(is_new) AS deleted"),
+    )
+    return changes.drop("key")
+
+
 def _old_and_new(stored: DataFrame, offers: DataFrame, accepted: DataFrame) -> DataFrame:
     """The ``old`` and ``new`` values of each key of the accepted plans; either may be null."""
 

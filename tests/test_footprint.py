@@ -16,6 +16,7 @@ from rateloom.operators.sizes import hot_groups
 from rateloom.plans import steps
 from rateloom.plans.append import append_price_files
 from rateloom.plans.combine import combine_rates
+from rateloom.plans.current_rates import upsert_current_rates
 from rateloom.plans.enrich import enrich_with_facilities
 from rateloom.plans.finalize import FINAL_FILE, finalize_prices
 from rateloom.plans.price_table import price_table
@@ -192,3 +193,9 @@ def test_specialties_are_joined_to_sums_and_not_to_every_month(at_scale, folder,
     inputs = Inputs(at_scale, folder)
     assert rate_anomaly_scores(inputs.bundle(), inputs.facilities()).count() == 5
     assert not carrying(shuffles, "month_key", "expected")
+
+
+def test_a_new_publication_is_not_joined_with_the_old(spark, tmp_path, folder, shuffles):
+    report = upsert_current_rates(spark, folder, f"{tmp_path}/data")
+    assert [row[1:] for row in rows_of(report)] == [(3, 0, 0), (1, 1, 2)]
+    assert carrying(shuffles, "tin_id", "rate_id") == 1
