@@ -57,7 +57,7 @@ def _dedupe_file(spark: SparkSession, entry: files.Entry, infer_types: bool) ->
     fields = [f"field_{place}" for place in range(len(header))]
     given = read_by_position(spark, entry.path, fields, numbered=True)
     types = safe_types(given) if infer_types else {}
-    kept = materialize(first_occurrences(cast_columns(normalize_missing(given), types)))
+    kept = materialize(first_occurrences(cast_columns(normalize_missing(given), types)), dense=True)
     before, after = duplicate_counts(kept).first()
     spells_out_missing = " OR ".join(f"{name} IN ({MISSING_TOKENS_SQL})" for name in fields)
     if after < before or types or not given.where(spells_out_missing).isEmpty():

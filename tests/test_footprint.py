@@ -17,6 +17,7 @@ from rateloom.plans import steps
 from rateloom.plans.append import append_price_files
 from rateloom.plans.combine import combine_rates
 from rateloom.plans.current_rates import upsert_current_rates
+from rateloom.plans.dedupe import dedupe_folder
 from rateloom.plans.enrich import enrich_with_facilities
 from rateloom.plans.finalize import FINAL_FILE, finalize_prices
 from rateloom.plans.price_table import price_table
@@ -199,3 +200,18 @@ def test_a_new_publication_is_not_joined_with_the_old(spark, tmp_path, folder, s
     report = upsert_current_rates(spark, folder, f"{tmp_path}/data")
     assert [row[1:] for row in rows_of(report)] == [(3, 0, 0), (1, 1, 2)]
     assert carrying(shuffles, "tin_id", "rate_id") == 1
+
+
+def test_the_copies_that_a_dedupe_makes_are_compressed(spark, tmp_path, monkeypatch):
+    remove, suffixes = files._remove_work_folder, set()
+
+    def note_and_remove(session, work: str) -> None:
+        for part in Path(work).rglob("part-*"):
+            suffixes.add("".join(part.suffixes[-2:]))
+        remove(session, work)
+
+    monkeypatch.setattr(files, "_remove_work_folder", note_and_remove)
+    write_rows(tmp_path / "t.csv", ("a", "b"), ("2", "x"), ("1", "y"), ("2", "x"))
+    dedupe_folder(spark, str(tmp_path))
+    assert (tmp_path / "t.csv").read_text() == "a,b\n2,x\n1,y\n"
+    assert suffixes == {".csv.gz", ".zstd.parquet"}
