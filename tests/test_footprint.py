@@ -215,3 +215,10 @@ def test_the_copies_that_a_dedupe_makes_are_compressed(spark, tmp_path, monkeypa
     dedupe_folder(spark, str(tmp_path))
     assert (tmp_path / "t.csv").read_text() == "a,b\n2,x\n1,y\n"
     assert suffixes == {".csv.gz", ".zstd.parquet"}
+
+
+def test_stored_tables_are_densely_compressed(spark, tmp_path):
+    table, rows = StoredTable(spark, str(tmp_path)), spark.range(20_000, numPartitions=1)
+    table.append(rows.selectExpr("md5(string(id)) AS id"))
+    assert table.read().distinct().count() == 20_000
+    assert files.total_bytes(spark, table.path) < 20_000 * 22
