@@ -58,7 +58,7 @@ def update_history(bundle: Bundle, table: StoredTable, *, rebuild: bool = False)
     values = materialize(monthly_values(bundle))
     digests = values.groupBy(*PLAN, "month").agg(set_digest(*SERIES, "rate").alias("digest"))
     given = bundle.published_months().join(digests, [*PLAN, "month"], "left")
-    given = given.select(*PLAN, "month", "digest")
+    given = materialize(given.select(*PLAN, "month", "digest"))
     # The months are stored last, so that a stopped run is made up for by the next.
     if rebuild or not merged.exists():
         table.replace(_periods(values, given))
@@ -73,11 +73,12 @@ def update_history(bundle: Bundle, table: StoredTable, *, rebuild: bool = False)
     reopened = lookup_join(table.read(), since, PLAN).where("nvl(valid_to >= since, true)")
     reopened = materialize(reopened.select(*_PERIOD))
     arrived = lookup_join(values, new, [*PLAN, "month"], "left_semi")
-    both = _values_of(reopened, known).unionByName(arrived)
+    # A series has at most two rows a month. One shuffle serves both its minima and its runs.
+    both = _values_of(reopened, known).unionByName(arrived).repartition(*SERIES)
     lowest = lowest_rates(both, *PLAN, "tin_id", "month")
-    periods = materialize(_periods(lowest, known.unionByName(new)))
-    outdated = reopened.subtract(periods).select(*SERIES, "valid_from")
-    table.upsert(periods.subtract(reopened), outdated)
+    changes = materialize(_differences(reopened, _periods(lowest, known.unionByName(new))))
+    outdated = changes.where("NOT is_new").select(*SERIES, "valid_from")
+    table.upsert(changes.where("is_new").drop("is_new"), outdated)
     merged.append(new)
     table.compact()
     merged.compact()
@@ -150,6 +151,15 @@ def _periods(values: DataFrame, months: DataFrame) -> DataFrame:
     return ends.select(*_PERIOD)
 
 
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The periods that only one of the two has, and whether that one ``is_new``."""
+    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    sides = both.groupBy(*_PERIOD).agg(
+        F.every("is_new").alias("is_new"), F.some("is_new").alias("in_new")
+    )
+    return sides.where("is_new = in_new").drop("in_new")
+
+
 def _values_of(periods: DataFrame, months: DataFrame) -> DataFrame:
     """The value of each series in each published month that one of its periods covers."""
     calendars = months.groupBy(*PLAN).agg(F.collect_set("month").alias("months"))

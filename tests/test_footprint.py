@@ -13,7 +13,7 @@ from rateloom.learning.anomalies import rate_anomaly_scores
 from rateloom.model.inputs import Inputs
 from rateloom.operators.joins import distinct_lookup_join
 from rateloom.operators.sizes import hot_groups
-from rateloom.plans import steps
+from rateloom.plans import history, steps
 from rateloom.plans.append import append_price_files
 from rateloom.plans.combine import combine_rates
 from rateloom.plans.current_rates import upsert_current_rates
@@ -222,3 +222,11 @@ def test_stored_tables_are_densely_compressed(spark, tmp_path):
     table.append(rows.selectExpr("md5(string(id)) AS id"))
     assert table.read().distinct().count() == 20_000
     assert files.total_bytes(spark, table.path) < 20_000 * 22
+
+
+def test_old_and_new_periods_are_compared_in_one_shuffle(spark, tmp_path, folder, shuffles):
+    bundle, table = Inputs(spark, folder).bundle(), StoredTable(spark, f"{tmp_path}/history")
+    for name in ("jan", "feb"):
+        history.update_history(bundle.where_files(f"id = '{name}'"), table)
+    assert carrying(shuffles, "valid_from", "valid_to") == 1
+    assert rows_of(table.read(), "tin_id", "rate") == [("t", 1), ("t", 2), ("u", 2)]
