@@ -74,10 +74,13 @@ def extend_dataset(dataset: Dataset, documents: Documents) -> DataFrame:
     known_pairs = stored.tin_npis().withColumn("npi", F.col("npi").cast("string"))
 
     def store(table: BundleTable) -> dict[str, DataFrame]:
-        rows = offered = materialize(tables[table.name])
+        rows = offered = materialize(tables[table.name], dense=True)
         if table.name == "npi_tin":
             rows = rows.join(known_pairs, list(table.fields), "left_anti")
-        dataset.stage_absent(table, rows, ["id"] if table.keyed else table.fields, delivery, "")()
+        key = ["id"] if table.keyed else table.fields
+        if table.name == "tin_rate_file":
+            rows, key = _absent_links(rows, stored.tin_rate_file), []
+        dataset.stage_absent(table, rows, key, delivery, "")()
         added = dataset.table(table.name).read().where(F.col("delivery") == delivery)
         return {table.name: offered, f"{table.name} added": added}
 
@@ -111,6 +114,13 @@ def added_links(dataset: Dataset, delivery: int) -> DataFrame:
     )
 
 
+def _absent_links(links: DataFrame, stored: DataFrame) -> DataFrame:
+    """The links that are not stored. Only the stored links of the same files are shuffled."""
+    offered, held = (rows.select("file_id").distinct() for rows in (links, stored))
+    near = lookup_join(stored, materialize(offered.join(held, "file_id")), "file_id", "left_semi")
+    return links.join(near, links.columns, "left_anti")
+
+
 def _id_salt(dataset: Dataset) -> Column:
     """Drawn once for a dataset: new ids are the same in each of its runs, and no other tool's."""
     table = dataset.table("id_salt")
@@ -124,9 +134,10 @@ def _under_stored_ids(quoted: Bundle, stored: Bundle, salt: Column) -> Bundle:
         """The rows with the ``stored_id`` under which their content is, or is to be, stored."""
         content = content_id(*fields).alias("content")
         lowest = known.groupBy(content).agg(F.min("id").alias("lowest"))
-        found = lookup_join(rows.select("*", content), lowest, "content", "left")
+        # Contents hardly repeat, so the join may share the shuffle of the grouping.
+        found = rows.select("*", content).join(lowest, "content", "left")
         stored_id = F.coalesce("lowest", content_id(salt, "id")).alias("stored_id")
-        return materialize(found.select("id", stored_id, *fields))
+        return materialize(found.select("id", stored_id, *fields), dense=True)
 
     def renumbered(rows: DataFrame, **targets: DataFrame) -> DataFrame:
         for key, target in targets.items():

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from rateloom.learning.anomalies import rate_anomaly_scores
+from rateloom.model.dataset import Dataset
 from rateloom.model.inputs import Inputs
 from rateloom.operators.joins import distinct_lookup_join
 from rateloom.operators.sizes import hot_groups
@@ -19,7 +20,9 @@ from rateloom.plans.combine import combine_rates
 from rateloom.plans.current_rates import upsert_current_rates
 from rateloom.plans.dedupe import dedupe_folder
 from rateloom.plans.enrich import enrich_with_facilities
+from rateloom.plans.extend import extend_dataset
 from rateloom.plans.finalize import FINAL_FILE, finalize_prices
+from rateloom.plans.load import load_delivery
 from rateloom.plans.price_table import price_table
 from rateloom.quality import profiles
 from rateloom.schemas import BUNDLE_TABLES
@@ -27,7 +30,7 @@ from rateloom.sources import files
 from rateloom.sources.csv_files import write_csv
 from rateloom.sources.scratch import materialize
 from rateloom.sources.stored import StoredTable
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.conftest import remote
 from tests.made_up import FIELDS, write_rows, write_tables
 
@@ -230,3 +233,21 @@ def test_old_and_new_periods_are_compared_in_one_shuffle(spark, tmp_path, folder
         history.update_history(bundle.where_files(f"id = '{name}'"), table)
     assert carrying(shuffles, "valid_from", "valid_to") == 1
     assert rows_of(table.read(), "tin_id", "rate") == [("t", 1), ("t", 2), ("u", 2)]
+
+
+def test_new_links_are_compared_only_with_those_of_their_files(spark, tmp_path, monkeypatch):
+    body = """{"in_network": [{"negotiated_rates": [
+        {"provider_groups": [{"npi": [1]}], "negotiated_prices": [{"negotiated_rate": 5}]}]}]}"""
+    downloads = {"rate_documents": [(1, "url", "a.json", None, body)]}
+    inputs = Inputs(spark, write_tables(tmp_path / "in", TABLES | downloads))
+    dataset = Dataset(spark, f"{tmp_path}/data")
+    load_delivery(inputs.tables("tin_rate_file"), dataset)
+    stage_append, plans = StoredTable.stage_append, {}
+
+    def noting_plan(table: StoredTable, rows: DataFrame, tag: str = ""):
+        plans[Path(table.path).name] = plan_of(rows)
+        return stage_append(table, rows, tag)
+
+    monkeypatch.setattr(StoredTable, "stage_append", noting_plan)
+    assert ("tin_rate_file", 0, 1) in rows_of(extend_dataset(dataset, inputs.documents()))
+    assert re.search(r"(?s)LeftAnti.*LeftSemi[^\n]*file_id", plans["tin_rate_file"])
