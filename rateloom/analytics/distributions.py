@@ -18,10 +18,13 @@ from rateloom.sources.scratch import materialize
 def service_rate_stats(bundle: Bundle) -> DataFrame:
     """Extremes, mean and quartiles by month, payer and service. A TIN's amount counts once."""
     group = ("month", "payer", *SERVICE)
-    values = bundle.base_offers(repeats=True).select(*group, "tin_id", "rate").distinct()
+    per_tin = bundle.base_offers(repeats=True).groupBy("tin_id", *group)
+    amounts = per_tin.agg(F.collect_set("rate").alias("rates"))
+    # A TIN is counted at its first amount. A distinct count would hold every figure for each TIN.
+    values = amounts.select(*group, F.posexplode("rates").alias("place", "rate"))
     return sorted_groups(values, group, "rate").agg(
         F.count("*").alias("value_count"),
-        F.count_distinct("tin_id").alias("tin_count"),
+        F.expr("count_if(place = 0) AS tin_count"),
         F.min("rate").alias("min_rate"),
         F.max("rate").alias("max_rate"),
         F.expr("avg(double(rate)) AS mean_rate"),

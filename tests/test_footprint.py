@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from rateloom.analytics.distributions import service_rate_stats
 from rateloom.learning.anomalies import rate_anomaly_scores
 from rateloom.model.dataset import Dataset
 from rateloom.model.inputs import Inputs
@@ -251,3 +252,9 @@ def test_new_links_are_compared_only_with_those_of_their_files(spark, tmp_path,
     monkeypatch.setattr(StoredTable, "stage_append", noting_plan)
     assert ("tin_rate_file", 0, 1) in rows_of(extend_dataset(dataset, inputs.documents()))
     assert re.search(r"(?s)LeftAnti.*LeftSemi[^\n]*file_id", plans["tin_rate_file"])
+
+
+def test_service_statistics_keep_no_state_per_tin(spark, folder):
+    stats = service_rate_stats(Inputs(spark, folder).bundle())
+    assert rows_of(stats, "value_count", "tin_count", "median_rate") == [(2, 1, 2.5), (3, 2, 2)]
+    assert "tin_id" not in plan_of(stats)
