@@ -15,7 +15,7 @@ from rateloom.model.dataset import Dataset
 from rateloom.model.inputs import Inputs
 from rateloom.operators.joins import distinct_lookup_join
 from rateloom.operators.sizes import hot_groups
-from rateloom.plans import history, steps
+from rateloom.plans import audits, history, steps
 from rateloom.plans.append import append_price_files
 from rateloom.plans.combine import combine_rates
 from rateloom.plans.current_rates import upsert_current_rates
@@ -258,3 +258,9 @@ def test_service_statistics_keep_no_state_per_tin(spark, folder):
     stats = service_rate_stats(Inputs(spark, folder).bundle())
     assert rows_of(stats, "value_count", "tin_count", "median_rate") == [(2, 1, 2.5), (3, 2, 2)]
     assert "tin_id" not in plan_of(stats)
+
+
+def test_the_join_audit_shuffles_the_rate_ids_of_links_once(at_scale, folder, shuffles):
+    audit = materialize(audits.join_steps(Inputs(at_scale, folder).bundle()))
+    assert [row[2] for row in rows_of(audit)] == [6, 5, 5, 5, 5, 5, 5, 9, 9]
+    assert carrying(shuffles, "tin_id", "rate_id") == 1
