@@ -264,3 +264,10 @@ def test_the_join_audit_shuffles_the_rate_ids_of_links_once(at_scale, folder, sh
     audit = materialize(audits.join_steps(Inputs(at_scale, folder).bundle()))
     assert [row[2] for row in rows_of(audit)] == [6, 5, 5, 5, 5, 5, 5, 9, 9]
     assert carrying(shuffles, "tin_id", "rate_id") == 1
+
+
+def test_the_last_audit_builds_the_price_lines_once(spark, folder, shuffles):
+    inputs = Inputs(spark, folder)
+    audit = audits.finalize_audit(inputs.bundle(), inputs.facilities(), inputs.lookup())
+    assert rows_of(materialize(audit), "output_rows", "repeated_rows") == [(PRICE_COUNT, 0)]
+    assert carrying(shuffles, "cohort", "negotiated_rate") == 1
