@@ -12,7 +12,7 @@ from rateloom.model.prices import keep_unmodified, with_facilities
 from rateloom.model.procedures import keep_listed_codes, keep_named, with_procedure_name
 from rateloom.model.providers import keep_listed_npis, registry_records, with_npi
 from rateloom.operators import columns, counts
-from rateloom.operators.dedupe import last_per_key
+from rateloom.operators.dedupe import count_copies, last_per_key
 from rateloom.plans import audits
 from rateloom.plans.combine import export_table, query_dataset
 from rateloom.plans.dedupe import duplicate_counts
@@ -92,8 +92,7 @@ def repeated_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
     def counted(table: BundleTable) -> DataFrame:
         rows = columns.normalize_missing(inputs.table(table.name))
-        distinct = rows.groupBy(*table.fields).agg(F.count("*").alias("copies"))
-        return duplicate_counts(distinct).selectExpr(
+        return duplicate_counts(count_copies(rows.select(*table.fields))).selectExpr(
             f"'{table.filename}' AS filename", "rows_before - rows_after AS duplicates_removed"
         )
 

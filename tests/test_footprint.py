@@ -8,11 +8,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from rateloom.analytics.distributions import service_rate_stats
 from rateloom.learning.anomalies import rate_anomaly_scores
 from rateloom.model.dataset import Dataset
 from rateloom.model.inputs import Inputs
+from rateloom.operators.dedupe import count_copies
 from rateloom.operators.joins import distinct_lookup_join
 from rateloom.operators.sizes import hot_groups
 from rateloom.plans import audits, history, steps
@@ -271,3 +273,12 @@ def test_the_last_audit_builds_the_price_lines_once(spark, folder, shuffles):
     audit = audits.finalize_audit(inputs.bundle(), inputs.facilities(), inputs.lookup())
     assert rows_of(materialize(audit), "output_rows", "repeated_rows") == [(PRICE_COUNT, 0)]
     assert carrying(shuffles, "cohort", "negotiated_rate") == 1
+
+
+@pytest.mark.parametrize("size", [300, 1500])
+def test_tasks_that_count_copies_do_not_grow_with_the_table(at_scale, size):
+    rows = at_scale.range(size).selectExpr("if(id % 3 = 0, NULL, id DIV 2) AS a")
+    counted = count_copies(rows).withColumn("task", F.spark_partition_id()).collect()
+    assert {row[:2] for row in counted} == set(rows_of(rows.groupBy("a").count()))
+    tasks = [row.task for row in counted]
+    assert max(map(tasks.count, set(tasks))) < 50
