@@ -212,7 +212,7 @@ def test_the_copies_that_a_dedupe_makes_are_compressed(spark, tmp_path, monkeypa
     remove, suffixes = files._remove_work_folder, set()
 
     def note_and_remove(session, work: str) -> None:
-        for part in Path(work).rglob("part-*"):
+        for part in Path(work.removeprefix("file:")).rglob("part-*"):
             suffixes.add("".join(part.suffixes[-2:]))
         remove(session, work)
 
