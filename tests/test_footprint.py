@@ -282,3 +282,14 @@ def test_tasks_that_count_copies_do_not_grow_with_the_table(at_scale, size):
     assert {row[:2] for row in counted} == set(rows_of(rows.groupBy("a").count()))
     tasks = [row.task for row in counted]
     assert max(map(tasks.count, set(tasks))) < 50
+
+
+def test_links_meet_ordinary_rates_by_their_id_alone(at_scale, folder, shuffles):
+    assert materialize(steps.distinct_prices(at_scale, folder)).count() == PRICE_COUNT
+    assert not carrying(shuffles, "rate_id", "negotiated_rate", "_hash")
+
+
+def test_a_hot_rate_gives_all_its_prices(at_scale, tmp_path):
+    links = TABLES["tin_rate_file"] + [("u", "r3", "feb")] * 200
+    folder = write_tables(tmp_path, TABLES | {"tin_rate_file": links})
+    assert steps.distinct_prices(at_scale, folder).count() == PRICE_COUNT + 1
