@@ -1,7 +1,11 @@
 """Publish a bundle as nested JSON rate documents, one gzipped file for each of its files.
 
-A document is never held in a row. Spark sorts its fragments, one for each bracket and each leaf,
-into ranges. Tasks write the ranges as gzip members, and a file is its members end to end.
+A document is never held in a row. Spark sorts its fragments into ranges. Tasks write the ranges as
+gzip members, and a file is its members end to end.
+
+A fragment is an *element* of a list, that is a provider reference or an entry, or the *lead* that
+stands between two lists. A lead shares the place of the element that follows it, so every task can
+tell which elements need a comma without seeing the range before its own.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,6 +18,7 @@ from rateloom.model.documents import entries_of, with_group_ids
 from rateloom.model.inputs import Inputs, read_documents
 from rateloom.operators.columns import union_all
 from rateloom.operators.joins import fanout_join, lookup_join
+from rateloom.operators.sizes import fits_broadcast, tasks_for
 from rateloom.schemas import CODE_FIELDS, HEADER_FIELDS, TERMS_FIELDS, TIN_FIELDS
 from rateloom.session import run_together
 from rateloom.sources import files
@@ -22,13 +27,12 @@ from rateloom.sources.scratch import materialize, scratch_scope
 
 DOCUMENTS, MANIFEST = "documents", "manifest.csv"
 
-# A fragment's place: its part of the document, its TIN or item, and then its entry and leaf. Within
-# a TIN, an item or an entry, the opening comes first, then the content, then the closing.
-_PLACE = ("part", "owner", "in_owner", "entry", "in_entry", "text")
-_HEADER, _REFERENCES, _BETWEEN, _ITEMS, _END = range(5)
-_OPENING, _CONTENT, _CLOSING = range(3)
+_PLACE = ("name", "part", "item_no", "element_no")
+_REFERENCES, _ITEMS, _END = range(3)
+_TO_ITEMS = '],"in_network":['
 _ITEM = ["doc_id", "item_no"]
-_MEMBER = ("name", "range")
+# The numbers of the items that name a provider travel in lists of at most this length.
+_ITEMS_PER_ROW = 4096
 
 
 def export_rate_documents(spark: SparkSession, folder: str, output: str) -> DataFrame:
@@ -47,22 +51,21 @@ def export_rate_documents(spark: SparkSession, folder: str, output: str) -> Data
 def write_documents(bundle: Bundle, folder: str) -> None:
     """Write the documents and their manifest to a new folder."""
     spark = bundle.rates.sparkSession
-    name = F.concat(folder_name("file_id"), F.lit(".json.gz")).alias("name")
-    lines = _lines_by_range(_fragments(bundle).select(name, *_PLACE))
+    lines = _lines(bundle)
 
     files.make_folder(spark, files.join(folder, DOCUMENTS))
     with files.work_folder(spark, folder) as work:
-        lines.write.mode("append").partitionBy(*_MEMBER).text(work, compression="gzip")
+        lines.write.mode("append").partitionBy("name").text(work, compression="gzip")
 
         def join_members(subfolder: str) -> None:
-            own = files.join(work, subfolder)
-            ranges = sorted(files.names(spark, own), key=lambda n: int(n.removeprefix("range=")))
-            members = [part for n in ranges for part in files.data_files(spark, files.join(own, n))]
+            members = files.data_files(spark, files.join(work, subfolder))
+            # Spark names a part after its task, and the tasks hold the ranges in order.
+            members.sort(key=lambda part: int(part.name.split("-")[1]))
             target = files.join(folder, DOCUMENTS, subfolder.removeprefix("name="))
             files.concatenate(spark, members, target)
 
         run_together(spark, join_members, (n for n in files.names(spark, work) if "=" in n))
-    path = F.concat(F.lit(f"{DOCUMENTS}/"), name).alias("path")
+    path = F.concat(F.lit(f"{DOCUMENTS}/"), _name()).alias("path")
     listed = bundle.plan_files.withColumnRenamed("id", "file_id")
     write_new_csv(listed.select(path, "file_id", "filename", "url"), files.join(folder, MANIFEST))
 
@@ -82,12 +85,7 @@ def written_items(spark: SparkSession, output: str) -> DataFrame:
         F.expr("sum(if(size(billing_code_modifier) > 0, quotes, 0)) AS modified_count"),
         F.sum(rate * F.col("quotes").cast("decimal(9, 0)")).alias("rate_sum"),
     )
-    named = with_group_ids(entries).select(*_ITEM, "group_id").distinct()
-    members = documents.definitions().selectExpr(
-        "doc_id", "group_id", "explode(flatten(provider_groups.npi)) AS npi"
-    )
-    providers = fanout_join(named, members, ["doc_id", "group_id"]).groupBy(_ITEM)
-    counts = counts.join(providers.agg(F.count_distinct("npi").alias("npis")), _ITEM, "left")
+    counts = counts.join(_provider_counts(entries, documents.definitions()), _ITEM, "left")
 
     doc_id = F.xxhash64(F.substring_index("path", "/", -1)).alias("doc_id")
     headers = documents.readable().join(manifest.select(doc_id, "file_id"), "doc_id")
@@ -97,85 +95,117 @@ def written_items(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def _lines_by_range(fragments: DataFrame) -> DataFrame:
-    """The fragments with their commas, each ``range`` of a document in order in one task.
+def _provider_counts(entries: DataFrame, definitions: DataFrame) -> DataFrame:
+    """Each item's number of distinct ``npis``. The pairs of item and NPI are never shuffled."""
+    named = (
+        with_group_ids(entries)
+        .groupBy("doc_id", "group_id", F.expr(f"item_no DIV {_ITEMS_PER_ROW} AS block"))
+        .agg(F.collect_set("item_no").alias("item_nos"))
+    )
+    members = definitions.selectExpr(
+        "doc_id", "group_id", "explode(flatten(provider_groups.npi)) AS npi"
+    )
+    offered = fanout_join(named.drop("block"), members, ["doc_id", "group_id"])
+    offered = materialize(offered.drop("group_id"), dense=True)
+    pair_count = offered.agg(F.sum(F.size("item_nos"))).first()[0] or 0
+    tasks = tasks_for(entries.sparkSession, pair_count)
+    ranged = offered.repartitionByRange(tasks, "doc_id", "npi")
+    pairs = ranged.select("doc_id", "npi", F.explode("item_nos").alias("item_no")).distinct()
+    return pairs.groupBy(_ITEM).agg(F.count("npi").alias("npis"))
 
-    A comma depends on the fragment before, so the last of a range is also a guest in the next.
-    """
-    ranged = fragments.repartitionByRange("name", *_PLACE)
-    ranged = materialize(ranged.withColumn("range", F.spark_partition_id()))
-    lasts = ranged.groupBy(*_MEMBER).agg(F.max(F.struct(*_PLACE)).alias("last"))
-    following = F.lead("range").over(Window.partitionBy("name").orderBy("range"))
-    guests = lasts.select("name", "last.*", following.alias("range"), F.lit(True).alias("is_guest"))
-    visits = ranged.withColumn("is_guest", F.lit(False))
-    visits = visits.unionByName(guests.where(F.isnotnull("range")))
 
-    earlier = F.lag("text").over(Window.partitionBy(*_MEMBER).orderBy(*_PLACE))
-    comma = F.when(~earlier.endswith("[") & ~F.col("text").startswith("]"), ",")
-    lines = visits.withColumn("line", F.concat_ws("", comma, "text")).where("NOT is_guest")
-    return lines.sortWithinPartitions(*_MEMBER, *_PLACE).select(*_MEMBER, "line")
+def _lines(bundle: Bundle) -> DataFrame:
+    """The ``name`` and each ``line`` of the documents, in order within and across the tasks."""
+
+    def as_list(name: str) -> Column:
+        return F.coalesce(from_json_list(name), F.when(F.isnotnull(name), F.array(name)))
+
+    lists = {name: as_list(name) for name in ("service_code", "billing_code_modifier")}
+    terms_text = F.substr(_json(F.struct(*TERMS_FIELDS)), F.lit(2)).alias("terms")
+    terms = _numbered(bundle.rate_metadata.withColumns(lists).select("id", terms_text), "terms_no")
+    fragments = _fragments(bundle.with_tables(rate_metadata=terms.drop("terms")))
+    if fits_broadcast(texts := terms.drop("id")):
+        ranged = fragments.repartitionByRange(*_PLACE).join(F.broadcast(texts), "terms_no", "left")
+    else:
+        ranged = lookup_join(fragments, texts, "terms_no", "left").repartitionByRange(*_PLACE)
+
+    entry = F.concat(
+        F.lit('{"negotiated_prices":[{"negotiated_rate":'), "rate", F.lit(","), "terms",
+        F.lit('],"provider_references":'), "text", F.lit("}"),
+    )
+    is_first = F.row_number().over(Window.partitionBy(*_PLACE).orderBy("is_element")) == 1
+    line = F.concat_ws("", F.when(is_first & F.col("is_element"), ","), F.coalesce(entry, "text"))
+    lines = ranged.withColumn("line", line).sortWithinPartitions(*_PLACE, "is_element")
+    return lines.select("name", "line")
 
 
 def _fragments(bundle: Bundle) -> DataFrame:
-    item = _open_object(F.struct(*CODE_FIELDS), "negotiated_rates")
-    offers = materialize(bundle.offers().select("file_id", "tin_id", "rate_id", item.alias("item")))
+    """The ``text`` of each fragment. That of an entry lacks its ``rate`` and its terms."""
+    item = _open_object(F.struct(*CODE_FIELDS), "negotiated_rates").alias("item")
+    codes = bundle.billing_codes.select("id", item)
+    items = _numbered(codes.select("item").distinct(), "item_no")
+    codes = materialize(lookup_join(codes, items, "item").drop("item"))
+    rate = F.coalesce(plain_decimal("negotiated_rate"), F.lit("null")).alias("rate")
+    entries = (
+        bundle.with_tables(billing_codes=codes).offers_per("file_id")
+        .groupBy("rate_id", "file_id", "item_no", "terms_no", "negotiated_rate")
+        .agg(F.sort_array(F.collect_list("tin_id")).alias("tin_ids"))
+        .select("file_id", "item_no", "terms_no", rate, "tin_ids")
+    )
+    entries = _numbered(entries, "element_no")
+    references = _numbered(_references(bundle, entries), "element_no")
+
+    def firsts(elements: DataFrame, *per: str) -> DataFrame:
+        return materialize(elements.groupBy(*per).agg(F.min("element_no").alias("element_no")))
+
+    frames = bundle.plan_files.withColumnRenamed("id", "file_id")
+    frames = frames.join(firsts(references, "file_id"), "file_id", "left")
     header = _open_object(F.struct(*HEADER_FIELDS), "provider_references")
-    frame = bundle.plan_files.withColumnRenamed("id", "file_id")
+    end = F.when(F.isnull("element_no"), _TO_ITEMS + "]}").otherwise("]}]}")
+    openings = lookup_join(firsts(entries, "file_id", "item_no"), items, "item_no")
+    is_first = F.col("item_no") == F.min("item_no").over(Window.partitionBy("file_id"))
+    opening = F.concat(F.when(is_first, _TO_ITEMS).otherwise("]},"), "item")
     return union_all(
         [
-            _placed(frame, (header, _HEADER), ('],"in_network":[', _BETWEEN), ("]}", _END)),
-            *_reference_fragments(bundle, offers),
-            *_item_fragments(bundle, offers),
+            _placed(frames, _REFERENCES, header),
+            _placed(references, _REFERENCES, F.col("text"), is_element=True),
+            _placed(openings, _ITEMS, opening),
+            _placed(entries, _ITEMS, _json(F.col("tin_ids")), is_element=True),
+            _placed(frames, _END, end),
         ]
     )
 
 
-def _reference_fragments(bundle: Bundle, offers: DataFrame) -> list[DataFrame]:
-    tins, owner = offers.select("file_id", "tin_id").distinct(), F.col("tin_id")
+def _references(bundle: Bundle, entries: DataFrame) -> DataFrame:
+    """The ``text`` of the provider reference of each TIN with an offer in a file."""
+    npis = bundle.tin_npis().groupBy("tin_id").agg(F.sort_array(F.collect_list("npi")).alias("npi"))
+    tins = bundle.tins.withColumnRenamed("id", "tin_id").join(npis, "tin_id", "left")
     tin = F.struct(*(F.col(name).alias(name.removeprefix("tin_")) for name in TIN_FIELDS))
-    opening = F.concat(
-        _open_object(F.struct(owner.alias("provider_group_id")), "provider_groups"),
-        _open_object(F.struct(tin.alias("tin")), "npi"),
+    group = F.struct(tin.alias("tin"), F.coalesce("npi", F.array()).alias("npi"))
+    reference = F.struct(
+        F.col("tin_id").alias("provider_group_id"), F.array(group).alias("provider_groups")
     )
-    brackets = (opening, _REFERENCES, owner, _OPENING), ("]}]}", _REFERENCES, owner, _CLOSING)
-    members = fanout_join(tins, bundle.tin_npis(), "tin_id")
-    return [
-        _placed(attach(tins, bundle.tins, "tin_id"), *brackets),
-        _placed(members, (F.col("npi").cast("string"), _REFERENCES, owner)),
-    ]
+    used = entries.select("file_id", F.explode("tin_ids").alias("tin_id"))
+    used = used.groupBy("tin_id").agg(F.collect_set("file_id").alias("file_ids"))
+    texts = tins.select("tin_id", _json(reference).alias("text"))
+    return used.join(texts, "tin_id").select(F.explode("file_ids").alias("file_id"), "text")
 
 
-def _item_fragments(bundle: Bundle, offers: DataFrame) -> list[DataFrame]:
-    def as_list(name: str) -> Column:
-        return F.coalesce(from_json_list(name), F.when(F.isnotnull(name), F.array(name)))
-
-    entries = offers.select("file_id", "item", "rate_id").distinct()
-    lists = {name: as_list(name) for name in ("service_code", "billing_code_modifier")}
-    described = bundle.with_tables(rate_metadata=bundle.rate_metadata.withColumns(lists))
-    price = F.format_string(
-        '{"negotiated_prices":[{"negotiated_rate":%s,%s],"provider_references":[',
-        plain_decimal("negotiated_rate"),
-        F.substr(_json(F.struct(*TERMS_FIELDS)), F.lit(2)),
-    )
-    reference = F.regexp_replace(_json(F.array("tin_id")), r"\A\[|\]\z", "")
-    item = _ITEMS, F.col("item")
-    entry = *item, _CONTENT, F.col("rate_id")
-    items = entries.drop("rate_id").distinct()
-    return [
-        _placed(items, (F.col("item"), *item, _OPENING), ("]}", *item, _CLOSING)),
-        _placed(described.with_rates(entries), (price, *entry, _OPENING), ("]}", *entry, _CLOSING)),
-        _placed(offers, (reference, *entry)),
-    ]
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """The rows with a number each, which is shorter than an id. Writing them fixes the numbers."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()), dense=True)
 
 
-def _placed(rows: DataFrame, *fragments: tuple) -> DataFrame:
-    """For each row these fragments, each given as its text and the leading fields of its place."""
+def _placed(rows: DataFrame, part: int, text: Column, *, is_element: bool = False) -> DataFrame:
+    """A fragment for each row. The fields that the rows do not have are null."""
+    given = {"name": _name(), "part": part, "is_element": is_element, "text": text}
+    for name in ("item_no", "element_no", "terms_no", "rate"):
+        given[name] = F.col(name) if name in rows.columns else None
+    return rows.select(*(F.lit(value).alias(name) for name, value in given.items()))
 
-    def fragment(text, part, owner="", in_owner=_CONTENT, entry="", in_entry=_CONTENT) -> Column:
-        values = part, owner, in_owner, entry, in_entry, text
-        return F.struct(*(F.lit(v).alias(name) for v, name in zip(values, _PLACE, strict=True)))
 
-    return rows.select("file_id", F.inline(F.array(*(fragment(*given) for given in fragments))))
+def _name() -> Column:
+    return F.concat(folder_name("file_id"), F.lit(".json.gz"))
 
 
 def _json(value: Column) -> Column:

@@ -54,9 +54,9 @@ def read_document_files(
 ) -> DataFrame:
     """Rows of ``doc_id``, ``url``, ``filename`` and a ``Piece``, for ``Documents.parse``.
 
-    A long document is cut into pieces of about ``piece_chars``, which are shuffled so that many
-    tasks share its parsing. Each file ends in a piece with the ``facts`` of its unzipped bytes,
-    whose body is null if the file is damaged.
+    A long document is cut into pieces of about ``piece_chars``. If it is more than one core's share
+    of the long ones, they are shuffled so that many tasks share its parsing. Each file ends in a
+    piece with the ``facts`` of its unzipped bytes, whose body is null if the file is damaged.
 
     ``manifest`` tells where each ``file`` came from: its ``url`` and, optionally, its published
     ``filename`` and a ``doc_id``. A file that is not in it is known by its path, or with
@@ -74,6 +74,7 @@ def read_document_files(
         can_stream,
         short_tasks=max(cores(spark), sum(short) // _BYTES_PER_TASK),
         long_tasks=len(sizes) - len(short),
+        share_bytes=(sum(sizes.values()) - sum(short)) // cores(spark),
     )
     pieces = pieces.unionByName(_empty_files(spark, folder, sizes)).drop("fetched_at")
     return _with_origin(pieces, manifest, listed_only)
@@ -199,18 +200,30 @@ def _empty_files(spark: SparkSession, folder: str, sizes: dict[str, int]) -> Dat
 
 
 def _pieces(
-    found: DataFrame, piece_chars: int, can_stream: bool, short_tasks: int, long_tasks: int
+    found: DataFrame,
+    piece_chars: int,
+    can_stream: bool,
+    short_tasks: int,
+    long_tasks: int,
+    share_bytes: int = 0,
 ) -> DataFrame:
     length = F.col("length")
     short = found.where(length <= piece_chars).repartition(short_tasks, "path")
     if not long_tasks:
         return _unpacked(short, piece_chars)
     is_held = length <= (_PIECES_HELD * piece_chars if can_stream else _LARGEST_HELD_BYTES)
-    # Long files are cut where they are read, and ranges give each streamed one a task of its own.
-    streamed = found.where(~is_held).drop("content").repartitionByRange(long_tasks, "path")
-    long = found.where(is_held & (length > piece_chars)).unionByName(streamed, True)
-    cut = _unpacked(long, piece_chars).repartition("path", "items_before", "entries_before")
-    return _unpacked(short, piece_chars).unionByName(cut)
+
+    def cut(long: DataFrame) -> DataFrame:
+        # They are cut where they are read, and ranges give each streamed one a task of its own.
+        streamed = long.where(~is_held).drop("content").repartitionByRange(long_tasks, "path")
+        return _unpacked(long.where(is_held).unionByName(streamed, True), piece_chars)
+
+    heavy = cut(found.where(length > max(piece_chars, share_bytes)))
+    shared = heavy.repartition("path", "items_before", "entries_before")
+    pieces = _unpacked(short, piece_chars).unionByName(shared)
+    if share_bytes <= piece_chars:
+        return pieces
+    return cut(found.where((length > piece_chars) & (length <= share_bytes))).unionByName(pieces)
 
 
 def _unpacked(found: DataFrame, piece_chars: int) -> DataFrame:

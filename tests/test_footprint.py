@@ -3,6 +3,7 @@
 import csv
 import gzip
 import io
+import json
 import re
 from pathlib import Path
 
@@ -23,14 +24,17 @@ from rateloom.plans.combine import combine_rates
 from rateloom.plans.current_rates import upsert_current_rates
 from rateloom.plans.dedupe import dedupe_folder
 from rateloom.plans.enrich import enrich_with_facilities
+from rateloom.plans.export import export_rate_documents
 from rateloom.plans.extend import extend_dataset
 from rateloom.plans.finalize import FINAL_FILE, finalize_prices
 from rateloom.plans.load import load_delivery
 from rateloom.plans.price_table import price_table
 from rateloom.quality import profiles
 from rateloom.schemas import BUNDLE_TABLES
+from rateloom.session import cores
 from rateloom.sources import files
 from rateloom.sources.csv_files import write_csv
+from rateloom.sources.document_files import read_document_files
 from rateloom.sources.scratch import materialize
 from rateloom.sources.stored import StoredTable
 from tests.comparing import plan_of, rows_of
@@ -293,3 +297,32 @@ def test_a_hot_rate_gives_all_its_prices(at_scale, tmp_path):
     links = TABLES["tin_rate_file"] + [("u", "r3", "feb")] * 200
     folder = write_tables(tmp_path, TABLES | {"tin_rate_file": links})
     assert steps.distinct_prices(at_scale, folder).count() == PRICE_COUNT + 1
+
+
+def test_an_export_sorts_its_entries_once(spark, tmp_path, folder, shuffles, monkeypatch):
+    text = DataFrameWriter.text
+
+    def noting_shuffles(writer: DataFrameWriter, *arguments, **options) -> None:
+        materialize(writer._df)
+        text(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "text", noting_shuffles)
+    items = materialize(export_rate_documents(spark, folder, f"{tmp_path}/out"))
+    counts = rows_of(items, "file_id", "entry_count", "quote_count", "provider_count", "rate_sum")
+    assert counts == [("feb", 2, 2, 2, 5), ("jan", 2, 3, 3, 5)]
+    assert carrying(shuffles, "name", "text") == 1
+    assert not carrying(shuffles, "name", "terms")
+    assert not carrying(shuffles, "item_no", "npi")
+
+
+def test_only_a_document_that_outweighs_the_others_is_shuffled(spark, tmp_path):
+    divided = spark.newSession()
+    divided.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for no, size in enumerate([100 * cores(spark), *[10] * 2 * cores(spark)]):
+        items = [{"billing_code": str(code)} for code in range(size)]
+        (tmp_path / f"{no}.json").write_text(json.dumps({"in_network": items}))
+    pieces = read_document_files(divided, str(tmp_path), piece_chars=100)
+    places = pieces.select("filename", F.spark_partition_id()).collect()
+    names = [name for name, _ in set(places)]
+    assert len(set(names)) == 1 + 2 * cores(spark)
+    assert {name for name in names if names.count(name) > 1} == {"0.json"}
