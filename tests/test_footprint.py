@@ -16,9 +16,9 @@ from rateloom.learning.anomalies import rate_anomaly_scores
 from rateloom.model.dataset import Dataset
 from rateloom.model.inputs import Inputs
 from rateloom.operators.dedupe import count_copies
-from rateloom.operators.joins import distinct_lookup_join
+from rateloom.operators.joins import Placement, distinct_lookup_join
 from rateloom.operators.sizes import hot_groups
-from rateloom.plans import audits, history, steps
+from rateloom.plans import audits, history, publish, steps
 from rateloom.plans.append import append_price_files
 from rateloom.plans.combine import combine_rates
 from rateloom.plans.current_rates import upsert_current_rates
@@ -326,3 +326,28 @@ def test_only_a_document_that_outweighs_the_others_is_shuffled(spark, tmp_path):
     names = [name for name, _ in set(places)]
     assert len(set(names)) == 1 + 2 * cores(spark)
     assert {name for name in names if names.count(name) > 1} == {"0.json"}
+
+
+def test_plan_datasets_are_written_without_shuffling_their_rows(spark, tmp_path, folder, shuffles):
+    manifest = publish.export_plan_datasets(spark, folder, f"{tmp_path}/plans")
+    assert rows_of(manifest, "row_count", "provider_count") == [(4, 2), (5, 3)]
+    assert not carrying(shuffles, "negotiated_rate", "facility_name")
+    assert carrying(shuffles, "cohort", "negotiated_rate") == 1
+
+
+@pytest.mark.parametrize("together", [[], ["group"]])
+def test_a_placed_join_is_whole_and_even(at_scale, monkeypatch, together):
+    monkeypatch.setattr("rateloom.operators.sizes._HELD_ROWS", 1000)
+
+    def side(hot_key: int, value: str) -> DataFrame:
+        key = f"CASE WHEN id < 2000 THEN {hot_key} WHEN id < 2600 THEN id % 300 END AS key"
+        rows = at_scale.range(2610).selectExpr(key, f"id DIV 2 AS {value}")
+        return materialize(rows.withColumns({name: F.col("key") % 40 for name in together}))
+
+    left, right = side(0, "a"), side(1, "b")
+    placement = Placement.of(left.groupBy("key", *together).count(), right, "key", together)
+    joined = placement.join(placement.left(left, by=["a"]), placement.right(right))
+    expected = rows_of(left.join(right, [*together, "key"]))
+    assert rows_of(joined) == expected
+    tasks = [task for (task,) in joined.select(F.spark_partition_id()).collect()]
+    assert max(map(tasks.count, set(tasks))) < len(expected) / 4
