@@ -351,3 +351,22 @@ def test_a_placed_join_is_whole_and_even(at_scale, monkeypatch, together):
     assert rows_of(joined) == expected
     tasks = [task for (task,) in joined.select(F.spark_partition_id()).collect()]
     assert max(map(tasks.count, set(tasks))) < len(expected) / 4
+
+
+def test_offers_are_not_written_before_they_meet_providers(
+    spark, tmp_path, many_providers, shuffles
+):
+    chain = [(str(npi), "u") for npi in range(10, 20)]
+    folder = write_tables(tmp_path, TABLES | {"npi_tin": TABLES["npi_tin"] + chain})
+    prices = steps.joined_price_columns(spark, folder)
+    assert not carrying(shuffles, "rate_id")
+    assert materialize(prices).count() == PRICE_COUNT + len(chain)
+    assert carrying(shuffles, "tin_id", "rate_id") == 1
+
+
+def test_tasks_that_compare_links_do_not_grow_with_the_table(at_scale, monkeypatch):
+    monkeypatch.setattr("rateloom.operators.sizes._HELD_ROWS", 100)
+    rows = at_scale.range(4000).selectExpr("id DIV 2 AS key")
+    joined = distinct_lookup_join(rows, at_scale.range(2000).toDF("key"), "key", [], size=4000)
+    tasks = [task for (task,) in joined.select(F.spark_partition_id()).collect()]
+    assert len(tasks) == 2000 and max(map(tasks.count, set(tasks))) < 100
