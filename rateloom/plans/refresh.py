@@ -1,6 +1,7 @@
 """Keep stored enriched prices in step with the provider registry."""
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from rateloom.operators.joins import lookup_join
 from rateloom.schemas import LINE_NO, PRICE_COLUMNS
 from rateloom.session import announce
 from rateloom.sources.scratch import materialize, releases_scratch
-from rateloom.sources.stored import Buckets, StoredTable
+from rateloom.sources.stored import BUCKET_NO, Buckets, StoredTable
 
 # Which registry row a stored row was made from. It lets a refresh recover each price exactly once.
 RECORD_NO = "record_no"
@@ -43,7 +44,9 @@ def store_enriched(
     prices: Prices, facilities: DataFrame, table: StoredTable, buckets: int = _BUCKETS
 ) -> None:
     """Replace the table by the prices with their facility columns."""
-    table.replace(prices.enriched(_numbered(facilities)).rows(), buckets=Buckets("npi", buckets))
+    enriched, by_npi = prices.enriched(_numbered(facilities)), Buckets("npi", buckets)
+    placed = replace(enriched, providers=enriched.providers.select("*", by_npi.number()))
+    table.replace(placed.rows(together=[BUCKET_NO]), buckets=by_npi)
 
 
 def apply_update(table: StoredTable, update: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from rateloom.model.inputs import Inputs
 from rateloom.operators.dedupe import count_copies
 from rateloom.operators.joins import Placement, distinct_lookup_join
 from rateloom.operators.sizes import hot_groups
-from rateloom.plans import audits, history, publish, steps
+from rateloom.plans import audits, history, publish, refresh, steps
 from rateloom.plans.append import append_price_files
 from rateloom.plans.combine import combine_rates
 from rateloom.plans.current_rates import upsert_current_rates
@@ -370,3 +370,13 @@ def test_tasks_that_compare_links_do_not_grow_with_the_table(at_scale, monkeypat
     joined = distinct_lookup_join(rows, at_scale.range(2000).toDF("key"), "key", [], size=4000)
     tasks = [task for (task,) in joined.select(F.spark_partition_id()).collect()]
     assert len(tasks) == 2000 and max(map(tasks.count, set(tasks))) < 100
+
+
+def test_enriched_prices_reach_their_buckets_without_a_shuffle(spark, tmp_path, folder, shuffles):
+    table = StoredTable(spark, f"{tmp_path}/enriched")
+    refresh.store_enriched_prices(spark, folder, table.path)
+    assert not carrying(shuffles, "negotiated_rate", "facility_name")
+    assert carrying(shuffles, "cohort", "negotiated_rate") == 1
+    expected = steps.enriched_prices(spark, folder)
+    assert rows_of(table.read().drop(refresh.RECORD_NO)) == rows_of(expected)
+    assert rows_of(table.read(near=spark.range(1, 2).toDF("npi")), "npi") == [(1,)] * 4
