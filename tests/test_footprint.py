@@ -380,3 +380,12 @@ def test_enriched_prices_reach_their_buckets_without_a_shuffle(spark, tmp_path,
     expected = steps.enriched_prices(spark, folder)
     assert rows_of(table.read().drop(refresh.RECORD_NO)) == rows_of(expected)
     assert rows_of(table.read(near=spark.range(1, 2).toDF("npi")), "npi") == [(1,)] * 4
+
+
+def test_lines_lose_their_repeats_in_the_shuffle_to_their_providers(
+    spark, folder, many_providers, shuffles
+):
+    names = rows_of(materialize(steps.enriched_prices(spark, folder)), "npi", "facility_name")
+    assert names == [(1, "Alpha")] * 4 + [(2, None)] * 4 + [(3, "Gamma")]
+    assert carrying(shuffles, "cohort", "negotiated_rate") == 1
+    assert not carrying(shuffles, "negotiated_rate", "service_code")
